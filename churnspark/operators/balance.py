@@ -4,14 +4,14 @@ import math
 from collections.abc import Hashable
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnspark.operators.scaling import MAX_GROUPS
 from churnspark.workspace import collect_bounded
 
 # The size that oversampling gives the minority, as a share of the majority.
 OVERSAMPLING_RATIO = 0.7
+MAX_GROUPS = 10_000
 
 
 class LabelCounts(NamedTuple):
@@ -25,15 +25,10 @@ class LabelCounts(NamedTuple):
         """The rarer label, 1 on a tie."""
         return int(self.churned <= self.active)
 
-    def require_both(self) -> None:
-        """Fail if a label has no rows."""
-        for label, count in enumerate(self):
-            if count == 0:
-                raise ValueError(f"There are no training rows with churn {label}")
-
     def balanced_weights(self) -> tuple[float, float]:
         """The row weight of each label that gives both labels half of the total weight."""
-        self.require_both()
+        if 0 in self:
+            raise ValueError(f"There are no training rows with churn {self.index(0)}")
         return sum(self) / (2 * self.active), sum(self) / (2 * self.churned)
 
     def shortfall(self, ratio: float = OVERSAMPLING_RATIO) -> int:
@@ -45,12 +40,17 @@ class LabelCounts(NamedTuple):
         return self._replace(**{self._fields[self.minority]: min(self) + self.shortfall(ratio)})
 
 
+def label_counts() -> list[Column]:
+    """Aggregates that count the rows with churn 0 and with churn 1."""
+    return [F.expr("count_if(churn = 0) AS active"), F.expr("count_if(churn = 1) AS churned")]
+
+
 def count_labels(rows: DataFrame) -> LabelCounts:
-    """Count the rows with churn 0 and with churn 1."""
-    return LabelCounts(*rows.selectExpr("count_if(churn = 0)", "count_if(churn = 1)").first())
+    """Count the labels of all rows."""
+    return LabelCounts(*rows.agg(*label_counts()).first())
 
 
 def count_labels_by(rows: DataFrame, by: str) -> dict[Hashable, LabelCounts]:
     """Count the labels within each of the few groups in ``by``."""
-    counts = rows.groupBy(by).agg(F.expr("count_if(churn = 0)"), F.expr("count_if(churn = 1)"))
+    counts = rows.groupBy(by).agg(*label_counts())
     return {group: LabelCounts(*pair) for group, *pair in collect_bounded(counts, MAX_GROUPS, "groups")}

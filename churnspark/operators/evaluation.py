@@ -9,7 +9,7 @@ from churnspark.functions.dates import month_start
 from churnspark.functions.panel import decoded_plan_name, has_key, has_label
 from churnspark.functions.scores import logistic_loss, outcome_counts, quality_measures
 from churnspark.model import ChurnModel
-from churnspark.operators.balance import count_labels
+from churnspark.operators.balance import count_labels, label_counts
 from churnspark.operators.scoring import score, score_by_model
 from churnspark.operators.slices import first_rows, with_position, with_running_totals
 from churnspark.operators.versions import newest_first
@@ -152,8 +152,7 @@ def backtest_report(forecast: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _margin_levels(scored: DataFrame, by: str | None) -> DataFrame:
     """The number of churned and of active rows at each distinct margin."""
-    labels = F.expr("count_if(churn = 1) AS churned"), F.expr("count_if(churn = 0) AS active")
-    return materialize(scored.groupBy(*([by] if by else []), "margin").agg(*labels))
+    return materialize(scored.groupBy(*([by] if by else []), "margin").agg(*label_counts()))
 
 
 def _with_counts_from_top(levels: DataFrame, by: str | None) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnspark.model import ChurnModel, Term
-from churnspark.operators.balance import LabelCounts, count_labels, count_labels_by
+from churnspark.operators.balance import MAX_GROUPS, LabelCounts, label_counts
 from churnspark.operators.blocks import design_blocks, sum_over_blocks
 from churnspark.operators.imputation import FillValues
-from churnspark.operators.scaling import fit_scalers
-from churnspark.workspace import cached
+from churnspark.operators.scaling import Scaler, moments
+from churnspark.workspace import cached, collect_bounded
 
 MAX_PASSES = 100
 # Convergence is quadratic, so after a step this small the coefficients are right to about its square.
@@ -43,30 +43,22 @@ def fit_models(
 ) -> dict[tuple[Hashable, FitSettings], ChurnModel]:
     """One model for each group of ``fill`` and each setting. A group is scaled and weighed on its own rows.
 
-    ``rows`` is read three times, so it should be stored or cheap to compute.
+    ``rows`` is read twice, so it should be stored or cheap to compute.
     """
-    groups = list(fill.groups)
+    groups, inputs = list(fill.groups), fill.columns
     if not groups:
         raise ValueError("There are no training rows")
-    if fill.by:
-        rows = rows.where(F.col(fill.by).isin(groups))
-    counts = count_labels_by(rows, fill.by) if fill.by else {None: count_labels(rows)}
-    for group in groups:
-        counts.get(group, LabelCounts(0, 0)).require_both()
-
-    filled = fill.fill(rows)
-    scalers = fit_scalers(filled, fill.columns, fill.by)
-    searches = {
-        (group, setting): _Search(
-            group_no,
-            setting.c * np.array(counts[group].balanced_weights() if setting.balanced else (1.0, 1.0)),
-            np.zeros(len(fill.columns) + 1),
-        )
-        for group_no, group in enumerate(groups)
-        for setting in settings
-    }
-    group_no = F.array_position(F.lit(groups), F.col(fill.by)) - 1 if fill.by else F.lit(0)
-    with cached(design_blocks(filled, group_no, [scalers[group] for group in groups])) as blocks:
+    filled = fill.fill(rows.where(F.col(fill.by).isin(groups)) if fill.by else rows)
+    counts, scalers = _measure(filled, inputs, fill.by)
+    searches = {}
+    for group_no, group in enumerate(groups):
+        balancing = counts.get(group, LabelCounts(0, 0)).balanced_weights()
+        for setting in settings:
+            label_weights = setting.c * np.array(balancing if setting.balanced else (1.0, 1.0))
+            searches[group, setting] = _Search(group_no, label_weights, np.zeros(len(inputs) + 1))
+
+    group_number = F.array_position(F.lit(groups), F.col(fill.by)) - 1 if fill.by else F.lit(0)
+    with cached(design_blocks(filled, group_number, [scalers[group] for group in groups])) as blocks:
         _minimize(blocks, list(searches.values()))
 
     def as_model(group: Hashable, point: np.ndarray) -> ChurnModel:
@@ -80,6 +72,18 @@ def fit_models(
     return {(group, setting): as_model(group, search.point) for (group, setting), search in searches.items()}
 
 
+def _measure(
+    filled: DataFrame, inputs: Sequence[str], by: str | None
+) -> tuple[dict[Hashable, LabelCounts], dict[Hashable, Scaler]]:
+    """Each group's label counts and scaler, from one pass."""
+    measured = filled.groupBy(*([by] if by else [])).agg(*label_counts(), moments(inputs).alias("moments"))
+    counts, scalers = {}, {}
+    for row in collect_bounded(measured, MAX_GROUPS, "groups"):
+        group = row[by] if by else None
+        counts[group], scalers[group] = LabelCounts(row.active, row.churned), Scaler.from_moments(inputs, row.moments)
+    return counts, scalers
+
+
 @dataclass
 class _Search:
     """One model on its way to the minimum. ``point`` holds the coefficients and then the intercept."""

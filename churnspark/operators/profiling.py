@@ -6,27 +6,36 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnspark.functions.sketches import merge_group
 from churnspark.functions.sql_text import literal, present
 from churnspark.operators.quantiles import order_statistics, value_counts
 from churnspark.workspace import cached, collect_bounded, local_table
 
 # The share that an empty bin is raised to, which keeps the stability index finite.
 MIN_BIN_SHARE = 0.0001
+# A sketch of this size misplaces a quantile by less than about 0.02% of the values.
+QUANTILE_SKETCH_SIZE = 16_384
 
 
-def estimated_quantiles(
-    rows: DataFrame, columns: Sequence[str], percent_levels: Sequence[int], rank_error: float = 0.0002
-) -> DataFrame:
-    """Each column's quantiles from a mergeable sketch, in one pass. Ranks are off by at most ``rank_error``."""
+def estimated_quantiles(rows: DataFrame, columns: Sequence[str], percent_levels: Sequence[int]) -> DataFrame:
+    """Each column's quantiles from a KLL sketch, in one pass. Every estimate is one of the column's values."""
+    sketches = ", ".join(
+        f"{literal(name)}, kll_sketch_agg_double({present(name)}, {QUANTILE_SKETCH_SIZE})" for name in columns
+    )
     fractions = ", ".join(f"{level} / 100" for level in percent_levels)
-    sketches = [
-        f"struct({literal(name)} AS feature, count({present(name)}) AS n_present,"
-        f" percentile_approx({present(name)}, array({fractions}), {int(1 / rank_error)}) AS quantiles)"
-        for name in columns
-    ]
     return (
-        rows.selectExpr(f"array({', '.join(sketches)}) AS columns")
-        .select(F.inline("columns"))
+        rows.select("*", merge_group())
+        .groupBy("merge_group")
+        .agg(F.expr(f"map({sketches}) AS sketches"))
+        .selectExpr("explode(sketches) AS (feature, sketch)")
+        .unionByName(local_table(rows.sparkSession, zip(columns), "feature string"), allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .selectExpr(
+            "feature",
+            "kll_sketch_get_n_double(sketch) AS n_present",
+            f"IF(n_present > 0, kll_sketch_get_quantile_double(sketch, array({fractions})), NULL) AS quantiles",
+        )
         .select("*", F.posexplode(F.lit(list(percent_levels))).alias("place", "percent_level"))
         .selectExpr("feature", "percent_level", "n_present", "quantiles[place] AS quantile_value")
     )

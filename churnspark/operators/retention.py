@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnspark.functions.dates import month_number, month_start, months_apart, tenure
 from churnspark.functions.panel import has_label, plan_name
+from churnspark.functions.sketches import merge_group
 from churnspark.operators.price_index import cpi_lookup
 from churnspark.operators.slices import previous_names, with_previous_values, with_running_totals
 from churnspark.operators.splits import truncate_at_churn
@@ -17,8 +18,6 @@ from churnspark.workspace import materialize
 
 # Sketches of 2^15 buckets estimate distinct counts with a standard error of about 0.6%.
 SKETCH_BITS = 15
-# Sketches are merged in two stages, so that no task has to merge one from every input split.
-SKETCH_MERGE_TASKS = 256
 
 
 def churn_rates(rows: DataFrame, price_index: DataFrame) -> DataFrame:
@@ -126,11 +125,11 @@ def estimated_active_customers(rows: DataFrame) -> DataFrame:
     active = rows.where("churn = 0").select(
         month_start("obs_date").alias("month_start"),
         plan_name().alias("plan_name"),
-        F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGE_TASKS)).alias("merger"),
+        merge_group(),
         F.xxhash64("customer_id").alias("customer"),
     )
     monthly = (
-        active.groupBy("month_start", "plan_name", "merger")
+        active.groupBy("month_start", "plan_name", "merge_group")
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("customer", SKETCH_BITS).alias("sketch"))
         .groupBy("month_start", "plan_name")
         .agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch"))

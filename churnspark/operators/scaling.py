@@ -1,16 +1,13 @@
 """Standardizing features with the mean and population deviation of training rows."""
 
-from collections.abc import Hashable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnspark.functions.sql_text import number, quoted
 from churnspark.schema import FEATURES
-from churnspark.workspace import collect_bounded
-
-MAX_GROUPS = 10_000
 
 
 class Scaler(NamedTuple):
@@ -20,6 +17,14 @@ class Scaler(NamedTuple):
     means: tuple[float, ...]
     scales: tuple[float, ...]
 
+    @classmethod
+    def from_moments(cls, columns: Sequence[str], pairs: Sequence[Sequence[float | None]]) -> Self:
+        """The scaler for a result of the aggregate ``moments``."""
+        means, scales = zip(*pairs)
+        if None in means:
+            raise ValueError("There are no training rows to fit a scaler on")
+        return cls(tuple(columns), means, scales)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace each column by ``(value - mean) / scale``."""
         scaled = {
@@ -29,26 +34,14 @@ class Scaler(NamedTuple):
 
 
 def fit_scaler(rows: DataFrame, columns: Sequence[str] = FEATURES) -> Scaler:
-    """Measure filled rows. A constant column gets scale 1, so that it standardizes to exactly 0."""
-    scalers = fit_scalers(rows, columns)
-    if not scalers:
-        raise ValueError("There are no training rows to fit a scaler on")
-    return scalers[None]
-
-
-def fit_scalers(rows: DataFrame, columns: Sequence[str], by: str | None = None) -> dict[Hashable, Scaler]:
-    """One scaler for each of the few groups in ``by``, or for the group None, in a single pass."""
-    values = f"posexplode(CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)) AS (column_no, value)"
-    moments = (
-        rows.selectExpr(f"{by or 'CAST(NULL AS INT)'} AS grp", values)
-        .groupBy("grp", "column_no")
-        .agg(
-            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("IF(min(value) = max(value) OR stddev_pop(value) = 0, 1D, stddev_pop(value)) AS scale"),
-        )
+    """Measure filled rows, in a single pass."""
+    return Scaler.from_moments(columns, rows.agg(moments(columns)).first()[0])
+
+
+def moments(columns: Sequence[str]) -> Column:
+    """An aggregate with each column's mean and scale. A constant column gets scale 1, and becomes exactly 0."""
+    pairs = (
+        f"IF(min({name}) = max({name}), array(min({name}), 1D), array(avg({name}), stddev_pop({name})))"
+        for name in map(quoted, columns)
     )
-    found = {row[:2]: row[2:] for row in collect_bounded(moments, MAX_GROUPS * len(columns), "scaler entries")}
-    return {
-        group: Scaler(tuple(columns), *zip(*(found[group, column_no] for column_no in range(len(columns)))))
-        for group in dict.fromkeys(group for group, _ in found)
-    }
+    return F.expr(f"array({', '.join(pairs)})")

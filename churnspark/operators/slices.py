@@ -22,7 +22,7 @@ from churnspark.workspace import collect_bounded, local_table
 MIN_SLICE_ROWS = 512
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 32_768
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 12
 SAMPLES_PER_SLICE = 32
 
 _SLICE = "_slice"

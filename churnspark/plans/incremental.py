@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnspark.functions.dates import month_start
+from churnspark.functions.panel import has_key
 from churnspark.operators import versions
 from churnspark.operators.features import merged_panel_features, panel_features
 from churnspark.operators.imputation import exact_medians
 from churnspark.operators.scoring import score
 from churnspark.operators.versions import MERGED_PANEL
-from churnspark.plans.features import set_aside_unkeyed
 from churnspark.schema import FEATURES, PANEL_KEY, TABLES
 from churnspark.sources.keyed_table import KeyedTable
 from churnspark.sources.model_store import saved_model
 from churnspark.sources.progress import Progress
-from churnspark.sources.tables import load_panel, load_table
+from churnspark.sources.tables import load_panel, load_table, replace_partitions, write_table
 from churnspark.workspace import collect_bounded, local_table, materialize, output_folder
 
 MAX_DELIVERIES = 100_000
@@ -117,8 +117,8 @@ def backfill_monthly_scores(
         medians = exact_medians(rows, by="month_start", fallback=model.train_medians.of_group())
         scores = score(rows, model, medians).select(*no_scores.columns)
         for some_months in batched(pending, months_per_write):
-            writer = scores.where(F.col("month_start").isin(*some_months)).write.partitionBy("month_start")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/scores")
+            written = scores.where(F.col("month_start").isin(*some_months))
+            replace_partitions(written, "month_start", f"{folder}/scores")
             complete |= set(map(str, some_months))
             progress.record(complete_months=sorted(complete))
     if not complete:
@@ -141,7 +141,7 @@ def _apply_deliveries(
     """
     if table.is_new:
         export = load_table(spark, data_dir, "customer_months")
-        set_aside_unkeyed(export, f"{table.folder}/set_aside/export")
+        write_table(export.where(~has_key()), f"{table.folder}/set_aside/export")
         table.merge(from_export(versions.resolve_export(export)), applied_batches=[])
 
     feed = load_table(spark, data_dir, "panel_updates")
@@ -149,6 +149,6 @@ def _apply_deliveries(
     pending = sorted(delivered - set(table.progress.get("applied_batches")))
     for numbers in batched(pending, deliveries_per_merge or MAX_DELIVERIES):
         deliveries = feed.where(F.col("batch_no").isin(*numbers))
-        set_aside_unkeyed(deliveries, f"{table.folder}/set_aside/deliveries/first_batch={numbers[0]}")
+        replace_partitions(deliveries.where(~has_key()), "batch_no", f"{table.folder}/set_aside/deliveries")
         changes = revise(table.read(), materialize(versions.resolve_updates(deliveries)))
         table.merge(changes, applied_batches=[*table.progress.get("applied_batches"), *numbers])

@@ -23,13 +23,13 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write a folder of CSV files in place of an earlier one, and return the rows as read back from it.
+    """Write a folder of CSV files in place of an earlier one, and return ``rows``.
 
     White space, quotes and line breaks in text survive. Null is an empty field and empty text is ``""``.
     """
     writer = rows.write.mode("overwrite").options(**_DIALECT)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return rows
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -63,3 +63,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return the stored rows."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, by: str, path: str) -> None:
+    """In a Parquet table divided by the column ``by``, replace just the partitions that ``rows`` has."""
+    rows.write.partitionBy(by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
