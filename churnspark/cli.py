@@ -125,7 +125,7 @@ def _feature_options(args: argparse.Namespace) -> FeatureOptions:
 def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--panel", required=True, help="the customer panel: CSV files, or a path ending in .parquet")
-    inputs.add_argument("--price-index", required=True, help="the price index: a CSV file, or a path ending in .parquet")
+    inputs.add_argument("--price-index", required=True, help="the price index: CSV, or a path ending in .parquet")
     choices = argparse.ArgumentParser(add_help=False)
     choices.add_argument("--match-year", action="store_true", help="look prices up by year and month, not month alone")
     choices.add_argument("--slope-min-values", type=int, default=TREND_ROWS, help="the values a slope needs: 2 or 3")

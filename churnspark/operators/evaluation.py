@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from churnspark.functions.dates import month_start
 from churnspark.functions.panel import decoded_plan_name, has_key, has_label
-from churnspark.functions.scores import logistic_loss, outcome_counts, quality_measures
+from churnspark.functions.scores import OUTCOMES, logistic_loss, outcome_counts, quality_measures
 from churnspark.model import ChurnModel
 from churnspark.operators.balance import count_labels, label_counts
 from churnspark.operators.scoring import score, score_by_model
 from churnspark.operators.slices import first_rows, with_position, with_running_totals
 from churnspark.operators.versions import newest_first
-from churnspark.workspace import materialize
+from churnspark.workspace import local_table, materialize
 
 
 def classification_report(scored: DataFrame, *by: str) -> DataFrame:
@@ -23,8 +23,12 @@ def classification_report(scored: DataFrame, *by: str) -> DataFrame:
 
 def segment_report(scored: DataFrame) -> DataFrame:
     """The classification report by month, by plan, by both and overall, each named in ``segment``."""
-    cells = scored.groupBy("obs_month", decoded_plan_name().alias("plan_name"), "predicted_churn", "churn").count()
-    report = cells.cube("obs_month", "plan_name").agg(*outcome_counts("count")).withColumns(quality_measures())
+    cells = scored.groupBy("obs_month", decoded_plan_name().alias("plan_name")).agg(*outcome_counts())
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in OUTCOMES]
+    # A cube of no rows is empty, but the overall segment must always be there.
+    overall = local_table(scored.sparkSession, [(None,)], "obs_month int")
+    segments = cells.cube("obs_month", "plan_name").agg(*totals).unionByName(overall, allowMissingColumns=True)
+    report = segments.groupBy("obs_month", "plan_name").agg(*totals).withColumns(quality_measures())
     segment = "coalesce(CAST(obs_month AS STRING), 'all') || '/' || coalesce(plan_name, 'all') AS segment"
     return report.selectExpr(segment, "*")
 
@@ -51,7 +55,7 @@ def threshold_report(scored: DataFrame) -> DataFrame:
     steps = (
         placed.unionByName(every_cutoff, allowMissingColumns=True)
         .groupBy("threshold_percent")
-        .agg(F.expr("count_if(churn = 1) AS churned"), F.expr("count_if(churn = 0) AS active"))
+        .agg(*label_counts())
     )
     flagged = Window.orderBy("threshold_percent").rowsBetween(0, Window.unboundedFollowing)
     passed = Window.orderBy("threshold_percent").rowsBetween(Window.unboundedPreceding, -1)
@@ -136,7 +140,9 @@ def backtest_report(forecast: DataFrame, updates: DataFrame) -> DataFrame:
     outcomes = first_rows(dated, 1, by=month, order=newest_first()).select(*month, "churn")
     # Counting first leaves at most two rows per customer and month, so a huge customer cannot skew the join.
     predictions = (
-        forecast.withColumn("month_start", month_start("obs_date")).groupBy(*month, "horizon", "predicted_churn").count()
+        forecast.withColumn("month_start", month_start("obs_date"))
+        .groupBy(*month, "horizon", "predicted_churn")
+        .count()
     )
     return (
         predictions.join(outcomes, month, "left")

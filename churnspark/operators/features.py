@@ -39,7 +39,8 @@ def recent_features(panel: DataFrame, price_index: DataFrame, n_rows: int) -> Da
     Older rows than these need are dropped before the shuffle wherever a task holds enough newer ones.
     """
     newest_first = [F.desc(name) for name in HISTORY_ORDER]
-    tails = first_rows(panel.where(has_key()), n_rows + TREND_ROWS, by=["customer_id"], order=newest_first, rank="recency")
+    keyed = panel.where(has_key())
+    tails = first_rows(keyed, n_rows + TREND_ROWS, by=["customer_id"], order=newest_first, rank="recency")
     return panel_features(tails, price_index, small_groups=True).where(F.col("recency") <= n_rows)
 
 

@@ -21,7 +21,7 @@ from churnspark.operators.imputation import FillValues
 from churnspark.operators.scaling import Scaler, moments
 from churnspark.workspace import cached, collect_bounded
 
-MAX_PASSES = 100
+MAX_PASSES = 200
 # Convergence is quadratic, so after a step this small the coefficients are right to about its square.
 STEP_TOLERANCE = 1e-4
 

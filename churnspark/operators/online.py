@@ -56,7 +56,8 @@ class OnlineLearner:
         balanced = (counts.min() / counts) @ self.evidence
         prior = self.prior_rows / 4
         curvature = balanced[size + 1 :].reshape(size, size) + prior * np.eye(size)
-        *coefficients, intercept = np.linalg.solve(curvature, balanced[1 : size + 1] + prior * _point(self.start)).tolist()
+        pull = balanced[1 : size + 1] + prior * _point(self.start)
+        *coefficients, intercept = np.linalg.solve(curvature, pull).tolist()
         terms = (term._replace(coefficient=value) for term, value in zip(self.start.terms, coefficients))
         return replace(self.start, terms=tuple(terms), intercept=intercept)
 

@@ -80,10 +80,10 @@ def with_published_cpi(rows: DataFrame, releases: DataFrame, series_id: str) ->
     by_day = Window.partitionBy("series_id").orderBy("_day")
     calendar = materialize(
         monthly_releases(releases.where(F.col("series_id") == series_id))
-        .groupBy("series_id", F.col("released_on").alias("_day"))
+        .groupBy("series_id", F.unix_date("released_on").alias("_day"))
         .agg(F.max(newest).alias("known"))
         .select("_day", F.max("known").over(by_day).alias("known"), F.lead("_day").over(by_day).alias("_next"))
-        .selectExpr("explode(sequence(unix_date(_day), coalesce(unix_date(_next) - 1, unix_date(_day)))) AS _day", "known.*")
+        .selectExpr("explode(sequence(_day, coalesce(_next - 1, _day))) AS _day", "known.*")
     )
     last_day = F.lit(calendar.agg(F.max("_day")).first()[0]).cast("int")
     day = F.unix_date("obs_date")

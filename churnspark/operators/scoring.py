@@ -34,23 +34,21 @@ def score_by_model(rows: DataFrame, models: Mapping[Hashable, ChurnModel], key:
         if set(model.features) != set(features):
             raise ValueError(f"Model {name} does not use the same features as the others")
         terms = sorted(model.terms, key=lambda term: features.index(term.feature))
-        _, medians, means, scales, coefficients, _ = zip(*terms)
-        records.append((name, model.intercept, medians, means, scales, coefficients))
+        numbers = [(term.train_median, term.feature_mean, term.coefficient / term.feature_scale) for term in terms]
+        records.append((name, model.intercept, *zip(*numbers)))
     parameters = local_table(
         rows.sparkSession,
         records,
-        f"{key} {dict(rows.dtypes)[key]}, _intercept double, _medians array<double>, _means array<double>,"
-        " _scales array<double>, _coefficients array<double>",
+        f"{key} {dict(rows.dtypes)[key]}, _intercept double,"
+        " _medians array<double>, _means array<double>, _weights array<double>",
     )
     addends = [
-        f"_coefficients[{place}] * (coalesce({present(name)}, _medians[{place}]) - _means[{place}])"
-        f" / _scales[{place}]"
+        f"get(_weights, {place}) * (coalesce({present(name)}, get(_medians, {place})) - get(_means, {place}))"
         for place, name in enumerate(features)
     ]
-    margin = F.expr(f"_intercept + ({' + '.join(addends)})")
-    return _with_verdict(rows.join(F.broadcast(parameters), key).withColumn("margin", margin)).drop(
-        *parameters.columns[1:]
-    )
+    joined = rows.join(F.broadcast(parameters), key)
+    with_margin = joined.withColumn("margin", F.expr(f"_intercept + ({' + '.join(addends)})"))
+    return _with_verdict(with_margin.drop(*parameters.columns[1:]))
 
 
 def _with_verdict(rows: DataFrame) -> DataFrame:

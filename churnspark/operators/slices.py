@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from churnspark.session import task_count
 from churnspark.workspace import collect_bounded, local_table
@@ -29,10 +29,26 @@ _SLICE = "_slice"
 
 
 class _Cuts(NamedTuple):
-    """``applies`` tells whether a row's group is cut, and ``passed`` how many marks lie at or before the row."""
+    """Where the large groups are cut: ``marks`` are sorted values of ``key`` as JSON, in groups where ``applies``."""
 
     applies: Column
-    passed: Column
+    key: Column
+    key_type: DataType
+    marks: list[str]
+
+    def count_passed(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add how many marks lie at or before each row, which is 0 in the groups that stay whole.
+
+        This is a binary search with one projection per step, so that it stays inside generated code. Each step
+        holds only the marks that it can probe.
+        """
+        rows = rows.withColumns({"_key": F.when(self.applies, self.key), name: F.lit(0)})
+        for power in reversed(range(len(self.marks).bit_length())):
+            stride = 2**power
+            probes = F.lit(f"[{','.join(self.marks[stride - 1 :: 2 * stride])}]")
+            probe = F.get(F.from_json(probes, ArrayType(self.key_type)), F.shiftright(name, power + 1))
+            rows = rows.withColumn(name, F.col(name) + F.when(F.col("_key") >= probe, stride).otherwise(0))
+        return rows.drop("_key")
 
 
 def slice_sample(rows: DataFrame, per_slice: int = SAMPLES_PER_SLICE) -> tuple[DataFrame, int]:
@@ -82,7 +98,7 @@ def with_previous_values(
 
     # Marks alternate between the start of an overlap and a cut, so an odd count means "inside an overlap".
     sliced = (
-        rows.withColumn("_marks", cuts.passed)
+        cuts.count_passed(rows, "_marks")
         .selectExpr("*", "explode(IF(_marks & 1 = 1, array(0, 1), array(0))) AS _borrowed")
         .selectExpr("* EXCEPT (_marks)", f"shiftright(_marks, 1) + _borrowed AS {_SLICE}")
     )
@@ -111,7 +127,7 @@ def with_running_totals(
     if cuts is None:
         return add_totals(rows, *group)
 
-    sliced = rows.withColumn(_SLICE, cuts.passed)
+    sliced = cuts.count_passed(rows, _SLICE)
     carried = _totals_before_slices(sliced.where(cuts.applies), counts, group)
     return (
         add_totals(sliced, *group, _SLICE)
@@ -164,19 +180,7 @@ def _find_cuts(rows: DataFrame, by: str | None, order: Sequence[Column | str], o
         return None
 
     applies = F.col(by).isin(large_groups) if by else F.lit(True)
-    sorted_marks = F.from_json(F.lit(f"[{','.join(marks)}]"), ArrayType(keys.schema["key"].dataType))
-    return _Cuts(applies, F.when(applies, _count_up_to(key, sorted_marks, len(marks))).otherwise(0))
-
-
-def _count_up_to(key: Column, sorted_marks: Column, n_marks: int) -> Column:
-    """How many of the marks are at most ``key``, by binary search."""
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(sorted_marks, further) <= key, further).otherwise(passed)
-
-    strides = [2**power for power in reversed(range(n_marks.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    return _Cuts(applies, key, keys.schema["key"].dataType, marks)
 
 
 def _totals_before_slices(sliced: DataFrame, counts: Mapping[str, Column], group: Sequence[str]) -> DataFrame:

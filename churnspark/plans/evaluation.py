@@ -49,7 +49,8 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the model fails: its metrics on all labelled rows by month, by plan, by both and overall."""
-    return evaluation.segment_report(score(split_examples(load_examples(spark, data_dir)), saved_model(spark, data_dir)))
+    labelled = split_examples(load_examples(spark, data_dir))
+    return evaluation.segment_report(score(labelled, saved_model(spark, data_dir)))
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,10 @@ CLASSIFICATION_METRICS = f"SELECT {OUTCOME_COUNTS} FROM ({scored(filled(HOLDOUT_
 PUBLISHED_METRICS = f'SELECT "precision", recall, f1_score FROM ({CLASSIFICATION_METRICS})'
 
 THRESHOLD_SWEEP = f"""
-WITH cutoffs AS (SELECT churn, churn_probability, unnest(range(1, 100))::INT AS threshold_percent FROM ({_SCORED})),
-judged AS (SELECT *, (churn_probability > threshold_percent / 100)::INT AS predicted_churn FROM cutoffs)
+WITH judged AS (
+    SELECT cutoff::INT AS threshold_percent, churn, (churn_probability > cutoff / 100)::INT AS predicted_churn
+    FROM range(1, 100) cutoffs(cutoff) LEFT JOIN ({_SCORED}) ON true
+)
 SELECT *, row_number() OVER (ORDER BY f1_score DESC, threshold_percent) = 1 AS is_best
 FROM (SELECT threshold_percent, {OUTCOME_COUNTS} FROM judged GROUP BY threshold_percent)
 """

@@ -21,7 +21,7 @@ from churnspark.operators.oversampling import Oversampling, synthetic_rows, with
 from churnspark.operators.scaling import fit_scaler
 from churnspark.operators.scoring import score_by_model
 from churnspark.operators.splits import holdout_examples, training_examples
-from churnspark.schema import CUTOFF_MONTH, FEATURES, UNKNOWN_PLAN
+from churnspark.schema import CUTOFF_MONTH, FEATURES, PLAN_CODES
 from churnspark.sources.model_store import save_model
 from churnspark.sources.tables import load_examples
 from churnspark.workspace import collect_bounded, local_table, materialize, output_folder
@@ -137,9 +137,8 @@ def compare_rebalancing(spark: SparkSession, data_dir: str, oversampling: Oversa
         local_table(spark, fitted_rows, "strategy string, n_fit_rows bigint")
         .join(classification_report(scored, "strategy"), "strategy", "left")
         .fillna(0)
-        .selectExpr(
-            "strategy", "n_fit_rows", "tp + fp + fn + tn AS n_test", "tp + fn AS n_churned", *OUTCOMES, *QUALITY_MEASURES
-        )
+        .withColumns({"n_test": F.expr("tp + fp + fn + tn"), "n_churned": F.expr("tp + fn")})
+        .select("strategy", "n_fit_rows", "n_test", "n_churned", *OUTCOMES, *QUALITY_MEASURES)
     )
 
 
@@ -150,7 +149,8 @@ def logistic_fit_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     named = training_examples(load_examples(spark, data_dir)).withColumn("plan_name", decoded_plan_name())
     counts = count_labels_by(named, "plan_name")
-    train = named.where(F.col("plan_name").isin([plan for plan in counts if plan != UNKNOWN_PLAN and min(counts[plan])]))
+    with_both_labels = [plan for plan in PLAN_CODES if plan in counts and min(counts[plan]) > 0]
+    train = named.where(F.col("plan_name").isin(with_both_labels))
     medians = exact_medians(train, by="plan_name", skip_incomplete=True)
     models = _fit_per_group(train, medians) if medians.groups else {}
     records = [

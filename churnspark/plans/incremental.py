@@ -26,7 +26,9 @@ MAX_MONTHS = 12 * 500
 
 FEATURE_TABLE = MERGED_PANEL | {name: TABLES["feature_matrix"][name] for name in FEATURES}
 PREDICTION_TABLE = MERGED_PANEL | {"old_prediction": "int", "predicted_churn": "int"}
-MONTHLY_SCORES = "row_id bigint, customer_id string, obs_date date, month_start date, margin double, predicted_churn int"
+MONTHLY_SCORES = (
+    "row_id bigint, customer_id string, obs_date date, month_start date, margin double, predicted_churn int"
+)
 
 
 def upsert_panel(
@@ -79,7 +81,8 @@ def rescore_changed_rows(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def revise(stored: DataFrame, updates: DataFrame) -> DataFrame:
         before = stored.select(*MERGED_PANEL, F.col("predicted_churn").alias("old_prediction"))
-        return versions.affected_rows(predict(versions.merge_versions(versions.of_customers_in(before, updates), updates)))
+        histories = versions.of_customers_in(before, updates)
+        return versions.affected_rows(predict(versions.merge_versions(histories, updates)))
 
     _apply_deliveries(spark, data_dir, table, first_predictions, revise, None)
     changes = table.last_merge().where("old_prediction IS DISTINCT FROM predicted_churn")
@@ -105,7 +108,7 @@ def backfill_monthly_scores(
         progress.record(complete_months=sorted(complete))
 
     panel = load_panel(spark, data_dir).withColumn("month_start", month_start("obs_date"))
-    months = [month for (month,) in collect_bounded(panel.select("month_start").distinct(), MAX_MONTHS, "months")]
+    months = _distinct_values(panel, "month_start", MAX_MONTHS)
     no_scores = local_table(spark, [], MONTHLY_SCORES)
     if pending := sorted(month for month in months if str(month) not in complete):
         model = saved_model(spark, data_dir)
@@ -145,10 +148,14 @@ def _apply_deliveries(
         table.merge(from_export(versions.resolve_export(export)), applied_batches=[])
 
     feed = load_table(spark, data_dir, "panel_updates")
-    delivered = {number for (number,) in collect_bounded(feed.select("batch_no").distinct(), MAX_DELIVERIES, "deliveries")}
+    delivered = _distinct_values(feed, "batch_no", MAX_DELIVERIES)
     pending = sorted(delivered - set(table.progress.get("applied_batches")))
     for numbers in batched(pending, deliveries_per_merge or MAX_DELIVERIES):
         deliveries = feed.where(F.col("batch_no").isin(*numbers))
         replace_partitions(deliveries.where(~has_key()), "batch_no", f"{table.folder}/set_aside/deliveries")
         changes = revise(table.read(), materialize(versions.resolve_updates(deliveries)))
         table.merge(changes, applied_batches=[*table.progress.get("applied_batches"), *numbers])
+
+
+def _distinct_values(rows: DataFrame, column: str, limit: int) -> set:
+    return {value for (value,) in collect_bounded(rows.select(column).distinct(), limit, f"values of {column}")}

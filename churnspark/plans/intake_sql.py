@@ -59,6 +59,7 @@ SELECT series_id, index_year, obs_month, arg_max(index_value, released_on) AS cp
 FROM ({MONTHLY_RELEASES}) GROUP BY ALL
 """
 
+# The extra row of nulls counts for nothing, and makes every rule appear even in an empty table.
 BROKEN_RULE_COUNTS = f"""
 WITH tested AS (
     SELECT row_id,
@@ -71,6 +72,7 @@ WITH tested AS (
         months_since_issuing < 0 AS negative_tenure,
         obs_date IS NOT NULL AND cpi IS NULL AS no_cpi
     FROM ({with_current_features("SELECT * FROM customer_months")})
+    UNION ALL BY NAME SELECT NULL AS row_id
 )
 SELECT rule_name, count(*) FILTER (broken) AS n_rows, min(row_id) FILTER (broken) AS first_row_id
 FROM tested UNPIVOT INCLUDE NULLS (broken FOR rule_name IN (COLUMNS(* EXCLUDE (row_id))))

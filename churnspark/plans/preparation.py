@@ -41,7 +41,8 @@ def scaler_stats(spark: SparkSession, data_dir: str, output_dir: str | None = No
     scaler = fit_scaler(_filled_training_rows(spark, data_dir))
     save_scaler(spark, scaler, output_folder(spark, output_dir))
     records = [(name, position, mean, scale) for position, (name, mean, scale) in enumerate(zip(*scaler), 1)]
-    return local_table(spark, records, "feature string, feature_position int, feature_mean double, feature_scale double")
+    schema = "feature string, feature_position int, feature_mean double, feature_scale double"
+    return local_table(spark, records, schema)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from churnspark.plans.common_sql import EXAMPLES, each, feature_values
 
+# The extra row of nulls counts for nothing, and makes every pair appear even in an empty table.
 FEATURE_CORRELATIONS = f"""
 WITH cells AS (
     SELECT example_id, unnest(range(14)) AS place, unnest([{each("'{f}'")}, 'churn']) AS name,
         unnest([{each("{f}")}, churn]) AS value
-    FROM ({EXAMPLES}) WHERE churn IN (0, 1)
+    FROM (SELECT * FROM ({EXAMPLES}) WHERE churn IN (0, 1) UNION ALL BY NAME SELECT NULL AS example_id)
 ),
 pairs AS (
     SELECT a.name AS column_a, b.name AS column_b,
         if(b.value IS NULL, NULL, a.value) AS x, if(a.value IS NULL, NULL, b.value) AS y
-    FROM cells a JOIN cells b ON a.example_id = b.example_id AND a.place < b.place
+    FROM cells a JOIN cells b ON a.example_id IS NOT DISTINCT FROM b.example_id AND a.place < b.place
 )
 SELECT column_a, column_b, count(x) AS n_rows,
     CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation

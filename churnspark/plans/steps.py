@@ -39,7 +39,8 @@ def months_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row's calendar months since the start of the subscription."""
-    return _all_rows(spark, data_dir).select("row_id", "issuing_date", "obs_date", tenure().alias("months_since_issuing"))
+    months = tenure().alias("months_since_issuing")
+    return _all_rows(spark, data_dir).select("row_id", "issuing_date", "obs_date", months)
 
 
 def plan_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnspark.functions.parsing import missing_to_null
+from churnspark.sources.files import require_replaceable
 from churnspark.sources.tables import conform, require_columns
 
 # The header of a price index file, and the column that each heading becomes.
@@ -27,6 +28,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     White space, quotes and line breaks in text survive. Null is an empty field and empty text is ``""``.
     """
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").options(**_DIALECT)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return rows

@@ -35,6 +35,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds only the part files of an earlier write, which a job may replace."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return
+    visible, parts = (len(filesystem.globStatus(location.suffix(pattern))) for pattern in ("/[!._]*", "/part-*"))
+    if filesystem.isFile(location) or visible > parts:
+        raise FileExistsError(f"Will not replace {path}, which holds something other than a job's output")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of one JSON file."""
     filesystem, location = locate(spark, path)

@@ -43,7 +43,8 @@ def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
     }
     files.write_json(spark, f"{folder}/{FEATURES_FILE}", features)
     files.write_json(spark, f"{folder}/{SCALER_FILE}", scaler)
-    files.write_json(spark, f"{folder}/{MODEL_FILE}", weights | {"fingerprint": _fingerprint(features, scaler, weights)})
+    fingerprint = _fingerprint(features, scaler, weights)
+    files.write_json(spark, f"{folder}/{MODEL_FILE}", weights | {"fingerprint": fingerprint})
 
 
 def load_model(spark: SparkSession, folder: str) -> ChurnModel:

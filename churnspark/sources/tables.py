@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnspark.functions.panel import has_key
 from churnspark.functions.sql_text import present, quoted
 from churnspark.schema import TABLES
+from churnspark.sources.files import require_replaceable
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -61,6 +62,7 @@ def require_layout(rows: DataFrame, table: str) -> None:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return the stored rows."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -89,7 +89,7 @@ def start_churn_scores(
     model: ChurnModel,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a ``score_table`` current, rescoring only the customers that updates touch. A new table starts from ``export``."""
+    """Keep a ``score_table`` current, rescoring only the touched customers. A new table starts from ``export``."""
 
     def change_for(batch: DataFrame) -> Change:
         winners = materialize(versions.resolve_updates(batch))

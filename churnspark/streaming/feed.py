@@ -1,7 +1,6 @@
 """Streaming jobs on the update feed alone.
 
-They keep their memory in Spark's state store, so a micro-batch costs in proportion to its own rows. That
-state grows with the number of updates, which calls for the RocksDB state store on a cluster.
+They keep their memory in Spark's state store, so a micro-batch costs in proportion to its own rows.
 """
 
 from collections.abc import Iterator

@@ -1,6 +1,7 @@
 """Reading a table as a stream, and applying each micro-batch to a stored table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,15 @@ from churnspark.sources import files
 from churnspark.sources.keyed_table import KeyedTable
 from churnspark.sources.tables import conform, table_path
 
+# Without a watermark the state grows with the feed, so it belongs in RocksDB and not in executor memory.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class Change(NamedTuple):
     """What a micro-batch does to a table: rows to merge, which of them to remove, and facts to record with them."""
@@ -53,8 +63,9 @@ def start_merging(
         change = change_for(batch)
         table.merge(change.rows, remove=change.remove, micro_batch=batch_id, **(change.facts or {}))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    return writer.option("checkpointLocation", f"{table.folder}/checkpoint").trigger(**trigger(interval)).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger(interval))
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{table.folder}/checkpoint").start()
 
 
 def trigger(interval: str | None) -> dict[str, Any]:
@@ -70,3 +81,16 @@ def run_to_end(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the queries that start inside the block the settings for large state, where the session has none."""
+    unset = [name for name in _LARGE_STATE if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _LARGE_STATE[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

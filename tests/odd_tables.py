@@ -92,13 +92,14 @@ def panel_rows(rng: random.Random) -> list[dict]:
 
 def update_rows(rng: random.Random) -> list[dict]:
     days = [None, *_MONTH_ENDS, date(2026, 1, 9), *[date(2026, 1, 31), date(2026, 2, 28)] * 8]
+    new_year = datetime(2026, 1, 1, tzinfo=UTC)
     customers = [None, "new", *_CUSTOMERS[40:], *[RESELLER] * 60]
     rows = [
         _month(rng, rng.choice(customers), rng.choice(days))
         | {
             "update_id": update_id,
             "batch_no": rng.choice([1, 2, 3, 7]),
-            "written_at": datetime(2026, 1, 1, tzinfo=UTC) + timedelta(hours=8 * rng.randrange(12), microseconds=-rng.randrange(2)),
+            "written_at": new_year + timedelta(hours=8 * rng.randrange(12), microseconds=-rng.randrange(2)),
         }
         for update_id in rng.sample(range(-(10**15), 10**15), 900)
     ]
@@ -111,7 +112,8 @@ def example_rows(rng: random.Random, n_rows: int = 2400) -> list[dict]:
         month, plan, spend = rng.randint(1, 12), rng.randint(1, 3), rng.lognormvariate(4, 0.5)
         amounts = [round(spend + rng.gauss(0, 9), 1), spend, rng.choice([0.0, -0.0, rng.gauss(0, 6)])]
         prices = [140 + 0.3 * month - lag + rng.choice([0, 0, 0, 0.1]) for lag in (0, 0.3, 0.6)]
-        values = [month, rng.randint(-2, 60), plan, prices[0], *amounts, plan, rng.randint(3, 9) / 3, 0.0, *prices[1:], 0.1]
+        tenure, plans = rng.randint(-2, 60), [plan, rng.randint(3, 9) / 3, 0.0]
+        values = [month, tenure, plan, prices[0], *amounts, *plans, *prices[1:], 0.1]
         churn = int(rng.random() < (0.4 if spend < 45 else 0.06))
         row = dict(zip(FEATURES, values)) | {"churn": rng.choice([churn] * 40 + [None, 2, -1])}
         gaps = {name: None if name in FEATURES[:2] else rng.choice([None, NAN]) for name in FEATURES}
@@ -130,7 +132,8 @@ def csv_line_rows(rng: random.Random) -> list[dict]:
         "customer_id": (["007", "7", "08", "R", "R", "R"], ["", "NA", '"null"', " 7", '"a,""b"""']),
         "date": (
             [f"2025-{month}-28" for month in range(1, 13)] + ["2025-12-28"] * 12,
-            ["2025-02-30", "2024-2-29", "25-1-1", "2025-01-31 ", "2025-1", "2025-01-31T0", "0000-1-1", "２０２５-1-1", "nan"],
+            ["2025-02-30", "2024-2-29", "25-1-1", "2025-01-31 ", "2025-1", "2025-01-31T0", "0000-1-1"]
+            + ["２０２５-1-1", "nan"],
         ),
         "transaction_amount": (["10", "-3.50", "0.00", "7.25"], ["", "N/A", '"1,5"', "1e3", "+1", " 1", "inf", "1d"]),
         "plan_type": (["Basic", "Standard", '"Premium"'], ["", "basic", '"Legacy, annual"', '""']),
@@ -157,7 +160,8 @@ def csv_line_rows(rng: random.Random) -> list[dict]:
 
 def price_index_rows(rng: random.Random) -> list[dict]:
     levels = {f"M{month:02d}": 140 + month / 3 + rng.random() for month in range(1, 14) if month != 4}
-    return [_level("HEAD", 2025, code, level) for code, level in (levels | {"M07": None, "M5": 1.0, "S01": 2.0}).items()]
+    levels |= {"M07": None, "M5": 1.0, "S01": 2.0}
+    return [_level("HEAD", 2025, code, level) for code, level in levels.items()]
 
 
 def release_rows(rng: random.Random) -> list[dict]:
@@ -198,7 +202,9 @@ def _month(rng: random.Random, customer: str | None, day: date | None) -> dict:
         "transaction_amount": rng.choice([None, NAN, 0.0, -12.5, 39.9, *[round(rng.uniform(5, 140), 2)] * 15]),
         "plan_type": rng.choice([None, "", "premium", " Basic", *["Basic", "Standard", "Premium"] * 12]),
         "churn": rng.choice([None, -1, 2, 1, 1, 1, *[0] * 34]),
-        "issuing_date": rng.choice([None, date(2026, 2, 1), date(2023, 1, 31), *[date(2024, rng.randint(1, 12), 15)] * 9]),
+        "issuing_date": rng.choice(
+            [None, date(2026, 2, 1), date(2023, 1, 31), *[date(2024, rng.randint(1, 12), 15)] * 9]
+        ),
     }
 
 

@@ -100,7 +100,8 @@ def filled(rows: pd.DataFrame, medians_from: pd.DataFrame | None = None) -> pd.D
 def plain_margins(model: ChurnModel, rows: pd.DataFrame) -> pd.Series:
     """The model's log-odds of each row, with gaps taking its training medians."""
     return model.intercept + sum(
-        coefficient * (rows[name].fillna(median) - mean) / scale for name, median, mean, scale, coefficient, _ in model.terms
+        coefficient * (rows[name].fillna(median) - mean) / scale
+        for name, median, mean, scale, coefficient, _ in model.terms
     )
 
 

@@ -37,12 +37,14 @@ AMOUNT_TRENDS = ("transaction_amount_lag_1m", "transaction_amount_mean_prev_3m",
 
 
 def panel_of(spark, rows):
-    records = [(n, who, day, amount, "Basic", churn, date(2023, 1, 31)) for n, (who, day, amount, churn) in enumerate(rows)]
+    issued = date(2023, 1, 31)
+    records = [(n, who, day, amount, "Basic", churn, issued) for n, (who, day, amount, churn) in enumerate(rows)]
     return local_table(spark, records, ddl(TABLES["customer_months"]))
 
 
 def index_of(spark, levels):
-    return local_table(spark, [("S", year, code, "", level) for year, code, level in levels], ddl(TABLES["price_index"]))
+    records = [("S", year, code, "", level) for year, code, level in levels]
+    return local_table(spark, records, ddl(TABLES["price_index"]))
 
 
 def by_row(rows, *columns):
@@ -91,7 +93,8 @@ def test_an_index_of_several_years_needs_the_year_to_be_matched(spark):
 
 def test_an_early_churn_is_tested_when_the_customer_returns_after_the_cutoff(panel):
     def sides(cutoff_month):
-        return dict(splits.split_by_month(splits.keep_first_churn(panel), cutoff_month).select("row_id", "split").collect())
+        rows = splits.split_by_month(splits.keep_first_churn(panel), cutoff_month)
+        return dict(rows.select("row_id", "split").collect())
 
     assert sides(9) == {row_id: row[7] for row_id, row in enumerate(HISTORIES) if row[7]}
     assert {row_id for row_id, side in sides(11).items() if side == "test"} == {6, 7, 13}

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result, on odd rows and on the sample tables."""
 
+import random
+
 import pytest
 
 from churnspark.operators.lookups import BROADCAST_ROWS_SETTING
@@ -29,7 +31,9 @@ from churnspark.plans import (
     training,
     training_sql,
 )
+from churnspark.schema import TABLES
 from churnspark.streaming import customers, customers_sql, feed, feed_sql
+from tests.odd_tables import model_rows, write_rows
 from tests.support import assert_matches_sql
 
 SQL_OF_JOB = {
@@ -137,6 +141,18 @@ JOBS_WITH_LOOKUPS = [
     preparation.minority_neighbours,
     retention.warning_lead_time,
 ]
+JOBS_WITH_FIXED_ROWS_OR_STORED_STATE = [
+    intake.validate_panel,
+    profiling.feature_correlations,
+    profiling.feature_drift,
+    inference.forecast_churn,
+    evaluation.classification_metrics,
+    evaluation.threshold_sweep,
+    evaluation.ranking_quality,
+    evaluation.metrics_by_segment,
+    incremental.backfill_monthly_scores,
+    customers.stream_churn_scores,
+]
 
 
 def job_name(job):
@@ -158,3 +174,10 @@ def test_when_lookups_are_too_large_to_broadcast(spark, odd_dir, set_conf, job):
     set_conf(BROADCAST_ROWS_SETTING, "0")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(job(spark, odd_dir), SQL_OF_JOB[job], odd_dir)
+
+
+@pytest.mark.parametrize("job", JOBS_WITH_FIXED_ROWS_OR_STORED_STATE, ids=job_name)
+def test_on_empty_tables(spark, tmp_path, job):
+    for table in TABLES:
+        write_rows(tmp_path, table, model_rows(random.Random(0)) if table == "saved_models" else [])
+    assert_matches_sql(job(spark, str(tmp_path)), SQL_OF_JOB[job], tmp_path)

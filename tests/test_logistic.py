@@ -122,7 +122,12 @@ def test_ways_of_filling(spark, odd_dir, train, holdout):
 def test_ways_of_rebalancing(spark, odd_dir, train, holdout):
     real = filled(train).assign(churn=train.churn)
     resampled = pd.concat([real, to_pandas(preparation.smote_oversample(spark, odd_dir))[real.columns]])
-    ways = {"none": (real, False), "weights": (real, True), "smote": (resampled, False), "smote_weights": (resampled, True)}
+    ways = {
+        "none": (real, False),
+        "weights": (real, True),
+        "smote": (resampled, False),
+        "smote_weights": (resampled, True),
+    }
     result = to_pandas(experiments.compare_rebalancing(spark, odd_dir), "strategy")
     assert set(result.index) == set(ways)
     for name, (rows, balanced) in ways.items():

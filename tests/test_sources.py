@@ -13,7 +13,7 @@ from churnspark.sources import files
 from churnspark.sources.csv_tables import read_csv, read_price_index_csv, write_csv
 from churnspark.sources.model_store import load_model, load_scaler, save_model, saved_model
 from churnspark.sources.panel_csv import ingest_lines, parse_lines, read_lines
-from churnspark.sources.tables import load_table
+from churnspark.sources.tables import load_table, write_table
 from churnspark.workspace import local_table
 from tests.odd_tables import AWKWARD_TEXTS, price_index_rows, write_rows
 from tests.support import assert_same_rows
@@ -50,6 +50,17 @@ def test_csv_tables_keep_awkward_text_and_every_bit_of_a_double(spark, tmp_path)
     assert sorted(read_csv(spark, str(tmp_path), rows.schema).collect(), key=repr) == sorted(rows.collect(), key=repr)
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_a_write_replaces_earlier_output_but_nothing_else(spark, tmp_path, write):
+    write(spark.range(3), str(tmp_path))
+    write(spark.range(3), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="Will not replace"):
+            write(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_lines_are_typed_or_quarantined_with_their_text(spark, tmp_path):
     accepted, rejected = ingest_lines(lines_of(spark, HEADER, "", *LINES), f"{tmp_path}/good", f"{tmp_path}/bad")
     assert [row[1:] for row in accepted.orderBy("line_no").collect()] == [

@@ -115,7 +115,7 @@ def test_the_command_line_trains_and_predicts_from_csv_files(spark, small_dir, t
     panel.rename(columns={"obs_date": "date"}).assign(region="north").to_csv(tmp_path / "panel.csv", index=False)
     index = pd.read_parquet(f"{small_dir}/price_index.parquet")
     index.to_csv(tmp_path / "index.csv", index=False, header=["Series ID", "Year", "Period", "Label", "Value"])
-    shared = ["--panel", f"{tmp_path}/panel.csv", "--price-index", f"{tmp_path}/index.csv", "--model", f"{tmp_path}/model"]
+    shared = [f"--panel={tmp_path}/panel.csv", f"--price-index={tmp_path}/index.csv", f"--model={tmp_path}/model"]
 
     cli.main(["train", *shared])
     assert json.loads(capsys.readouterr().out)["recall"] > 0
