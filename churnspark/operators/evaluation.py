@@ -93,6 +93,7 @@ def lift_report(scored: DataFrame, id_column: str) -> DataFrame:
         .groupBy(F.expr(f"CAST((position - 1) * 10 DIV {n_rows} + 1 AS INT) AS decile"))
         .agg(F.count("*").alias("n_rows"), F.sum("churn").alias("n_churned"))
     )
+    # The window runs over ten rows at most.
     return deciles.withColumns(
         {
             "lift": F.try_divide(F.col("n_churned") / F.col("n_rows"), n_churned / n_rows),

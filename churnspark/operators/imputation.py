@@ -1,52 +1,12 @@
-"""Filling the gaps in features."""
+"""Filling the gaps in features with medians."""
 
-from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from churnspark.functions.sql_text import literal, number, present
+from churnspark.model import FillValues
 from churnspark.operators.quantiles import column_medians
-from churnspark.schema import FEATURES
-from churnspark.sources.tables import require_columns
-
-
-@dataclass(frozen=True)
-class FillValues:
-    """What stands in for a missing value of each column.
-
-    ``groups`` maps each value of the column ``by`` to its own fill values. Without ``by``, the one group is None.
-    """
-
-    columns: tuple[str, ...]
-    groups: Mapping[Hashable, Mapping[str, float]]
-    by: str | None = None
-
-    @classmethod
-    def fixed(cls, values: Mapping[str, float]) -> Self:
-        """The same fill values for every row."""
-        return cls(tuple(values), {None: values})
-
-    def of_group(self, group: Hashable = None) -> dict[str, float]:
-        """The fill values of one group, which must have had rows."""
-        if group not in self.groups:
-            raise ValueError("There are no rows to take fill values from")
-        return dict(self.groups[group])
-
-    def sql(self, name: str) -> str:
-        """The filled value of one column, as a SQL expression of type double."""
-        if not self.groups:
-            return present(name)
-        if self.by is None:
-            return f"coalesce({present(name)}, {number(self.groups[None][name])})"
-        entries = ", ".join(f"{literal(group)}, {number(values[name])}" for group, values in self.groups.items())
-        return f"coalesce({present(name)}, try_element_at(map({entries}), {self.by}))"
-
-    def fill(self, rows: DataFrame) -> DataFrame:
-        """Replace the columns by their filled values."""
-        return rows.withColumns({name: F.expr(self.sql(name)) for name in self.columns})
+from churnspark.schema import FEATURES, require_columns
 
 
 def exact_medians(

@@ -14,10 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnspark.model import ChurnModel, Term
+from churnspark.model import ChurnModel, FillValues, Term
 from churnspark.operators.balance import MAX_GROUPS, LabelCounts, label_counts
 from churnspark.operators.blocks import design_blocks, sum_over_blocks
-from churnspark.operators.imputation import FillValues
 from churnspark.operators.scaling import Scaler, moments
 from churnspark.workspace import cached, collect_bounded
 

@@ -39,9 +39,9 @@ def attach(
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that hold more than one slice's worth of rows, and how many slices' worth."""
-    sample, _ = slice_sample(rows)
     hot = (
-        sample.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        slice_sample(rows)
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_shares"))
         .where("_shares > 1")
     )

@@ -77,6 +77,7 @@ def survival_curve(rows: DataFrame) -> DataFrame:
         .agg(F.count_distinct("customer_id").alias("n_at_risk"), F.sum("churn").alias("n_churned"))
         .withColumn("hazard", F.col("n_churned") / F.col("n_at_risk"))
     )
+    # The window runs over one row per month of tenure.
     return tenures.withColumn("survival", F.product(1 - F.col("hazard")).over(Window.orderBy("months_since_issuing")))
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from churnspark.functions.scores import prediction, probability
 from churnspark.functions.sql_text import present
-from churnspark.model import ChurnModel
-from churnspark.operators.imputation import FillValues
-from churnspark.sources.tables import require_columns
+from churnspark.model import ChurnModel, FillValues
+from churnspark.schema import require_columns
 from churnspark.workspace import local_table
 
 

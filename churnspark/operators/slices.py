@@ -8,21 +8,17 @@ The cuts come from a sample of bounded size, as in Spark's own range partitionin
 where the work is divided: every row is processed, and no result depends on it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from churnspark.session import task_count
 from churnspark.workspace import collect_bounded, local_table
 
-MIN_SLICE_ROWS = 512
-MAX_SLICE_ROWS = 2_000_000
-MAX_SLICES = 32_768
-SLICES_PER_TASK = 12
+MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 32
 
 _SLICE = "_slice"
@@ -51,12 +47,18 @@ class _Cuts(NamedTuple):
         return rows.drop("_key")
 
 
-def slice_sample(rows: DataFrame, per_slice: int = SAMPLES_PER_SLICE) -> tuple[DataFrame, int]:
-    """A sample in which ``per_slice`` rows stand for one slice's worth of ``rows``, and its expected size."""
+def slice_count(n_rows: int) -> int:
+    """How many slices' worth a table is: about 100 for a million rows, and 4,000 for a billion.
+
+    With the square root, both the slices and the sample shrink as a share of a growing table.
+    """
+    return min(math.isqrt(n_rows) // 8, MAX_SLICES)
+
+
+def slice_sample(rows: DataFrame, per_slice: int = SAMPLES_PER_SLICE) -> DataFrame:
+    """A sample in which ``per_slice`` rows stand for one slice's worth of ``rows``."""
     n_rows = rows.count()
-    wanted = max(SLICES_PER_TASK * task_count(rows.sparkSession), n_rows // MAX_SLICE_ROWS)
-    size = per_slice * min(wanted, n_rows // MIN_SLICE_ROWS, MAX_SLICES)
-    return rows.sample(min(1.0, size / max(n_rows, 1)), seed=0), size
+    return rows.sample(min(1.0, per_slice * slice_count(n_rows) / max(n_rows, 1)), seed=0)
 
 
 def previous_names(column: str, depth: int) -> list[str]:
@@ -125,6 +127,7 @@ def with_running_totals(
 
     cuts = _find_cuts(rows, by, order)
     if cuts is None:
+        # No group is larger than one slice.
         return add_totals(rows, *group)
 
     sliced = cuts.count_passed(rows, _SLICE)
@@ -160,27 +163,24 @@ def _find_cuts(rows: DataFrame, by: str | None, order: Sequence[Column | str], o
     rows, so at least ``overlap`` rows lie between the mark and its cut.
     """
     per_slice = max(SAMPLES_PER_SLICE, 4 * overlap)
-    sample, size = slice_sample(rows, per_slice)
-    if size <= per_slice:
-        return None
-
     parts = [F.col(part) if isinstance(part, str) else part for part in [by or F.lit(0), *order]]
     key = F.struct(*[part.alias(f"k{place}") for place, part in enumerate(parts)])
-    keys = sample.select(key.alias("key"))
-    sampled = keys.orderBy("key").limit(2 * size).select("key.k0", F.to_json("key")).collect()
-
-    large_groups, marks = [], []
-    for group, members in groupby(sampled, key=lambda row: row[0]):
-        points = [row[1] for row in members]
-        if len(points) > per_slice:
-            large_groups.append(group)
-        for cut in range(per_slice, len(points), per_slice):
-            marks += [points[cut - overlap], points[cut]] if overlap else [points[cut]]
-    if not marks:
+    sample = slice_sample(rows, per_slice).select(parts[0].alias("grp"), key.alias("key"))
+
+    cuts = f"sequence({per_slice}, size(keys) - 1, {per_slice})"
+    marks_of_cut = f"array(keys[cut - {overlap}], keys[cut])" if overlap else "array(keys[cut])"
+    marked = (
+        sample.groupBy("grp")
+        .agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        .where(F.size("keys") > per_slice)
+        .selectExpr("grp", f"transform(flatten(transform({cuts}, cut -> {marks_of_cut})), k -> to_json(k)) AS marks")
+    )
+    large_groups = collect_bounded(marked.orderBy("grp"), 2 * MAX_SLICES, "large groups")
+    if not large_groups:
         return None
-
-    applies = F.col(by).isin(large_groups) if by else F.lit(True)
-    return _Cuts(applies, key, keys.schema["key"].dataType, marks)
+    applies = F.col(by).isin([group.grp for group in large_groups]) if by else F.lit(True)
+    marks = [mark for group in large_groups for mark in group.marks]
+    return _Cuts(applies, key, sample.schema["key"].dataType, marks)
 
 
 def _totals_before_slices(sliced: DataFrame, counts: Mapping[str, Column], group: Sequence[str]) -> DataFrame:

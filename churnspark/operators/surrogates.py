@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnspark.functions.sql_text import number, quoted
-from churnspark.operators.imputation import FillValues
+from churnspark.model import FillValues
 from churnspark.schema import SEED
 from churnspark.workspace import local_table
 

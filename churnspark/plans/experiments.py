@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from churnspark.functions.panel import decoded_plan_name, has_label
 from churnspark.functions.scores import OUTCOMES, QUALITY_MEASURES
 from churnspark.functions.sql_text import present
-from churnspark.model import ChurnModel
+from churnspark.model import ChurnModel, FillValues
 from churnspark.operators.balance import count_labels, count_labels_by
 from churnspark.operators.evaluation import balanced_loss, classification_report, holdout_quality
-from churnspark.operators.imputation import FillValues, exact_medians, fill_with_medians
+from churnspark.operators.imputation import exact_medians, fill_with_medians
 from churnspark.operators.logistic import FitSettings, fit_model, fit_models
 from churnspark.operators.oversampling import Oversampling, synthetic_rows, with_synthetic_rows
 from churnspark.operators.scaling import fit_scaler

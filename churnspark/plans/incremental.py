@@ -19,7 +19,7 @@ from churnspark.sources.keyed_table import KeyedTable
 from churnspark.sources.model_store import saved_model
 from churnspark.sources.progress import Progress
 from churnspark.sources.tables import load_panel, load_table, replace_partitions, write_table
-from churnspark.workspace import collect_bounded, local_table, materialize, output_folder
+from churnspark.workspace import collect_bounded, local_table, materialize, output_folder, short_lived_scratch
 
 MAX_DELIVERIES = 100_000
 MAX_MONTHS = 12 * 500
@@ -114,9 +114,8 @@ def backfill_monthly_scores(
         model = saved_model(spark, data_dir)
         history = panel.where(F.col("obs_date") < F.add_months(F.lit(pending[-1]), 1))
         features = panel_features(history, load_table(spark, data_dir, "price_index"))
-        rows = materialize(
-            features.where(F.col("month_start").isin(pending)).select("row_id", *PANEL_KEY, "month_start", *FEATURES)
-        )
+        wanted = features.where(F.col("month_start").isin(pending))
+        rows = materialize(wanted.select("row_id", *PANEL_KEY, *FEATURES, "month_start"), "month_start")
         medians = exact_medians(rows, by="month_start", fallback=model.train_medians.of_group())
         scores = score(rows, model, medians).select(*no_scores.columns)
         for some_months in batched(pending, months_per_write):
@@ -140,7 +139,8 @@ def _apply_deliveries(
     """Fill a new table from the export, then merge the deliveries that it has not seen, in order.
 
     ``revise`` gets the stored rows and the winning updates, and returns the rows to write. By default all
-    pending deliveries go into one merge. Rows without a key are kept in the table's ``set_aside`` folder.
+    pending deliveries go into one merge. A delivery must be complete when it first appears in the feed. Rows
+    without a key are kept in the table's ``set_aside`` folder.
     """
     if table.is_new:
         export = load_table(spark, data_dir, "customer_months")
@@ -153,8 +153,9 @@ def _apply_deliveries(
     for numbers in batched(pending, deliveries_per_merge or MAX_DELIVERIES):
         deliveries = feed.where(F.col("batch_no").isin(*numbers))
         replace_partitions(deliveries.where(~has_key()), "batch_no", f"{table.folder}/set_aside/deliveries")
-        changes = revise(table.read(), materialize(versions.resolve_updates(deliveries)))
-        table.merge(changes, applied_batches=[*table.progress.get("applied_batches"), *numbers])
+        with short_lived_scratch(spark):
+            changes = revise(table.read(), materialize(versions.resolve_updates(deliveries)))
+            table.merge(changes, applied_batches=[*table.progress.get("applied_batches"), *numbers])
 
 
 def _distinct_values(rows: DataFrame, column: str, limit: int) -> set:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from churnspark.operators.price_index import current_levels, is_monthly_level
 from churnspark.operators.quality import calendar_gaps, count_broken_rules, offending_rows, repeated_months
-from churnspark.schema import PANEL_KEY
+from churnspark.schema import PANEL_KEY, require_layout
 from churnspark.sources.panel_csv import ingest_lines
 from churnspark.sources.sorted_export import write_sorted
-from churnspark.sources.tables import load_panel, load_table, require_layout, table_path, write_table
+from churnspark.sources.tables import load_panel, load_table, table_path, write_table
 from churnspark.workspace import output_folder
 
 

@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under ``path``."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder, without the hidden ones. A folder that is absent has none."""
     filesystem, location = locate(spark, folder)

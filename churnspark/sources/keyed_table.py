@@ -20,10 +20,11 @@ from churnspark.sources.progress import Progress
 from churnspark.workspace import local_table
 
 MAX_LAYERS = 16
+REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
-    """A first layer of rows and up to ``MAX_LAYERS`` layers of changes, which are then folded into one."""
+    """A first layer of rows and up to ``MAX_LAYERS`` layers of changes, which are then folded together."""
 
     def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str], key: Sequence[str]) -> None:
         self._spark, self._columns, self._key = spark, columns, list(key)
@@ -51,30 +52,40 @@ class KeyedTable:
         layer = self._write(rows.withColumn("_removed", F.lit(False) if remove is None else remove))
         layers = [*self._layers, layer]
         if len(layers) > 1 + MAX_LAYERS:
-            layers = [self._write(self._combine(layers).where("NOT _removed"))]
+            layers = self._fold(layers)
         self.progress.record(layers=layers, last_merge=layer, **facts)
 
     def unused_folders(self) -> list[str]:
         """Folders left by folding or by a stopped merge. Their owner may delete them while no job is running."""
         used = {*self._layers, self.progress.get("last_merge")}
         names = files.list_names(self._spark, f"{self.folder}/layers")
-        return [f"{self.folder}/layers/{name}" for name in names if name not in used]
+        return [self._path(name) for name in names if name not in used]
 
     @property
     def _layers(self) -> list[str]:
         return self.progress.get("layers", [])
 
+    def _fold(self, layers: Sequence[str]) -> list[str]:
+        """Fold the changes into one layer, or into the first once they are large enough to be worth rewriting it."""
+        first, *changes = (files.size_in_bytes(self._spark, self._path(name)) for name in layers)
+        if sum(changes) < REWRITE_SHARE * first:
+            return [layers[0], self._write(self._combine(layers[1:]))]
+        return [self._write(self._combine(layers).where("NOT _removed"))]
+
+    def _path(self, layer: str) -> str:
+        return f"{self.folder}/layers/{layer}"
+
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
         typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self._columns.items())
-        rows.selectExpr(*typed, "_removed").write.parquet(f"{self.folder}/layers/{name}")
+        rows.selectExpr(*typed, "_removed").write.parquet(self._path(name))
         return name
 
     def _layer(self, name: str | None) -> DataFrame:
         schema = ddl({**self._columns, "_removed": "boolean"})
         if name is None:
             return local_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(f"{self.folder}/layers/{name}")
+        return self._spark.read.schema(schema).parquet(self._path(name))
 
     def _combine(self, layers: Sequence[str]) -> DataFrame:
         """Each key's row from the last layer that has one. Only the changes are sorted, not the first layer."""

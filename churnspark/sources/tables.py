@@ -1,12 +1,10 @@
 """Parquet tables, checked against their declared layout."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from churnspark.functions.panel import has_key
 from churnspark.functions.sql_text import present, quoted
-from churnspark.schema import TABLES
+from churnspark.schema import TABLES, require_columns
 from churnspark.sources.files import require_replaceable
 
 
@@ -44,22 +42,6 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*map(typed, rows.columns))
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
-    """Fail, naming them, if any of the columns is absent."""
-    columns = set(rows.columns)
-    if absent := [name for name in names if name not in columns]:
-        raise ValueError(f"{what} lacks the columns: {', '.join(absent)}")
-
-
-def require_layout(rows: DataFrame, table: str) -> None:
-    """Fail unless every declared column of ``table`` is stored with exactly its declared type."""
-    require_columns(rows, TABLES[table], table)
-    stored = dict(rows.dtypes)
-    wrong = [f"{name} is {stored[name]}, not {kind}" for name, kind in TABLES[table].items() if stored[name] != kind]
-    if wrong:
-        raise ValueError(f"{table} has wrong column types: {'; '.join(wrong)}")
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return the stored rows."""
     require_replaceable(rows.sparkSession, path)

@@ -11,6 +11,7 @@ from churnspark.schema import TABLES, ddl
 from churnspark.sources import files
 from churnspark.sources.keyed_table import KeyedTable
 from churnspark.sources.tables import conform, table_path
+from churnspark.workspace import short_lived_scratch
 
 # Without a watermark the state grows with the feed, so it belongs in RocksDB and not in executor memory.
 _LARGE_STATE = {
@@ -60,8 +61,9 @@ def start_merging(
             # The stream's own state has yet to catch up, and it does so only if the batch is read.
             batch.write.format("noop").mode("overwrite").save()
             return
-        change = change_for(batch)
-        table.merge(change.rows, remove=change.remove, micro_batch=batch_id, **(change.facts or {}))
+        with short_lived_scratch(batch.sparkSession):
+            change = change_for(batch)
+            table.merge(change.rows, remove=change.remove, micro_batch=batch_id, **(change.facts or {}))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger(interval))
     with _state_on_disk(stream.sparkSession):

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,6 +14,8 @@ from churnspark.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -30,22 +33,38 @@ def scratch_folder(spark: SparkSession) -> str:
     filesystem, location = files.locate(spark, folder)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that were made inside the block, so that a long-running job leaves no pile."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            filesystem, location = files.locate(spark, folder)
+            filesystem.delete(location, True)
+            filesystem.cancelDeleteOnExit(location)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes to: the caller's, or else a scratch folder."""
     return output_dir or scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and continue from that table.
 
     This cuts the lineage in a way that survives the loss of executors, and lets each later pass read only
-    the columns it needs.
+    the columns and partitions it needs.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

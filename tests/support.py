@@ -151,7 +151,7 @@ def brute_force_neighbours(ids: np.ndarray, points: np.ndarray, k: int) -> dict[
     """Each point's nearest others as (distance, id), by measuring every pair."""
     found = {}
     for own_id, point in zip(ids.tolist(), points):
-        distances = np.sqrt(((points - point) ** 2).sum(axis=1))
+        distances = np.sqrt(sum(gaps**2 for gaps in (points - point).T))
         nearest = [place for place in np.lexsort((ids, distances))[: k + 1] if ids[place] != own_id][:k]
         found[own_id] = list(zip(distances[nearest].tolist(), ids[nearest].tolist()))
     return found

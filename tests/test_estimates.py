@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from churnspark.operators.imputation import FillValues
+from churnspark.model import FillValues
 from churnspark.operators.profiling import estimated_quantiles
 from churnspark.operators.retention import estimated_active_customers
 from churnspark.operators.surrogates import local_surrogates

@@ -65,6 +65,16 @@ def test_trends_see_only_the_same_customers_earlier_rows(panel, index):
     assert by_row(panel_features(panel, index), *AMOUNT_TRENDS) == [row[4:7] for row in HISTORIES]
 
 
+def test_trends_match_known_values(spark, index):
+    # Four months of one customer's spend, and the mean and slope that months three to five must get.
+    amounts = [262.772332329041, 17.1997604409274, 19.4705391496245, 251.503646379249, None]
+    means = [139.98604638498426, 99.81421063986436, 96.0579819899337]
+    slopes = [None, -121.65089658970824, 117.15194296916079]
+    rows = panel_of(spark, [("A", date(2023, month, 1), amount, 0) for month, amount in enumerate(amounts, 1)])
+    found = by_row(panel_features(rows, index), *AMOUNT_TRENDS)[2:]
+    assert found == [pytest.approx(trends, abs=1e-9) for trends in zip(amounts[1:], means, slopes)]
+
+
 def test_a_slope_can_be_allowed_with_two_values(panel, index):
     slopes = by_row(panel_features(panel, index, FeatureOptions(slope_min_values=2)), AMOUNT_TRENDS[2])
     assert [slope for (slope,) in slopes[:8]] == [None, None, 10, 25, 40, -5, 20, -10]

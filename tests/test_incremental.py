@@ -15,7 +15,9 @@ from tests.support import assert_matches_sql, run_sql, stopping_at_record
 UNKEYED = "SELECT * FROM {} WHERE customer_id IS NULL OR obs_date IS NULL"
 
 
-def test_a_keyed_table_replaces_and_removes_keys_also_across_folding(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "n_unused"), [(0, 4), (1000, 3)], ids=["all layers", "changes only"])
+def test_a_keyed_table_replaces_and_removes_keys_across_folding(spark, tmp_path, monkeypatch, rewrite_share, n_unused):
+    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
 
     def reopened():
@@ -27,7 +29,7 @@ def test_a_keyed_table_replaces_and_removes_keys_also_across_folding(spark, tmp_
         reopened().merge(local_table(spark, change.items(), "k string, v int"), remove=F.isnull("v"))
         expected = {key: value for key, value in (expected | change).items() if value is not None}
         assert sorted(map(tuple, reopened().read().collect())) == sorted(expected.items())
-    assert len(reopened().unused_folders()) == 4
+    assert len(reopened().unused_folders()) == n_unused
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from churnspark.operators.imputation import FillValues
+from churnspark.model import FillValues
 from churnspark.operators.logistic import FitSettings, fit_model
 from churnspark.plans import experiments, preparation, training
 from churnspark.schema import FEATURES, PLAN_CODES

@@ -51,7 +51,7 @@ def test_the_search_is_exact_across_many_cells(spark, monkeypatch, cloud):
 
 def test_exact_and_approximate_neighbours_of_the_sample_minority(spark, large_dir):
     minority, _ = minority_of(large_dir)
-    true = brute_force_neighbours(minority.index.to_numpy(), np.ascontiguousarray(minority), 5)
+    true = brute_force_neighbours(minority.index.to_numpy(), minority.to_numpy(), 5)
     assert as_lists(to_pandas(preparation.minority_neighbours(spark, large_dir)), "example_id") == true
 
     near = to_pandas(preparation.approx_minority_neighbours(spark, large_dir))
@@ -71,7 +71,7 @@ def test_synthetic_rows_lie_between_a_minority_row_and_one_of_its_neighbours(spa
     assert list(new.index) == list(range(1, n_new + 1))
     assert (new.churn == 1).all()
 
-    true = brute_force_neighbours(minority.index.to_numpy(), np.ascontiguousarray(minority), 5)
+    true = brute_force_neighbours(minority.index.to_numpy(), minority.to_numpy(), 5)
     ranks = [[other for _, other in true[base]].index(end) for base, end in zip(new.base_id, new.neighbour_id)]
     assert np.bincount(ranks).min() > 0.15 * n_new
     assert new.base_id.nunique() > 0.8 * len(minority)

@@ -48,7 +48,7 @@ def test_previous_values_equal_a_plain_window(rows, depth):
 
 def test_previous_values_survive_the_tightest_overlap(rows, monkeypatch):
     """When every row is sampled, an overlap holds exactly the rows that are needed and not one more."""
-    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(slices, "slice_count", lambda n_rows: n_rows)
     few = rows.where("value < 900")
     oldest = previous_names("value", 3)[0]
     expected = few.select("serial", F.lag("value", 3).over(Window.partitionBy("grp").orderBy(*ORDER)).alias(oldest))

@@ -154,6 +154,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
         workspace.collect_bounded(stored, 4, "numbers")
 
 
+def test_only_the_scratch_folders_of_a_block_are_removed_at_its_end(spark):
+    before = workspace.scratch_folder(spark)
+    with workspace.short_lived_scratch(spark):
+        inside = workspace.scratch_folder(spark)
+    after = workspace.scratch_folder(spark)
+    assert [files.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
