@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnspark.functions.dates import month_start
 from churnspark.functions.panel import decoded_plan_name, has_key, has_label
 from churnspark.functions.scores import OUTCOMES, logistic_loss, outcome_counts, quality_measures
-from churnspark.model import ChurnModel
+from churnspark.model import ChurnModel, FillValues
 from churnspark.operators.balance import count_labels, label_counts
 from churnspark.operators.scoring import score, score_by_model
 from churnspark.operators.slices import first_rows, with_position, with_running_totals
@@ -157,6 +157,17 @@ def backtest_report(forecast: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def fill_sensitivity_report(rows: DataFrame, model: ChurnModel, fill: FillValues) -> DataFrame:
+    """For each group of ``fill``, how predictions change when its values fill the gaps and not the saved medians."""
+    margins = rows.select(fill.by, model.margin().alias("saved"), model.margin(fill).alias("own"))
+    return margins.groupBy(fill.by).agg(
+        F.count("*").alias("n_rows"),
+        F.expr("count_if(own > 0 AND saved <= 0) AS n_newly_flagged"),
+        F.expr("count_if(own <= 0 AND saved > 0) AS n_newly_cleared"),
+        F.expr("max(abs(own - saved)) AS max_margin_shift"),
+    )
+
+
 def _margin_levels(scored: DataFrame, by: str | None) -> DataFrame:
     """The number of churned and of active rows at each distinct margin."""
     return materialize(scored.groupBy(*([by] if by else []), "margin").agg(*label_counts()))

@@ -22,6 +22,8 @@ def cpi_lookup(price_index: DataFrame, date: str = "obs_date", *, match_year: bo
     entries = monthly_releases(price_index).selectExpr(slot, "index_value")
     levels = {}
     for month, level in collect_bounded(entries, MAX_INDEX_MONTHS, "monthly price index rows"):
+        if month is None:
+            raise ValueError("The year cannot be matched, because the price index does not give it")
         if levels.setdefault(month, level) != level:
             advice = "keep one series and one release" if match_year else "match the year, or keep one year"
             raise ValueError(f"The price index gives one month several levels; {advice}")

@@ -18,7 +18,10 @@ QUANTILE_SKETCH_SIZE = 16_384
 
 
 def estimated_quantiles(rows: DataFrame, columns: Sequence[str], percent_levels: Sequence[int]) -> DataFrame:
-    """Each column's quantiles from a KLL sketch, in one pass. Every estimate is one of the column's values."""
+    """Each column's quantiles from a KLL sketch, in one pass.
+
+    Every estimate is one of the column's values. The sketch is randomized, so reruns differ within its error.
+    """
     sketches = ", ".join(
         f"{literal(name)}, kll_sketch_agg_double({present(name)}, {QUANTILE_SKETCH_SIZE})" for name in columns
     )

@@ -145,7 +145,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
 
 
 def first_rows(
-    rows: DataFrame, count: int, *, by: Sequence[str], order: Sequence[Column | str], rank: str | None = None
+    rows: DataFrame, count: int, *, by: Sequence[Column | str], order: Sequence[Column | str], rank: str | None = None
 ) -> DataFrame:
     """Keep each group's first ``count`` rows, numbered from 1 in the column ``rank`` if one is named.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnspark.operators import evaluation
 from churnspark.operators.forecast import MONTHS_AHEAD
+from churnspark.operators.imputation import exact_medians
 from churnspark.operators.scoring import score
 from churnspark.operators.splits import holdout_examples, split_examples
 from churnspark.plans.inference import InferenceOptions, saved_model_forecast, score_present
@@ -65,5 +66,16 @@ def forecast_backtest(spark: SparkSession, data_dir: str, months_ahead: int = MO
     return evaluation.backtest_report(forecast, load_table(spark, data_dir, "panel_updates"))
 
 
+def batch_median_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many predictions flip when a month is scored with its own medians and not with the saved ones.
+
+    Many flips mean that a customer's result depends on who else is in the batch.
+    """
+    model = saved_model(spark, data_dir)
+    rows = load_examples(spark, data_dir).where("obs_month IS NOT NULL")
+    medians = exact_medians(rows, by="obs_month", fallback=model.train_medians.of_group())
+    return evaluation.fill_sensitivity_report(rows, model, medians)
+
+
 def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(holdout_examples(load_examples(spark, data_dir)), saved_model(spark, data_dir))

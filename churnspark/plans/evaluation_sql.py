@@ -1,6 +1,7 @@
 """The results of the evaluation reports, in DuckDB SQL."""
 
 from churnspark.plans.common_sql import (
+    EXAMPLES,
     HOLDOUT_EXAMPLES,
     MONTH_START,
     OUTCOME_COUNTS,
@@ -94,3 +95,12 @@ SELECT horizon, count(*) AS n_rows, count(*) FILTER (churn IS NULL OR churn NOT
     {OUTCOME_COUNTS}
 FROM predictions LEFT JOIN outcomes USING (customer_id, month_start) GROUP BY horizon
 """
+
+BATCH_MEDIAN_SENSITIVITY = f"""
+SELECT saved.obs_month::INT AS obs_month, count(*) AS n_rows,
+    count(*) FILTER (own.predicted_churn > saved.predicted_churn) AS n_newly_flagged,
+    count(*) FILTER (own.predicted_churn < saved.predicted_churn) AS n_newly_cleared,
+    max(abs(own.margin - saved.margin)) AS max_margin_shift
+FROM ({scored(EXAMPLES)}) saved JOIN ({scored(filled(EXAMPLES, by="obs_month"))}) own USING (example_id)
+WHERE saved.obs_month IS NOT NULL GROUP BY ALL
+"""

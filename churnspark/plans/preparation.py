@@ -71,8 +71,8 @@ def minority_neighbours(spark: SparkSession, data_dir: str, k: int = N_NEIGHBOUR
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str, k: int = N_NEIGHBOURS) -> DataFrame:
-    """Near neighbours for less shuffling: most are the true ones, and none is over twice as far as the true one."""
-    return minority_neighbours(spark, data_dir, k, slack=1.0)
+    """Near neighbours for less work: nearly all are the true ones, and none is over 1.5 times as far away."""
+    return minority_neighbours(spark, data_dir, k, slack=0.5)
 
 
 def smote_oversample(

@@ -42,8 +42,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_price_index_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a price index file, matching its columns by heading."""
+    """Read a price index file, matching its columns by heading. Only the period and the value must be there."""
     text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-    require_columns(text, PRICE_INDEX_HEADINGS, path)
-    columns = [missing_to_null(F.col(heading)).alias(name) for heading, name in PRICE_INDEX_HEADINGS.items()]
+    require_columns(text, ["Period", "Value"], path)
+    columns = [
+        (missing_to_null(F.col(heading)) if heading in text.columns else F.lit(None)).alias(name)
+        for heading, name in PRICE_INDEX_HEADINGS.items()
+    ]
     return conform(text.select(*columns), "price_index")

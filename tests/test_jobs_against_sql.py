@@ -77,6 +77,7 @@ SQL_OF_JOB = {
     evaluation.metrics_by_segment: evaluation_sql.METRICS_BY_SEGMENT,
     evaluation.compare_saved_models: evaluation_sql.SAVED_MODEL_COMPARISON,
     evaluation.forecast_backtest: evaluation_sql.FORECAST_BACKTEST,
+    evaluation.batch_median_sensitivity: evaluation_sql.BATCH_MEDIAN_SENSITIVITY,
     explanations.linear_shap: explanations_sql.LINEAR_SHAP,
     explanations.global_feature_importance: explanations_sql.FEATURE_IMPORTANCE,
     explanations.top_churn_reasons: explanations_sql.TOP_CHURN_REASONS,

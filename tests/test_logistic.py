@@ -13,10 +13,10 @@ from churnspark.model import FillValues
 from churnspark.operators.logistic import FitSettings, fit_model
 from churnspark.plans import experiments, preparation, training
 from churnspark.schema import FEATURES, PLAN_CODES
-from churnspark.sources.model_store import load_model
+from churnspark.sources.model_store import load_model, saved_model
 from churnspark.workspace import local_table
 from tests.odd_tables import example_rows, write_rows
-from tests.support import PlainFit, filled, pairwise_auc, plain_balanced_loss, read_examples, to_pandas
+from tests.support import PlainFit, filled, pairwise_auc, plain_balanced_loss, plain_margins, read_examples, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +73,20 @@ def test_the_fit_converges_on_separable_rows_with_a_weak_penalty(spark):
         fit_model(rows.where("churn = 0"), FillValues.fixed({"x": 0.0}))
 
 
+def test_calibration_is_a_plain_fit_on_the_training_margins(spark, odd_dir, train, holdout, tmp_path):
+    result = to_pandas(training.calibrated_probabilities(spark, odd_dir, str(tmp_path)), "example_id")
+    seen, unseen = (plain_margins(saved_model(spark, odd_dir), rows).to_frame() for rows in (train, holdout))
+    expected = PlainFit(seen, train.churn, balanced=False).margins(unseen)
+    np.testing.assert_allclose(result.churn_probability, (1 + np.tanh(expected / 2)) / 2, atol=1e-7)
+    np.testing.assert_allclose(plain_margins(load_model(spark, str(tmp_path)), holdout), expected, rtol=1e-6)
+
+
+def test_calibrated_probabilities_match_the_held_out_churn_rate(spark, large_dir):
+    result = to_pandas(training.calibrated_probabilities(spark, large_dir))
+    assert result.raw_probability.mean() > 5 * result.churn.mean()
+    assert result.churn_probability.mean() == pytest.approx(result.churn.mean(), abs=0.01)
+
+
 def test_rolling_origin_validation_never_sees_its_test_month(spark, tmp_path):
     rows = example_rows(random.Random(2))
     rows = [row for row in rows if row["obs_month"] != 11 and (row["obs_month"], row["churn"]) != (12, 1)]

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from churnspark.operators import neighbours
+from churnspark.operators import boxes, neighbours
 from churnspark.operators.balance import LabelCounts
 from churnspark.operators.imputation import fill_with_medians
 from churnspark.operators.lookups import BROADCAST_ROWS_SETTING
@@ -49,6 +49,17 @@ def test_the_search_is_exact_across_many_cells(spark, monkeypatch, cloud):
     assert as_lists(to_pandas(neighbours.nearest_neighbours(points))) == expected
 
 
+@pytest.mark.parametrize("cloud", [name for name, vectors in CLOUDS.items() if len(vectors) > 5])
+@pytest.mark.parametrize("offset", [0, 1e9], ids=["near zero", "far from zero"])
+def test_the_search_inside_a_cell_is_exact_across_many_boxes(monkeypatch, cloud, offset):
+    monkeypatch.setattr(boxes, "_POINTS_PER_BOX", 12)
+    monkeypatch.setattr(boxes, "_QUERIES_AT_ONCE", 500)
+    points = boxes.Points(np.random.default_rng(0).permutation(len(CLOUDS[cloud])), CLOUDS[cloud] + offset)
+    ids, distances = boxes.nearest_among(points, points, np.full(len(points.ids), np.inf), 5, slack=0)
+    found = {own: list(zip(*nearest)) for own, *nearest in zip(points.ids, distances, ids)}
+    assert found == brute_force_neighbours(*points, 5)
+
+
 def test_exact_and_approximate_neighbours_of_the_sample_minority(spark, large_dir):
     minority, _ = minority_of(large_dir)
     true = brute_force_neighbours(minority.index.to_numpy(), minority.to_numpy(), 5)
@@ -58,7 +69,7 @@ def test_exact_and_approximate_neighbours_of_the_sample_minority(spark, large_di
     lists = as_lists(near, "example_id")
     assert lists.keys() == true.keys()
     assert all(found == sorted(set(found)) and len(found) == 5 for found in lists.values())
-    assert all(got[0] <= 2 * best[0] for own in true for got, best in zip(lists[own], true[own]))
+    assert all(got[0] <= 1.5 * best[0] for own in true for got, best in zip(lists[own], true[own]))
     gaps = minority.loc[near.example_id].to_numpy() - minority.loc[near.neighbour_id].to_numpy()
     np.testing.assert_allclose(near.distance, np.linalg.norm(gaps, axis=1), rtol=1e-12)
     assert (near.distance <= near.example_id.map(lambda own: true[own][-1][0])).mean() > 0.97

@@ -128,6 +128,24 @@ def test_the_command_line_trains_and_predicts_from_csv_files(spark, small_dir, t
     assert set(scored.region) == set(future.region) == {"north"}
 
 
+def test_the_command_line_builds_features_from_a_folder_of_unlike_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # Made-up files: one with a byte order mark and an extra column, and one with a line that is broken on purpose.
+    (tmp_path / "in" / "a.csv").write_text(
+        "customer_id,date,transaction_amount,plan_type,churn,issuing_date,sales.area\n01,2025-2-28,8,Basic,0,,north\n",
+        encoding="utf-8-sig",
+    )
+    (tmp_path / "in" / "b.csv").write_text(
+        "issuing_date,churn,plan_type,transaction_amount,date,customer_id\n,0,Premium,5,2025-1-31,01\noops\n"
+    )
+    (tmp_path / "index.csv").write_text("Period,Value\nM01,140\n")
+    cli.main(["features", f"--panel={tmp_path}/in", f"--price-index={tmp_path}/index.csv", f"--output={tmp_path}/out"])
+
+    february = read_csv_folder(tmp_path / "out" / "features").set_index("obs_month").loc[2]
+    assert list(february[["sales.area", "transaction_amount_lag_1m", "cpi_lag_1m"]]) == ["north", 5, 140]
+    assert pd.read_parquet(tmp_path / "out" / "quarantine").iloc[:, 1:].values.tolist() == [[3, "oops", "bad_shape"]]
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "churn_spells" in capsys.readouterr().out
