@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from churnspark.model import ChurnModel, FillValues
+from churnspark.model import ChurnModel
 from churnspark.operators.logistic import FitSettings, fit_model
 from churnspark.operators.scoring import score
 
@@ -16,7 +16,7 @@ def calibrate(model: ChurnModel, examples: DataFrame) -> ChurnModel:
     coefficients and the intercept, so the result can be saved, applied and explained like any other model.
     """
     margins = score(examples, model).select("margin", "churn")
-    correction = fit_model(margins, FillValues.fixed({"margin": 0.0}), FitSettings(balanced=False))
+    correction = fit_model(margins, {"margin": 0.0}, FitSettings(balanced=False))
     (margin,) = correction.terms
     slope = margin.coefficient / margin.feature_scale
     return replace(

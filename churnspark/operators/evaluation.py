@@ -47,7 +47,7 @@ def threshold_report(scored: DataFrame) -> DataFrame:
 
     Each row is counted once, under the highest cutoff that it exceeds. The rest is arithmetic on 100 rows.
     """
-    # Multiplying by 100 rounds, so the nearest cutoff is compared with the probability itself.
+    # Multiplying by 100 is inexact, so the nearest cutoff is compared with the probability itself.
     nearest = "CAST(rint(churn_probability * 100) AS INT)"
     exceeded = f"greatest({nearest} - IF(churn_probability > {nearest} / 100, 0, 1), 0)"
     placed = scored.selectExpr(f"{exceeded} AS threshold_percent", "churn")

@@ -2,11 +2,11 @@
 
 A model minimizes half the sum of its squared coefficients plus C times the weighted sum of logistic losses.
 The intercept is not penalized. With so few inputs, Newton's method gets there in about six passes over the
-rows, where MLlib's L-BFGS needs some eighty because the price features are nearly collinear. The same passes
-also serve every fold, segment and penalty of an experiment.
+rows, where MLlib's L-BFGS needs some eighty because the price features are nearly collinear. The rows are read
+and cached once, and the same passes serve every fold, segment and penalty of an experiment.
 """
 
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,11 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnspark.model import ChurnModel, FillValues, Term
-from churnspark.operators.balance import MAX_GROUPS, LabelCounts, label_counts
-from churnspark.operators.blocks import design_blocks, sum_over_blocks
-from churnspark.operators.scaling import Scaler, moments
-from churnspark.workspace import cached, collect_bounded
+from churnspark.model import ChurnModel, Term
+from churnspark.operators.balance import LabelCounts
+from churnspark.operators.blocks import design_matrix, pack_blocks, sum_over_blocks
+from churnspark.workspace import cached
 
 MAX_PASSES = 200
 # Convergence is quadratic, so after a step this small the coefficients are right to about its square.
@@ -32,70 +31,78 @@ class FitSettings(NamedTuple):
     balanced: bool = True
 
 
-def fit_model(rows: DataFrame, fill: FillValues, settings: FitSettings = FitSettings()) -> ChurnModel:
-    """Fill, standardize and fit the columns of ``fill`` to the 0/1 label ``churn``."""
-    return fit_models(rows, fill, [settings])[None, settings]
+class TrainingSet(NamedTuple):
+    """What one model learns from: its inputs with the value that fills each, and which parts of the rows."""
+
+    fill: Mapping[str, float]
+    parts: Collection[Hashable] = (None,)
+
+
+def fit_model(rows: DataFrame, fill: Mapping[str, float], settings: FitSettings = FitSettings()) -> ChurnModel:
+    """Fill, standardize and fit the columns that ``fill`` names to the 0/1 label ``churn``."""
+    return fit_models(rows, {None: TrainingSet(fill)}, settings=[settings])[None, settings]
 
 
 def fit_models(
-    rows: DataFrame, fill: FillValues, settings: Sequence[FitSettings] = (FitSettings(),)
+    rows: DataFrame,
+    training_sets: Mapping[Hashable, TrainingSet],
+    *,
+    by: str | None = None,
+    settings: Sequence[FitSettings] = (FitSettings(),),
 ) -> dict[tuple[Hashable, FitSettings], ChurnModel]:
-    """One model for each group of ``fill`` and each setting. A group is scaled and weighed on its own rows.
+    """One model for each training set and each setting. A set is scaled and weighed on its own rows.
 
-    ``rows`` is read twice, so it should be stored or cheap to compute.
+    The column ``by`` tells which part a row belongs to, and sets may share parts.
     """
-    groups, inputs = list(fill.groups), fill.columns
-    if not groups:
-        raise ValueError("There are no training rows")
-    filled = fill.fill(rows.where(F.col(fill.by).isin(groups)) if fill.by else rows)
-    counts, scalers = _measure(filled, inputs, fill.by)
-    searches = {}
-    for group_no, group in enumerate(groups):
-        balancing = counts.get(group, LabelCounts(0, 0)).balanced_weights()
-        for setting in settings:
-            label_weights = setting.c * np.array(balancing if setting.balanced else (1.0, 1.0))
-            searches[group, setting] = _Search(group_no, label_weights, np.zeros(len(inputs) + 1))
-
-    group_number = F.array_position(F.lit(groups), F.col(fill.by)) - 1 if fill.by else F.lit(0)
-    with cached(design_blocks(filled, group_number, [scalers[group] for group in groups])) as blocks:
-        _minimize(blocks, list(searches.values()))
-
-    def as_model(group: Hashable, point: np.ndarray) -> ChurnModel:
-        *coefficients, intercept = point.tolist()
-        terms = (
-            Term(name, fill.groups[group][name], mean, scale, coefficient)
-            for name, mean, scale, coefficient in zip(*scalers[group], coefficients)
-        )
-        return ChurnModel(tuple(terms), intercept)
-
-    return {(group, setting): as_model(group, search.point) for (group, setting), search in searches.items()}
-
-
-def _measure(
-    filled: DataFrame, inputs: Sequence[str], by: str | None
-) -> tuple[dict[Hashable, LabelCounts], dict[Hashable, Scaler]]:
-    """Each group's label counts and scaler, from one pass."""
-    measured = filled.groupBy(*([by] if by else [])).agg(*label_counts(), moments(inputs).alias("moments"))
-    counts, scalers = {}, {}
-    for row in collect_bounded(measured, MAX_GROUPS, "groups"):
-        group = row[by] if by else None
-        counts[group], scalers[group] = LabelCounts(row.active, row.churned), Scaler.from_moments(inputs, row.moments)
-    return counts, scalers
+    columns = list(dict.fromkeys(name for chosen in training_sets.values() for name in chosen.fill))
+    parts = list(dict.fromkeys(part for chosen in training_sets.values() for part in chosen.parts))
+    selections = [
+        _Selection({*map(parts.index, own_parts)}, [*map(columns.index, fill)], np.array([*fill.values()]))
+        for fill, own_parts in training_sets.values()
+    ]
+    used = rows.where(F.col(by).isin(parts)) if by else rows
+    part_no = F.array_position(F.lit(parts), F.col(by)) - 1 if by else F.lit(0)
+    with cached(pack_blocks(used, part_no, columns)) as blocks:
+        problems = _pose_problems(blocks, selections, settings)
+        _minimize(blocks, problems)
+
+    models = {}
+    for (name, (fill, _)), problem in zip(training_sets.items(), problems):
+        for setting, search in zip(settings, problem.searches):
+            *coefficients, intercept = search.point.tolist()
+            terms = map(Term, fill, fill.values(), problem.means.tolist(), problem.scales.tolist(), coefficients)
+            models[name, setting] = ChurnModel(tuple(terms), intercept)
+    return models
+
+
+class _Selection(NamedTuple):
+    """A training set in terms of the blocks."""
+
+    part_nos: set[int]
+    lines: list[int]
+    fills: np.ndarray
 
 
 @dataclass
 class _Search:
     """One model on its way to the minimum. ``point`` holds the coefficients and then the intercept."""
 
-    group_no: int
     label_weights: np.ndarray
     point: np.ndarray
     step: np.ndarray | None = None
     objective: float = np.inf
     converged: bool = False
 
+    def sums(self, design: np.ndarray, label: int) -> np.ndarray:
+        """One block's weighted loss, gradient and Hessian at ``point``, as a flat vector."""
+        sign = 1.0 if label else -1.0
+        losses = np.logaddexp(0.0, -sign * (self.point @ design))
+        wrong = -np.expm1(-losses)
+        hessian = (design * (wrong * (1 - wrong))) @ design.T
+        return self.label_weights[label] * np.concatenate([[losses.sum()], -sign * (design @ wrong), hessian.ravel()])
+
     def advance(self, sums: np.ndarray) -> None:
-        """Take a Newton step from the sums at ``point``, or take back half of the last step if it overshot."""
+        """Take a Newton step from the sums over all blocks, or take back half of the last step if it overshot."""
         size = len(self.point)
         penalized = np.append(np.ones(size - 1), 0.0)
         objective = sums[0] + penalized @ self.point**2 / 2
@@ -112,28 +119,56 @@ class _Search:
             self.point = self.point - self.step
 
 
-def _minimize(blocks: DataFrame, searches: Sequence[_Search]) -> None:
+class _Problem(NamedTuple):
+    """A training set with its scaler, and one search for each setting."""
+
+    selection: _Selection
+    means: np.ndarray
+    scales: np.ndarray
+    searches: list[_Search]
+
+
+def _pose_problems(blocks: DataFrame, selections: list[_Selection], settings: Sequence[FitSettings]) -> list[_Problem]:
+    """Measure each training set's labels and inputs, in one pass."""
+
+    def block_sums(part_no: int, label: int, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        for set_no, (part_nos, lines, fills) in enumerate(selections):
+            if part_no in part_nos:
+                # Measuring from the fill value makes a gap count as 0, and keeps the variance from cancelling.
+                offsets = np.nan_to_num(values[lines] - fills[:, None])
+                counts = np.eye(2)[label] * values.shape[1]
+                yield set_no, np.concatenate([counts, offsets.sum(axis=1), np.square(offsets).sum(axis=1)])
+
+    sums, problems = sum_over_blocks(blocks, block_sums), []
+    for set_no, selection in enumerate(selections):
+        counts = LabelCounts(*map(int, sums[set_no][:2])) if set_no in sums else LabelCounts(0, 0)
+        balancing = np.array(counts.balanced_weights())
+        mean, mean_square = sums[set_no][2:].reshape(2, -1) / sum(counts)
+        variance = mean_square - mean**2
+        scales = np.sqrt(np.where(variance > 1e-12 * mean_square, variance, 1.0))
+        searches = [
+            _Search(setting.c * (balancing if setting.balanced else np.ones(2)), np.zeros(len(scales) + 1))
+            for setting in settings
+        ]
+        problems.append(_Problem(selection, selection.fills + mean, scales, searches))
+    return problems
+
+
+def _minimize(blocks: DataFrame, problems: list[_Problem]) -> None:
+    """Advance all searches together, one pass per step, until each has converged."""
+    searches = [search for problem in problems for search in problem.searches]
+
+    def block_sums(part_no: int, label: int, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        for set_no, (selection, means, scales, own_searches) in enumerate(problems):
+            if part_no in selection.part_nos:
+                design = design_matrix(values[selection.lines], selection.fills, means, scales)
+                for search_no, search in enumerate(own_searches, set_no * len(own_searches)):
+                    if not search.converged:
+                        yield search_no, search.sums(design, label)
+
     for _ in range(MAX_PASSES):
-        pending = [search for search in searches if not search.converged]
-        if not pending:
+        for search_no, sums in sum_over_blocks(blocks, block_sums).items():
+            searches[search_no].advance(sums)
+        if all(search.converged for search in searches):
             return
-        for search_no, sums in _sums_at(blocks, pending).items():
-            pending[search_no].advance(sums)
     raise RuntimeError(f"The logistic fit did not converge in {MAX_PASSES} passes")
-
-
-def _sums_at(blocks: DataFrame, searches: Sequence[_Search]) -> dict[int, np.ndarray]:
-    """The weighted loss, its gradient and its Hessian at each search's point, as one flat vector per search."""
-    points = [(search.group_no, search.label_weights, search.point) for search in searches]
-
-    def block_sums(group_no: int, label: int, design: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        sign = 1.0 if label else -1.0
-        for search_no, (own_group, label_weights, point) in enumerate(points):
-            if own_group == group_no:
-                losses = np.logaddexp(0.0, -sign * (design @ point))
-                wrong = -np.expm1(-losses)
-                hessian = design.T @ (design * (wrong * np.exp(-losses))[:, None])
-                sums = np.concatenate([[losses.sum()], -sign * (wrong @ design), hessian.ravel()])
-                yield search_no, label_weights[label] * sums
-
-    return sum_over_blocks(blocks, block_sums)

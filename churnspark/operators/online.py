@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from churnspark.functions.panel import has_label
 from churnspark.model import ChurnModel
-from churnspark.operators.blocks import design_blocks, sum_over_blocks
-from churnspark.operators.scaling import Scaler
+from churnspark.operators.blocks import design_matrix, pack_blocks, sum_over_blocks
 
 # The starting model counts for this many rows of evidence.
 PRIOR_ROWS = 2_000
@@ -67,15 +66,15 @@ class OnlineLearner:
         Item ``i`` of the result knows the steps before ``i``, and the last item knows them all.
         """
         point = _point(self.model)
-        _, _, means, scales, _, _ = zip(*self.start.terms)
-        labelled = self.start.train_medians.fill(rows.where(has_label()))
-        blocks = design_blocks(labelled, F.col(step), [Scaler(self.start.features, means, scales)] * n_steps)
-
-        def block_sums(step_no: int, label: int, design: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-            size = np.maximum(np.abs(design @ point), 1e-6)
-            curvature = design.T @ (design * (np.tanh(size / 2) / (2 * size))[:, None])
-            pull = (label - 0.5) * design.sum(axis=0)
-            yield 2 * step_no + label, np.concatenate([[len(design)], pull, curvature.ravel()])
+        scaling = np.array([(term.train_median, term.feature_mean, term.feature_scale) for term in self.start.terms])
+        blocks = pack_blocks(rows.where(has_label()), F.col(step), self.start.features)
+
+        def block_sums(step_no: int, label: int, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            design = design_matrix(values, *scaling.T)
+            size = np.maximum(np.abs(point @ design), 1e-6)
+            curvature = (design * (np.tanh(size / 2) / (2 * size))) @ design.T
+            pull = (label - 0.5) * design.sum(axis=1)
+            yield 2 * step_no + label, np.concatenate([[len(size)], pull, curvature.ravel()])
 
         sums = sum_over_blocks(blocks, block_sums)
         nothing = np.zeros(self.evidence.shape[1])

@@ -1,9 +1,10 @@
 """Jobs that compare ways of fitting the churn model.
 
-Each one tags the rows with the fits they belong to, so that all its models share the same passes over the data.
+All the models of one job are fitted together, in the same passes over the data.
 """
 
 from collections.abc import Hashable, Mapping, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,14 @@ from pyspark.sql import functions as F
 from churnspark.functions.panel import decoded_plan_name, has_label
 from churnspark.functions.scores import OUTCOMES, QUALITY_MEASURES
 from churnspark.functions.sql_text import present
-from churnspark.model import ChurnModel, FillValues
+from churnspark.model import ChurnModel
 from churnspark.operators.balance import count_labels, count_labels_by
 from churnspark.operators.evaluation import balanced_loss, classification_report, holdout_quality
 from churnspark.operators.imputation import exact_medians, fill_with_medians
-from churnspark.operators.logistic import FitSettings, fit_model, fit_models
-from churnspark.operators.oversampling import Oversampling, synthetic_rows, with_synthetic_rows
+from churnspark.operators.logistic import FitSettings, TrainingSet, fit_model, fit_models
+from churnspark.operators.oversampling import Oversampling, synthetic_rows
 from churnspark.operators.scaling import fit_scaler
-from churnspark.operators.scoring import score_by_model
+from churnspark.operators.scoring import score, score_by_model
 from churnspark.operators.splits import holdout_examples, training_examples
 from churnspark.schema import CUTOFF_MONTH, FEATURES, PLAN_CODES
 from churnspark.sources.model_store import save_model
@@ -41,14 +42,17 @@ def rolling_origin_validation(
 ) -> DataFrame:
     """Cross-validation through time: for each test month, fit on all earlier months and measure on that one."""
     examples = load_examples(spark, data_dir).where(has_label())
-    train = _once_for_each(examples, "test_month", test_months).where("obs_month < test_month")
-    counts = count_labels_by(train, "test_month")
-    if unfit := set(test_months) - set(counts):
-        raise ValueError(f"There are no training rows before month {max(unfit)}")
-    models = _fit_per_group(train, exact_medians(train, by="test_month"))
+    history = examples.where(F.col("obs_month") < max(test_months))
+    counts = count_labels_by(history, "obs_month")
+    earlier = {tested: [month for month in sorted(counts) if month < tested] for tested in test_months}
+    seen = _once_for_each(history, "test_month", test_months).where("obs_month < test_month")
+    medians = exact_medians(seen, by="test_month")
+    sets = {tested: TrainingSet(medians.of_group(tested), months) for tested, months in earlier.items()}
+    models = _fit_each(history, sets, by="obs_month")
 
     scored = score_by_model(examples.withColumn("test_month", F.col("obs_month")), models, "test_month")
-    sizes = local_table(spark, [(month, sum(counts[month])) for month in test_months], "test_month int, n_train bigint")
+    n_train = {tested: sum(sum(counts[month]) for month in months) for tested, months in earlier.items()}
+    sizes = local_table(spark, n_train.items(), "test_month int, n_train bigint")
     return sizes.join(holdout_quality(scored, "test_month"), "test_month", "left").selectExpr(
         "test_month", "n_train", "coalesce(n_rows, 0) AS n_test", "roc_auc", "balanced_loss"
     )
@@ -66,10 +70,12 @@ def tune_regularization(
     The model of the best C, fitted on all training rows, is saved.
     """
     train = training_examples(load_examples(spark, data_dir)).withColumn("fold", F.pmod("example_id", F.lit(n_folds)))
-    # The extra fit that holds out a fold which does not exist is the one on all rows.
-    fitted = _once_for_each(train, "held_out", range(n_folds + 1)).where("fold != held_out")
+    # The last training set holds out a fold that does not exist, so it is the one of all rows.
+    seen = _once_for_each(train, "held_out", range(n_folds + 1)).where("fold != held_out")
+    medians = exact_medians(seen, by="held_out")
+    sets = {fold: TrainingSet(medians.of_group(fold), {*range(n_folds)} - {fold}) for fold in range(n_folds + 1)}
     settings = {exponent: FitSettings(c=10.0**exponent) for exponent in c_exponents}
-    models = fit_models(fitted, exact_medians(fitted, by="held_out"), list(settings.values()))
+    models = fit_models(train, sets, by="fold", settings=list(settings.values()))
 
     by_number = {
         exponent * n_folds + fold: models[fold, setting]
@@ -92,20 +98,20 @@ def tune_regularization(
 
 def compare_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out quality of filling gaps with training medians, with zero, or with medians plus missing flags."""
-    examples = load_examples(spark, data_dir)
-    medians = exact_medians(training_examples(examples)).of_group()
-    # The other strategies see flags that are always 0, which get no weight and so change nothing.
-    flags = {
-        f"{name}_missing": F.expr(f"CAST(strategy = 'median_flags' AND {present(name)} IS NULL AS DOUBLE)")
-        for name in FEATURES
+    flags = {f"{name}_missing": F.expr(f"CAST({present(name)} IS NULL AS DOUBLE)") for name in FEATURES}
+    examples = load_examples(spark, data_dir).withColumns(flags)
+    train, test = training_examples(examples), holdout_examples(examples)
+    medians = exact_medians(train).of_group()
+    strategies = {
+        "median": TrainingSet(medians),
+        "zero": TrainingSet(dict.fromkeys(FEATURES, 0.0)),
+        "median_flags": TrainingSet(medians | dict.fromkeys(flags, 0.0)),
     }
-    zeros = dict.fromkeys((*FEATURES, *flags), 0.0)
-    strategies = {"median": zeros | medians, "zero": zeros, "median_flags": zeros | medians}
-    rows = _once_for_each(examples, "strategy", list(strategies)).withColumns(flags)
-    models = _fit_per_group(training_examples(rows), FillValues(tuple(zeros), strategies, "strategy"))
+    models = _fit_each(train, strategies)
 
-    quality = holdout_quality(score_by_model(holdout_examples(rows), models, "strategy"), "strategy")
-    widths = [(name, len(zeros if name == "median_flags" else FEATURES)) for name in strategies]
+    scored = (score(test, model).withColumn("strategy", F.lit(name)) for name, model in models.items())
+    quality = holdout_quality(reduce(DataFrame.unionByName, scored), "strategy")
+    widths = [(name, len(model.terms)) for name, model in models.items()]
     return local_table(spark, widths, "strategy string, n_inputs int").join(quality, "strategy", "left").drop("n_rows")
 
 
@@ -114,10 +120,8 @@ def compare_rebalancing(spark: SparkSession, data_dir: str, oversampling: Oversa
     examples = load_examples(spark, data_dir)
     medians = exact_medians(training_examples(examples))
     train = medians.fill(training_examples(examples)).select("example_id", *FEATURES, "churn")
-    resampled = with_synthetic_rows(train, materialize(synthetic_rows(train, "example_id", oversampling)))
-    both = resampled.withColumn("rows", F.lit("resampled")).unionByName(
-        train.drop("example_id").withColumn("rows", F.lit("real"))
-    )
+    synthetic = materialize(synthetic_rows(train, "example_id", oversampling).select(*FEATURES, "churn"))
+    resampled = train.unionByName(synthetic, allowMissingColumns=True).withColumn("is_real", F.isnotnull("example_id"))
     counts = count_labels(train)
     sizes = {"real": sum(counts), "resampled": sum(counts.oversampled(oversampling.ratio))}
 
@@ -128,7 +132,9 @@ def compare_rebalancing(spark: SparkSession, data_dir: str, oversampling: Oversa
         "smote": ("resampled", plain),
         "smote_weights": ("resampled", weighted),
     }
-    fits = fit_models(both, FillValues(FEATURES, dict.fromkeys(sizes, medians.of_group()), "rows"), [plain, weighted])
+    fill = medians.of_group()
+    sets = {"real": TrainingSet(fill, [True]), "resampled": TrainingSet(fill, [True, False])}
+    fits = fit_models(resampled, sets, by="is_real", settings=[plain, weighted])
 
     test = _once_for_each(fill_with_medians(holdout_examples(examples)), "strategy", list(strategies))
     scored = score_by_model(test, {name: fits[fit] for name, fit in strategies.items()}, "strategy")
@@ -152,7 +158,8 @@ def logistic_fit_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     with_both_labels = [plan for plan in PLAN_CODES if plan in counts and min(counts[plan]) > 0]
     train = named.where(F.col("plan_name").isin(with_both_labels))
     medians = exact_medians(train, by="plan_name", skip_incomplete=True)
-    models = _fit_per_group(train, medians) if medians.groups else {}
+    sets = {plan: TrainingSet(fill, [plan]) for plan, fill in medians.groups.items()}
+    models = _fit_each(train, sets, by="plan_name") if sets else {}
     records = [
         (plan, term, coefficient, sum(counts[plan]))
         for plan, model in models.items()
@@ -168,7 +175,7 @@ def logistic_with_interactions(
     filled = fill_with_medians(training_examples(load_examples(spark, data_dir)))
     products = {f"{a}*{b}": F.expr(f"{a} * {b}") for a, b in combinations_with_replacement(interacting, 2)}
     rows = fit_scaler(filled).transform(filled).withColumns(products)
-    model = fit_model(rows, FillValues.fixed(dict.fromkeys((*FEATURES, *products), 0.0)))
+    model = fit_model(rows, dict.fromkeys((*FEATURES, *products), 0.0))
     return local_table(spark, model.coefficients.items(), "term string, coefficient double")
 
 
@@ -176,5 +183,7 @@ def _once_for_each(rows: DataFrame, name: str, values: Sequence) -> DataFrame:
     return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
-def _fit_per_group(rows: DataFrame, fill: FillValues) -> Mapping[Hashable, ChurnModel]:
-    return {group: model for (group, _), model in fit_models(rows, fill).items()}
+def _fit_each(
+    rows: DataFrame, sets: Mapping[Hashable, TrainingSet], by: str | None = None
+) -> dict[Hashable, ChurnModel]:
+    return {name: model for (name, _), model in fit_models(rows, sets, by=by).items()}

@@ -50,7 +50,9 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     ],
     ids=["panel", "features"],
 )
-def test_deliveries_survive_a_stop_and_being_applied_twice(spark, odd_dir, tmp_path, job, table, sql):
+def test_deliveries_survive_a_stop_and_being_applied_twice(spark, odd_dir, tmp_path, set_conf, job, table, sql):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+
     def progress():
         return Progress(spark, f"{tmp_path}/{table}/progress")
 

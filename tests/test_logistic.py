@@ -9,7 +9,6 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from churnspark.model import FillValues
 from churnspark.operators.logistic import FitSettings, fit_model
 from churnspark.plans import experiments, preparation, training
 from churnspark.schema import FEATURES, PLAN_CODES
@@ -55,7 +54,7 @@ def test_the_fit_agrees_with_mllib(spark):
     inputs = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0)
     labels = (inputs @ [1.0, -2.0] + rng.logistic(size=300) > 1).astype(int)
     rows = local_table(spark, zip(*inputs.T, inputs.tolist(), labels), "a double, b double, v array<double>, churn int")
-    model = fit_model(rows, FillValues.fixed({"a": 0.0, "b": 0.0}), FitSettings(c=0.1, balanced=False))
+    model = fit_model(rows, {"a": 0.0, "b": 0.0}, FitSettings(c=0.1, balanced=False))
 
     learner = LogisticRegression(labelCol="churn", regParam=1 / (0.1 * 300), standardization=False, tol=1e-12)
     theirs = learner.fit(rows.withColumn("features", array_to_vector("v")))
@@ -66,11 +65,11 @@ def test_the_fit_converges_on_separable_rows_with_a_weak_penalty(spark):
     inputs = pd.DataFrame({"x": [*np.linspace(-1, 1, 40), 1e5], "y": [*np.cos(np.arange(40)), -3e4]})
     labels = (inputs.x > 0.8).astype(int)
     rows = local_table(spark, zip(inputs.x, inputs.y, labels), "x double, y double, churn int")
-    model = fit_model(rows, FillValues.fixed({"x": 0.0, "y": 0.0}), FitSettings(c=1e6))
+    model = fit_model(rows, {"x": 0.0, "y": 0.0}, FitSettings(c=1e6))
     assert model.coefficients == pytest.approx(PlainFit(inputs, labels, c=1e6).coefficients.to_dict(), rel=1e-5)
 
     with pytest.raises(ValueError, match="churn 1"):
-        fit_model(rows.where("churn = 0"), FillValues.fixed({"x": 0.0}))
+        fit_model(rows.where("churn = 0"), {"x": 0.0})
 
 
 def test_calibration_is_a_plain_fit_on_the_training_margins(spark, odd_dir, train, holdout, tmp_path):
