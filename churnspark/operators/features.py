@@ -33,14 +33,14 @@ def merged_panel_features(panel: DataFrame, price_index: DataFrame) -> DataFrame
     return panel_features(panel, price_index, order=["obs_date"], small_groups=True)
 
 
-def recent_features(panel: DataFrame, price_index: DataFrame, n_rows: int) -> DataFrame:
-    """The features of each customer's last ``n_rows`` rows, numbered from the newest in ``recency``.
+def last_rows(rows: DataFrame, n_rows: int, rank: str | None = None) -> DataFrame:
+    """Each customer's last ``n_rows`` rows. Older ones are dropped before the shuffle wherever a task can tell."""
+    return first_rows(rows, n_rows, by=["customer_id"], order=[F.desc(name) for name in HISTORY_ORDER], rank=rank)
 
-    Older rows than these need are dropped before the shuffle wherever a task holds enough newer ones.
-    """
-    newest_first = [F.desc(name) for name in HISTORY_ORDER]
-    keyed = panel.where(has_key())
-    tails = first_rows(keyed, n_rows + TREND_ROWS, by=["customer_id"], order=newest_first, rank="recency")
+
+def recent_features(panel: DataFrame, price_index: DataFrame, n_rows: int) -> DataFrame:
+    """The features of each customer's last ``n_rows`` rows, numbered from the newest in ``recency``."""
+    tails = last_rows(panel.where(has_key()), n_rows + TREND_ROWS, rank="recency")
     return panel_features(tails, price_index, small_groups=True).where(F.col("recency") <= n_rows)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from churnspark.functions.dates import step_months
 from churnspark.functions.panel import has_key
 from churnspark.model import FeatureOptions
-from churnspark.operators.features import with_current_features, with_trends
-from churnspark.schema import HISTORY_ORDER, TREND_SOURCES
+from churnspark.operators.features import last_rows, with_current_features, with_trends
+from churnspark.schema import HISTORY_ORDER, TREND_ROWS, TREND_SOURCES
+from churnspark.workspace import materialize
 
 MONTHS_AHEAD = 2
 
@@ -53,15 +54,18 @@ def future_features(
     """One feature row per snapshot row and ``horizon``.
 
     Amount, plan and price level are carried forward, and trends run over the history followed by the future
-    rows. The first step repeats the snapshot's own trends unless ``recompute_first_step`` is set. No step
-    depends on a prediction, so one shuffle serves all horizons.
+    rows. The first step repeats the snapshot's own trends unless ``recompute_first_step`` is set.
+
+    The history is first cut down to the three rows before each customer's snapshot. No step depends on a
+    prediction, so one window then serves all horizons.
     """
     require_months_ahead(months_ahead)
     rows = with_current_features(panel.where(has_key()), price_index, options)
     latest = F.lit(snapshot_date(rows))
     snapshot = rows.where(F.col("obs_date") == latest)
     earlier = rows.where(F.col("obs_date") < latest).select("customer_id", *HISTORY_ORDER, *TREND_SOURCES)
-    history = snapshot.unionByName(earlier, allowMissingColumns=True)
+    lead_in = materialize(last_rows(earlier, TREND_ROWS))
+    history = snapshot.unionByName(lead_in, allowMissingColumns=True)
     timeline = with_trends(append_future(history, advance(snapshot, months_ahead)), options)
     if recompute_first_step:
         return timeline.where("horizon >= 1")

@@ -12,10 +12,10 @@ from churnspark.functions.panel import has_key, plan_code
 from churnspark.functions.trends import trend_features, trend_names
 from churnspark.model import ChurnModel
 from churnspark.operators import versions
-from churnspark.operators.features import merged_panel_features
+from churnspark.operators.features import last_rows, merged_panel_features
 from churnspark.operators.scoring import score
 from churnspark.operators.slices import first_rows
-from churnspark.schema import HISTORY_ORDER, TREND_ROWS, ddl
+from churnspark.schema import TREND_ROWS, ddl
 from churnspark.sources.keyed_table import KeyedTable
 from churnspark.sources.model_store import saved_model
 from churnspark.sources.tables import load_table
@@ -46,7 +46,7 @@ def start_trend_state(panel: DataFrame, table: KeyedTable, interval: str | None
         counts = arrivals.unionByName(known.drop("recent")).groupBy("customer_id").agg(F.sum("n_rows").alias("n_rows"))
 
         rows = known.select("customer_id", F.inline("recent")).unionByName(batch)
-        newest = first_rows(rows, TREND_ROWS, by=["customer_id"], order=[F.desc(name) for name in HISTORY_ORDER])
+        newest = last_rows(rows, TREND_ROWS)
         tails = newest.groupBy("customer_id").agg(
             F.sort_array(F.collect_list(F.struct(*_TREND_ROW)), asc=False).alias("recent"),
             F.max("obs_date").alias("last_date"),

@@ -130,7 +130,7 @@ def test_future_dates_keep_a_day_lost_to_february_and_the_price_level_is_carried
     ]
 
 
-def test_a_forecast_takes_one_shuffle_however_far_it_looks(panel, index):
+def test_all_horizons_of_a_forecast_share_one_shuffle(panel, index):
     assert physical_plan(future_features(panel, index, months_ahead=36)).count("Exchange") == 1
     with pytest.raises(ValueError, match="months_ahead"):
         future_features(panel, index, months_ahead=0)
