@@ -33,7 +33,7 @@ from churnspark.plans import (
 )
 from churnspark.schema import TABLES
 from churnspark.streaming import customers, customers_sql, feed, feed_sql
-from tests.odd_tables import model_rows, write_rows
+from tests.odd_tables import example_rows, model_rows, write_rows
 from tests.support import assert_matches_sql
 
 SQL_OF_JOB = {
@@ -182,3 +182,20 @@ def test_on_empty_tables(spark, tmp_path, job):
     for table in TABLES:
         write_rows(tmp_path, table, model_rows(random.Random(0)) if table == "saved_models" else [])
     assert_matches_sql(job(spark, str(tmp_path)), SQL_OF_JOB[job], tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("job", "change"),
+    [
+        (evaluation.ranking_quality, {"churn": 1}),
+        (evaluation.ranking_quality, {"churn": 0}),
+        (evaluation.decile_lift, {"churn": 0}),
+        (profiling.feature_drift, {"cpi_lag_1m": None}),
+        (profiling.feature_drift, {"obs_month": 3}),
+        (preparation.feature_medians, {"cpi_lag_1m": None}),
+    ],
+)
+def test_when_a_label_a_side_or_a_feature_is_absent(spark, tmp_path, job, change):
+    write_rows(tmp_path, "feature_matrix", [row | change for row in example_rows(random.Random(0), 300)])
+    write_rows(tmp_path, "saved_models", model_rows(random.Random(0)))
+    assert_matches_sql(job(spark, str(tmp_path)), SQL_OF_JOB[job], tmp_path)
