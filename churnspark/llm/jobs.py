@@ -3,15 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnspark.llm.classifier_chain import Chain
 from churnspark.llm.columns import tokenizer_file
+from churnspark.llm.jaccard_join import JaccardJoin
 from churnspark.llm.license_templates import BASE_NAMES
 from churnspark.llm.licenses import scan_licenses
 from churnspark.llm.mixing import Recipe, mix_sources
 from churnspark.llm.packing import with_sequences
 from churnspark.llm.quality import assess_quality
-from churnspark.llm.tables import load_documents
+from churnspark.llm.tables import load_corpus_table, load_documents
 from churnspark.llm.token_counts import count_tokens
 from churnspark.llm.token_pieces import token_pieces
+from churnspark.llm.toxicity import train_chain, with_toxicity
+from churnspark.llm.warc import read_archives, write_archives
+from churnspark.workspace import output_folder
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
@@ -20,6 +25,10 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
 
+# Spam, the labels' low quality, comes first in the chain and only informs the verdict on toxicity.
+CHAIN_CATEGORIES = ("spam", "toxic")
+TOXICITY_THRESHOLDS = {"toxic": 0.5}
+
 STANDARD_MIX = Recipe(weights=(5, 2, 1), budget_share=1.0, max_epochs=3)
 
 
@@ -30,6 +39,19 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_pre_tokens", "n_merged")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probabilities of being spam and of being ``toxic``, and whether it counts as the latter."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    scored = with_toxicity(docs, toxicity_chain(spark, data_dir), TOXICITY_THRESHOLDS)
+    return scored.select("doc_id", F.col("rejected").alias("toxic"), "toxic_probability", "spam_probability")
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> Chain:
+    """The chain that the folder's ``labels`` teach."""
+    labels = load_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS spam", "toxic")
+    return train_chain(load_documents(spark, data_dir), labels, CHAIN_CATEGORIES).chain
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts, whether it is ``kept``, and the posterior ``quality`` and votes behind that."""
     judged = assess_quality(load_documents(spark, data_dir).select("doc_id", "text"), keep_text=False).docs
@@ -60,6 +82,18 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and number of links, where links need 75% of the five-word shingles in common."""
+    return JaccardJoin(load_documents(spark, data_dir)).documents().drop("representative")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives in ``archives/``, and return what a validating reader finds there."""
+    path = f"{output_folder(spark, output_dir)}/archives"
+    write_archives(load_corpus_table(spark, data_dir, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
 def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD_MIX) -> DataFrame:
     """The words that the mix has ``taken`` from each document, beside its size and its source's size and target."""
     docs = load_documents(spark, data_dir).select("doc_id", "text", "source")

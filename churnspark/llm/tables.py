@@ -17,7 +17,8 @@ def load_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     if not files.is_file(spark, path) or (size := files.size_in_bytes(spark, path)) > _ONE_ROW_GROUP_BYTES:
         return rows
     n_tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks) if n_tasks > 1 else rows
+    # Sorted, so that a task that runs again meets its rows in the same order.
+    return rows.repartition(n_tasks).sortWithinPartitions(*rows.columns[:2]) if n_tasks > 1 else rows
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:

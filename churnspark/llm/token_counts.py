@@ -6,23 +6,22 @@ A pre-token among those counts as 1 at once. Only the others go through the merg
 """
 
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import filterfalse
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from churnspark.llm.batches import in_steps
 from churnspark.llm.columns import utf8
 
-# A task remembers the counts of this many merged pre-tokens, of at most this many characters each.
-_REMEMBERED = 1 << 18
-_LONGEST_REMEMBERED = 64
-
+_PRE_TOKENS_PER_CALL = 4096
 _SPACE_MARK = "▁"
 _COUNTS = ("n_bytes", "n_tokens", "n_pre_tokens", "n_merged")
 
@@ -32,7 +31,6 @@ class PieceVocabulary:
 
     def __init__(self, content: bytes):
         self._model = SentencePieceProcessor(model_proto=content)
-        self._pre_token = re.compile(f"{_SPACE_MARK}+[^{_SPACE_MARK}]*")
         if not self._model.normalize("a").startswith(_SPACE_MARK):
             raise ValueError("Only models that put a space mark before every text are supported")
 
@@ -43,12 +41,16 @@ class PieceVocabulary:
             raise ValueError(f"The model has pieces that span several words, such as {spanning[0]!r}")
         return [piece for piece in pieces if piece.startswith(_SPACE_MARK)]
 
-    def pre_tokens(self, text: str) -> list[str]:
-        return self._pre_token.findall(self._model.normalize(text))
+    def pre_tokens(self, texts: Iterable[str]) -> pa.ListArray:
+        # Normalized text has no spaces left, so one can be put before each run of marks to split on.
+        marked = (self._model.normalize(text).replace(_SPACE_MARK, f" {_SPACE_MARK}") for text in texts)
+        spaced = (text.replace(f"{_SPACE_MARK} ", _SPACE_MARK)[1:].encode() or None for text in marked)
+        return pc.split_pattern(pa.array(spaced, pa.string()), " ")
 
-    def merged_length(self, pre_token: str) -> int:
+    def merged_lengths(self, pre_tokens: list[str]) -> list[int]:
         # Encoding puts the first space mark back, unless nothing follows it.
-        return len(self._model.encode(pre_token[1:])) or 1
+        calls = batched((pre_token[1:] for pre_token in pre_tokens), _PRE_TOKENS_PER_CALL)
+        return [len(ids) or 1 for call in calls for ids in self._model.encode(list(call), num_threads=1)]
 
 
 class JsonVocabulary:
@@ -67,7 +69,13 @@ class JsonVocabulary:
     def strings(self) -> list[str]:
         return list(self._tokenizer.get_vocab())
 
-    def pre_tokens(self, text: str) -> list[str]:
+    def pre_tokens(self, texts: Iterable[str]) -> pa.ListArray:
+        return pa.array(map(self._cut, texts), pa.list_(pa.string()))
+
+    def merged_lengths(self, pre_tokens: list[str]) -> list[int]:
+        return [1 if own in self._special else len(self._model.tokenize(own)) for own in pre_tokens]
+
+    def _cut(self, text: str) -> list[str]:
         normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         found = []
         for part in filter(None, self._special_string.split(text)):
@@ -78,17 +86,15 @@ class JsonVocabulary:
             found += [pre_token for pre_token, _ in cutter.pre_tokenize_str(normal)] if cutter else [normal]
         return found
 
-    def merged_length(self, pre_token: str) -> int:
-        return 1 if pre_token in self._special else len(self._model.tokenize(pre_token))
-
 
 Vocabulary = PieceVocabulary | JsonVocabulary
 _VOCABULARY_OF_SUFFIX = {".model": PieceVocabulary, ".json": JsonVocabulary}
 
 
-def prove_whole_tokens(vocabulary: Vocabulary) -> frozenset[str]:
+def prove_whole_tokens(vocabulary: Vocabulary) -> list[str]:
     """The vocabulary strings that encode alone as one token. Byte pieces and unreachable merges do not."""
-    return frozenset(string for string in vocabulary.strings() if vocabulary.merged_length(string) == 1)
+    strings = vocabulary.strings()
+    return [string for string, length in zip(strings, vocabulary.merged_lengths(strings)) if length == 1]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -105,26 +111,25 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast((content, prove_whole_tokens(load(content))))
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = None
-        for batch in batches:
-            count = count or _counter(load(shipped.value[0]), shipped.value[1])
-            counts = zip(*[count(text.as_py()) for text in batch["text"]])
-            yield pa.record_batch([batch["doc_id"], *map(pa.array, counts)], names=["doc_id", *_COUNTS])
+        vocabulary = None
+        for step in in_steps(batches, "text"):
+            if vocabulary is None:
+                vocabulary, whole_tokens = load(shipped.value[0]), pa.array(shipped.value[1], pa.string())
+            counts = _count(step["text"], vocabulary, whole_tokens)
+            yield pa.record_batch([step["doc_id"], *counts], names=["doc_id", *_COUNTS])
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     return texts.mapInArrow(count_batches, ", ".join(f"{name} long" for name in ("doc_id", *_COUNTS)))
 
 
-def _counter(vocabulary: Vocabulary, whole_tokens: frozenset[str]) -> Callable[[bytes], tuple[int, int, int, int]]:
-    remembered = lru_cache(_REMEMBERED)(vocabulary.merged_length)
-
-    def count(text: bytes) -> tuple[int, int, int, int]:
-        pre_tokens = vocabulary.pre_tokens(text.decode(errors="replace"))
-        rest = list(filterfalse(whole_tokens.__contains__, pre_tokens))
-        merged = sum(
-            remembered(pre_token) if len(pre_token) <= _LONGEST_REMEMBERED else vocabulary.merged_length(pre_token)
-            for pre_token in rest
-        )
-        return len(text), len(pre_tokens) - len(rest) + merged, len(pre_tokens), len(rest)
+def _count(texts: pa.Array, vocabulary: Vocabulary, whole_tokens: pa.Array) -> list[np.ndarray]:
+    """The four counts of each text. A pre-token that needs merging is merged once for all these texts."""
+    lists = vocabulary.pre_tokens(text.as_py().decode(errors="replace") for text in texts)
+    pre_tokens = lists.flatten().dictionary_encode()
+    merged = ~pc.is_in(pre_tokens.dictionary, whole_tokens).to_numpy(zero_copy_only=False)
+    lengths = np.ones(len(merged), np.int64)
+    lengths[merged] = vocabulary.merged_lengths(pre_tokens.dictionary.filter(merged).to_pylist())
 
-    return count
+    borders, codes = lists.offsets.to_numpy().astype(np.int64), pre_tokens.indices.to_numpy()
+    n_tokens, n_merged = (np.diff(np.append(0, np.cumsum(own[codes]))[borders]) for own in (lengths, merged))
+    return [pc.binary_length(texts).to_numpy().astype(np.int64), n_tokens, np.diff(borders), n_merged]
