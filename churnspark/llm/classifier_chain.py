@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_L1, _L2 = 0.25, 0.002
+_L1, _L2 = 0.02, 0.05
 _NEWTON_STEPS = 25
 _NEGLIGIBLE_WEIGHT = 0.02
 

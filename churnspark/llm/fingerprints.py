@@ -191,7 +191,7 @@ def _decode(fingerprint: Column) -> Column:
         return _cell(numbers[0], numbers[1], numbers[2], checks).cast(_CELL)
 
     def from_text(own: Column) -> Column:
-        return let(F.transform(F.split(own, r"\."), lambda digits: F.conv(digits, 16, -16).cast("long")), from_numbers)
+        return let(F.transform(F.split(own, r"\."), lambda digits: F.conv(digits, 16, -10).cast("long")), from_numbers)
 
     cells = F.array_remove(F.split(F.substr(fingerprint, F.lit(len(_PREFIX) + 1)), ","), "")
     return F.transform(cells, from_text)

@@ -27,7 +27,8 @@ END_OF_DOCUMENT_ID = 0
 
 # Spam, the labels' low quality, comes first in the chain and only informs the verdict on toxicity.
 CHAIN_CATEGORIES = ("spam", "toxic")
-TOXICITY_THRESHOLDS = {"toxic": 0.5}
+# Keeping a toxic document is taken to be three times as bad as losing a clean one.
+TOXICITY_THRESHOLDS = {"toxic": 0.25}
 
 STANDARD_MIX = Recipe(weights=(5, 2, 1), budget_share=1.0, max_epochs=3)
 

@@ -30,7 +30,7 @@ _TEXTS_PER_STEP = 1024
 class Training(NamedTuple):
     """The bounds of a fit. It holds ``max_examples`` rows of up to ``max_terms`` bits per category and fold."""
 
-    max_examples: int = 10_000
+    max_examples: int = 20_000
     max_terms: int = 256
     n_folds: int = 3
     seed: int = 0
