@@ -12,19 +12,30 @@ BROADCAST_ROWS_SETTING = "spark.churnspark.lookup.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
 
 
+def fits_broadcast(lookup: DataFrame, n_rows: int) -> bool:
+    """Whether a narrow table of that many rows may be sent to every executor."""
+    return n_rows <= int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str, lookup_rows: int | None = None
 ) -> DataFrame:
     """Left-join ``lookup``, which has at most one row per key, onto ``rows``.
 
-    A small lookup is broadcast. Otherwise both sides are shuffled: the rows of a hot key are scattered by
-    their ``spread_by`` value over as many tasks as the key needs, and its lookup row is copied to each.
-    Unless its size is given, ``lookup`` is counted first, so it should be stored or cheap to compute.
+    A small lookup is broadcast, and a larger one goes through ``salted_join``. Unless its size is given,
+    ``lookup`` is counted first, so it should be stored or cheap to compute.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if (lookup.count() if lookup_rows is None else lookup_rows) <= limit:
+    if fits_broadcast(lookup, lookup.count() if lookup_rows is None else lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), "left")
+    return salted_join(rows, lookup, keys, spread_by=spread_by)
+
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str) -> DataFrame:
+    """Left-join a ``lookup`` of any size, which has at most one row per key, by shuffling both sides.
+
+    The rows of a hot key are scattered by their ``spread_by`` value over as many tasks as the key needs, and its
+    lookup row is copied to each.
+    """
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     shares = F.coalesce("_shares", F.lit(1))
 
