@@ -1,22 +1,24 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Equal texts become one set. ``shingles`` counts how many sets have each shingle. A set with too many shingles
-   of its own cannot reach the similarity with any other, and leaves the join.
+   of its own cannot reach the similarity with any other, and leaves the join. Similar sets that differ only
+   in shingles of their own, such as one form filled in many times, are twins and go on as one.
 2. ``segments`` gives the rest their pigeonhole signatures, which lose no link.
 3. ``tiles`` joins the signatures and verifies each candidate pair on the 64-bit hashes of its shingles.
 4. Each tile passes on a spanning forest and its counts of links, and ``components`` connects the forests.
 
-Copies cost nothing beyond their rows. Among n different near copies of one text, counting the links takes
+Copies and twins cost nothing beyond their rows. Among n other near copies of one text, counting the links takes
 n * n / 2 comparisons, which are spread over tiles and never become rows.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +28,7 @@ from churnspark.llm.components import connected_components
 from churnspark.llm.segments import Segmenter
 from churnspark.llm.shingles import bucket_count, shared_shingles, shingle_census, shingle_set, text_digest
 from churnspark.llm.tiles import BLOCK_ELEMENTS, Links, candidate_tiles, verify_tiles, with_nodes
-from churnspark.operators.lookups import attach
+from churnspark.operators.lookups import attach, salted_join
 from churnspark.session import task_count
 from churnspark.workspace import materialize
 
@@ -57,33 +59,32 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), block_elements: int = BLOCK_ELEMENTS):
         segmenter = Segmenter(similarity.percent)
         self._docs, self._percent = docs, similarity.percent
-        texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), text_digest("text").alias("digest"))
+        digest = text_digest("text").alias("digest")
+        texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), digest)
         with _prompt_shuffle_cleanup(docs.sparkSession):
             self._members = materialize(texts.select("doc_id", "digest", F.length("text").alias("n_bytes")))
             n_bytes = self._members.agg(F.sum("n_bytes")).first()[0] or 0
             n_buckets = max(bucket_count(n_bytes), task_count(docs.sparkSession))
+            census = shingle_census(docs, similarity.n_words, n_buckets)
+            self._texts = materialize(_with_prospects(census, self._members, similarity.percent))
 
-            copies = self._members.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("n_copies"))
-            may_link = F.expr(f"n_copies > 0 AND size > 0 AND 100 * n_shared >= {similarity.percent} * size")
-            census = shingle_census(docs, similarity.n_words, n_buckets).join(copies, "digest")
-            self._texts = materialize(census.withColumns({"may_link": may_link, "shared": F.when(may_link, F.col("shared"))}))
-
-            sets = materialize(_shared_sets(texts, self._texts.where("may_link"), similarity, n_buckets))
-            self._nodes = materialize(with_nodes(sets, block_elements))
+            self._sets = materialize(_shared_sets(texts, self._texts.where("may_link"), similarity, n_buckets))
+            self._nodes = materialize(with_nodes(materialize(_one_per_kind(self._sets)), block_elements))
             self._tiles = candidate_tiles(self._nodes, segmenter)
 
     def documents(self) -> DataFrame:
         """One row per input row.
 
         It has ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own included),
-        ``n_links`` (the other rows it links with directly) and ``representative`` (the smallest id of its copies).
+        ``n_links`` (the other rows it links with directly) and ``representative`` (the smallest id among
+        its copies and twins, which all link with each other and with the same others).
         """
         takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
 
-        def or_own(name: str):
+        def or_own(name: str) -> Column:
             return F.when(takes_part, F.col(name)).otherwise(F.col("doc_id"))
 
-        return self._with_results().select(
+        return self._results.select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             or_own("component_id").alias("component_id"),
@@ -92,8 +93,9 @@ class JaccardJoin:
         )
 
     def pairs(self) -> DataFrame:
-        """Every link between different texts, as representatives ``doc_id <= other_id`` and their ``similarity``."""
-        return verify_tiles(self._nodes, self._tiles, self._percent, _as_pairs, "doc_id long, other_id long, similarity double")
+        """Every link between two representatives, as ``doc_id <= other_id`` and their ``similarity``."""
+        schema = "doc_id long, other_id long, similarity double"
+        return verify_tiles(self._nodes, self._tiles, self._percent, _as_pairs, schema)
 
     def deduplicated(self) -> DataFrame:
         """One input row of each component, that of its smallest id, with all its columns unchanged.
@@ -101,35 +103,39 @@ class JaccardJoin:
         Rows that link with nothing all stay, except that those equal in id and text stay once.
         """
 
-        def identity(doc_id, digest):
+        def identity(doc_id: Column, digest: Column) -> Column:
             return F.concat(digest, F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")).alias("identity")
 
         stays = F.expr("doc_id IS NULL OR size = 0 OR (doc_id = component_id AND leads)")
-        kept = self._with_results().where(stays).select(identity(F.col("doc_id"), F.col("digest")))
+        kept = self._results.where(stays).select(identity(F.col("doc_id"), F.col("digest")))
         carried = Carried(self._docs)
         rows = carried.rows.select("*", identity(carried["doc_id"], text_digest(carried["text"])))
         return carried.restore(rows.dropDuplicates(["identity"]).join(kept.distinct(), "identity", "left_semi"), [])
 
-    def _with_results(self) -> DataFrame:
+    @cached_property
+    def _results(self) -> DataFrame:
         """Each member with its text's size, links and component, and whether that text ``leads`` the component."""
         with _prompt_shuffle_cleanup(self._docs.sparkSession):
             schema = "node long, other long, n_links long"
             forests = materialize(verify_tiles(self._nodes, self._tiles, self._percent, _as_forest, schema))
-            linked = materialize(
-                forests.groupBy("node")
-                .agg(F.sum("n_links").alias("n_links"))
-                .join(connected_components(forests), "node")
-                .join(self._nodes.select("node", "digest", "first_id"), "node")
+            kinds = materialize(
+                self._nodes.select("node", "kind", "digest", "first_id", "n_copies")
+                .join(forests.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+                .join(connected_components(forests), "node", "left")
+                .withColumn("root", F.coalesce("root", "node"))
+            )
+            leaders = kinds.groupBy("root").agg(F.min(F.struct("first_id", "digest")).alias("leader"))
+            led = salted_join(kinds, leaders, ["root"], spread_by="node").selectExpr(
+                "kind", "struct(first_id, n_copies, n_links, leader) AS of_kind"
             )
-            leaders = linked.groupBy("root").agg(F.min(F.struct("first_id", "digest")).alias("leader"))
-            led = attach(linked, leaders, ["root"], spread_by="node").select("digest", "n_links", "leader")
-            results = self._texts.join(led, "digest", "left").selectExpr(
+            joined = salted_join(self._sets.select("digest", "kind"), led, ["kind"], spread_by="digest")
+            results = self._texts.join(joined, "digest", "left").selectExpr(
                 "digest",
                 "size",
-                "first_id",
-                "coalesce(leader.first_id, first_id) AS component_id",
-                "coalesce(n_links, 0) + n_copies - 1 AS n_links",
-                "coalesce(leader.digest = digest, true) AS leads",
+                "coalesce(of_kind.first_id, first_id) AS first_id",
+                "coalesce(of_kind.leader.first_id, first_id) AS component_id",
+                "coalesce(of_kind.n_links, 0) + coalesce(of_kind.n_copies, n_copies) - 1 AS n_links",
+                "coalesce(of_kind.leader.digest = digest, true) AS leads",
             )
             return attach(self._members, materialize(results), ["digest"], spread_by="doc_id")
 
@@ -145,18 +151,30 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _with_prospects(census: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Add each text's ``first_id`` and ``n_copies``, and whether it shares so much that it ``may_link``."""
+    copies = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("n_copies"))
+    may_link = F.expr(f"n_copies > 0 AND size > 0 AND 100 * n_shared >= {percent} * size")
+    return census.join(copies, "digest").withColumns({"may_link": may_link, "shared": F.when(may_link, census.shared)})
+
+
 def _shared_sets(texts: DataFrame, hopeful: DataFrame, similarity: Similarity, n_buckets: int) -> DataFrame:
-    """The shared shingles of the texts that may link, as ``elements``, and in ``n_sets`` how many sets have each."""
+    """The shared shingles of the texts that may link, as ``elements``, and in ``n_sets`` how many sets have each.
 
-    def as_set(text: bytes, shared: list[bytes], **facts) -> dict:
+    Twins have the same ``kind``: they have the same size and elements, and those are enough to link them.
+    """
+
+    def as_set(text: bytes, shared: bytes, **facts: object) -> dict:
         elements, n_sets = shared_shingles(shingle_set(text, similarity.n_words), shared, n_buckets)
-        anchor = int(elements[0]) // 2 if len(elements) else None
-        return facts | {"n_elements": len(elements), "anchor": anchor, "elements": elements.tobytes(), "n_sets": n_sets.tobytes()}
+        summary = {"n_elements": len(elements), "anchor": int(elements[0]) // 2 if len(elements) else None}
+        return facts | summary | {"elements": elements.tobytes(), "n_sets": n_sets.tobytes()}
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in in_steps(batches, "text"):
             yield pa.RecordBatch.from_pylist([as_set(**row) for row in step.to_pylist()], _SETS)
 
+    links_with_twins = F.expr(f"100 * n_elements >= {similarity.percent} * (2 * size - n_elements)")
+    likeness = F.unhex(F.md5(F.concat("elements", F.col("size").cast("string").cast("binary"))))
     wanted = hopeful.select(F.col("first_id").alias("doc_id"), "digest", F.lit(True).alias("wanted"))
     first_copies = attach(texts, wanted, ["doc_id", "digest"], spread_by="doc_id").where("wanted")
     return (
@@ -165,9 +183,17 @@ def _shared_sets(texts: DataFrame, hopeful: DataFrame, similarity: Similarity, n
         .select(*_SET_FACTS, "text", "shared")
         .mapInArrow(shingle, from_arrow_schema(_SETS))
         .where(f"100 * n_elements >= {similarity.percent} * size")
+        .withColumn("kind", F.when(links_with_twins, likeness).otherwise(F.col("digest")))
     )
 
 
+def _one_per_kind(sets: DataFrame) -> DataFrame:
+    """The set with the smallest id among each group of twins, standing for the copies of them all."""
+    first = F.min(F.struct("first_id", *[name for name in _SETS.names if name not in ("first_id", "n_copies")]))
+    kinds = sets.groupBy("kind").agg(first.alias("first"), F.sum("n_copies").alias("n_copies"))
+    return kinds.select("kind", "n_copies", "first.*")
+
+
 def _as_forest(sets: pa.Table, links: Links) -> pa.Table:
     """Each linked set with the least node that the tile connects it to, and how many rows it links with here."""
     larger, smaller, _ = links

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from churnspark.llm.segments import Segmenter
@@ -48,16 +48,17 @@ def with_nodes(sets: DataFrame, block_elements: int) -> DataFrame:
 
 
 def candidate_tiles(nodes: DataFrame, segmenter: Segmenter) -> DataFrame:
-    """Each ``tile`` with its ``meetings``: sets that probe with a signature, and sets that are indexed under it."""
+    """Each two blocks' ``meetings``: sets that probe with a signature, and sets that are indexed under it."""
 
     def indexed(block: pa.Table) -> pa.Table:
         return _postings(block, list(map(segmenter.index_signatures, _elements(block), block["size"].to_pylist())))
 
     def probing(block: pa.Table) -> pa.Table:
         n_sets = [np.frombuffer(own, np.float32) for own in block["n_sets"].to_pylist()]
-        return _postings(block, list(map(segmenter.probe_signatures, _elements(block), n_sets, block["size"].to_pylist())))
+        signatures = map(segmenter.probe_signatures, _elements(block), n_sets, block["size"].to_pylist())
+        return _postings(block, list(signatures))
 
-    def by_block(*columns: str):
+    def by_block(*columns: str) -> GroupedData:
         return nodes.select(F.shiftright("node", _PLACE_BITS).alias("block"), "node", *columns).groupBy("block")
 
     postings = "signature long, nodes array<long>"
@@ -84,7 +85,8 @@ def verify_tiles(
     involved = F.explode(F.array_union(F.flatten("meetings.probers"), F.flatten("meetings.holders")))
     needed = nodes.select("node", "size", "elements", "first_id", "n_copies")
     sets = tiles.select(F.col("low").alias("first"), F.col("high").alias("second"), involved.alias("node"))
-    return sets.join(needed, "node").groupBy("first", "second").cogroup(tiles.groupBy("low", "high")).applyInArrow(verify, schema)
+    by_tile = sets.join(needed, "node").groupBy("first", "second")
+    return by_tile.cogroup(tiles.groupBy("low", "high")).applyInArrow(verify, schema)
 
 
 def _elements(sets: pa.Table) -> list[np.ndarray]:

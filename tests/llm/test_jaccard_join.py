@@ -55,6 +55,10 @@ def hard_rows():
     texts += [" ".join(words(length, seed)) for seed, lengths in ((3, (79, 104)), (4, (78, 104))) for length in lengths]
     # Boilerplate that makes up more or less of otherwise different texts.
     texts += [" ".join(words(60, 5) + words(3 + 2 * own, 100 + own)) for own in range(40)]
+    # A form with one blank, whose fillings link with each other, and one with twenty, whose fillings do not.
+    form = " ".join(words(100, 7))
+    texts += [form, *[f"{form} serial{number}" for number in range(30)]]
+    texts += [" ".join([form, *[f"serial{number}.{blank}" for blank in range(20)]]) for number in range(5)]
     texts += [" ".join(words(30_000, 6)), " ".join(words(27_000, 6))]
     ids = draw.sample(range(-50, 5000), len(texts))
     rows = list(zip(ids, texts))
@@ -72,13 +76,19 @@ def test_components_and_link_counts_on_odd_and_crowded_rows(hard_join):
     assert Counter(map(tuple, found)) == brute_force(hard_rows())[0]
 
 
-def test_pairs_hold_every_link_between_different_texts_once(hard_join):
-    first_ids = {}
-    for doc_id, text in sorted((row for row in hard_rows() if row[0] is not None), key=lambda row: row[0]):
-        first_ids.setdefault(text, doc_id)
-    rows = [(doc_id, text) for text, doc_id in first_ids.items()]
-    expected = [(rows[a][0], rows[b][0], similarity) for (a, b), similarity in brute_force(rows)[1].items()]
-    assert sorted(map(tuple, hard_join.pairs().collect())) == sorted(expected)
+def test_pairs_and_representatives_hold_every_link_once(hard_join):
+    rows = hard_rows()[:-1]
+    members = [row for row in hard_join.documents().collect() if row.doc_id != rows[50][0] or row.n_shingles > 1]
+    representative = {row.doc_id: row.representative for row in members}
+    links = [
+        (*sorted(representative[rows[end][0]] for end in pair), similarity)
+        for pair, similarity in brute_force(rows)[1].items()
+    ]
+    assert sorted(map(tuple, hard_join.pairs().collect())) == sorted({link for link in links if link[0] != link[1]})
+
+    sizes = Counter(row.representative for row in members if row.doc_id is not None and row.n_shingles)
+    assert sum(link[0] == link[1] for link in links) == sum(size * (size - 1) // 2 for size in sizes.values())
+    assert 30 in sizes.values()
 
 
 def test_one_row_of_each_component_stays_unchanged(hard_join):
