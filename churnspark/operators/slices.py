@@ -14,13 +14,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
+from churnspark.sources.files import parquet_row_count
 from churnspark.workspace import collect_bounded, local_table
 
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 32
+# Cuts look at this much of a text, so that free text in the sort order swells neither the sample nor the plan.
+CUT_TEXT_LENGTH = 64
 
+_FOOTERS_READ = 8
 _SLICE = "_slice"
 
 
@@ -57,7 +61,7 @@ def slice_count(n_rows: int) -> int:
 
 def slice_sample(rows: DataFrame, per_slice: int = SAMPLES_PER_SLICE) -> DataFrame:
     """A sample in which ``per_slice`` rows stand for one slice's worth of ``rows``."""
-    n_rows = rows.count()
+    n_rows = _estimated_rows(rows)
     return rows.sample(min(1.0, per_slice * slice_count(n_rows) / max(n_rows, 1)), seed=0)
 
 
@@ -107,6 +111,14 @@ def with_previous_values(
     return add_previous(sliced, by, _SLICE).where("_borrowed = 0").drop("_borrowed", _SLICE)
 
 
+def with_previous_in_ring(rows: DataFrame, column: str, name: str, *, order: Sequence[str]) -> DataFrame:
+    """Add ``name``: the value, never null, that ``column`` has in the previous row. The first row gets the last's."""
+    (previous,) = previous_names(column, 1)
+    of_last_row = rows.orderBy(*map(F.desc, order)).limit(1).select(column).scalar()
+    lined_up = with_previous_values(rows.withColumn("_ring", F.lit(0)), [column], 1, by="_ring", order=order)
+    return lined_up.withColumn(name, F.coalesce(previous, of_last_row)).drop("_ring", previous)
+
+
 def with_running_totals(
     rows: DataFrame,
     counts: Mapping[str, Column],
@@ -156,6 +168,27 @@ def first_rows(
     return ranked.where(F.col(place) <= count).drop("_place")
 
 
+def _estimated_rows(rows: DataFrame) -> int:
+    """The size of the Parquet tables under ``rows`` from a few footers, or else a count."""
+    paths = rows._jdf.inputFiles()
+    some = [paths[place] for place in range(0, len(paths), math.ceil(len(paths) / _FOOTERS_READ) or 1)]
+    if not some or not all(path.endswith(".parquet") for path in some):
+        return rows.count()
+    return sum(parquet_row_count(rows.sparkSession, path) for path in some) * len(paths) // len(some) or rows.count()
+
+
+def _cut_key(rows: DataFrame, by: str | None, order: Sequence[Column | str]) -> Column:
+    """The group and the sort order, ending with the start of the first long text. It never contradicts that order."""
+    parts = [F.col(part) if isinstance(part, str) else part for part in order]
+    fields, all_short = [F.col(by) if by else F.lit(0)], F.lit(True)
+    for part, field in zip(parts, rows.select(*parts).schema):
+        is_text = isinstance(field.dataType, StringType)
+        fields.append(F.when(all_short, F.substring(part, 1, CUT_TEXT_LENGTH) if is_text else part))
+        if is_text:
+            all_short &= F.coalesce(F.length(part), F.lit(0)) < CUT_TEXT_LENGTH
+    return F.struct(*[field.alias(f"k{place}") for place, field in enumerate(fields)])
+
+
 def _find_cuts(rows: DataFrame, by: str | None, order: Sequence[Column | str], overlap: int = 0) -> _Cuts | None:
     """Choose cuts inside the groups that exceed one slice, or return None if there are no such groups.
 
@@ -163,24 +196,25 @@ def _find_cuts(rows: DataFrame, by: str | None, order: Sequence[Column | str], o
     rows, so at least ``overlap`` rows lie between the mark and its cut.
     """
     per_slice = max(SAMPLES_PER_SLICE, 4 * overlap)
-    parts = [F.col(part) if isinstance(part, str) else part for part in [by or F.lit(0), *order]]
-    key = F.struct(*[part.alias(f"k{place}") for place, part in enumerate(parts)])
-    sample = slice_sample(rows, per_slice).select(parts[0].alias("grp"), key.alias("key"))
+    key = _cut_key(rows, by, order)
+    sample = slice_sample(rows, per_slice).select(key["k0"].alias("grp"), key.alias("key")).where("grp IS NOT NULL")
 
-    cuts = f"sequence({per_slice}, size(keys) - 1, {per_slice})"
-    marks_of_cut = f"array(keys[cut - {overlap}], keys[cut])" if overlap else "array(keys[cut])"
+    in_order = Window.partitionBy("grp").orderBy("key")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_cut = f"place % {per_slice} = 0 AND place > 0"
+    starts_overlap = f"(place + {overlap}) % {per_slice} = 0 AND place + {overlap} BETWEEN 1 AND n_keys - 1"
     marked = (
-        sample.groupBy("grp")
-        .agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .where(F.size("keys") > per_slice)
-        .selectExpr("grp", f"transform(flatten(transform({cuts}, cut -> {marks_of_cut})), k -> to_json(k)) AS marks")
+        sample.withColumn("before", F.lag("key").over(in_order))
+        .where("before IS DISTINCT FROM key")
+        .withColumns({"place": F.row_number().over(in_order) - 1, "n_keys": F.count("*").over(whole_group)})
+        .where(f"({is_cut}) OR ({starts_overlap})")
+        .select("grp", "place", F.to_json("key").alias("mark"))
     )
-    large_groups = collect_bounded(marked.orderBy("grp"), 2 * MAX_SLICES, "large groups")
-    if not large_groups:
+    marks = sorted(collect_bounded(marked, 8 * MAX_SLICES, "cuts"))
+    if not marks:
         return None
-    applies = F.col(by).isin([group.grp for group in large_groups]) if by else F.lit(True)
-    marks = [mark for group in large_groups for mark in group.marks]
-    return _Cuts(applies, key, sample.schema["key"].dataType, marks)
+    applies = F.col(by).isin(sorted({row.grp for row in marks})) if by else F.lit(True)
+    return _Cuts(applies, key, sample.schema["key"].dataType, [row.mark for row in marks])
 
 
 def _totals_before_slices(sliced: DataFrame, counts: Mapping[str, Column], group: Sequence[str]) -> DataFrame:
@@ -189,7 +223,7 @@ def _totals_before_slices(sliced: DataFrame, counts: Mapping[str, Column], group
     totals = sliced.groupBy(_SLICE, *group).agg(*sums)
     n_keys = 1 + len(group)
     running, records = {}, []
-    for row in sorted(collect_bounded(totals, 4 * MAX_SLICES, "slices")):
+    for row in sorted(collect_bounded(totals, 16 * MAX_SLICES, "slices")):
         before = running.get(row[1:n_keys], [0] * len(counts))
         records.append((*row[:n_keys], *before))
         running[row[1:n_keys]] = [earlier + own for earlier, own in zip(before, row[n_keys:])]

@@ -33,6 +33,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def parquet_row_count(spark: SparkSession, uri: str) -> int:
+    """The number of rows that a Parquet file's footer states."""
+    jvm = spark._jvm
+    location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder, without the hidden ones. A folder that is absent has none."""
     filesystem, location = locate(spark, folder)
@@ -51,6 +63,12 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Will not replace {path}, which holds something other than a job's output")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or a folder. Only for what the running job has made itself."""
+    filesystem, location = locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of one JSON file."""
     filesystem, location = locate(spark, path)

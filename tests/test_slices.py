@@ -56,6 +56,17 @@ def test_previous_values_survive_the_tightest_overlap(rows, monkeypatch):
     assert_same_rows(result.select("serial", oldest).toArrow(), expected.toArrow())
 
 
+def test_long_texts_in_the_order_keep_the_plan_small_and_the_order_exact(spark):
+    # The remarks differ at their start, or only after 15,000 characters, or not at all.
+    remark = "concat(repeat(id % 700, id % 2), repeat('x', IF(id % 7 = 0, id % 100, 15000)), id % 300) AS remark"
+    rows, order = spark.range(3000).selectExpr("'hot' AS grp", remark, "id"), ["remark", "id"]
+    oldest = previous_names("id", 3)[0]
+    expected = rows.select("id", F.lag("id", 3).over(Window.partitionBy("grp").orderBy(*order)).alias(oldest))
+    result = with_previous_values(rows, ["id"], 3, by="grp", order=order).select("id", oldest)
+    assert_same_rows(result.toArrow(), expected.toArrow())
+    assert 0 < sum(map(len, slices._find_cuts(rows, "grp", order, overlap=3).marks)) < 3000
+
+
 @pytest.mark.parametrize("by", ["grp", None])
 def test_running_totals_equal_a_plain_window(rows, by):
     so_far = Window.partitionBy(*([by] if by else [])).orderBy(*ORDER)
