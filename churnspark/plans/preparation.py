@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from churnspark.functions.sql_text import present
 from churnspark.operators.balance import OVERSAMPLING_RATIO, count_labels
 from churnspark.operators.imputation import fill_with_medians
-from churnspark.operators.neighbours import N_NEIGHBOURS, as_points, nearest_neighbours
+from churnspark.operators.neighbours import N_NEIGHBOURS, N_ROTATIONS, as_points, nearest_neighbours
 from churnspark.operators.oversampling import Oversampling, synthetic_rows, with_synthetic_rows
 from churnspark.operators.quantiles import column_medians
 from churnspark.operators.scaling import fit_scaler
@@ -63,16 +63,20 @@ def balanced_class_weights(spark: SparkSession, data_dir: str, ratio: float = OV
     )
 
 
-def minority_neighbours(spark: SparkSession, data_dir: str, k: int = N_NEIGHBOURS, slack: float = 0.0) -> DataFrame:
+def minority_neighbours(
+    spark: SparkSession, data_dir: str, k: int = N_NEIGHBOURS, rotations: int | None = None
+) -> DataFrame:
     """The ``k`` nearest other minority rows of every minority training row, over the filled, unscaled features."""
     train = _filled_training_rows(spark, data_dir)
     minority = train.where(F.col("churn") == count_labels(train).minority)
-    return nearest_neighbours(as_points(minority, "example_id"), k, slack).withColumnRenamed("id", "example_id")
+    return nearest_neighbours(as_points(minority, "example_id"), k, rotations).withColumnRenamed("id", "example_id")
 
 
-def approx_minority_neighbours(spark: SparkSession, data_dir: str, k: int = N_NEIGHBOURS) -> DataFrame:
-    """Near neighbours for less work: nearly all are the true ones, and none is over 1.5 times as far away."""
-    return minority_neighbours(spark, data_dir, k, slack=0.5)
+def approx_minority_neighbours(
+    spark: SparkSession, data_dir: str, k: int = N_NEIGHBOURS, rotations: int = N_ROTATIONS
+) -> DataFrame:
+    """Near neighbours, mostly the true ones, at a fixed cost per row: for a minority too large for the exact search."""
+    return minority_neighbours(spark, data_dir, k, rotations)
 
 
 def smote_oversample(

@@ -33,6 +33,10 @@ def as_lists(found, id_column="id"):
     return {own: list(zip(rows.distance, rows.neighbour_id)) for own, rows in ranked.groupby(id_column)}
 
 
+def as_table(spark, vectors):
+    return local_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+
+
 def minority_of(data_dir):
     train = read_examples(data_dir).query("obs_month < 9")
     return filled(train)[train.churn == 1], train
@@ -55,11 +59,46 @@ def test_the_search_inside_a_cell_is_exact_across_many_boxes(monkeypatch, cloud,
     monkeypatch.setattr(boxes, "_POINTS_PER_BOX", 12)
     monkeypatch.setattr(boxes, "_QUERIES_AT_ONCE", 500)
     points = boxes.Points(np.random.default_rng(0).permutation(len(CLOUDS[cloud])), CLOUDS[cloud] + offset)
-    ids, distances = boxes.nearest_among(points, points, np.full(len(points.ids), np.inf), 5, slack=0)
+    ids, distances = boxes.nearest_among(points, points, np.full(len(points.ids), np.inf), 5)
     found = {own: list(zip(*nearest)) for own, *nearest in zip(points.ids, distances, ids)}
     assert found == brute_force_neighbours(*points, 5)
 
 
+@pytest.mark.parametrize("cloud", ["spread in 13 dimensions", "grid full of ties"])
+def test_cells_that_a_tiny_sample_leaves_too_large_are_cut_and_the_search_stays_exact(spark, monkeypatch, cloud):
+    def search_at_most_200(points, *arguments):
+        if len(points.ids) > 200:
+            raise MemoryError(f"A task got {len(points.ids)} points")
+        return search(points, *arguments)
+
+    search = boxes.nearest_among
+    monkeypatch.setattr(neighbours, "nearest_among", search_at_most_200)
+    monkeypatch.setattr(neighbours, "MAX_CELL_POINTS", 200)
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE", 30)
+    found = neighbours.nearest_neighbours(as_table(spark, CLOUDS[cloud]))
+    assert as_lists(to_pandas(found)) == brute_force_neighbours(np.arange(len(CLOUDS[cloud])), CLOUDS[cloud], 5)
+
+
+def test_the_approximate_search_copes_with_13_dimensions_and_ignores_the_size_of_the_cluster(spark, set_conf):
+    vectors, results = np.random.default_rng(1).normal(size=(20_000, 13)), []
+    for n_tasks in ("4", "64"):
+        set_conf("spark.sql.shuffle.partitions", n_tasks)
+        found = neighbours.nearest_neighbours(as_table(spark, vectors), rotations=neighbours.N_ROTATIONS)
+        results.append(to_pandas(found, ["id", "neighbour_rank"]))
+    pd.testing.assert_frame_equal(*results)
+
+    fifth_nearest = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:500]]
+    distances = results[0].distance.to_numpy().reshape(len(vectors), 5)[:500]
+    assert (distances.T <= np.multiply(fifth_nearest, 1 + 1e-12)).mean() > 0.95
+
+
+@pytest.mark.parametrize("cloud", ["copies and outliers", "fewer points than neighbours", "no points"])
+def test_the_approximate_search_is_exact_on_a_single_cell(spark, cloud):
+    vectors = CLOUDS[cloud]
+    found = neighbours.nearest_neighbours(as_table(spark, vectors), rotations=2)
+    assert as_lists(to_pandas(found)) == brute_force_neighbours(np.arange(len(vectors)), vectors, 5)
+
+
 def test_exact_and_approximate_neighbours_of_the_sample_minority(spark, large_dir):
     minority, _ = minority_of(large_dir)
     true = brute_force_neighbours(minority.index.to_numpy(), minority.to_numpy(), 5)
@@ -69,7 +108,6 @@ def test_exact_and_approximate_neighbours_of_the_sample_minority(spark, large_di
     lists = as_lists(near, "example_id")
     assert lists.keys() == true.keys()
     assert all(found == sorted(set(found)) and len(found) == 5 for found in lists.values())
-    assert all(got[0] <= 1.5 * best[0] for own in true for got, best in zip(lists[own], true[own]))
     gaps = minority.loc[near.example_id].to_numpy() - minority.loc[near.neighbour_id].to_numpy()
     np.testing.assert_allclose(near.distance, np.linalg.norm(gaps, axis=1), rtol=1e-12)
     assert (near.distance <= near.example_id.map(lambda own: true[own][-1][0])).mean() > 0.97
@@ -106,6 +144,8 @@ def test_oversampling_follows_its_settings_and_either_label_can_be_the_minority(
     assert len(new) == 42 and (new.churn == 0).all()
     assert (new.neighbour_id == (new.base_id - 1).abs()).all()
     assert not (new.gap == other.gap).any()
+    approximate = synthetic_rows(rows, "id", Oversampling(0.5, 1, seed=1, rotations=2))
+    pd.testing.assert_frame_equal(to_pandas(approximate, "synthetic_no"), new)
 
     with pytest.raises(ValueError, match="needs 6 minority rows"):
         synthetic_rows(rows.where("id >= 3"), "id")
