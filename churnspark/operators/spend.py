@@ -3,7 +3,7 @@
 All functions take panel rows that have a customer and a date, with null for a missing amount.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnspark.functions.dates import month_number, month_start
@@ -14,9 +14,6 @@ from churnspark.operators.slices import previous_names, with_previous_values
 from churnspark.schema import HISTORY_ORDER, TREND_ROWS
 from churnspark.workspace import collect_bounded, materialize
 
-# Decay weights restart after this many half-lives, long before they could overflow.
-_ERA_HALF_LIVES = 200
-
 
 def with_spend_trend(rows: DataFrame, n_rows: int, slope_min_values: int) -> DataFrame:
     """Add ``n_values``, ``amount_mean`` and ``amount_slope`` over the customer's previous ``n_rows`` rows."""
@@ -70,31 +67,25 @@ def with_season_factor(rows: DataFrame, history: DataFrame) -> DataFrame:
 def with_decayed_spend(rows: DataFrame, half_life: float) -> DataFrame:
     """Add ``decayed_amount``, the weighted mean of the customer's amounts in all earlier calendar months.
 
-    An amount's weight halves with every ``half_life`` months of age. Only ratios of weights matter, so weights
-    that double with time give the same mean, and these need just a running sum. They restart in every era,
-    and the era before is carried over at its reduced weight. Anything older is below double precision.
+    An amount's weight halves with every ``half_life`` months of age. Only ratios of weights matter, so age is
+    counted from the latest earlier month that has an amount, and no gap is too long. The calendar bounds the
+    list of a customer's months.
     """
     if half_life <= 0:
         raise ValueError(f"The half-life must be positive, not {half_life}")
-    age = month_number("month_start") / half_life
-    customer = Window.partitionBy("customer_id")
-    era_so_far = Window.partitionBy("customer_id", "_era").orderBy("month_start")
-    era_before = customer.orderBy("_era").rangeBetween(-1, -1)
-    earlier_months = customer.orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
-    parts = {"_amount": F.expr("_weight * coalesce(month_amount, 0D)"), "_count": F.expr("_weight * n_amounts")}
+    earlier_months = Window.partitionBy("customer_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
+    sums = F.struct(month_number("month_start").alias("no"), "month_amount", "n_amounts")
+    month = F.when(F.col("n_amounts") > 0, sums)
+
+    def weighted_sum(field: str) -> Column:
+        weight = f"pow(0.5D, (element_at(earlier, -1).no - month.no) / {number(half_life)})"
+        return F.expr(f"aggregate(earlier, 0D, (total, month) -> total + month.{field} * {weight})")
 
+    mean = F.try_divide(weighted_sum("month_amount"), weighted_sum("n_amounts"))
     decayed = (
         monthly_spend(rows)
-        .withColumn("_era", F.floor(age / _ERA_HALF_LIVES))
-        .withColumn("_weight", F.pow(2.0, age - F.col("_era") * _ERA_HALF_LIVES))
-        .withColumns(
-            {name: F.sum(part).over(era_before) * 0.5**_ERA_HALF_LIVES for name, part in parts.items()}
-        )
-        .withColumns(
-            {name: F.coalesce(name, F.lit(0.0)) + F.sum(part).over(era_so_far) for name, part in parts.items()}
-        )
-        .withColumn("_mean", F.expr("CASE WHEN n_amounts > 0 THEN _amount / _count END"))
-        .select("customer_id", "month_start", F.last("_mean", True).over(earlier_months).alias("decayed_amount"))
+        .withColumn("earlier", F.collect_list(month).over(earlier_months))
+        .select("customer_id", "month_start", mean.alias("decayed_amount"))
     )
     dated = rows.withColumn("month_start", month_start("obs_date"))
     return attach(dated, materialize(decayed), ["customer_id", "month_start"], spread_by="row_id").drop("month_start")
