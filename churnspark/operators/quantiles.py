@@ -1,8 +1,8 @@
 """Exact order statistics of many columns at once, without gathering any column in one place.
 
 Spark's ``median`` holds all distinct values of a column in a single task, and ``percentile_approx`` is not
-exact. Here the rows are read once into counts per distinct value. A histogram of those counts shows which
-bin holds a wanted rank, and only that bin is looked at again. Two histograms are usually enough.
+exact. Here a histogram shows which bin holds a wanted rank, and only that bin is looked at again. Nothing but
+bin counts is shuffled. Two histograms are enough for millions of rows, and four for a trillion.
 """
 
 from collections.abc import Callable, Hashable, Sequence
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnspark.functions.sql_text import present
-from churnspark.workspace import cached, local_table
+from churnspark.workspace import local_table
 
 # The first histogram needs no knowledge of the data: its bins widen by about 1.6% each, away from zero.
 _FIRST_BIN = "floor(signum(value) * log1p(abs(value)) * 64)"
 MAX_BINS = 16_384
+# The bins of all histograms that one pass may fetch. Finer histograms share them; too many groups are refused.
+MAX_FETCHED_BINS = 4_000_000
 
 
 class RankedValues(NamedTuple):
@@ -34,7 +36,7 @@ class RankedValues(NamedTuple):
 
 
 class _Range(NamedTuple):
-    """The values of one column in one group from ``low`` to ``high``."""
+    """The values of one column in one group from ``low`` to ``high``, of which at most ``n_distinct`` differ."""
 
     grp: Hashable
     column_no: int
@@ -51,9 +53,11 @@ def middle_ranks(n_values: int) -> list[int]:
 def column_medians(
     rows: DataFrame, columns: Sequence[str], by: str | None = None
 ) -> dict[Hashable, dict[str, RankedValues]]:
-    """The middle values of each column, for each of the few groups in ``by``, or for the group None."""
-    with cached(value_counts(rows, columns, by)) as counts:
-        found = order_statistics(counts, middle_ranks)
+    """The middle values of each column, for each of the few groups in ``by``, or for the group None.
+
+    ``rows`` is read once per histogram, so it should be stored or cheap to compute.
+    """
+    found = order_statistics(_stacked(rows, columns, by).withColumn("n", F.lit(1)), middle_ranks)
     groups = dict.fromkeys(group for group, _ in found)
     return {
         group if by else None: {name: found[group, column_no] for column_no, name in enumerate(columns)}
@@ -63,17 +67,16 @@ def column_medians(
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: str | None = None) -> DataFrame:
     """How often each value occurs: ``grp``, ``column_no``, ``value`` and ``n``. Null stands for missing."""
-    values = f"posexplode(array({', '.join(map(present, columns))})) AS (column_no, value)"
-    stacked = rows.selectExpr(f"{by or 0} AS grp", values)
-    return stacked.groupBy("grp", "column_no", "value").agg(F.count("*").alias("n"))
+    return _stacked(rows, columns, by).groupBy("grp", "column_no", "value").agg(F.count("*").alias("n"))
 
 
 def order_statistics(
     counts: DataFrame, ranks_of: Callable[[int], Sequence[int]], max_bins: int = MAX_BINS
 ) -> dict[tuple[Hashable, int], RankedValues]:
-    """For each group and column number in the cached ``counts``, the values at the ranks that ``ranks_of`` picks.
+    """For each group and column number in ``counts``, the values at the ranks that ``ranks_of`` picks.
 
-    ``ranks_of`` gets the number of values present. Ranks start at 1 with the smallest value.
+    ``ranks_of`` gets the number of values present. Ranks start at 1 with the smallest value. A value may have
+    several rows in ``counts``.
     """
     sizes, searches = {}, {}
     for cell, bins in _histograms(counts, ["grp", "column_no"], _FIRST_BIN).items():
@@ -82,8 +85,8 @@ def order_statistics(
         sizes[cell] = n_present, int(bins["n"].sum()) - n_present
         searches[cell] = [_narrow(cell, filled, rank) for rank in ranks_of(n_present)] if n_present else []
 
-    while ranges := list({span for found in searches.values() for span, _ in found if span.n_distinct > 1}):
-        finer = _split_ranges(counts, ranges, max_bins)
+    while ranges := list({span for found in searches.values() for span, _ in found if span.low < span.high}):
+        finer = _split_ranges(counts, ranges, min(max_bins, max(MAX_FETCHED_BINS // len(ranges) - 1, 2)))
         searches = {
             cell: [_narrow(cell, finer[span], rank) if span in finer else (span, rank) for span, rank in found]
             for cell, found in searches.items()
@@ -91,6 +94,11 @@ def order_statistics(
     return {cell: RankedValues(*sizes[cell], [span.low for span, _ in found]) for cell, found in searches.items()}
 
 
+def _stacked(rows: DataFrame, columns: Sequence[str], by: str | None) -> DataFrame:
+    values = f"posexplode(array({', '.join(map(present, columns))})) AS (column_no, value)"
+    return rows.selectExpr(f"{by or 0} AS grp", values)
+
+
 def _narrow(cell: tuple[Hashable, int], bins: pd.DataFrame, rank: int) -> tuple[_Range, int]:
     """The bin that holds ``rank``, and the rank within that bin."""
     reached = bins["n"].to_numpy().cumsum()
@@ -116,5 +124,7 @@ def _histograms(counts: DataFrame, keys: Sequence[str], bin_sql: str) -> dict[tu
     """For each key, its occupied bins in ascending order. The number of bins does not grow with the rows."""
     measures = ["min(value) AS low", "max(value) AS high", "count(*) AS n_distinct", "sum(n) AS n"]
     bins = counts.groupBy(*keys, F.expr(bin_sql).alias("bin")).agg(*map(F.expr, measures))
-    fetched = bins.drop("bin").toArrow().to_pandas().astype(dict.fromkeys(keys, object))
+    fetched = bins.drop("bin").limit(MAX_FETCHED_BINS + 1).toArrow().to_pandas().astype(dict.fromkeys(keys, object))
+    if len(fetched) > MAX_FETCHED_BINS:
+        raise ValueError("There are too many groups to find exact ranks for")
     return {tuple(part.iloc[0][list(keys)]): part for _, part in fetched.sort_values("low").groupby(list(keys))}
