@@ -1,6 +1,7 @@
 """Jobs that keep stored tables current. Run again with the same ``output_dir``, they do only what is still to do."""
 
-from collections.abc import Callable, Collection
+import math
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from itertools import batched
 
@@ -15,17 +16,21 @@ from churnspark.operators.imputation import exact_medians
 from churnspark.operators.scoring import score
 from churnspark.operators.versions import MERGED_PANEL
 from churnspark.schema import FEATURES, PANEL_KEY, TABLES
-from churnspark.sources.keyed_table import KeyedTable
+from churnspark.sources import files
+from churnspark.sources.keyed_table import MAX_PARTS, KeyedTable
 from churnspark.sources.model_store import saved_model
 from churnspark.sources.progress import Progress
-from churnspark.sources.tables import load_panel, load_table, replace_partitions, write_table
+from churnspark.sources.tables import load_panel, load_table, replace_partitions, table_path, write_table
 from churnspark.workspace import collect_bounded, local_table, materialize, output_folder, short_lived_scratch
 
 MAX_DELIVERIES = 100_000
 MAX_MONTHS = 12 * 500
+# A new table gets one bucket of customers for this much of the export, and never fewer than the minimum.
+EXPORT_BYTES_PER_BUCKET = 256 << 20
+MIN_BUCKETS = 8
 
 FEATURE_TABLE = MERGED_PANEL | {name: TABLES["feature_matrix"][name] for name in FEATURES}
-PREDICTION_TABLE = MERGED_PANEL | {"old_prediction": "int", "predicted_churn": "int"}
+PREDICTION_TABLE = MERGED_PANEL | dict.fromkeys(["export_prediction", "previous_prediction", "predicted_churn"], "int")
 MONTHLY_SCORES = (
     "row_id bigint, customer_id string, obs_date date, month_start date, margin double, predicted_churn int"
 )
@@ -34,11 +39,15 @@ MONTHLY_SCORES = (
 def upsert_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries_per_merge: int | None = None
 ) -> DataFrame:
-    """The stored ``panel``, one row per customer and date, after merging the weekly deliveries into the export."""
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/panel", MERGED_PANEL, PANEL_KEY)
+    """The stored ``panel``, one row per customer and date, after merging the weekly deliveries into the export.
 
-    def revise(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return versions.merge_versions(stored.join(updates, list(PANEL_KEY), "left_semi"), updates)
+    The table is divided by month, and a merge reads only the months that its deliveries are about.
+    """
+    folder = f"{output_folder(spark, output_dir)}/panel"
+    table = KeyedTable(spark, folder, MERGED_PANEL, PANEL_KEY, part="year(obs_date) * 100 + month(obs_date)")
+
+    def revise(updates: DataFrame) -> DataFrame:
+        return versions.merge_versions(table.read_matching(updates, PANEL_KEY), updates)
 
     _apply_deliveries(spark, data_dir, table, lambda panel: panel, revise, deliveries_per_merge)
     return table.read().drop("written_at")
@@ -49,44 +58,50 @@ def refresh_features(
 ) -> DataFrame:
     """The stored ``features`` of the merged panel.
 
-    Only the customers that a delivery touches are recomputed, and only the rows it can change are rewritten.
+    Only the customers that a delivery touches are read and recomputed, and only the rows it can change are rewritten.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/features", FEATURE_TABLE, PANEL_KEY)
+    table = _by_customer(spark, data_dir, f"{output_folder(spark, output_dir)}/features", FEATURE_TABLE)
     price_index = load_table(spark, data_dir, "price_index")
 
     def with_features(panel: DataFrame) -> DataFrame:
         return merged_panel_features(panel, price_index)
 
-    def revise(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        histories = versions.of_customers_in(stored.select(*MERGED_PANEL), updates)
+    def revise(updates: DataFrame) -> DataFrame:
+        histories = table.read_matching(updates, ["customer_id"]).select(*MERGED_PANEL)
         return versions.affected_rows(with_features(versions.merge_versions(histories, updates)))
 
     _apply_deliveries(spark, data_dir, table, with_features, revise, deliveries_per_merge)
     return table.read().drop(*versions.VERSION)
 
 
-def rescore_changed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rescore_changed_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since_last_run: bool = False
+) -> DataFrame:
     """Merge all new deliveries into the stored ``predictions``, and return those that are new or have flipped.
 
-    The changes are stored with the merge, so a run that finds nothing new returns the last changes again.
+    Predictions are compared with those of the export alone, however many runs the deliveries came in. With
+    ``since_last_run`` they are compared with those before the latest run that found something new.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/predictions", PREDICTION_TABLE, PANEL_KEY)
+    table = _by_customer(spark, data_dir, f"{output_folder(spark, output_dir)}/predictions", PREDICTION_TABLE)
     price_index, model = load_table(spark, data_dir, "price_index"), saved_model(spark, data_dir)
 
     def predict(panel: DataFrame) -> DataFrame:
         return score(merged_panel_features(panel, price_index), model)
 
     def first_predictions(panel: DataFrame) -> DataFrame:
-        return predict(panel).withColumn("old_prediction", F.col("predicted_churn"))
+        earlier = dict.fromkeys(["export_prediction", "previous_prediction"], F.col("predicted_churn"))
+        return predict(panel).withColumns(earlier)
 
-    def revise(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        before = stored.select(*MERGED_PANEL, F.col("predicted_churn").alias("old_prediction"))
-        histories = versions.of_customers_in(before, updates)
+    def revise(updates: DataFrame) -> DataFrame:
+        stored = table.read_matching(updates, ["customer_id"])
+        histories = stored.selectExpr(*MERGED_PANEL, "export_prediction", "predicted_churn AS previous_prediction")
         return versions.affected_rows(predict(versions.merge_versions(histories, updates)))
 
     _apply_deliveries(spark, data_dir, table, first_predictions, revise, None)
-    changes = table.last_merge().where("old_prediction IS DISTINCT FROM predicted_churn")
-    return changes.select(*PANEL_KEY, "old_prediction", F.col("predicted_churn").alias("new_prediction"))
+    rows = table.last_merge() if since_last_run else table.read()
+    before = "previous_prediction" if since_last_run else "export_prediction"
+    compared = rows.selectExpr(*PANEL_KEY, f"{before} AS old_prediction", "predicted_churn AS new_prediction")
+    return compared.where("old_prediction IS DISTINCT FROM new_prediction")
 
 
 def backfill_monthly_scores(
@@ -108,7 +123,7 @@ def backfill_monthly_scores(
         progress.record(complete_months=sorted(complete))
 
     panel = load_panel(spark, data_dir).withColumn("month_start", month_start("obs_date"))
-    months = _distinct_values(panel, "month_start", MAX_MONTHS)
+    months = [month for (month,) in collect_bounded(panel.select("month_start").distinct(), MAX_MONTHS, "months")]
     no_scores = local_table(spark, [], MONTHLY_SCORES)
     if pending := sorted(month for month in months if str(month) not in complete):
         model = saved_model(spark, data_dir)
@@ -128,35 +143,41 @@ def backfill_monthly_scores(
     return spark.read.schema(MONTHLY_SCORES).parquet(f"{folder}/scores").select(*no_scores.columns)
 
 
+def _by_customer(spark: SparkSession, data_dir: str, folder: str, columns: Mapping[str, str]) -> KeyedTable:
+    """A table of customer-months that keeps each customer's history in one bucket."""
+    export_bytes = files.size_in_bytes(spark, table_path(data_dir, "customer_months"))
+    n_buckets = min(max(math.ceil(export_bytes / EXPORT_BYTES_PER_BUCKET), MIN_BUCKETS), MAX_PARTS)
+    return KeyedTable(spark, folder, columns, PANEL_KEY, part=f"pmod(xxhash64(customer_id), {n_buckets})")
+
+
 def _apply_deliveries(
     spark: SparkSession,
     data_dir: str,
     table: KeyedTable,
     from_export: Callable[[DataFrame], DataFrame],
-    revise: Callable[[DataFrame, DataFrame], DataFrame],
+    revise: Callable[[DataFrame], DataFrame],
     deliveries_per_merge: int | None,
 ) -> None:
     """Fill a new table from the export, then merge the deliveries that it has not seen, in order.
 
-    ``revise`` gets the stored rows and the winning updates, and returns the rows to write. By default all
-    pending deliveries go into one merge. A delivery must be complete when it first appears in the feed. Rows
-    without a key are kept in the table's ``set_aside`` folder.
+    ``revise`` gets the winning updates, and returns the rows to write. By default all pending deliveries go into
+    one merge. A delivery whose rows have changed since it was applied is merged again, which is harmless for the
+    rows it had before. Rows without a key are kept in the table's ``set_aside`` folder.
     """
     if table.is_new:
         export = load_table(spark, data_dir, "customer_months")
         write_table(export.where(~has_key()), f"{table.folder}/set_aside/export")
-        table.merge(from_export(versions.resolve_export(export)), applied_batches=[])
+        table.merge(from_export(versions.resolve_export(export)), applied_batches=[], batch_contents={})
 
     feed = load_table(spark, data_dir, "panel_updates")
-    delivered = _distinct_values(feed, "batch_no", MAX_DELIVERIES)
-    pending = sorted(delivered - set(table.progress.get("applied_batches")))
+    summaries = feed.groupBy("batch_no").agg(F.count("*"), F.bit_xor(F.xxhash64("update_id")))
+    contents = {str(number): summary for number, *summary in collect_bounded(summaries, MAX_DELIVERIES, "deliveries")}
+    applied, known = set(table.progress.get("applied_batches")), table.progress.get("batch_contents", {})
+    pending = sorted(int(name) for name in contents if int(name) not in applied or known.get(name) != contents[name])
     for numbers in batched(pending, deliveries_per_merge or MAX_DELIVERIES):
         deliveries = feed.where(F.col("batch_no").isin(*numbers))
         replace_partitions(deliveries.where(~has_key()), "batch_no", f"{table.folder}/set_aside/deliveries")
         with short_lived_scratch(spark):
-            changes = revise(table.read(), materialize(versions.resolve_updates(deliveries)))
-            table.merge(changes, applied_batches=[*table.progress.get("applied_batches"), *numbers])
-
-
-def _distinct_values(rows: DataFrame, column: str, limit: int) -> set:
-    return {value for (value,) in collect_bounded(rows.select(column).distinct(), limit, f"values of {column}")}
+            changes = revise(materialize(versions.resolve_updates(deliveries)))
+            applied, known = applied | set(numbers), known | {name: contents[name] for name in map(str, numbers)}
+            table.merge(changes, applied_batches=sorted(applied), batch_contents=known)

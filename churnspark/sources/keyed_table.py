@@ -13,23 +13,33 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnspark.operators.lookups import fits_broadcast
 from churnspark.operators.slices import first_rows
 from churnspark.schema import ddl
 from churnspark.sources import files
 from churnspark.sources.progress import Progress
-from churnspark.workspace import local_table
+from churnspark.workspace import collect_bounded, local_table
 
 MAX_LAYERS = 16
+MAX_PARTS = 200_000
 REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
-    """A first layer of rows and up to ``MAX_LAYERS`` layers of changes, which are then folded together."""
+    """A first layer of rows and up to ``MAX_LAYERS`` layers of changes, which are then folded together.
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Mapping[str, str], key: Sequence[str]) -> None:
+    ``part`` is a SQL expression that gives an integer for a key. Layers are partitioned by it, so that
+    ``read_matching`` opens only the parts it needs. A table keeps the expression that it was created with.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: Mapping[str, str], key: Sequence[str], part: str = "0"
+    ) -> None:
         self._spark, self._columns, self._key = spark, columns, list(key)
         self.folder = folder
         self.progress = Progress(spark, f"{folder}/progress")
+        self._part = part if self.is_new else self.progress.get("part", "0")
+        self._written: set[str] = set()
 
     @property
     def is_new(self) -> bool:
@@ -37,26 +47,43 @@ class KeyedTable:
         return not self._layers
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing this state after later merges."""
-        return self._combine(self._layers).where("NOT _removed").drop("_removed")
+        """The current rows. The DataFrame keeps showing this state for at least ``MAX_LAYERS`` more merges."""
+        return self._current(list(map(self._layer, self._layers)))
+
+    def read_matching(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that agree with some row of ``keys`` in the key columns ``on``, which decide the part.
+
+        Each layer is narrowed to those rows before any versions are compared. ``keys`` should be stored.
+        """
+        touched = dict(collect_bounded(keys.groupBy(F.expr(self._part)).count(), MAX_PARTS, "parts of a table"))
+        wanted = keys.select(*on)
+        if fits_broadcast(wanted, sum(touched.values())):
+            wanted = F.broadcast(wanted)
+        in_touched_part = F.col("_part").isin(list(touched)) if self._is_partitioned else F.lit(True)
+        layers = (self._layer(name).where(in_touched_part) for name in self._layers)
+        return self._current([layer.join(wanted, list(on), "left_semi") for layer in layers])
 
     def last_merge(self) -> DataFrame:
         """The rows that the latest merge wrote."""
-        return self._layer(self.progress.get("last_merge")).where("NOT _removed").drop("_removed")
+        return self._current([self._layer(self.progress.get("last_merge"))])
 
     def merge(self, rows: DataFrame, *, remove: Column | None = None, **facts: Any) -> None:
         """Insert or replace ``rows``, which hold each key once, and record ``facts`` in the same step.
 
-        Rows for which ``remove`` holds take their key out of the table instead.
+        Rows for which ``remove`` holds take their key out of the table instead. A fold also deletes the layers
+        that this object wrote and the fold before replaced, so a long-running job leaves no pile.
         """
         layer = self._write(rows.withColumn("_removed", F.lit(False) if remove is None else remove))
         layers = [*self._layers, layer]
         if len(layers) > 1 + MAX_LAYERS:
+            for outdated in self._written - {*layers, self.progress.get("last_merge")}:
+                files.remove(self._spark, self._path(outdated))
+                self._written.remove(outdated)
             layers = self._fold(layers)
-        self.progress.record(layers=layers, last_merge=layer, **facts)
+        self.progress.record(layers=layers, last_merge=layer, part=self._part, **facts)
 
     def unused_folders(self) -> list[str]:
-        """Folders left by folding or by a stopped merge. Their owner may delete them while no job is running."""
+        """Folders left by a last fold or a stopped merge. Their owner may delete them while no job is running."""
         used = {*self._layers, self.progress.get("last_merge")}
         names = files.list_names(self._spark, f"{self.folder}/layers")
         return [self._path(name) for name in names if name not in used]
@@ -65,12 +92,17 @@ class KeyedTable:
     def _layers(self) -> list[str]:
         return self.progress.get("layers", [])
 
+    @property
+    def _is_partitioned(self) -> bool:
+        return self._part != "0"
+
     def _fold(self, layers: Sequence[str]) -> list[str]:
         """Fold the changes into one layer, or into the first once they are large enough to be worth rewriting it."""
         first, *changes = (files.size_in_bytes(self._spark, self._path(name)) for name in layers)
+        stored = list(map(self._layer, layers))
         if sum(changes) < REWRITE_SHARE * first:
-            return [layers[0], self._write(self._combine(layers[1:]))]
-        return [self._write(self._combine(layers).where("NOT _removed"))]
+            return [layers[0], self._write(self._combine(stored[1:]))]
+        return [self._write(self._combine(stored).where("NOT _removed"))]
 
     def _path(self, layer: str) -> str:
         return f"{self.folder}/layers/{layer}"
@@ -78,18 +110,25 @@ class KeyedTable:
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
         typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self._columns.items())
-        rows.selectExpr(*typed, "_removed").write.parquet(self._path(name))
+        layer = rows.selectExpr(*typed, "_removed", f"CAST({self._part} AS INT) AS _part")
+        # Rebalancing gathers each part into few files, and still divides a part that is very large.
+        writer = layer.hint("rebalance", "_part").write.partitionBy("_part") if self._is_partitioned else layer.write
+        writer.parquet(self._path(name))
+        self._written.add(name)
         return name
 
     def _layer(self, name: str | None) -> DataFrame:
-        schema = ddl({**self._columns, "_removed": "boolean"})
+        schema = ddl({**self._columns, "_removed": "boolean", "_part": "int"})
         if name is None:
             return local_table(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(self._path(name))
 
-    def _combine(self, layers: Sequence[str]) -> DataFrame:
-        """Each key's row from the last layer that has one. Only the changes are sorted, not the first layer."""
-        first, *later = map(self._layer, layers or [None])
+    def _current(self, layers: Sequence[DataFrame]) -> DataFrame:
+        return self._combine(layers or [self._layer(None)]).where("NOT _removed").select(*self._columns)
+
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """Each key's row from the last layer that has one. The first layer is only checked against the changed keys."""
+        first, *later = layers
         if not later:
             return first
         numbered = (layer.withColumn("_layer_no", F.lit(number)) for number, layer in enumerate(later))

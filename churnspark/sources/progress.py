@@ -11,13 +11,14 @@ class Progress:
     """Numbered JSON records in a folder, of which the last one counts.
 
     A record appears whole or not at all. One job at a time may write; a second one fails on its next record.
+    A job removes its own records once they are outdated, so each run leaves a single one behind.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        names = files.list_names(spark, folder)
-        self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self._facts = files.read_json(spark, f"{folder}/{names[-1]}") if names else {}
+        self._number = self._last_number()
+        self._facts = files.read_json(spark, self._path(self._number)) if self._number else {}
+        self._wrote_last = False
 
     def get(self, name: str, default: Any = None) -> Any:
         """The last recorded value of a fact."""
@@ -26,5 +27,16 @@ class Progress:
     def record(self, **facts: Any) -> None:
         """Record new values for some facts in one step. The others keep theirs."""
         updated = self._facts | facts
-        files.publish_json(self._spark, f"{self._folder}/{self._number + 1:012d}.json", updated)
-        self._number, self._facts = self._number + 1, updated
+        if self._last_number() != self._number:
+            raise FileExistsError(f"Another job has written to {self._folder}")
+        files.publish_json(self._spark, self._path(self._number + 1), updated)
+        if self._wrote_last:
+            files.remove(self._spark, self._path(self._number))
+        self._number, self._facts, self._wrote_last = self._number + 1, updated, True
+
+    def _last_number(self) -> int:
+        names = files.list_names(self._spark, self._folder)
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"

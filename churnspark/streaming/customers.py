@@ -1,7 +1,7 @@
 """Streaming jobs that keep one current row per customer.
 
-Rows are never deleted, so a row that has fallen out of a customer's last few can never matter again. Each
-stored row therefore carries just those few, and the state per customer has a fixed size.
+Rows are never deleted, so a row that has fallen out of a customer's last few can never matter again. Spark's
+state store therefore holds just those few, and a micro-batch never reads the stored table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,53 +11,39 @@ from pyspark.sql.streaming import StreamingQuery
 from churnspark.functions.panel import has_key, plan_code
 from churnspark.functions.trends import trend_features, trend_names
 from churnspark.model import ChurnModel
-from churnspark.operators import versions
-from churnspark.operators.features import last_rows, merged_panel_features
+from churnspark.operators.features import merged_panel_features
 from churnspark.operators.scoring import score
-from churnspark.operators.slices import first_rows
-from churnspark.schema import TREND_ROWS, ddl
+from churnspark.schema import PANEL_KEY, PANEL_VALUES, TREND_ROWS
 from churnspark.sources.keyed_table import KeyedTable
 from churnspark.sources.model_store import saved_model
 from churnspark.sources.tables import load_table
 from churnspark.streaming.runner import Change, run_to_end, start_merging, table_stream
-from churnspark.workspace import materialize, output_folder
+from churnspark.streaming.state import latest_rows
+from churnspark.workspace import output_folder
 
 _TRENDED = ("transaction_amount", "plan_type_encoded")
-_TREND_ROW = {"obs_date": "date", "row_id": "bigint"} | dict.fromkeys(_TRENDED, "double")
-_VERSIONED_ROW = {name: kind for name, kind in versions.MERGED_PANEL.items() if name != "customer_id"}
 
 
 def trend_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each customer's row count, and the spend and plan trends that their next row will get."""
-    columns = (
-        {"customer_id": "string", "n_rows": "bigint", "last_date": "date"}
-        | {name: "double" for source in _TRENDED for name in trend_names(source)}
-        | {"recent": f"array<struct<{ddl(_TREND_ROW)}>>"}
-    )
+    trends = {name: "double" for source in _TRENDED for name in trend_names(source)}
+    columns = {"customer_id": "string", "n_rows": "bigint", "last_date": "date"} | trends
     return KeyedTable(spark, f"{folder}/trends", columns, ["customer_id"])
 
 
 def start_trend_state(panel: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
     """Keep a ``trend_table`` current from a stream of panel rows in any order."""
 
-    def change_for(batch: DataFrame) -> Change:
-        arrivals = materialize(batch.groupBy("customer_id").agg(F.count("*").alias("n_rows")))
-        known = materialize(versions.of_customers_in(table.read(), arrivals).select("customer_id", "n_rows", "recent"))
-        counts = arrivals.unionByName(known.drop("recent")).groupBy("customer_id").agg(F.sum("n_rows").alias("n_rows"))
-
-        rows = known.select("customer_id", F.inline("recent")).unionByName(batch)
-        newest = last_rows(rows, TREND_ROWS)
-        tails = newest.groupBy("customer_id").agg(
-            F.sort_array(F.collect_list(F.struct(*_TREND_ROW)), asc=False).alias("recent"),
-            F.max("obs_date").alias("last_date"),
-        )
-        trends = {}
+    def change_for(tails: DataFrame) -> Change:
+        trends = {"last_date": F.expr("recent[0].obs_date")}
         for source in _TRENDED:
             trends |= trend_features(source, [f"get(recent, {back}).{source}" for back in reversed(range(TREND_ROWS))])
-        return Change(tails.join(counts, "customer_id").withColumns(trends))
+        return Change(tails.withColumns(trends))
 
-    coded = panel.where(has_key()).withColumn("plan_type_encoded", plan_code()).select("customer_id", *_TREND_ROW)
-    return start_merging(coded, table, change_for, interval=interval)
+    coded = panel.where(has_key()).withColumn("plan_type_encoded", plan_code())
+    place = [F.unix_date("obs_date"), F.col("row_id")]
+    tails = latest_rows(coded, ["obs_date", *_TRENDED], place=place, keep=TREND_ROWS)
+    return start_merging(tails, table, change_for, interval=interval)
 
 
 def stream_trend_state(
@@ -66,18 +52,12 @@ def stream_trend_state(
     """Each customer's spend and plan trends, ready for next month's scoring, stored in ``trends``."""
     table = trend_table(spark, output_folder(spark, output_dir))
     run_to_end(start_trend_state(table_stream(spark, data_dir, "customer_months", files_per_batch), table))
-    return table.read().drop("recent")
+    return table.read()
 
 
 def score_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each customer's churn risk on their latest date."""
-    columns = {
-        "customer_id": "string",
-        "obs_date": "date",
-        "churn_probability": "double",
-        "predicted_churn": "int",
-        "recent": f"array<struct<{ddl(_VERSIONED_ROW)}>>",
-    }
+    columns = {"customer_id": "string", "obs_date": "date", "churn_probability": "double", "predicted_churn": "int"}
     return KeyedTable(spark, f"{folder}/scores", columns, ["customer_id"])
 
 
@@ -89,16 +69,25 @@ def start_churn_scores(
     model: ChurnModel,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a ``score_table`` current, rescoring only the touched customers. A new table starts from ``export``."""
-
-    def change_for(batch: DataFrame) -> Change:
-        winners = materialize(versions.resolve_updates(batch))
-        known = versions.of_customers_in(table.read(), winners).select("customer_id", F.inline("recent"))
-        return Change(_latest_scores(versions.merge_versions(known, winners), price_index, model))
-
-    if table.is_new:
-        table.merge(_latest_scores(versions.resolve_export(export), price_index, model))
-    return start_merging(updates, table, change_for, interval=interval)
+    """Keep a ``score_table`` current, rescoring only the touched customers.
+
+    ``export`` is the stored panel as a stream too. It fills the state once, and any update beats its rows.
+    """
+
+    def change_for(tails: DataFrame) -> Change:
+        listed = tails.selectExpr("customer_id", "posexplode(recent) AS (back, own)")
+        rows = listed.select("customer_id", "back", "own.*")
+        return Change(score(merged_panel_features(rows, price_index), model).where("back = 0"))
+
+    both = updates.unionByName(export.select("row_id", *PANEL_KEY, *PANEL_VALUES), allowMissingColumns=True)
+    tails = latest_rows(
+        both.where(has_key()),
+        ["obs_date", *PANEL_VALUES],
+        place=[F.unix_date("obs_date")],
+        version=[F.unix_micros("written_at"), F.coalesce("update_id", "row_id")],
+        keep=1 + TREND_ROWS,
+    )
+    return start_merging(tails, table, change_for, interval=interval)
 
 
 def stream_churn_scores(
@@ -106,22 +95,7 @@ def stream_churn_scores(
 ) -> DataFrame:
     """Every customer's current churn risk after the export and the update feed, stored in ``scores``."""
     table = score_table(spark, output_folder(spark, output_dir))
-    export, price_index = (load_table(spark, data_dir, name) for name in ("customer_months", "price_index"))
+    export, price_index = table_stream(spark, data_dir, "customer_months"), load_table(spark, data_dir, "price_index")
     updates = table_stream(spark, data_dir, "panel_updates", files_per_batch)
     run_to_end(start_churn_scores(updates, table, export, price_index, saved_model(spark, data_dir)))
-    return table.read().drop("recent")
-
-
-def _latest_scores(merged: DataFrame, price_index: DataFrame, model: ChurnModel) -> DataFrame:
-    """From merged panel rows, each customer's latest score with the rows that it depends on."""
-    tails = first_rows(merged, 1 + TREND_ROWS, by=["customer_id"], order=[F.desc("obs_date")])
-    return (
-        score(merged_panel_features(tails, price_index), model)
-        .groupBy("customer_id")
-        .agg(
-            F.max("obs_date").alias("obs_date"),
-            F.max_by("churn_probability", "obs_date").alias("churn_probability"),
-            F.max_by("predicted_churn", "obs_date").alias("predicted_churn"),
-            F.collect_list(F.struct(*_VERSIONED_ROW)).alias("recent"),
-        )
-    )
+    return table.read()

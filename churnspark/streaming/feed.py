@@ -16,8 +16,9 @@ from churnspark.functions.panel import has_key, is_missing, plan_code
 from churnspark.operators.versions import MERGED_PANEL, newest_version
 from churnspark.schema import PANEL_KEY, PANEL_VALUES
 from churnspark.sources.keyed_table import KeyedTable
-from churnspark.streaming.runner import Change, run_to_end, start_merging, table_stream, trigger
-from churnspark.workspace import materialize, output_folder
+from churnspark.streaming.runner import Change, run_to_end, running, start_merging, table_stream, trigger
+from churnspark.streaming.state import latest_rows
+from churnspark.workspace import output_folder
 
 FEED_COUNTS = ("n_received", "n_updates", "n_missing_key", "n_missing_amount", "n_unknown_plan", "n_churned")
 
@@ -49,43 +50,31 @@ def stream_panel_upsert(
     """The newest version of each customer-month in the feed, stored in ``panel``."""
     folder = output_folder(spark, output_dir)
     table, updates = panel_table(spark, folder), table_stream(spark, data_dir, "panel_updates", files_per_batch)
-    run_to_end(start_panel_upsert(updates, table), start_setting_aside(updates, f"{folder}/set_aside"))
+    with running(start_panel_upsert(updates, table)):
+        run_to_end(start_setting_aside(updates, f"{folder}/set_aside"))
     return table.read().drop("written_at")
 
 
 def alert_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """One alert per churned customer. ``churns`` lists all their standing churns, at most one per date."""
-    columns = {
-        "customer_id": "string",
-        "first_churn_date": "date",
-        "update_id": "bigint",
-        "churns": "array<struct<obs_date: date, update_id: bigint>>",
-    }
+    """One alert per churned customer."""
+    columns = {"customer_id": "string", "first_churn_date": "date", "update_id": "bigint"}
     return KeyedTable(spark, f"{folder}/alerts", columns, ["customer_id"])
 
 
 def start_churn_alerts(updates: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
-    """Keep an ``alert_table`` current: add an alert, move it, or withdraw it when a correction undoes the churn."""
-
-    def change_for(winners: DataFrame) -> Change:
-        news = materialize(
-            winners.groupBy("customer_id").agg(
-                F.collect_list("obs_date").alias("revised_dates"),
-                F.expr("collect_list(IF(newest.churn = 1, struct(obs_date, newest.update_id), NULL)) AS new_churns"),
-            )
-        )
-        standing = table.read().join(news, "customer_id", "left_semi")
-        unrevised = "filter(coalesce(churns, array()), churn -> NOT array_contains(revised_dates, churn.obs_date))"
-        alerts = (
-            news.join(standing, "customer_id", "left")
-            .where("churns IS NOT NULL OR size(new_churns) > 0")
-            .selectExpr("customer_id", f"sort_array(concat({unrevised}, new_churns)) AS churns")
-            .selectExpr("*", "get(churns, 0).obs_date AS first_churn_date", "get(churns, 0).update_id AS update_id")
-        )
-        return Change(alerts, remove=F.size("churns") == 0)
-
-    winners = updates.where(has_key()).groupBy(*PANEL_KEY).agg(newest_version("churn"))
-    return start_merging(winners, table, change_for, interval=interval)
+    """Keep an ``alert_table`` current: add an alert, move it, or withdraw it when a correction undoes the churn.
+
+    A customer's state is the winning version of each of their dates, of which the calendar bounds the number.
+    """
+
+    def change_for(histories: DataFrame) -> Change:
+        churns = histories.withColumn("first", F.expr("try_element_at(filter(recent, own -> own.churn = 1), -1)"))
+        alerts = churns.selectExpr("customer_id", "first.obs_date AS first_churn_date", "first.update_id")
+        return Change(alerts, remove=F.isnull("first_churn_date"))
+
+    columns, version = ["obs_date", "update_id", "churn"], [F.unix_micros("written_at"), F.col("update_id")]
+    histories = latest_rows(updates.where(has_key()), columns, place=[F.unix_date("obs_date")], version=version)
+    return start_merging(histories, table, change_for, interval=interval)
 
 
 def stream_first_churn(
@@ -94,7 +83,7 @@ def stream_first_churn(
     """Each customer's earliest churn in the feed that no correction has undone, stored in ``alerts``."""
     table = alert_table(spark, output_folder(spark, output_dir))
     run_to_end(start_churn_alerts(table_stream(spark, data_dir, "panel_updates", files_per_batch), table))
-    return table.read().drop("churns")
+    return table.read()
 
 
 def monitor_table(spark: SparkSession, folder: str) -> KeyedTable:

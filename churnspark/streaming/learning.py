@@ -31,12 +31,13 @@ def prediction_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def start_model_updates(
-    examples: DataFrame, table: KeyedTable, start: ChurnModel, interval: str | None = None
+    examples: DataFrame, table: KeyedTable, start: ChurnModel, model_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Score arriving feature rows into a ``prediction_table``, then learn from the labelled ones.
 
     What has been learned is recorded together with the scores, so no row is learned twice after a restart.
-    A backlog is worked off month by month, so its later months already profit from the earlier ones.
+    A backlog is worked off month by month, so its later months already profit from the earlier ones. After every
+    micro-batch, the model as it then stands is saved to ``model_dir``.
     """
 
     def change_for(batch: DataFrame) -> Change:
@@ -47,7 +48,11 @@ def start_model_updates(
         n_learned = F.get(F.lit([state.n_learned for state in before_step]), "step")
         return Change(scored.withColumn("n_learned", n_learned), facts={"evidence": learner.saved()})
 
-    return start_merging(examples, table, change_for, interval=interval)
+    def publish() -> None:
+        save_model(examples.sparkSession, current_learner(table, start).model, model_dir)
+
+    publish()
+    return start_merging(examples, table, change_for, interval=interval, after_merge=publish)
 
 
 def current_learner(table: KeyedTable, start: ChurnModel) -> OnlineLearner:
@@ -64,6 +69,6 @@ def stream_model_updates(
     """
     folder = output_folder(spark, output_dir)
     table, start = prediction_table(spark, folder), saved_model(spark, data_dir)
-    run_to_end(start_model_updates(table_stream(spark, data_dir, "feature_matrix", files_per_batch), table, start))
-    save_model(spark, current_learner(table, start).model, f"{folder}/model")
+    examples = table_stream(spark, data_dir, "feature_matrix", files_per_batch)
+    run_to_end(start_model_updates(examples, table, start, f"{folder}/model"))
     return table.read()

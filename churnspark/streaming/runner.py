@@ -49,10 +49,12 @@ def start_merging(
     change_for: Callable[[DataFrame], Change] = Change,
     *,
     interval: str | None = None,
+    after_merge: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Merge the change that each micro-batch causes into ``table``.
 
     The micro-batch's number is recorded with its change, so one that is replayed after a restart is skipped.
+    ``after_merge`` is called after every micro-batch, replayed or not.
     The query triggers at every ``interval``, such as '10 minutes'. Without one it ends once it has caught up.
     """
 
@@ -60,10 +62,11 @@ def start_merging(
         if batch_id <= table.progress.get("micro_batch", -1):
             # The stream's own state has yet to catch up, and it does so only if the batch is read.
             batch.write.format("noop").mode("overwrite").save()
-            return
-        with short_lived_scratch(batch.sparkSession):
-            change = change_for(batch)
-            table.merge(change.rows, remove=change.remove, micro_batch=batch_id, **(change.facts or {}))
+        else:
+            with short_lived_scratch(batch.sparkSession):
+                change = change_for(batch)
+                table.merge(change.rows, remove=change.remove, micro_batch=batch_id, **(change.facts or {}))
+        after_merge()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger(interval))
     with _state_on_disk(stream.sparkSession):
@@ -75,14 +78,20 @@ def trigger(interval: str | None) -> dict[str, Any]:
     return {"processingTime": interval} if interval else {"availableNow": True}
 
 
-def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for queries that end by themselves, and leave none running if one fails."""
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query that ends by itself."""
+    with running(query):
+        pass
+
+
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[None]:
+    """Let a query run beside the block and then wait for its end. If anything fails, it is not left running."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        yield
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Stored tables end up the same however their updates are grouped, repeated or interrupted."""
 
+import random
 from datetime import date
 
 import pytest
@@ -10,7 +11,8 @@ from churnspark.sources import keyed_table
 from churnspark.sources.keyed_table import KeyedTable
 from churnspark.sources.progress import Progress
 from churnspark.workspace import local_table
-from tests.support import assert_matches_sql, run_sql, stopping_at_record
+from tests import odd_tables
+from tests.support import assert_matches_sql, physical_plan, run_sql, stopping_at_record
 
 UNKEYED = "SELECT * FROM {} WHERE customer_id IS NULL OR obs_date IS NULL"
 
@@ -32,12 +34,42 @@ def test_a_keyed_table_replaces_and_removes_keys_across_folding(spark, tmp_path,
     assert len(reopened().unused_folders()) == n_unused
 
 
+def test_a_long_run_leaves_no_pile_of_layers_or_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    table = KeyedTable(spark, str(tmp_path), {"k": "int", "v": "int"}, ["k"])
+    for step in range(14):
+        table.merge(local_table(spark, [(step % 3, step)], "k int, v int"))
+    assert sorted(map(tuple, table.read().collect())) == [(0, 12), (1, 13), (2, 11)]
+    assert len(list(tmp_path.glob("layers/*"))) <= 7 and len(list(tmp_path.glob("progress/*.json"))) == 1
+
+
+def test_a_change_reads_only_its_parts_and_never_shuffles_the_stored_table(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    KeyedTable(spark, str(tmp_path), {"id": "bigint", "v": "int"}, ["id"], "id % 10").merge(
+        spark.range(5000).selectExpr("id", "0 AS v")
+    )
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "v": "int"}, ["id"], "id % 7")
+    table.merge(spark.range(100).selectExpr("id", "1 AS v"))
+    # Every file of an untouched part is ruined on purpose, so opening one would fail.
+    for path in tmp_path.glob("layers/*/_part=[!3]/*.parquet"):
+        path.write_bytes(b"ruined")
+
+    matching = table.read_matching(local_table(spark, zip([13, 4003, 9003]), "id bigint"), ["id"])
+    plan = physical_plan(matching).splitlines()
+    assert sorted(map(tuple, matching.collect())) == [(13, 1), (4003, 0)]
+    steps = [line for line in plan if "Project" not in line and "- Filter" not in line]
+    above_scans = [above for above, line in zip(steps, steps[1:]) if "FileScan" in line]
+    assert above_scans and all("BroadcastHashJoin" in line and "LeftSemi" in line for line in above_scans)
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = Progress(spark, str(tmp_path)), Progress(spark, str(tmp_path))
     one.record(step=1, name="first")
     with pytest.raises(FileExistsError):
         other.record(step=9)
     one.record(step=2)
+    with pytest.raises(FileExistsError):
+        other.record(step=9)
     reopened = Progress(spark, str(tmp_path))
     assert (reopened.get("step"), reopened.get("name")) == (2, "first")
 
@@ -81,6 +113,27 @@ def test_only_touched_customers_are_rescored_and_the_changes_can_be_read_again(s
     assert_matches_sql(again, incremental_sql.CHANGED_PREDICTIONS, odd_dir)
 
 
+def test_changes_add_up_over_runs_and_late_rows_of_an_applied_delivery_are_merged(spark, tmp_path):
+    data, rng = tmp_path / "data", random.Random(5)
+    odd_tables.write_rows(data, "customer_months", odd_tables.panel_rows(rng))
+    odd_tables.write_rows(data, "price_index", odd_tables.price_index_rows(rng))
+    odd_tables.write_rows(data, "saved_models", odd_tables.model_rows(rng))
+    updates = odd_tables.update_rows(rng)
+    early = [row for row in updates if row["batch_no"] <= 2 and row["update_id"] % 3]
+
+    def run(**options):
+        return incremental.rescore_changed_rows(spark, str(data), f"{tmp_path}/out", **options)
+
+    odd_tables.write_rows(data, "panel_updates", early, "early.parquet")
+    first = {row[:2]: row.new_prediction for row in run().collect()}
+    odd_tables.write_rows(data, "panel_updates", [row for row in updates if row not in early], "late.parquet")
+    assert_matches_sql(run(), incremental_sql.CHANGED_PREDICTIONS, data)
+
+    news = run(since_last_run=True).collect()
+    assert 0 < len(news) < run().count()
+    assert all(row.old_prediction == first[row[:2]] for row in news if row[:2] in first)
+
+
 def test_a_backfill_writes_only_the_months_that_are_incomplete_or_asked_for(spark, odd_dir, tmp_path):
     def backfill(**options):
         return incremental.backfill_monthly_scores(spark, odd_dir, str(tmp_path), **options)

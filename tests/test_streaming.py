@@ -7,16 +7,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from churnspark.sources.keyed_table import KeyedTable
 from churnspark.sources.model_store import load_model, saved_model
 from churnspark.streaming import customers, customers_sql, feed, feed_sql, learning
+from churnspark.streaming.runner import table_stream
 from tests import odd_tables
 from tests.odd_tables import write_rows
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     pairwise_auc,
     plain_balanced_loss,
     plain_margins,
     read_examples,
+    stop,
     stopping_at_record,
     to_pandas,
 )
@@ -49,7 +53,9 @@ def test_a_stream_survives_stops_on_both_sides_of_a_commit(spark, tmp_path, job)
 
     write_rows(data, streamed, arriving[0::3], "a.parquet")
     write_rows(data, streamed, arriving[1::3], "b.parquet")
-    with stopping_at_record(2):
+    with stopping_at_record(2), pytest.MonkeyPatch.context() as patch:
+        # A micro-batch works from the state store, and has no need to open the stored table.
+        patch.delattr(KeyedTable, "_layer")
         run()
     with stopping_at_record(1, recorded=True):
         run()
@@ -78,6 +84,24 @@ def test_an_alert_is_added_moved_and_withdrawn(spark, tmp_path):
         assert [row[1:] for row in feed.stream_first_churn(spark, str(tmp_path), f"{tmp_path}/out").collect()] == alerts
 
 
+def test_no_query_is_left_running_when_a_second_cannot_start(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "start_setting_aside", stop)
+    with pytest.raises(Stopped):
+        feed.stream_panel_upsert(spark, odd_dir, str(tmp_path))
+    assert not spark.streams.active
+
+
+def test_a_running_stream_publishes_its_model(spark, odd_dir, tmp_path):
+    table, start = learning.prediction_table(spark, str(tmp_path)), saved_model(spark, odd_dir)
+    examples = table_stream(spark, odd_dir, "feature_matrix")
+    query = learning.start_model_updates(examples, table, start, f"{tmp_path}/model", interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert load_model(spark, f"{tmp_path}/model") == learning.current_learner(table, start).model != start
+    finally:
+        query.stop()
+
+
 def log_odds(probability):
     return np.log(probability) - np.log1p(-probability)
 
