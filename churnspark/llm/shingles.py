@@ -6,7 +6,7 @@ others, and its counts are what the similarity join estimates the cost of its pr
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,10 @@ _REMEMBERED_TEXTS = 200_000
 _FREQUENT_IN_BATCH = 8
 
 _TAG_COUNT = np.dtype([("tag", "<u8"), ("n_texts", "<f4")])
-_FINDINGS = pa.schema({"owner": pa.int64(), "digest": pa.binary(), "size": pa.int64(), "shared": pa.binary()})
-_PARCEL_PARTS = ("owners", "tails", "frequent")
-_SENT = pa.schema([("bucket", pa.int64()), *_FINDINGS, *[(name, pa.binary()) for name in _PARCEL_PARTS]])
+_CENSUS = pa.schema({"digest": pa.binary(), "size": pa.int64(), "n_shared": pa.int64(), "shared": pa.binary()})
+# A row for a bucket is either a text that is at home there, or a parcel of arrays with one entry per shingle.
+_PARCEL_PARTS = {"owners": np.int64, "tails": np.uint32, "counts": _TAG_COUNT}
+_SENT = pa.schema([("bucket", pa.int64()), *_CENSUS, *[(name, pa.binary()) for name in _PARCEL_PARTS]])
 _HALF, _LOW_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 
@@ -79,26 +80,23 @@ def shingle_census(docs: DataFrame, n_words: int, n_buckets: int) -> DataFrame:
     """
     texts = docs.select(utf8("text").alias("text"))
     sent = texts.mapInArrow(lambda batches: _send(batches, n_words, n_buckets), from_arrow_schema(_SENT))
-    return (
-        sent.repartition(n_buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, from_arrow_schema(_FINDINGS))
-        .groupBy("owner")
-        .agg(
-            F.collect_set(F.when(F.col("digest").isNotNull(), F.struct("digest", "size"))).alias("texts"),
-            F.expr(f"coalesce(sum(length(shared)), 0) DIV {_TAG_COUNT.itemsize}").alias("n_shared"),
-            F.collect_set("shared").alias("shared"),
-        )
-        .select(F.inline("texts"), "n_shared", "shared")
+    counted = sent.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(
+        lambda rows: _count_bucket(rows, n_buckets), from_arrow_schema(_SENT)
     )
+    return counted.groupBy("bucket").applyInArrow(_gather_texts, from_arrow_schema(_CENSUS))
 
 
-def shared_shingles(shingles: np.ndarray, shared: list[bytes], n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def shared_shingles(shingles: np.ndarray, shared: bytes, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Those of a text's shingles that the census found shared, and about how many texts have each."""
-    n_texts = _look_up(_tags(shingles, n_buckets), np.frombuffer(b"".join(shared), _TAG_COUNT))
+    n_texts = _look_up(_tags(shingles, n_buckets), np.frombuffer(shared, _TAG_COUNT))
     return shingles[n_texts > 0], n_texts[n_texts > 0]
 
 
+def _owners(digests: Iterable[bytes]) -> np.ndarray:
+    """The half of each digest that goes along with a text's shingles, and picks its home bucket."""
+    return np.frombuffer(b"".join(digests), np.int64)[::2].copy()
+
+
 def _tags(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((shingles >> _HALF) * np.uint64(n_buckets) & ~_LOW_HALF) | (shingles & _LOW_HALF)
 
@@ -151,7 +149,7 @@ def _send(batches: Iterator[pa.RecordBatch], n_words: int, n_buckets: int) -> It
 
 def _parcels(sets: dict[bytes, np.ndarray], n_buckets: int) -> Iterator[pa.RecordBatch]:
     """A row for each text with what is known of it already, and a row for each bucket with the tags it is to count."""
-    owners = np.frombuffer(b"".join(sets), np.int64)[::2].copy()
+    owners = _owners(sets)
     sizes = np.array([len(own) for own in sets.values()])
     tags, texts = _tags(np.concatenate(list(sets.values())), n_buckets), np.repeat(np.arange(len(sets)), sizes)
 
@@ -160,8 +158,12 @@ def _parcels(sets: dict[bytes, np.ndarray], n_buckets: int) -> Iterator[pa.Recor
     frequent = _tag_counts(distinct[n_texts >= _FREQUENT_IN_BATCH], n_texts[n_texts >= _FREQUENT_IN_BATCH] * n_buckets)
     estimates = _look_up(tags, frequent)
     settled = estimates > 0
-    shared = _cut(_tag_counts(tags[settled], estimates[settled]), np.searchsorted(texts[settled], np.arange(len(sets) + 1)))
-    yield _rows(_SENT, len(sets), bucket=owners % n_buckets, owner=owners, digest=list(sets), size=sizes, shared=shared)
+    text_borders = np.searchsorted(texts[settled], np.arange(len(sets) + 1))
+    shared = _cut(_tag_counts(tags[settled], estimates[settled]), text_borders)
+    # Shingles of one text that clash are counted as one, so the others are taken to be shared from the start.
+    n_clashes = [len(own) - starts_run(np.sort(own)).sum() for own in np.split(tags, np.cumsum(sizes)[:-1])]
+    about = {"digest": list(sets), "size": sizes, "n_shared": n_clashes, "shared": shared}
+    yield _rows(_SENT, len(sets), bucket=owners % n_buckets, **about)
 
     # A stable order keeps each text's tags together, so that the repeats of its id compress away.
     tags, texts = tags[~settled], texts[~settled]
@@ -174,12 +176,14 @@ def _parcels(sets: dict[bytes, np.ndarray], n_buckets: int) -> Iterator[pa.Recor
     yield _rows(_SENT, len(buckets), bucket=buckets, **dict(zip(_PARCEL_PARTS, parts)))
 
 
-def _count_bucket(rows: pa.Table) -> pa.Table:
-    """For each text, its tags in this bucket that another text has too. The texts' own rows pass through."""
-    owners, tails, frequent = (
-        np.frombuffer(b"".join(rows[name].drop_null().to_pylist()), dtype)
-        for name, dtype in zip(_PARCEL_PARTS, (np.int64, np.uint32, _TAG_COUNT))
-    )
+def _unpack(rows: pa.Table) -> list[np.ndarray]:
+    """The parts of all parcels among the rows, end to end."""
+    return [np.frombuffer(b"".join(rows[name].drop_null().to_pylist()), kind) for name, kind in _PARCEL_PARTS.items()]
+
+
+def _count_bucket(rows: pa.Table, n_buckets: int) -> pa.Table:
+    """Parcels that tell each text's home which of its tags here another text has too. Texts pass through."""
+    owners, tails, frequent = _unpack(rows)
     # Sorting each tail together with its place is much faster than an indirect sort.
     placed = np.sort(tails.astype(np.uint64) << _HALF | np.arange(len(tails), dtype=np.uint64))
     tags = placed >> _HALF | np.uint64(rows["bucket"][0].as_py()) << _HALF
@@ -194,8 +198,28 @@ def _count_bucket(rows: pa.Table) -> pa.Table:
     _, inverse, counts = np.unique(tags, return_inverse=True, return_counts=True)
     n_texts = counts[inverse] + _look_up(tags, frequent)
 
-    found, owners = _tag_counts(tags, n_texts)[n_texts > 1], owners[n_texts > 1]
-    starts = np.flatnonzero(starts_run(owners))
-    counted = _rows(_FINDINGS, len(starts), owner=owners[starts], shared=_cut(found, np.append(starts, len(owners))))
-    passing = rows.select(_FINDINGS.names).filter(rows["digest"].is_valid())
-    return pa.concat_tables([passing, pa.table(counted)])
+    shared = np.flatnonzero(n_texts > 1)
+    shared = shared[np.argsort(owners[shared] % n_buckets, kind="stable")]
+    homes, starts = np.unique(owners[shared] % n_buckets, return_index=True)
+    borders = np.append(starts, len(shared))
+    parts = {"owners": _cut(owners[shared], borders), "counts": _cut(_tag_counts(tags, n_texts)[shared], borders)}
+    parcels = pa.table(_rows(_SENT, len(homes), bucket=homes, **parts))
+    return pa.concat_tables([rows.filter(rows["digest"].is_valid()), parcels])
+
+
+def _gather_texts(rows: pa.Table) -> pa.Table:
+    """The census rows of the texts that are at home in this bucket."""
+    texts = rows.filter(rows["digest"].is_valid())
+    digests, settled = texts["digest"].to_pylist(), texts["shared"].to_pylist()
+    owners, _, counts = _unpack(rows)
+    owners = np.append(owners, np.repeat(_owners(digests), [len(own) // _TAG_COUNT.itemsize for own in settled]))
+    counts = np.append(counts, np.frombuffer(b"".join(settled), _TAG_COUNT))
+
+    order = np.lexsort((counts["tag"], owners))
+    order = order[starts_run(owners[order]) | starts_run(counts["tag"][order])]
+    sizes = dict(zip(digests, texts["size"].to_pylist()))
+    starts, ends = (np.searchsorted(owners[order], _owners(sizes), side) for side in ("left", "right"))
+    shared = [counts[order[start:end]].tobytes() for start, end in zip(starts, ends)]
+    n_hidden = dict(zip(digests, texts["n_shared"].to_pylist()))
+    n_shared = ends - starts + np.array(list(n_hidden.values()), np.int64)
+    return pa.table([list(sizes), list(sizes.values()), n_shared, shared], schema=_CENSUS)
