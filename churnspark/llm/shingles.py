@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
@@ -80,10 +80,13 @@ def shingle_census(docs: DataFrame, n_words: int, n_buckets: int) -> DataFrame:
     """
     texts = docs.select(utf8("text").alias("text"))
     sent = texts.mapInArrow(lambda batches: _send(batches, n_words, n_buckets), from_arrow_schema(_SENT))
-    counted = sent.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(
-        lambda rows: _count_bucket(rows, n_buckets), from_arrow_schema(_SENT)
-    )
-    return counted.groupBy("bucket").applyInArrow(_gather_texts, from_arrow_schema(_CENSUS))
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        numbered = rows.withColumn("task", F.col("bucket").cast("int"))
+        return numbered.repartitionById(n_buckets, "task").groupBy("task")
+
+    counted = by_bucket(sent).applyInArrow(lambda rows: _count_bucket(rows, n_buckets), from_arrow_schema(_SENT))
+    return by_bucket(counted).applyInArrow(_gather_texts, from_arrow_schema(_CENSUS))
 
 
 def shared_shingles(shingles: np.ndarray, shared: bytes, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +207,7 @@ def _count_bucket(rows: pa.Table, n_buckets: int) -> pa.Table:
     borders = np.append(starts, len(shared))
     parts = {"owners": _cut(owners[shared], borders), "counts": _cut(_tag_counts(tags, n_texts)[shared], borders)}
     parcels = pa.table(_rows(_SENT, len(homes), bucket=homes, **parts))
-    return pa.concat_tables([rows.filter(rows["digest"].is_valid()), parcels])
+    return pa.concat_tables([rows.filter(rows["digest"].is_valid()).select(_SENT.names), parcels])
 
 
 def _gather_texts(rows: pa.Table) -> pa.Table:
