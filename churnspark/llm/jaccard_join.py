@@ -137,7 +137,7 @@ class JaccardJoin:
                 "coalesce(of_kind.n_links, 0) + coalesce(of_kind.n_copies, n_copies) - 1 AS n_links",
                 "coalesce(of_kind.leader.digest = digest, true) AS leads",
             )
-            return attach(self._members, materialize(results), ["digest"], spread_by="doc_id")
+            return salted_join(self._members, results, ["digest"], spread_by="doc_id")
 
 
 @contextmanager
