@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not left.isEmpty():
         both_ways = left.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         era = len(moves) // 2
-        choices = [F.struct(F.xxhash64(F.lit(era), end) if era else F.lit(0), F.col(end).alias("id")) for end in left.columns]
+        ranks = {end: F.xxhash64(F.lit(era), end) if era else F.lit(0) for end in left.columns}
+        choices = [F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items()]
         moves.append(materialize(both_ways.groupBy("node").agg(F.min(F.least(*choices))["id"].alias("root"))))
         moved = left.join(moves[-1], "node").selectExpr("other AS node", "root AS other").join(moves[-1], "node")
         ends = ("least(root, other) AS node", "greatest(root, other) AS other")

@@ -56,7 +56,9 @@ def with_comparisons(docs: DataFrame, *versions: str) -> DataFrame:
     digested = carried.rows.withColumns(
         {f"digests_{place}": paragraph_digests(carried[name]) for place, name in enumerate(("text", *versions))}
     )
-    tabled = digested.withColumns({f"table_{place}": _table(F.col(f"digests_{place}"), F.lit(WIDTH)) for place in places})
+    tabled = digested.withColumns(
+        {f"table_{place}": _table(F.col(f"digests_{place}"), F.lit(WIDTH)) for place in places}
+    )
     added = {"fingerprint": _encode(F.col("table_0"))}
     for place, name in enumerate(versions, start=1):
         sides = [F.col(f"{part}_{side}") for part in ("digests", "table") for side in (0, place)]
@@ -71,7 +73,8 @@ def paragraph_digests(text: Column) -> Column:
 
 def paragraphs_with_digests(text: Column, digests: Column) -> Column:
     """The paragraphs of ``text`` that recovered digests stand for."""
-    return let(digests, lambda wanted: F.filter(_paragraphs(text), lambda own: F.array_contains(wanted, F.xxhash64(own))))
+    paragraphs = _paragraphs(text)
+    return let(digests, lambda wanted: F.filter(paragraphs, lambda own: F.array_contains(wanted, F.xxhash64(own))))
 
 
 def _paragraphs(text: Column) -> Column:
@@ -86,7 +89,8 @@ def _comparison(old: Column, new: Column, old_table: Column, new_table: Column)
         return F.abs(F.size(old) - F.size(new)) < _THIRDS * width
 
     def retry(found: Column, width: Column) -> Column:
-        return F.coalesce(found, F.when(may_hold(width), _peel(_subtract(_table(old, width), _table(new, width)), width)))
+        difference = _subtract(_table(old, width), _table(new, width))
+        return F.coalesce(found, F.when(may_hold(width), _peel(difference, width)))
 
     def describe(found: Column) -> Column:
         common, either = F.size(old) - F.size(found["removed"]), F.size(old) + F.size(found["added"])
@@ -135,7 +139,8 @@ def _sum_by_cell(entries: Column) -> Column:
             return ~F.get(ordered, place)["cell"].eqNullSafe(F.get(ordered, place - 1)["cell"])
 
         def total(first: Column, last: Column) -> Column:
-            summed = F.aggregate(F.sequence(first + 1, last), ordered[first], lambda so_far, at: add(so_far, ordered[at]))
+            later = F.sequence(first + 1, last)
+            summed = F.aggregate(later, ordered[first], lambda so_far, at: add(so_far, ordered[at]))
             return F.when(first == last, ordered[first]).otherwise(summed)
 
         def between(borders: Column) -> Column:

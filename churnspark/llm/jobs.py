@@ -92,7 +92,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write all pages to WARC archives in ``archives/``, and return what a validating reader finds there."""
     path = f"{output_folder(spark, output_dir)}/archives"
     write_archives(load_corpus_table(spark, data_dir, "pages"), path)
-    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    records = read_archives(spark, path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = STANDARD_MIX) -> DataFrame:

@@ -9,7 +9,7 @@ diagonals are merged into a span, which is then verified against its template.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnspark.llm.columns import ascii_lower, literal_table, or_empty, words_of
@@ -61,7 +61,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return (
         literal_table(spark, records, f"template {about_type}, words array<string>")
         .selectExpr("*", "explode(sequence(0, template.length - template.k)) AS template_place")
-        .selectExpr("template", "template_place", "concat_ws(' ', slice(words, template_place + 1, template.k)) AS wanted")
+        .withColumn("wanted", F.expr("concat_ws(' ', slice(words, template_place + 1, template.k))"))
+        .drop("words")
         .withColumn("gram_hash", F.xxhash64("wanted"))
     )
 
@@ -80,7 +81,7 @@ def _votes(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
         F.arrays_zip(*following).alias("windows"),
     ).select(*_DOCUMENT, F.posexplode_outer("windows").alias("place", "window"))
 
-    def gram(k: int):
+    def gram(k: int) -> Column:
         return F.concat_ws(" ", *[f"window.w{ahead}" for ahead in range(k)])
 
     # The third gram is null and matches nothing. At the first word, it is the row that keeps the document.

@@ -83,7 +83,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, *, keep_text: bool = True) -> M
 
     placed = with_offsets(stored, F.col("size"), by="source_key", draw=F.col("draw"), ties=[carried["doc_id"]])
     # Beyond the bound this is a shuffle join, in which adaptive execution splits a dominant source.
-    planned = placed.join(F.broadcast(plans) if n_sources * recipe.n_shards <= _BROADCAST_QUOTAS else plans, "source_key")
+    is_small = n_sources * recipe.n_shards <= _BROADCAST_QUOTAS
+    planned = placed.join(F.broadcast(plans) if is_small else plans, "source_key")
     taken = F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda total, n_words: total + n_words)
     spanned = planned.withColumn("spans", _spans(recipe)).withColumn("taken", taken)
     mixed = carried.restore(spanned, ["size", "source_size", "target", "spans", "taken"])

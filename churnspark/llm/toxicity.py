@@ -83,7 +83,7 @@ def train_chain(
 
     links, held_out = fit_links(present, known, np.array([row.fold for row in rows]), categories, chosen)
     n_right, n_known = ((held_out > 0.5) == known).sum(axis=0), (~np.isnan(known)).sum(axis=0)
-    accuracy = {name: float(right / total) if total else np.nan for name, right, total in zip(categories, n_right, n_known)}
+    accuracy = dict(zip(categories, (n_right / np.where(n_known, n_known, np.nan)).tolist()))
     return Trained(Chain(tuple(terms), links), accuracy)
 
 
@@ -183,4 +183,4 @@ def _telling_terms(examples: DataFrame, n_categories: int, settings: Training) -
 def _log_likelihood(negatives: str | int, positives: str | int) -> str:
     """SQL for the log-likelihood of two counts under their own proportion."""
     both = f"greatest({negatives} + {positives}, 1)"
-    return f"({negatives} * ln(greatest({negatives}, 1) / {both}) + {positives} * ln(greatest({positives}, 1) / {both}))"
+    return f"({' + '.join(f'{count} * ln(greatest({count}, 1) / {both})' for count in (negatives, positives))})"

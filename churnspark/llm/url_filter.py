@@ -16,7 +16,11 @@ from churnspark.workspace import materialize
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
 
 # An optional scheme and user, then the host, an optional port, and the path up to any query or fragment.
-_URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#]*?)?\s*(?:[?#].*)?$"
+_URL = (
+    r"^(?:[A-Za-z][A-Za-z0-9+.-]*+:(?=//))?(?://)?(?:[^/?#]*@)?"
+    r"(\[[^\]/]*+\]|[^/?#:\s]*+)(?::\d*+)?"
+    r"(/[^?#]*+)?(?:[?#]|\z)"
+)
 _MICROS_PER_DAY = 86_400_000_000
 _CAPTURE = ("page_id", "url", "fetched_at")
 
@@ -55,7 +59,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return (
         changes.withColumn("history_day", F.struct("list_name", "pattern", "day"))
         .join(days, "history_day")
-        .select("list_name", "pattern", "action", "valid_from", F.coalesce(same_day, "on_a_later_day").alias("valid_until"))
+        .withColumn("valid_until", F.coalesce(same_day, "on_a_later_day"))
+        .select("list_name", "pattern", "action", "valid_from", "valid_until")
         .where(F.col("action") != REMOVE)
     )
 
@@ -122,12 +127,16 @@ def _day(moment: Column) -> Column:
     return F.call_function("div", F.unix_micros(moment), F.lit(_MICROS_PER_DAY))
 
 
+def _url_part(url: Column, group: int) -> Column:
+    return F.regexp_extract(F.trim(url, F.lit(" \t\r\n")), _URL, group)
+
+
 def _host_labels(url: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.regexp_extract(url, _URL, 1)), r"\."), "")
+    return F.array_remove(F.split(F.lower(_url_part(url, 1)), r"\."), "")
 
 
 def _path_segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+    return F.array_remove(F.split(_url_part(url, 2), "/"), "")
 
 
 def _pattern(labels: Column, segments: Column) -> Column:

@@ -151,7 +151,11 @@ def _page_record(
         "Page-ID": page_id,
     }
     if refers_to is not None:
-        fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(refers_to), "Refers-To-Page-ID": refers_to}
+        fields |= {
+            "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Refers-To": record_id(refers_to),
+            "Refers-To-Page-ID": refers_to,
+        }
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n"
     return warc_format.format_record(fields, http.encode() + payload)
 

@@ -44,7 +44,8 @@ class Record(NamedTuple):
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the fields that are not None, and the block's length."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    return head.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
 def start_archive(first_records: Sequence[bytes], level: int) -> tuple[bytes, zstandard.ZstdCompressor]:

@@ -42,7 +42,9 @@ def words(count: int, seed: int) -> list[str]:
     """Invented words, with function words among them."""
     draw = random.Random(seed)
     return [
-        draw.choice(_FUNCTION_WORDS) if draw.random() < 0.25 else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
+        draw.choice(_FUNCTION_WORDS)
+        if draw.random() < 0.25
+        else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
         for _ in range(count)
     ]
 

@@ -114,7 +114,8 @@ def test_sets_at_the_very_threshold_share_a_signature(n_common, percent, own_sha
     draw = np.random.default_rng(seed)
     n_different = n_common * (100 - percent) // percent
     n_more = int(draw.integers((n_different + 1) // 2, n_different + 1))
-    common, more, fewer = (draw.integers(2**64, size=n, dtype=np.uint64) for n in (n_common, n_more, n_different - n_more))
+    sizes = n_common, n_more, n_different - n_more
+    common, more, fewer = (draw.integers(2**64, size=size, dtype=np.uint64) for size in sizes)
     larger, smaller = (np.append(common, rest[draw.random(len(rest)) > own_share]) for rest in (more, fewer))
 
     segmenter = Segmenter(percent)

@@ -33,7 +33,7 @@ def test_names_are_found_at_every_place_in_odd_and_long_texts(spark):
     rows = [*enumerate(texts), (None, "mit license"), (14, "another text under the same id")]
     templates = [*BASE_NAMES, Template("overlapping", "la", "la la")]
     scanned = scan_licenses(with_clashing_columns(documents(spark, rows + rows[10:16])), templates)
-    found = [(row.doc_id, row.n_words, tuple((span.first_word, span.label) for span in row.spans)) for row in scanned.collect()]
+    found = [(*row[:2], tuple((span.first_word, span.label) for span in row.spans)) for row in scanned.collect()]
     assert Counter(found) == Counter((doc_id, *plain_search(text, templates)) for doc_id, text in rows)
     assert not runs_python(scanned)
 
@@ -46,7 +46,7 @@ def test_an_edited_notice_is_one_span_and_scraps_of_it_are_none(spark):
     scanned = scan_licenses(documents(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id").collect()
 
     size = len(notice)
-    assert [span[:2] + span[3:] for span in scanned[0].spans] == [(7, 6 + size, "mit", 1), (7 + size, 6 + 2 * size, "mit", 1)]
+    assert [span[:2] + span[3:] for span in scanned[0].spans] == [(at, at + size - 1, "mit", 1) for at in (7, 7 + size)]
     assert [span[:2] + span[3:] for span in scanned[1].spans] == [(7, 7 + size, "mit", (size - 1) / (size + 1))]
     assert [row.spans for row in scanned[2:]] == [[], [], []]
 
@@ -62,8 +62,9 @@ def test_the_documents_table(spark, medium_dir):
         n_words, places = plain_search(doc["text"])
         starts, labels = [start for start, _ in places], {label for _, label in places}
         row = report.pop(doc["doc_id"])
-        assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels)))
-        assert labels <= set(row.labels.split(",")) and ("cc-by-nc" in row.labels) == ("cc by-nc" in doc["text"].lower())
+        assert row[1:5] == (n_words, len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(sorted(labels)) and labels <= set(row.labels.split(","))
+        assert ("cc-by-nc" in row.labels) == ("cc by-nc" in doc["text"].lower())
         assert row.score == bool(row.labels)
     assert not report
 

@@ -72,7 +72,7 @@ def test_the_documents_table(spark, medium_dir):
 
 
 def test_quotas_equal_awarding_each_block_to_the_highest_quotient(spark):
-    targets = {"a": 53_000.0, "b": 2400.0, "c": 2400.0, "d": 7200.0, "e": 0.0} | {f"s{no}": 7.0 * no for no in range(25)}
+    targets = {"a": 53_000.0, "b": 2400.0, "c": 2400.0, "d": 7200.0} | {f"small{no}": 7.0 * no for no in range(25)}
     n_blocks, won, expected = round(sum(targets.values()) / 100), Counter(), Counter()
     for shard in range(9):
         while won.total() < n_blocks * (shard + 1) // 9:

@@ -70,7 +70,8 @@ def test_long_sequences_are_planned_in_classes_and_any_partitioning_agrees(spark
     lengths = [*np.random.default_rng(0).integers(1, 5000, 2000).tolist(), *[5000] * 1000]
     pieces = documents(spark, [(doc_id, 0, length) for doc_id, length in enumerate(lengths)], PIECES)
     placed = with_sequences(pieces, 5000).collect()
-    assert count_gapless_sequences(placed, 5000) < 1.005 * sum(count for _, count in pack_best_fit(Counter(lengths), 5000))
+    by_best_fit = sum(count for _, count in pack_best_fit(Counter(lengths), 5000))
+    assert count_gapless_sequences(placed, 5000) < 1.005 * by_best_fit
     set_conf("spark.sql.shuffle.partitions", "37")
     assert sorted(with_sequences(pieces.repartition(3), 5000).collect()) == sorted(placed)
 

@@ -10,7 +10,16 @@ from churnspark.llm import jobs
 from churnspark.llm.label_model import fit_label_model
 from churnspark.llm.quality import RULES, assess_quality, drop_low_quality
 from churnspark.llm.quality_signals import with_quality_signals
-from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, runs_python, split_words, with_clashing_columns, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    read_rows,
+    runs_python,
+    split_words,
+    with_clashing_columns,
+    words,
+)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

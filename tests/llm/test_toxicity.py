@@ -21,7 +21,8 @@ def chain(spark):
     marks = [(doc_id, int(doc_id % 4 == 0), int(doc_id % 5 == 0)) for doc_id in range(200)]
     texts = [(doc_id, prose(60, doc_id) + " Blargh!" * insult + " grrowl" * threat) for doc_id, insult, threat in marks]
     docs = documents(spark, [*texts, *texts[:5], (None, "no id"), (300, None), (301, "")])
-    labels = documents(spark, [*marks, *marks[:9], (None, 1, 1), (300, 0, None), (301, None, None), (999, 1, 1)], LABELS)
+    odd_marks = [*marks[:9], (None, 1, 1), (300, 0, None), (301, None, None), (999, 1, 1)]
+    labels = documents(spark, marks + odd_marks, LABELS)
     trained = train_chain(with_clashing_columns(docs), with_clashing_columns(labels), ["insult", "threat"])
     assert trained.held_out_accuracy == {"insult": 1.0, "threat": 1.0}
     return trained.chain
@@ -50,7 +51,7 @@ def test_held_out_accuracy_on_the_documents_table(spark, large_dir):
     labels = read_rows(large_dir, "labels")
     taught = [(row["doc_id"], 1 - row["quality"], row["toxic"]) for row in labels[1000:]]
     docs, schema = load_documents(spark, large_dir), "doc_id long, spam int, toxic int"
-    chain = train_chain(docs, documents(spark, taught, schema), jobs.CHAIN_CATEGORIES, Training(max_examples=2500)).chain
+    chain, _ = train_chain(docs, documents(spark, taught, schema), jobs.CHAIN_CATEGORIES, Training(max_examples=2500))
     rejected = dict(with_toxicity(docs, chain, jobs.TOXICITY_THRESHOLDS).select("doc_id", "rejected").collect())
     outcomes = Counter((row["toxic"], rejected[row["doc_id"]]) for row in labels[:1000])
     # About 7% of this table's toxic labels are on texts that show no sign of it.

@@ -35,7 +35,10 @@ def test_what_a_pattern_covers_and_when(spark):
         ("spam", "tied.example", "block", 0),
         ("spam", "tied.example", "remove", 0),
         ("spam", "[::1]", "block", 0),
-        *[("broken", *rest) for rest in [(None, "block", 0), ("/x", "block", 0), ("example", None, 0), ("example", "block", None)]],
+        ("broken", None, "block", 0),
+        ("broken", "/x", "block", 0),
+        ("broken", "example", None, 0),
+        ("broken", "example", "block", None),
     ]
     blocked = [
         ("http://bad.example", 10),
@@ -67,7 +70,8 @@ def test_what_a_pattern_covers_and_when(spark):
 @pytest.mark.parametrize("broadcast_rows", ["0", "250000"], ids=["shuffled", "broadcast"])
 def test_against_replaying_the_lists_for_each_capture(spark, set_conf, broadcast_rows):
     set_conf(BROADCAST_ROWS_SETTING, broadcast_rows)
-    draw, hosts, paths = random.Random(0), ["hot.org"] * 4 + ["a.hot.org", "b.a.hot.org", "cold.org"], ["", "/x", "/x/y", "/z"]
+    draw = random.Random(0)
+    hosts, paths = ["hot.org"] * 4 + ["a.hot.org", "b.a.hot.org", "cold.org"], ["", "/x", "/x/y", "/z"]
     entries = [
         (draw.choice("pq"), draw.choice(hosts) + draw.choice(paths), draw.choice(ACTIONS), draw.randrange(150))
         for _ in range(300)
@@ -78,7 +82,8 @@ def test_against_replaying_the_lists_for_each_capture(spark, set_conf, broadcast
         state = {}
         for name, pattern, action, at in sorted(entries, key=lambda entry: (entry[3], ACTIONS.index(entry[2]))):
             if at <= moment and f".{pattern}/" in f".{url}/":
-                state[name, pattern] = (pattern.count("."), pattern.count("/"), action == "allow", at, name, pattern, action)
+                depth = pattern.count("."), pattern.count("/")
+                state[name, pattern] = (depth, action == "allow", at, name, pattern, action)
         active = [entry for entry in state.values() if entry[-1] != "remove"]
         deciding = max(active, default=(None,) * 3)[-3:]
         return len(active), deciding[-1] == "block", *deciding

@@ -38,7 +38,8 @@ def archive_of(records):
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, set_conf, at_scale):
     htmls = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", prose(300_000, 0), *["x" * 999, "é" * 500, prose(400, 1)] * 30]
     pages = [(page_id - 5, f"https://example.com/{page_id}", html) for page_id, html in enumerate(htmls)]
-    pages += [pages[-1], (None, None, htmls[-1]), (2**63 - 1, "http://example.com/a b\r\nX: y", ""), *[(None, "", "y" * 2000)] * 2]
+    pages += [pages[-1], (None, None, htmls[-1]), *[(None, "", "y" * 2000)] * 2]
+    pages.append((2**63 - 1, "http://example.com/a b\r\nX: y", ""))
     if at_scale:
         set_conf(BROADCAST_ROWS_SETTING, "0")
     path, moment = f"{tmp_path}/my archives", datetime(2025, 3, 1, 12, tzinfo=UTC)
@@ -49,7 +50,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, set_conf, at_scale):
     names = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
     assert Counter(tuple(record[name] for name in names) for record in records) == Counter(expected_records(pages))
     assert {record["fetched_at"] for record in records} == {moment}
-    assert {"about:blank", "http://example.com/a%20b%0D%0AX:%20y", "https://example.com/7"} <= {row["url"] for row in records}
+    urls = {record["url"] for record in records}
+    assert {"about:blank", "http://example.com/a%20b%0D%0AX:%20y", "https://example.com/7"} <= urls
     responses = {record["record_id"]: record["page_id"] for record in records if record["record_type"] == "response"}
     assert all(responses.get(record["refers_to_record"]) == record["refers_to"] for record in records)
 
@@ -59,7 +61,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, set_conf, at_scale):
         content = archive.read_bytes()
         magic, length = struct.unpack_from("<II", content)
         decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content[8 : 8 + length]))
-        n_records.append(decoder.stream_reader(content, read_across_frames=True).readall().count(b"\r\nWARC-Record-ID: "))
+        plain = decoder.stream_reader(content, read_across_frames=True).readall()
+        n_records.append(plain.count(b"\r\nWARC-Record-ID: "))
         assert magic == 0x184D2A5D
     assert sum(n_records) == len(pages) and max(n_records) == 20
 
@@ -82,7 +85,8 @@ def test_damage_fails_the_job_or_costs_only_its_own_records(spark, tmp_path):
     (tmp_path / "damaged.warc.zst").write_bytes(dictionary + b"".join(frames)[:-9])
 
     rows = read_archives(spark, str(tmp_path), strict=False).orderBy("offset").collect()
-    assert [row.payload for row in rows] == [None if number in (1, 4) else prose(300, number).encode() for number in range(5)]
+    intact = [None if number in (1, 4) else prose(300, number).encode() for number in range(5)]
+    assert [row.payload for row in rows] == intact
     assert [row.offset for row in rows if row.error] == [len(dictionary + b"".join(frames[:n])) for n in (1, 4)]
     with pytest.raises(PythonException, match="damaged frame"):
         read_archives(spark, str(tmp_path)).collect()
