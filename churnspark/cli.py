@@ -16,6 +16,7 @@ from churnspark.operators.logistic import FitSettings
 from churnspark.operators.neighbours import N_NEIGHBOURS
 from churnspark.operators.oversampling import Oversampling
 from churnspark.plans import (
+    decisions,
     evaluation,
     experiments,
     explanations,
@@ -45,6 +46,7 @@ _JOB_MODULES = (
     experiments,
     inference,
     evaluation,
+    decisions,
     explanations,
     retention,
     incremental,
@@ -91,15 +93,18 @@ def _train(args: argparse.Namespace) -> None:
         cutoff_month=args.cutoff_month,
         cutoff_date=args.cutoff_date,
         truncate=args.truncate,
-        oversampling=Oversampling(args.ratio, args.neighbours, args.seed) if args.ratio else None,
+        oversampling=Oversampling(args.ratio, args.neighbours, args.seed, args.rotations) if args.ratio else None,
         fit=FitSettings(c=args.c),
+        ordinary_csv=args.ordinary_csv,
     )
     run = training.train(build_session(), args.panel, args.price_index, args.model, options)
     print(json.dumps(run.metrics.first().asDict()))
 
 
 def _infer(args: argparse.Namespace) -> None:
-    options = inference.InferenceOptions(args.months_ahead, args.train_medians, args.recompute_first_step)
+    options = inference.InferenceOptions(
+        args.months_ahead, args.train_medians, args.recompute_first_step, args.ordinary_csv
+    )
     inference.infer(build_session(), args.panel, args.price_index, args.model, args.output, options)
 
 
@@ -126,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--panel", required=True, help="the customer panel: CSV files, or a path ending in .parquet")
     inputs.add_argument("--price-index", required=True, help="the price index: CSV, or a path ending in .parquet")
+    dialect = argparse.ArgumentParser(add_help=False)
+    dialect.add_argument("--ordinary-csv", action="store_true", help="allow quoted line breaks and numbers like 1e3")
     choices = argparse.ArgumentParser(add_help=False)
     choices.add_argument("--match-year", action="store_true", help="look prices up by year and month, not month alone")
     choices.add_argument("--slope-min-values", type=int, default=TREND_ROWS, help="the values a slope needs: 2 or 3")
@@ -137,18 +144,19 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="the folder to write to")
     command.set_defaults(command=_features)
 
-    command = commands.add_parser("train", parents=[inputs, choices], help="fit, test, explain and save a model")
+    command = commands.add_parser("train", parents=[inputs, dialect, choices], help="fit, test and save a model")
     command.add_argument("--model", required=True, help="the model folder to write")
     command.add_argument("--cutoff-month", type=int, default=CUTOFF_MONTH, help="the first test month of the year")
     command.add_argument("--cutoff-date", type=date.fromisoformat, help="the first test date, in place of a month")
     command.add_argument("--truncate", action="store_true", help="drop all rows after a customer's first churn")
     command.add_argument("--ratio", type=float, default=OVERSAMPLING_RATIO, help="the oversampling ratio; 0 for none")
     command.add_argument("--neighbours", type=int, default=N_NEIGHBOURS, help="the neighbours to interpolate towards")
+    command.add_argument("--rotations", type=int, help="search neighbours approximately, under this many rotations")
     command.add_argument("--seed", type=int, default=SEED, help="the seed of the oversampling")
     command.add_argument("--c", type=float, default=1.0, help="the inverse strength of the penalty")
     command.set_defaults(command=_train)
 
-    command = commands.add_parser("infer", parents=[inputs], help="score present and future months")
+    command = commands.add_parser("infer", parents=[inputs, dialect], help="score present and future months")
     command.add_argument("--model", required=True, help="the model folder to read")
     command.add_argument("--output", required=True, help="the folder to write to")
     command.add_argument("--months-ahead", type=int, default=MONTHS_AHEAD, help="how many months to forecast")

@@ -38,6 +38,12 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), text.try_cast("double"))
 
 
+def parse_number(text: Column) -> Column:
+    """A finite decimal in any usual notation, such as '3.99e1', '+.5' or '5.'."""
+    value = F.when(text.rlike(r"\A[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def parse_label(text: Column) -> Column:
     """A 32-bit integer, optionally followed by '.0' as spreadsheets write it."""
     return F.regexp_extract(text, r"\A(-?[0-9]+)(?:\.0)?\z", 1).try_cast("int")

@@ -10,9 +10,11 @@ from churnspark.functions.panel import has_key, plan_code
 from churnspark.functions.sql_text import present
 from churnspark.functions.trends import trend_features
 from churnspark.model import FeatureOptions
+from churnspark.operators import versions
 from churnspark.operators.price_index import cpi_lookup
-from churnspark.operators.slices import first_rows, previous_names, with_previous_values
-from churnspark.schema import HISTORY_ORDER, TREND_ROWS, TREND_SOURCES
+from churnspark.operators.slices import first_rows, previous_names, with_position, with_previous_values
+from churnspark.schema import HISTORY_ORDER, PANEL_KEY, TREND_ROWS, TREND_SOURCES, require_columns
+from churnspark.workspace import materialize
 
 
 def panel_features(
@@ -33,6 +35,19 @@ def merged_panel_features(panel: DataFrame, price_index: DataFrame) -> DataFrame
     return panel_features(panel, price_index, order=["obs_date"], small_groups=True)
 
 
+def corrected_features(export: DataFrame, updates: DataFrame, price_index: DataFrame) -> DataFrame:
+    """The features of the panel after all updates, one row per customer and date."""
+    merged = versions.merge_versions(versions.resolve_export(export), versions.resolve_updates(updates))
+    return merged_panel_features(merged.drop(*versions.VERSION, "is_updated"), price_index)
+
+
+def with_row_ids(features: DataFrame) -> DataFrame:
+    """The keyed rows of a feature table. One without ``row_id`` has one row per key, and is numbered in key order."""
+    require_columns(features, PANEL_KEY, "The feature table")
+    keyed = features.where(has_key())
+    return keyed if "row_id" in keyed.columns else materialize(with_position(keyed, PANEL_KEY, "row_id"))
+
+
 def last_rows(rows: DataFrame, n_rows: int, rank: str | None = None) -> DataFrame:
     """Each customer's last ``n_rows`` rows. Older ones are dropped before the shuffle wherever a task can tell."""
     return first_rows(rows, n_rows, by=["customer_id"], order=[F.desc(name) for name in HISTORY_ORDER], rank=rank)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from churnspark.functions.dates import step_months
 from churnspark.functions.panel import has_key
+from churnspark.functions.trends import trend_names
 from churnspark.model import FeatureOptions
 from churnspark.operators.features import last_rows, with_current_features, with_trends
-from churnspark.schema import HISTORY_ORDER, TREND_ROWS, TREND_SOURCES
+from churnspark.schema import HISTORY_ORDER, TREND_ROWS, TREND_SOURCES, WHOLE_NUMBER_FEATURES, require_columns
 from churnspark.workspace import materialize
 
 MONTHS_AHEAD = 2
@@ -51,21 +52,35 @@ def future_features(
     *,
     recompute_first_step: bool = False,
 ) -> DataFrame:
-    """One feature row per snapshot row and ``horizon``.
+    """``extend_features`` straight from the raw panel, without computing the trends of its history."""
+    rows = with_current_features(panel, price_index, options)
+    return extend_features(rows, months_ahead, options, recompute_first_step=recompute_first_step)
+
+
+def extend_features(
+    features: DataFrame,
+    months_ahead: int = MONTHS_AHEAD,
+    options: FeatureOptions = FeatureOptions(),
+    *,
+    recompute_first_step: bool = False,
+) -> DataFrame:
+    """From a feature table, one feature row per snapshot row and ``horizon``.
 
     Amount, plan and price level are carried forward, and trends run over the history followed by the future
     rows. The first step repeats the snapshot's own trends unless ``recompute_first_step`` is set.
 
-    The history is first cut down to the three rows before each customer's snapshot. No step depends on a
-    prediction, so one window then serves all horizons.
+    The history is first cut down to the three rows before each customer's snapshot, and stored with the
+    snapshot. No step depends on a prediction, so one window then serves all horizons.
     """
     require_months_ahead(months_ahead)
-    rows = with_current_features(panel.where(has_key()), price_index, options)
+    needed = ["customer_id", *HISTORY_ORDER, *TREND_SOURCES, *WHOLE_NUMBER_FEATURES]
+    require_columns(features, needed, "The feature table")
+    rows = features.where(has_key()).drop(*[name for source in TREND_SOURCES for name in trend_names(source)])
     latest = F.lit(snapshot_date(rows))
-    snapshot = rows.where(F.col("obs_date") == latest)
     earlier = rows.where(F.col("obs_date") < latest).select("customer_id", *HISTORY_ORDER, *TREND_SOURCES)
-    lead_in = materialize(last_rows(earlier, TREND_ROWS))
-    history = snapshot.unionByName(lead_in, allowMissingColumns=True)
+    lead_in = last_rows(earlier, TREND_ROWS)
+    history = materialize(rows.where(F.col("obs_date") == latest).unionByName(lead_in, allowMissingColumns=True))
+    snapshot = history.where(F.col("obs_date") == latest)
     timeline = with_trends(append_future(history, advance(snapshot, months_ahead)), options)
     if recompute_first_step:
         return timeline.where("horizon >= 1")

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnspark.functions.dates import month_number
 from churnspark.functions.panel import has_label
 from churnspark.operators.lookups import attach
 from churnspark.operators.slices import first_rows
@@ -55,6 +56,23 @@ def truncate_at_churn(rows: DataFrame) -> DataFrame:
     return until_first_churn(rows.where(has_label())).select(*rows.columns)
 
 
+def with_outlook(rows: DataFrame, months_ahead: int) -> DataFrame:
+    """Each customer's last row of every month that they end active, before any churn, with ``churns_soon``.
+
+    That is 1 if their first churn falls in the next ``months_ahead`` calendar months, 0 if they are still seen in
+    the last of these, and otherwise null for unknown.
+    """
+    if months_ahead < 1:
+        raise ValueError(f"months_ahead must be at least 1, not {months_ahead}")
+    dated = truncate_at_churn(rows).withColumn("_month", month_number("obs_date"))
+    month_ends = first_rows(dated, 1, by=["customer_id", "_month"], order=[F.desc(name) for name in HISTORY_ORDER])
+    calendar = Window.partitionBy("customer_id").orderBy("_month")
+    churns = F.max("churn").over(calendar.rangeBetween(1, months_ahead))
+    last_label = F.max("churn").over(calendar.rangeBetween(months_ahead, months_ahead))
+    labelled = month_ends.withColumn("churns_soon", F.when(churns == 1, 1).otherwise(last_label))
+    return labelled.where("churn = 0").drop("_month")
+
+
 def with_churn_month(kept: DataFrame) -> DataFrame:
     """Add ``churn_month``, the greatest month of the year among the customer's rows, churned or not."""
     return _attach_to_customers(kept, _churn_months(kept))

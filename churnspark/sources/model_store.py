@@ -11,6 +11,7 @@ from dataclasses import asdict
 from itertools import groupby
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
 def load_model(spark: SparkSession, folder: str) -> ChurnModel:
     """Read a model back exactly as it was saved. It fails if a file is missing or the files do not match."""
     features, scaler, weights = (read_part(spark, folder, name) for name in (FEATURES_FILE, SCALER_FILE, MODEL_FILE))
-    if weights.pop("fingerprint", None) != _fingerprint(features, scaler, weights):
+    if not _match(features, scaler, weights):
         raise ValueError(f"The model, scaler and feature list in {folder} do not match")
     terms = zip(
         features,
@@ -64,6 +65,40 @@ def load_model(spark: SparkSession, folder: str) -> ChurnModel:
     return ChurnModel(tuple(Term(*term) for term in terms), weights["intercept"], options)
 
 
+def read_model_folders(spark: SparkSession, pattern: str) -> DataFrame:
+    """The logistic models in the folders that match ``pattern``, as a ``folder`` name and the lists of each.
+
+    Reading fails if a folder lacks a file or its files do not match.
+    """
+
+    @F.pandas_udf("boolean")
+    def belong_together(features: pd.Series, scaler: pd.Series, weights: pd.Series) -> pd.Series:
+        saves = zip(features, scaler, weights)
+        return pd.Series([pd.notna([*texts]).all() and _match(*map(json.loads, texts)) for texts in saves], dtype=bool)
+
+    def lists(*names: str) -> str:
+        return ", ".join(f"{name} array<double>" for name in names)
+
+    parts = {"features": FEATURES_FILE, "scaler": SCALER_FILE, "weights": MODEL_FILE}
+    texts = (
+        spark.read.text(f"{pattern}/{{{','.join(parts.values())}}}", wholetext=True)
+        .selectExpr("url_decode(split_part(_metadata.file_path, '/', -2)) AS folder", "_metadata.file_name", "value")
+        .groupBy("folder")
+        .agg(*[F.max(F.when(F.col("file_name") == name, F.col("value"))).alias(part) for part, name in parts.items()])
+    )
+    mismatch = F.format_string("The model, scaler and feature list in %s do not match", "folder")
+    return (
+        texts.where(F.when(belong_together(*parts), True).otherwise(F.raise_error(mismatch)))
+        .select(
+            "folder",
+            F.from_json("features", "array<string>").alias("features"),
+            F.from_json("scaler", lists("train_medians", "feature_means", "feature_scales")).alias("s"),
+            F.from_json("weights", lists("coefficients", "background_means") + ", intercept double").alias("w"),
+        )
+        .select("folder", "features", "s.*", "w.*")
+    )
+
+
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
     """Write a scaler by itself, replacing an earlier one."""
     files.write_json(spark, f"{folder}/{SCALER_FILE}", dict(zip(_SCALER_KEYS, scaler)))
@@ -89,6 +124,12 @@ def save_metrics(report: DataFrame, folder: str) -> DataFrame:
     return local_table(report.sparkSession, [row], report.schema)
 
 
+def model_lists(table: DataFrame) -> DataFrame:
+    """From one row per model and feature to one row per model, with its ``terms`` in order and its ``intercept``."""
+    ordered = F.sort_array(F.collect_set(F.struct("feature_position", F.struct(*Term._fields).alias("term"))))
+    return table.groupBy("model_name", "intercept").agg(ordered["term"].alias("terms"))
+
+
 def models_in_table(table: DataFrame) -> dict[str, ChurnModel]:
     """The models of a table with one row per model and feature, by name."""
     rows = collect_bounded(table, MAX_MODEL_ROWS, "rows of model parameters")
@@ -107,5 +148,10 @@ def saved_model(spark: SparkSession, data_dir: str, name: str = MODEL_IN_USE) ->
     return models[name]
 
 
+def _match(features: list, scaler: dict, weights: dict) -> bool:
+    unsigned = {name: value for name, value in weights.items() if name != "fingerprint"}
+    return weights.get("fingerprint") == _fingerprint(features, scaler, unsigned)
+
+
 def _fingerprint(*parts: Any) -> str:
     return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()

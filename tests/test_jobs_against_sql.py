@@ -6,6 +6,8 @@ import pytest
 
 from churnspark.operators.lookups import BROADCAST_ROWS_SETTING
 from churnspark.plans import (
+    decisions,
+    decisions_sql,
     evaluation,
     evaluation_sql,
     explanations,
@@ -37,6 +39,7 @@ from tests.odd_tables import example_rows, model_rows, write_rows
 from tests.support import assert_matches_sql
 
 SQL_OF_JOB = {
+    decisions.campaign_threshold: decisions_sql.BEST_CAMPAIGNS,
     features.build_features: features_sql.PANEL_FEATURES,
     features.long_spend_trends: features_sql.LONG_SPEND_TRENDS,
     features.calendar_spend_trends: features_sql.CALENDAR_SPEND_TRENDS,

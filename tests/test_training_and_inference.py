@@ -10,11 +10,16 @@ import pytest
 from churnspark import cli
 from churnspark.model import FeatureOptions
 from churnspark.plans import inference, training
+from churnspark.plans.features import build_features
+from churnspark.plans.incremental_sql import REFRESHED_FEATURES
 from churnspark.plans.inference import InferenceOptions
-from churnspark.plans.inference_sql import FUTURE_FEATURES
+from churnspark.plans.inference_sql import FUTURE_FEATURES, SCORED_PANEL, TWO_MONTH_FORECAST
 from churnspark.plans.splits_sql import ROWS_UNTIL_FIRST_CHURN, TRAINING_MATRIX
 from churnspark.schema import FEATURES, WHOLE_NUMBER_FEATURES
-from churnspark.sources.model_store import load_model
+from churnspark.sources.inputs import read_panel
+from churnspark.sources.model_registry import load_any_model
+from churnspark.sources.model_store import load_model, save_model
+from churnspark.workspace import materialize
 from tests.support import (
     PlainFit,
     Stopped,
@@ -99,6 +104,76 @@ def test_training_options_shape_the_split_and_travel_with_the_model(spark, small
     assert load_model(spark, str(tmp_path)).feature_options == features
 
 
+def test_a_feature_table_trains_and_forecasts_like_the_raw_files(spark, odd_dir, tmp_path):
+    from_files = to_pandas(inference.train_then_forecast(spark, odd_dir), ["row_id", "horizon"])
+    features = materialize(build_features(spark, odd_dir))
+    model = training.train_on_features(features, str(tmp_path)).model
+    from_table = to_pandas(inference.score_future(features, model), ["row_id", "horizon"])
+    pd.testing.assert_frame_equal(from_table[from_files.columns], from_files, rtol=1e-9)
+
+    with pytest.raises(ValueError, match="lacks the columns: cpi_lag_1m"):
+        training.train_on_features(features.drop("cpi_lag_1m"), str(tmp_path))
+    with pytest.raises(ValueError, match="lacks the columns: cpi"):
+        inference.score_future(features.drop("cpi"), model)
+
+
+def test_the_corrected_feature_table_needs_no_row_ids(spark, small_dir, tmp_path):
+    predicted = inference.train_forecast_from_features(spark, small_dir, str(tmp_path))
+    result = to_pandas(predicted, ["customer_id", "obs_date"])
+    table = run_sql(REFRESHED_FEATURES, small_dir).to_pandas().sort_values(["customer_id", "obs_date"])
+    kept = pd.concat([table.query("churn == 0"), table.query("churn == 1").drop_duplicates("customer_id")])
+    month = kept.obs_month.mask(kept.churn == 1, kept.groupby("customer_id").obs_month.transform("max"))
+    test = kept[month >= 9].set_index(["customer_id", "obs_date"]).sort_index()
+
+    expected = plain_margins(load_model(spark, f"{tmp_path}/model"), filled(test))
+    pd.testing.assert_series_equal(result.query("horizon == 0").margin, expected, check_names=False)
+    n_latest = (table.obs_date == table.obs_date.max()).sum()
+    assert result.horizon.value_counts().to_dict() == {0: len(test), 1: n_latest, 2: n_latest}
+    assert len(read_csv_folder(tmp_path / "future")) == 2 * n_latest
+
+
+def test_one_entry_point_scores_with_either_kind_of_model_folder(spark, odd_dir, tmp_path):
+    result = to_pandas(inference.infer_any_saved_model(spark, odd_dir, str(tmp_path)), ["row_id", "horizon"])
+    both = f"SELECT *, 0 AS horizon FROM ({SCORED_PANEL}) UNION ALL BY NAME FROM ({TWO_MONTH_FORECAST})"
+    expected = run_sql(both, odd_dir).to_pandas().set_index(["row_id", "horizon"]).sort_index()
+    pd.testing.assert_series_equal(result.logistic_prediction, expected.predicted_churn, check_names=False)
+
+    inputs = pd.concat(filled(rows) for _, rows in expected.groupby("horizon")).reset_index()
+    by_trees = load_any_model(spark, f"{tmp_path}/tree/model").score(spark.createDataFrame(inputs))
+    np.testing.assert_allclose(result.tree_probability, to_pandas(by_trees, ["row_id", "horizon"]).churn_probability)
+    assert len(read_csv_folder(tmp_path / "tree" / "scored")) == len(result.query("horizon == 0"))
+
+    save_model(spark, load_any_model(spark, f"{tmp_path}/logistic/model"), f"{tmp_path}/tree/model")
+    with pytest.raises(ValueError, match="several kinds"):
+        load_any_model(spark, f"{tmp_path}/tree/model")
+
+
+def test_ordinary_csv_loses_no_record(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # Made-up files, the second with a byte order mark, CRLF line ends and two records that are broken on purpose.
+    (tmp_path / "in" / "a.csv").write_bytes(
+        b"customer_id,date,transaction_amount,plan_type,churn,issuing_date,remark\n"
+        b'A ,2025-1-31,3.99e1,5" disk,0,NA,"two\r\nlines,\n\n""quoted"" \\"\n'
+        b"\n"
+        b",2025-02-28,.5\n"
+    )
+    (tmp_path / "in" / "b.csv").write_bytes(
+        b"\xef\xbb\xbfchurn,row_id,date,issuing_date,plan_type,customer_id,transaction_amount\r\n"
+        b'1.0,70,2025-03-31,,"Ba\r\nsic",#B,-5.\r\n'
+        b"0,71,2025-02-30,,Basic,B,1\r\n"
+        b"0,72,2025-03-31,,Basic,B,1,surplus\r\n"
+        b'0,73,2025-04-30,,Basic,B,"7"\r\n'
+    )
+    rows = read_panel(spark, f"{tmp_path}/in", f"{tmp_path}/quarantine", ordinary_csv=True)
+    assert sorted(map(tuple, rows.collect())) == [
+        (1, "A ", date(2025, 1, 31), 39.9, '5" disk', 0, None, 'two\r\nlines,\n\n"quoted" \\'),
+        (2, None, date(2025, 2, 28), 0.5, None, None, None, None),
+        (70, "#B", date(2025, 3, 31), -5.0, "Ba\r\nsic", 1, None, None),
+        (73, "B", date(2025, 4, 30), 7.0, "Basic", 0, None, None),
+    ]
+    assert sorted(pd.read_parquet(tmp_path / "quarantine").reject_reason) == ["bad_date", "bad_shape"]
+
+
 def test_inference_refuses_bad_input_before_it_writes_anything(spark, odd_dir, tmp_path):
     inputs = f"{odd_dir}/customer_months.parquet", f"{odd_dir}/price_index.parquet"
     with pytest.raises(FileNotFoundError, match="features.json"):
