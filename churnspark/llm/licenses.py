@@ -32,10 +32,14 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     ``last_word`` (from 0), the ``template`` and its ``label``, and a ``score``: the template's words that were
     found, as a share of the template or of the span, whichever is longer.
 
-    A null or empty text has 0 words and no spans. Rows that repeat both id and text give one row.
+    A null or empty text has 0 words and no spans. Every input row gives one row, repeated or not.
     """
     spans = _verified_spans(_merge_diagonals(_votes(docs, _template_grams(docs.sparkSession, templates))))
-    return spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("span")).alias("spans")).drop("text_hash")
+    return (
+        spans.groupBy(*_DOCUMENT)
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"), F.sum("n_copies").cast("int").alias("n_copies"))
+        .select("doc_id", "n_words", F.explode(F.array_repeat("spans", "n_copies")).alias("spans"))
+    )
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
@@ -68,7 +72,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _votes(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
-    """The template places that vote for each diagonal. Every document also has a row without a template."""
+    """The template places that vote for each diagonal. A row without a template counts a document's copies."""
     text = or_empty("text")
     split = docs.select(
         "doc_id", F.xxhash64(text).alias("text_hash"), words_of(ascii_lower(text), LICENSE_WORD).alias("words")
@@ -84,19 +88,20 @@ def _votes(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
     def gram(k: int) -> Column:
         return F.concat_ws(" ", *[f"window.w{ahead}" for ahead in range(k)])
 
-    # The third gram is null and matches nothing. At the first word, it is the row that keeps the document.
+    # The first word also gives an empty gram. It matches nothing, and stands for the document itself.
     at_start = F.coalesce("place", F.lit(0)) == 0
-    long_gram = F.when(F.col(f"window.w{_LONG_GRAM - 1}").isNotNull(), gram(_LONG_GRAM))
-    both = [gram(_SHORT_GRAM), long_gram]
-    own_grams = F.when(at_start, F.array(*both, F.lit(None))).otherwise(F.array(*both))
-    grams = windows.select(*_DOCUMENT, "place", F.explode(own_grams).alias("gram"))
+    both = [F.when(F.col(f"window.w{k - 1}").isNotNull(), gram(k)) for k in (_SHORT_GRAM, _LONG_GRAM)]
+    own_grams = F.when(at_start, F.array(*both, F.lit(""))).otherwise(F.array(*both))
     hits = (
-        grams.withColumn("gram_hash", F.xxhash64("gram"))
+        windows.select(*_DOCUMENT, "place", F.explode(own_grams).alias("gram"))
+        .withColumn("gram_hash", F.xxhash64("gram"))
         .join(F.broadcast(template_grams), "gram_hash", "left")
-        .where((F.col("gram") == F.col("wanted")) | (at_start & F.col("template").isNull()))
+        .where("gram = coalesce(wanted, '')")
     )
     diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
-    return hits.groupBy(*_DOCUMENT, "template", diagonal).agg(F.collect_set("template_place").alias("voters"))
+    return hits.groupBy(*_DOCUMENT, "template", diagonal).agg(
+        F.collect_set("template_place").alias("voters"), F.count_if(F.col("template").isNull()).alias("n_copies")
+    )
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
@@ -112,6 +117,7 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
             F.min(F.col("diagonal") + F.array_min("voters")).cast("long").alias("first_word"),
             F.max(F.col("diagonal") + F.array_max("voters") + F.col("template.k") - 1).cast("long").alias("last_word"),
             F.flatten(F.collect_list("voters")).alias("voters"),
+            F.sum("n_copies").alias("n_copies"),
         )
     )
 
@@ -121,4 +127,5 @@ def _verified_spans(bands: DataFrame) -> DataFrame:
     covered = F.expr("size(array_distinct(flatten(transform(voters, at -> sequence(at, at + template.k - 1)))))")
     scored = bands.withColumn("score", covered / F.expr("greatest(template.length, last_word - first_word + 1)"))
     span = F.struct("first_word", "last_word", F.col("template.name").alias("template"), "template.label", "score")
-    return scored.select(*_DOCUMENT, F.when(F.col("score") >= F.col("template.min_score"), span).alias("span"))
+    verified = F.when(F.col("score") >= F.col("template.min_score"), span)
+    return scored.select(*_DOCUMENT, "n_copies", verified.alias("span"))

@@ -13,6 +13,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnspark.functions.draws import random_fraction
 from churnspark.llm.classifier_chain import Chain, fit_links, presence
 from churnspark.llm.columns import Carried, utf8
 from churnspark.operators.slices import first_rows
@@ -137,14 +138,15 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], set
                 yield pa.array([list(terms_of(own.as_py())) for own in step], pa.list_(pa.string()))
 
     flags = F.array(*[F.max((F.col(name).cast("double") > 0).cast("int")) for name in categories])
-    sample = (
+    known = materialize(
         labels.join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(flags.alias("labels"))
         .where(F.exists("labels", lambda flag: flag.isNotNull()))
-        .orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id")
-        .limit(settings.max_examples)
     )
+    # The lowest draws are all but sure to lie below this bound, which spares the final sort the other rows.
+    draw, bound = random_fraction("doc_id", settings.seed, "examples"), 2 * settings.max_examples + 100
+    sample = known.where(draw * known.count() < bound).orderBy(draw, "doc_id").limit(settings.max_examples)
     labelled = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
     one_per_id = first_rows(labelled, 1, by=["doc_id"], order=[F.xxhash64("text")])
     fold = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), F.lit(settings.n_folds)).alias("fold")

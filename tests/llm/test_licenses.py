@@ -31,8 +31,9 @@ def test_names_are_found_at_every_place_in_odd_and_long_texts(spark):
         "mit license " * 2000,
     ]
     rows = [*enumerate(texts), (None, "mit license"), (14, "another text under the same id")]
+    rows += rows[10:16]
     templates = [*BASE_NAMES, Template("overlapping", "la", "la la")]
-    scanned = scan_licenses(with_clashing_columns(documents(spark, rows + rows[10:16])), templates)
+    scanned = scan_licenses(with_clashing_columns(documents(spark, rows)), templates)
     found = [(*row[:2], tuple((span.first_word, span.label) for span in row.spans)) for row in scanned.collect()]
     assert Counter(found) == Counter((doc_id, *plain_search(text, templates)) for doc_id, text in rows)
     assert not runs_python(scanned)
