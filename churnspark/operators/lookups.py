@@ -56,4 +56,4 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_shares"))
         .where("_shares > 1")
     )
-    return local_table(rows.sparkSession, collect_bounded(hot, 2 * MAX_SLICES, "hot keys"), hot.schema)
+    return local_table(rows.sparkSession, collect_bounded(hot, 32 * MAX_SLICES, "hot keys"), hot.schema)

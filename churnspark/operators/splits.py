@@ -89,8 +89,10 @@ def split_by_month(kept: DataFrame, cutoff_month: int = CUTOFF_MONTH) -> DataFra
     Only the few churn rows need their customer's last month. They are joined and stored, and the active rows
     pass straight through, so the result is as cheap to read again as ``kept`` is.
     """
-    churned = materialize(kept.where("churn = 1").join(_churn_months(kept), "customer_id"))
-    judged = kept.where("churn = 0").unionByName(churned, allowMissingColumns=True)
+    active = kept.where("churn = 0")
+    joined = kept.where("churn = 1").join(_churn_months(active), "customer_id", "left")
+    churned = materialize(joined.withColumn("churn_month", F.greatest("churn_month", F.month("obs_date"))))
+    judged = active.unionByName(churned, allowMissingColumns=True)
     return judged.withColumn("split", month_split(cutoff_month)).drop("churn_month")
 
 

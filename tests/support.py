@@ -16,17 +16,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from churnspark.model import ChurnModel
-from churnspark.schema import FEATURES, TABLES
+from churnspark.schema import FEATURES
 from churnspark.sources.progress import Progress
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
