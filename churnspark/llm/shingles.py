@@ -16,10 +16,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from churnspark.llm.columns import utf8
+from churnspark.session import task_count
 
 _SHINGLES_PER_BUCKET = 2_000_000
 _SHINGLES_PER_BATCH = 1_000_000
 _BYTES_PER_WORD = 6
+# Buckets get a task each, up to this many times the session's partitions. Beyond that a task takes several in turn.
+_MOST_WAVES = 8
 _REMEMBERED_TEXTS = 200_000
 _FREQUENT_IN_BATCH = 8
 
@@ -80,10 +83,11 @@ def shingle_census(docs: DataFrame, n_words: int, n_buckets: int) -> DataFrame:
     """
     texts = docs.select(utf8("text").alias("text"))
     sent = texts.mapInArrow(lambda batches: _send(batches, n_words, n_buckets), from_arrow_schema(_SENT))
+    n_tasks = min(n_buckets, _MOST_WAVES * task_count(docs.sparkSession))
 
     def by_bucket(rows: DataFrame) -> GroupedData:
-        numbered = rows.withColumn("task", F.col("bucket").cast("int"))
-        return numbered.repartitionById(n_buckets, "task").groupBy("task")
+        numbered = rows.withColumn("bucket_no", F.col("bucket").cast("int"))
+        return numbered.repartitionById(n_tasks, "bucket_no").groupBy("bucket_no")
 
     counted = by_bucket(sent).applyInArrow(lambda rows: _count_bucket(rows, n_buckets), from_arrow_schema(_SENT))
     return by_bucket(counted).applyInArrow(_gather_texts, from_arrow_schema(_CENSUS))
@@ -126,7 +130,7 @@ def _cut(values: np.ndarray, borders: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
 
 
-def _rows(schema: pa.Schema, n_rows: int, **columns) -> pa.RecordBatch:
+def _rows(schema: pa.Schema, n_rows: int, **columns: object) -> pa.RecordBatch:
     """A batch with the given columns, and null in the others."""
     return pa.record_batch([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in schema], schema=schema)
 
