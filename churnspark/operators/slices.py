@@ -24,6 +24,10 @@ SAMPLES_PER_SLICE = 32
 # Cuts look at this much of a text, so that free text in the sort order swells neither the sample nor the plan.
 CUT_TEXT_LENGTH = 64
 
+# Running totals over a table of up to this many rows take one task less time than finding cuts would.
+UNCUT_ROWS_SETTING = "spark.churnspark.slices.maxUncutRows"
+DEFAULT_UNCUT_ROWS = 20_000
+
 _FOOTERS_READ = 8
 _SLICE = "_slice"
 
@@ -137,7 +141,8 @@ def with_running_totals(
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return source.withColumns({name: F.sum(count).over(so_far) for name, count in counts.items()})
 
-    cuts = _find_cuts(rows, by, order)
+    is_small = _estimated_rows(rows) <= int(rows.sparkSession.conf.get(UNCUT_ROWS_SETTING, str(DEFAULT_UNCUT_ROWS)))
+    cuts = None if is_small else _find_cuts(rows, by, order)
     if cuts is None:
         # No group is larger than one slice.
         return add_totals(rows, *group)

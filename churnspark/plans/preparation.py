@@ -68,8 +68,9 @@ def minority_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest other minority rows of every minority training row, over the filled, unscaled features."""
     train = _filled_training_rows(spark, data_dir)
-    minority = train.where(F.col("churn") == count_labels(train).minority)
-    return nearest_neighbours(as_points(minority, "example_id"), k, rotations).withColumnRenamed("id", "example_id")
+    counts = count_labels(train)
+    points = as_points(train.where(F.col("churn") == counts.minority), "example_id")
+    return nearest_neighbours(points, k, rotations, min(counts)).withColumnRenamed("id", "example_id")
 
 
 def approx_minority_neighbours(

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from churnspark.operators.slices import UNCUT_ROWS_SETTING
 from churnspark.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -19,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.crossJoin.enabled": "false",
+        # Even the smallest tables are cut, so that every job goes the way it would on large ones.
+        UNCUT_ROWS_SETTING: "0",
         # Far from UTC, so that a job which leans on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

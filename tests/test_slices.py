@@ -77,7 +77,9 @@ def test_running_totals_equal_a_plain_window(rows, by):
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 700, 5000])
-def test_positions_run_from_one_without_gaps(spark, n_rows):
+@pytest.mark.parametrize("uncut_rows", ["0", "1000"])
+def test_positions_run_from_one_without_gaps(spark, set_conf, n_rows, uncut_rows):
+    set_conf(slices.UNCUT_ROWS_SETTING, uncut_rows)
     numbered = with_position(spark.range(n_rows), [-F.col("id")])
     assert sorted(map(tuple, numbered.collect())) == [(value, n_rows - value) for value in range(n_rows)]
 
