@@ -50,6 +50,9 @@ def with_comparisons(docs: DataFrame, *versions: str) -> DataFrame:
     ``removed``, ``added``: the sorted digests of the paragraphs that only the text has, and only the version.
     ``n_cells``: the size of the table that resolved them.
     ``likeness``: the common paragraphs as a share of all; 1 if neither side has any.
+
+    Null, empty and blank texts have no paragraphs, a repeated paragraph counts once, and long texts are read whole.
+    Every row stays, repeated or not, with its columns unless an added one replaces them. No rows give no rows.
     """
     carried = Carried(docs)
     places = range(len(versions) + 1)

@@ -52,6 +52,8 @@ class JaccardJoin:
     Words are runs between ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle is one
     shingle. A null or blank text has none and links with nothing, not even its copies. Rows without an id take no
     part. Other rows are documents of their own even if they repeat an id, so equal rows link with each other.
+    Long texts are shingled whole, a similarity exactly at the threshold links, and an empty table gives empty
+    results. Other columns play no part, whatever they are called.
 
     ``docs`` is read three times and must come in the same order each time, as a stored table does.
     """

@@ -32,7 +32,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     ``last_word`` (from 0), the ``template`` and its ``label``, and a ``score``: the template's words that were
     found, as a share of the template or of the span, whichever is longer.
 
-    A null or empty text has 0 words and no spans. Every input row gives one row, repeated or not.
+    A null or empty text has 0 words and no spans, and a long one is scanned whole. Every input row gives one row,
+    even if it is repeated or has no id, so no rows give no rows. Other columns are ignored.
     """
     spans = _verified_spans(_merge_diagonals(_votes(docs, _template_grams(docs.sparkSession, templates))))
     return (

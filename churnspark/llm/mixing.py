@@ -56,7 +56,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, *, keep_text: bool = True) -> M
     ``taken``: the words in those spans. It is a multiple of ``size``, but for one document per source.
 
     Null is a source like any other. Documents without words have no spans, and repeated rows are separate
-    documents. Reruns agree under any partitioning.
+    documents. A long document may span many blocks and shards. An empty table gives an empty mix. Reruns agree
+    under any partitioning.
     """
     if min(recipe.max_epochs, recipe.block_words, recipe.n_shards) < 1 or recipe.budget_share < 0:
         raise ValueError(f"Epochs, block size and shards must be positive, and the budget not negative: {recipe}")

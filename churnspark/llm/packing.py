@@ -25,7 +25,8 @@ def with_sequences(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other lengths are refused. Pieces
     of equal length are dealt out in an order drawn from ``seed``, so neighbours in the corpus do not end up
-    together and reruns agree. Repeated rows and rows with a null id each get a place of their own.
+    together and reruns agree. Repeated rows and rows with a null id each get a place of their own, and an empty
+    table gives no sequences. Other columns are passed on, unless the two added ones replace them.
     """
     class_width = math.ceil(capacity / MAX_LENGTH_CLASSES)
     n_classes = capacity // class_width

@@ -101,7 +101,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Count each text's tokens as the tokenizer's own library would, without begin or end tokens. No shuffle.
 
     Returns one row per input row: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``, ``n_pre_tokens`` and
-    ``n_merged``, the pre-tokens that the shortcut could not settle. A null or empty text has zeros. The
+    ``n_merged``, the pre-tokens that the shortcut could not settle. A null or empty text has zeros, and a long
+    one is counted whole. Null ids and repeated rows stay, other columns are ignored, and no rows give no rows. The
     tokenizer is a SentencePiece ``.model`` or a ``tokenizers`` ``.json``; executors get it with the job.
     """
     path = Path(tokenizer_path)

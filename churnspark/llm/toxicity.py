@@ -17,7 +17,7 @@ from churnspark.functions.draws import random_fraction
 from churnspark.llm.classifier_chain import Chain, fit_links, presence
 from churnspark.llm.columns import Carried, utf8
 from churnspark.operators.slices import first_rows
-from churnspark.workspace import collect_bounded, materialize
+from churnspark.workspace import collect_bounded, materialize, short_lived_scratch
 
 _TERM = regex.compile(r"\w+|[^\w\s]+")
 # Cutting words to a few lengths stems them in any language, so that unseen inflections are recognized.
@@ -62,22 +62,15 @@ def train_chain(
     label leaves the document out of that link only. Repeated labels of a document count once, and 1 wins. A
     category that lacks positives or negatives gets a constant link, which without positives rejects nothing.
     """
-    examples = materialize(_examples(docs, labels, categories, settings))
-    telling = _telling_terms(examples, len(categories), settings)
-    terms = sorted({term for _, _, term in telling})
-    place_of = {term: place for place, term in enumerate(terms)}
+    with short_lived_scratch(docs.sparkSession):
+        examples = materialize(_examples(docs, labels, categories, settings))
+        telling = _telling_terms(examples, len(categories), settings)
+        terms = sorted({term for _, _, term in telling})
+        rows = sorted(collect_bounded(_as_bits(examples, terms), settings.max_examples, "training examples"))
+
     chosen = np.zeros((len(categories), settings.n_folds + 1, len(terms)), bool)
     for category, fold, term in telling:
-        chosen[category, fold, place_of[term]] = True
-
-    @F.arrow_udf("binary")
-    def as_bits(own_terms: pa.Array) -> pa.Array:
-        places = [[place_of[term] for term in own.as_py()] for own in own_terms]
-        return pa.array(map(bytes, np.packbits(presence(places, len(terms)), axis=1)), pa.binary())
-
-    wanted = F.split(F.lit(" ".join(terms)), " ")
-    narrow = examples.select("doc_id", as_bits(F.array_intersect("terms", wanted)).alias("bits"), "fold", "labels")
-    rows = sorted(collect_bounded(narrow, settings.max_examples, "training examples"))
+        chosen[category, fold, terms.index(term)] = True
     bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8).reshape(len(rows), (len(terms) + 7) // 8)
     present = np.unpackbits(bits, axis=1)[:, : len(terms)].astype(bool)
     known = np.array([row.labels for row in rows], float).reshape(len(rows), len(categories))
@@ -109,7 +102,9 @@ def category_probabilities(text: Column | str, chain: Chain) -> Column:
 def with_toxicity(docs: DataFrame, chain: Chain, thresholds: Mapping[str, float]) -> DataFrame:
     """Add ``<category>_probability`` for each link, and ``rejected`` where one exceeds its threshold. No shuffle.
 
-    Categories without a threshold only inform the later links.
+    Categories without a threshold only inform the later links, and a probability equal to its threshold passes.
+    Every row is scored on its whole text, so repeated rows agree, a null text is scored like an empty one, and an
+    empty table stays empty. Input columns are passed on, unless an added one replaces them.
     """
     carried = Carried(docs)
     scored = carried.rows.withColumn("chances", category_probabilities(carried["text"], chain))
@@ -153,6 +148,19 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], set
     return one_per_id.select("doc_id", fold, "labels", all_terms("text").alias("terms"))
 
 
+def _as_bits(examples: DataFrame, terms: list[str]) -> DataFrame:
+    """The examples with one bit for each of ``terms`` in place of their own terms."""
+    place_of = {term: place for place, term in enumerate(terms)}
+
+    @F.arrow_udf("binary")
+    def packed(own_terms: pa.Array) -> pa.Array:
+        places = [[place_of[term] for term in own.as_py()] for own in own_terms]
+        return pa.array(map(bytes, np.packbits(presence(places, len(terms)), axis=1)), pa.binary())
+
+    wanted = F.split(F.lit(" ".join(terms)), " ")
+    return examples.select("doc_id", packed(F.array_intersect("terms", wanted)).alias("bits"), "fold", "labels")
+
+
 def _telling_terms(examples: DataFrame, n_categories: int, settings: Training) -> list[tuple[int, int, str]]:
     """The best terms as ``(category, fold left out, term)``; the fold after the last leaves nothing out."""
     cases = [(category, fold) for category in range(n_categories) for fold in range(settings.n_folds + 1)]

@@ -74,6 +74,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
     Hosts match in any case, paths exactly, and scheme, port and query play no part. A capture without a usable
     URL or without a time matches nothing and is not blocked. Rows equal in all three columns give one row.
+    Empty lists block nothing, no captures give no rows, and other columns of either table are ignored.
     """
     listed = materialize(intervals.select("list_name", "pattern", "action", "valid_from", "valid_until"))
     depth = {

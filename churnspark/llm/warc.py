@@ -66,7 +66,9 @@ def write_archives(
     The payload is the ``html`` in UTF-8, and empty for null. Among equal payloads of ``min_revisit_bytes`` or
     more, the rows with the largest ``page_id`` are responses, and the others are revisits that refer to it; if
     none has an id, all are responses. Spaces and control characters in a URL are escaped, and null is written as
-    ``about:blank``. Ids go into the extension fields ``Page-ID`` and ``Refers-To-Page-ID``.
+    ``about:blank``. Ids go into the extension fields ``Page-ID`` and ``Refers-To-Page-ID``, and a null id is left
+    out. Repeated rows each get a record, long pages are written whole, other columns are ignored, and an empty table
+    gives no records.
 
     The files go through Spark's own writer, so a retried task leaves no partial or double archive. That writer
     names them ``part-*.txt`` and ends each row with a separator, for which an empty skippable frame serves.
