@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder. All but the last
-return rows of their input with every column unchanged. Empty tables pass through every stage.
+return rows of their input with every column unchanged, whatever the columns are called and wherever they hold
+nulls. Texts of any length are read whole, and empty tables pass through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from churnspark.llm.mixing import mixed_documents
 from churnspark.llm.quality import drop_low_quality
 from churnspark.llm.tables import load_documents
 from churnspark.llm.toxicity import drop_toxic
-from churnspark.workspace import materialize
+from churnspark.sources.tables import write_table
+from churnspark.workspace import scratch_folder, short_lived_scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read by the next."""
-    docs = load_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is stored as Parquet and read by the next stage, and a stage's working tables go as soon as it ends.
+    """
+    docs, folder = load_documents(spark, sf_dir), scratch_folder(spark)
+    for name, stage in STAGES:
+        with short_lived_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
