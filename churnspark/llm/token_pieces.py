@@ -1,34 +1,47 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from churnspark.llm.batches import in_steps
 from churnspark.llm.columns import utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_ARROW_PIECES = pa.schema(
+_PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_DOCS_PER_STEP = 128
 _WORDS_PER_CALL = 256
 _MEMO_BYTES = 96 << 20
 _BYTES_PER_MEMO_ENTRY = 120
 
 
+class _Divider(NamedTuple):
+    """What is put after each word, which ids then come last, and how many bytes of ids that adds.
+
+    A run of letters ends at its one token with the word-end mark. Other words need a special token to end them.
+    """
+
+    text: bytes
+    is_last: np.ndarray
+    n_bytes: int
+
+
 class _Encoder:
     """Encodes texts to packed ids.
 
     A tokenizer that drops white space and marks word ends gives each word the same ids wherever it stands. For
-    those, the ids of the words seen so far are remembered, which is several times faster than encoding them again.
+    those, only the different words of a batch are looked at, and the ids of the words seen so far are remembered.
     """
 
     def __init__(self, content: bytes):
@@ -37,34 +50,43 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
-        self._separator = min(self._tokenizer.get_added_tokens_decoder(), default=None)
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        drops_space = self._ids(" a\t\n\v\f\rb ") == self._ids("a") + self._ids("b")
-        self._by_word = marks_word_ends and drops_space and self._separator is not None
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        special = min(self._tokenizer.get_added_tokens_decoder(), default=None)
+        drops_space = self._ids(b" a\t\n\v\f\rb ") == self._ids(b"a") + self._ids(b"b")
+        self._by_word = bool(suffix) and drops_space and special is not None
+        if self._by_word:
+            tokens = list(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())))
+            self._after_letters = _Divider(b" ", np.array([token.endswith(suffix) for token in tokens]), 0)
+            self._after_others = _Divider(tokens[special].encode(), np.arange(len(tokens)) == special, ID_TYPE.itemsize)
+
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         if not self._by_word:
-            return [self._ids(text.decode(errors="replace")) for text in texts]
+            return [self._ids(text.as_py()) for text in texts]
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._recall(words.dictionary.to_pylist()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _recall(self, words: list[bytes]) -> pa.BinaryArray:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        words = [text.split() for text in texts]
-        for unknown in batched(set(chain.from_iterable(words)).difference(self._memo), _WORDS_PER_CALL):
-            ids = self._ids_of_words([word.decode(errors="replace") for word in unknown])
-            self._memo.update(zip(unknown, ids))
-            self._memo_bytes += sum(map(len, chain(unknown, ids))) + _BYTES_PER_MEMO_ENTRY * len(ids)
-        return [b"".join(map(self._memo.__getitem__, own)) for own in words]
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE).tobytes()
-
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        """Encode many words in one call, with a special token after each; singly if a word holds that token."""
-        separator = self._tokenizer.id_to_token(self._separator)
-        ids = self._ids(separator.join(words) + separator)
-        ends = (np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._separator) * ID_TYPE.itemsize).tolist()
-        if len(ends) != len(words):
-            return [self._ids(word) for word in words]
-        return [ids[before + ID_TYPE.itemsize : end] for before, end in zip([-ID_TYPE.itemsize, *ends], ends)]
+        unknown = list(filterfalse(self._memo.__contains__, words))
+        self._learn([word for word in unknown if word.decode(errors="replace").isalpha()], self._after_letters)
+        self._learn(list(filterfalse(self._memo.__contains__, unknown)), self._after_others)
+        return pa.array(map(self._memo.__getitem__, words), pa.binary())
+
+    def _learn(self, words: list[bytes], divider: _Divider) -> None:
+        """Encode many words per call and cut the ids apart; or one by one, if their ends do not add up."""
+        for some in batched(words, _WORDS_PER_CALL):
+            ids = self._ids(divider.text.join(some) + divider.text)
+            ends = ((np.flatnonzero(divider.is_last[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize).tolist()
+            parts = [ids[start : end - divider.n_bytes] for start, end in pairwise([0, *ends])]
+            self._memo.update(zip(some, parts if len(parts) == len(some) else map(self._ids, some)))
+            self._memo_bytes += sum(map(len, some)) + len(ids) + _BYTES_PER_MEMO_ENTRY * len(some)
+
+    def _ids(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -86,12 +108,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for step in in_steps(batches, "text"):
             encoder = encoder or _Encoder(shipped.value)
-            for first in range(0, batch.num_rows, _DOCS_PER_STEP):
-                step = batch.slice(first, _DOCS_PER_STEP).to_pydict()
-                encoded = zip(step["doc_id"], encoder.encode(step["text"]))
-                pieces = [piece for doc_id, ids in encoded for piece in cut(doc_id, ids + ending)]
-                yield pa.record_batch(list(map(list, zip(*pieces))), schema=_ARROW_PIECES)
+            encoded = zip(step["doc_id"].to_pylist(), encoder.encode(step["text"]))
+            pieces = [piece for doc_id, ids in encoded for piece in cut(doc_id, ids + ending)]
+            yield pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECES)
 
-    return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(tokenize, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    return texts.mapInArrow(tokenize, from_arrow_schema(_PIECES))
