@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGE_BITS = 12
+from churnspark.session import task_count
+
+_RANGES_PER_TASK = 4
 
 
 def with_offsets(rows: DataFrame, length: Column, *, by: str, draw: Column, ties: Sequence[Column]) -> DataFrame:
     """Add ``_offset``: the total ``length`` of the rows that precede each row in its group.
 
     Rows are ordered by ``draw``, a 64-bit hash, and then by ``ties``; the group ``by`` must not be null. The
-    leading bits of the draw cut each group into 4,096 even ranges that are sorted side by side, so a group that
-    dominates the table is still spread over the cluster. ``rows`` is read twice and shuffled once.
+    leading bits of the draw cut each group into a few even ranges per task, so a group that dominates the table
+    is still sorted by the whole cluster. No result depends on their number. ``rows`` is read twice and shuffled once.
     """
-    ranged = rows.withColumns({"_draw": draw, "_range": F.shiftright(draw, 64 - _RANGE_BITS)})
+    range_bits = (_RANGES_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()
+    ranged = rows.withColumns({"_draw": draw, "_range": F.shiftright(draw, 64 - range_bits)})
     earlier_ranges = Window.partitionBy(by).orderBy("_range")
     starts = (
         ranged.groupBy(by, "_range")
