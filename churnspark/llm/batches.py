@@ -30,3 +30,9 @@ def as_batches(rows: Iterable[dict], schema: pa.Schema, bulky: str) -> Iterator[
             held, n_bytes = [], 0
     if held:
         yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def cut_bytes(values: np.ndarray, borders: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values between each two borders."""
+    offsets = pa.py_buffer((borders * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, offsets, pa.py_buffer(values.tobytes())])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
+from churnspark.llm.batches import cut_bytes
 from churnspark.llm.columns import utf8
 from churnspark.session import task_count
 
@@ -124,12 +125,6 @@ def _look_up(tags: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where(known[places] == tags, n_texts[places], 0)
 
 
-def _cut(values: np.ndarray, borders: np.ndarray) -> pa.Array:
-    """The bytes of the values between each two borders."""
-    offsets = pa.py_buffer((borders * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
-
-
 def _rows(schema: pa.Schema, n_rows: int, **columns: object) -> pa.RecordBatch:
     """A batch with the given columns, and null in the others."""
     return pa.record_batch([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in schema], schema=schema)
@@ -166,7 +161,7 @@ def _parcels(sets: dict[bytes, np.ndarray], n_buckets: int) -> Iterator[pa.Recor
     estimates = _look_up(tags, frequent)
     settled = estimates > 0
     text_borders = np.searchsorted(texts[settled], np.arange(len(sets) + 1))
-    shared = _cut(_tag_counts(tags[settled], estimates[settled]), text_borders)
+    shared = cut_bytes(_tag_counts(tags[settled], estimates[settled]), text_borders)
     # Shingles of one text that clash are counted as one, so the others are taken to be shared from the start.
     n_clashes = [len(own) - starts_run(np.sort(own)).sum() for own in np.split(tags, np.cumsum(sizes)[:-1])]
     about = {"digest": list(sets), "size": sizes, "n_shared": n_clashes, "shared": shared}
@@ -179,8 +174,8 @@ def _parcels(sets: dict[bytes, np.ndarray], n_buckets: int) -> Iterator[pa.Recor
     of_tags, of_frequent = (tags >> _HALF).astype(np.int64), (frequent["tag"] >> _HALF).astype(np.int64)
     buckets = np.union1d(of_tags[starts_run(of_tags)], of_frequent)
     borders, frequent_borders = (np.searchsorted(own, np.append(buckets, n_buckets)) for own in (of_tags, of_frequent))
-    parts = _cut(owners[texts], borders), _cut(tags.astype(np.uint32), borders), _cut(frequent, frequent_borders)
-    yield _rows(_SENT, len(buckets), bucket=buckets, **dict(zip(_PARCEL_PARTS, parts)))
+    parts = {"owners": cut_bytes(owners[texts], borders), "tails": cut_bytes(tags.astype(np.uint32), borders)}
+    yield _rows(_SENT, len(buckets), bucket=buckets, counts=cut_bytes(frequent, frequent_borders), **parts)
 
 
 def _unpack(rows: pa.Table) -> list[np.ndarray]:
@@ -208,8 +203,8 @@ def _count_bucket(rows: pa.Table, n_buckets: int) -> pa.Table:
     shared = np.flatnonzero(n_texts > 1)
     shared = shared[np.argsort(owners[shared] % n_buckets, kind="stable")]
     homes, starts = np.unique(owners[shared] % n_buckets, return_index=True)
-    borders = np.append(starts, len(shared))
-    parts = {"owners": _cut(owners[shared], borders), "counts": _cut(_tag_counts(tags, n_texts)[shared], borders)}
+    borders, counts = np.append(starts, len(shared)), _tag_counts(tags, n_texts)[shared]
+    parts = {"owners": cut_bytes(owners[shared], borders), "counts": cut_bytes(counts, borders)}
     parcels = pa.table(_rows(_SENT, len(homes), bucket=homes, **parts))
     return pa.concat_tables([rows.filter(rows["digest"].is_valid()).select(_SENT.names), parcels])
 

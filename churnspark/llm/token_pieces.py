@@ -1,7 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
-from itertools import batched, filterfalse, pairwise
+from collections.abc import Callable, Iterator
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from churnspark.llm.batches import in_steps
+from churnspark.llm.batches import cut_bytes, in_steps
 from churnspark.llm.columns import utf8
 
 ID_TYPE = np.dtype("<u4")
@@ -21,20 +21,20 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
+_CLOSING_PUNCTUATION = r"([A-Za-z])([.,;:!?#$%&*]+)$"
 _WORDS_PER_CALL = 256
-_MEMO_BYTES = 96 << 20
-_BYTES_PER_MEMO_ENTRY = 120
+_MEMO_BYTES = 48 << 20
 
 
 class _Divider(NamedTuple):
-    """What is put after each word, which ids then come last, and how many bytes of ids that adds.
+    """What is put after each word, which ids then come last, and whether it is itself that id.
 
     A run of letters ends at its one token with the word-end mark. Other words need a special token to end them.
     """
 
     text: bytes
     is_last: np.ndarray
-    n_bytes: int
+    is_token: bool
 
 
 class _Encoder:
@@ -48,47 +48,59 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         special = min(self._tokenizer.get_added_tokens_decoder(), default=None)
-        drops_space = self._ids(b" a\t\n\v\f\rb ") == self._ids(b"a") + self._ids(b"b")
-        self._by_word = bool(suffix) and drops_space and special is not None
+        cuts_words = self._ids(b" a\t\n\v\f\rb. ") == b"".join(map(self._ids, [b"a", b"b", b"."]))
+        self._by_word = bool(suffix) and cuts_words and special is not None
         if self._by_word:
             tokens = list(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())))
-            self._after_letters = _Divider(b" ", np.array([token.endswith(suffix) for token in tokens]), 0)
-            self._after_others = _Divider(tokens[special].encode(), np.arange(len(tokens)) == special, ID_TYPE.itemsize)
+            self._after_letters = _Divider(b" ", np.array([token.endswith(suffix) for token in tokens]), False)
+            self._after_others = _Divider(tokens[special].encode(), np.arange(len(tokens)) == special, True)
 
     def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         if not self._by_word:
             return [self._ids(text.as_py()) for text in texts]
-        split = pc.ascii_split_whitespace(texts.view(pa.string()))
-        words = split.flatten().view(pa.binary()).dictionary_encode()
-        ids = self._recall(words.dictionary.to_pylist()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
-
-    def _recall(self, words: list[bytes]) -> pa.BinaryArray:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unknown = list(filterfalse(self._memo.__contains__, words))
-        self._learn([word for word in unknown if word.decode(errors="replace").isalpha()], self._after_letters)
-        self._learn(list(filterfalse(self._memo.__contains__, unknown)), self._after_others)
-        return pa.array(map(self._memo.__getitem__, words), pa.binary())
-
-    def _learn(self, words: list[bytes], divider: _Divider) -> None:
+        return _by_parts(texts, self._ids_of_words).to_pylist()
+
+    def _ids_of_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Closing punctuation is looked up apart, so that a word is learned once whatever follows it."""
+        return _by_parts(pc.replace_substring_regex(words, _CLOSING_PUNCTUATION, r"\1 \2"), self._recall)
+
+    def _recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        if self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            self._known_words = self._known_ids = pa.array([], pa.binary())
+        unknown = words.filter(pc.invert(pc.is_in(words, self._known_words)))
+        is_letters = pc.match_substring_regex(unknown.view(pa.string()), r"^\pL+$")
+        letters, others = unknown.filter(is_letters), unknown.filter(pc.invert(is_letters))
+        learned = [*self._learn(letters, self._after_letters), *self._learn(others, self._after_others)]
+        self._known_words = pa.concat_arrays([self._known_words, letters, others])
+        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+        return self._known_ids.take(pc.index_in(words, self._known_words))
+
+    def _learn(self, words: pa.BinaryArray, divider: _Divider) -> Iterator[pa.BinaryArray]:
         """Encode many words per call and cut the ids apart; or one by one, if their ends do not add up."""
-        for some in batched(words, _WORDS_PER_CALL):
-            ids = self._ids(divider.text.join(some) + divider.text)
-            ends = ((np.flatnonzero(divider.is_last[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize).tolist()
-            parts = [ids[start : end - divider.n_bytes] for start, end in pairwise([0, *ends])]
-            self._memo.update(zip(some, parts if len(parts) == len(some) else map(self._ids, some)))
-            self._memo_bytes += sum(map(len, some)) + len(ids) + _BYTES_PER_MEMO_ENTRY * len(some)
+        for some in batched(words.to_pylist(), _WORDS_PER_CALL):
+            ids = np.frombuffer(self._ids(divider.text.join(some) + divider.text), ID_TYPE)
+            is_last = divider.is_last[ids]
+            if is_last.sum() != len(some):
+                yield pa.array(map(self._ids, some), pa.binary())
+                continue
+            is_own = ~(is_last & divider.is_token)
+            yield cut_bytes(ids[is_own], np.append(0, np.cumsum(is_own)[is_last]))
 
     def _ids(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
 
+def _by_parts(texts: pa.BinaryArray, ids_of: Callable[[pa.BinaryArray], pa.BinaryArray]) -> pa.BinaryArray:
+    """Each text's ids, put together from those of the different parts between white space."""
+    split = pc.ascii_split_whitespace(texts.view(pa.string()))
+    parts = split.flatten().view(pa.binary()).dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids_of(parts.dictionary).take(parts.indices)), b"")
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut what exceeds ``capacity`` into pieces of that many ids.
 

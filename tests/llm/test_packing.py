@@ -1,6 +1,7 @@
 """Packing loses and repeats nothing, overfills nothing, and comes close to the least number of sequences."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -58,6 +59,15 @@ def test_odd_long_and_repeated_rows_come_back_from_their_sequences(spark, tokeni
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed)
 
 
+@pytest.mark.parametrize("disruptive", [[], ["İ", "<|startoftext|>"]], ids=["many words per call", "one by one"])
+def test_remembered_words_give_the_ids_of_whole_texts(spark, disruptive):
+    draw = random.Random(0)
+    scraps = [*"abZ.,!'s1|>é\u0301Σ \n\xa0", " ", "<|endoftext|>", "word", "'ll", "...", "$%", *disruptive]
+    rows = [(doc_id, "".join(draw.choices(scraps, k=draw.randrange(30)))) for doc_id in range(5000)]
+    pieces = token_pieces(documents(spark, rows), tokenizer_file(jobs.PACKING_TOKENIZER), 2048, end_id=0)
+    assert sorted(map(tuple, pieces.collect())) == list(plain_pieces(rows, jobs.PACKING_TOKENIZER, 2048))
+
+
 def test_the_documents_table_is_packed_almost_perfectly(spark, medium_dir):
     placed = jobs.packed_sequences(spark, medium_dir).collect()
     rows = [(row["doc_id"], row["text"]) for row in read_rows(medium_dir, "documents")]
