@@ -13,6 +13,9 @@ from typing import NamedTuple
 import numpy as np
 
 _SWEEPS = 30
+# Repeat counts are rounded to the nearest, down, and further down. In a thin histogram, a pattern that is used
+# once can take the short pieces that a long one needed, so the plan with the fewest sequences is kept.
+_ROUNDINGS = (0.5, 0.0, -1.0)
 
 Pattern = tuple[int, ...]
 # How many pieces of which length one sequence holds.
@@ -33,11 +36,17 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """A place for every piece, by its length and its rank among the pieces of that length."""
     counts = np.zeros(capacity + 1, np.int64)
     counts[list(histogram)] = list(histogram.values())
-    repeats, left_over = round_repeats(fit_repeats(counts), counts)
-    groups = [(tuple(Counter(pattern).items()), count) for pattern, count in sorted(repeats.items())]
+    repeats = fit_repeats(counts)
+
+    def groups_under(rounding: float) -> list[tuple[Content, int]]:
+        rounded, left_over = round_repeats(repeats, counts, rounding)
+        patterned = [(tuple(Counter(pattern).items()), count) for pattern, count in sorted(rounded.items())]
+        return patterned + pack_best_fit(left_over, capacity)
+
+    groups = min(map(groups_under, _ROUNDINGS), key=lambda own: sum(count for _, count in own))
 
     slots, placed, n_sequences = [], Counter(), 0
-    for content, count in groups + pack_best_fit(left_over, capacity):
+    for content, count in groups:
         for length, per_sequence in content:
             end = placed[length] + count * per_sequence
             slots.append(Slots(length, placed[length], end, n_sequences, per_sequence))
@@ -84,17 +93,19 @@ def fit_repeats(counts: np.ndarray) -> dict[Pattern, float]:
     return repeats
 
 
-def round_repeats(repeats: Mapping[Pattern, float], counts: np.ndarray) -> tuple[Counter[Pattern], dict[int, int]]:
+def round_repeats(
+    repeats: Mapping[Pattern, float], counts: np.ndarray, rounding: float
+) -> tuple[Counter[Pattern], dict[int, int]]:
     """Whole repeat counts that need no more pieces than there are, and the pieces that they leave over.
 
-    All counts are first rounded down, and then up where that is nearer. Long pieces choose first, because they
-    are the hardest to place later.
+    ``rounding`` is added to each count before its fraction is dropped. No count is rounded up until all have what
+    they were fitted to, and long pieces choose first, because they are the hardest to place later.
     """
     left, rounded = counts.tolist(), Counter()
-    for allowance in (0.0, 0.5):
+    for allowance in (min(rounding, 0.0), rounding):
         for pattern in sorted(repeats, reverse=True):
             possible = min(left[length] // pattern.count(length) for length in pattern)
-            taken = min(int(repeats[pattern] + allowance) - rounded[pattern], possible)
+            taken = min(max(int(repeats[pattern] + allowance), 0) - rounded[pattern], possible)
             rounded[pattern] += taken
             for length in pattern:
                 left[length] -= taken
