@@ -36,7 +36,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     actions = F.lit([BLOCK, ALLOW, REMOVE])
     pattern = _pattern(_host_labels(F.col("pattern")), _path_segments(F.col("pattern")))
-    changes = (
+    changes = materialize(
         entries.select(
             "list_name",
             F.regexp_replace(pattern, r"^\*\.", "").alias("pattern"),
