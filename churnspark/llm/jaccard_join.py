@@ -8,7 +8,8 @@
 4. Each tile passes on a spanning forest and its counts of links, and ``components`` connects the forests.
 
 Copies and twins cost nothing beyond their rows. Among n other near copies of one text, counting the links takes
-n * n / 2 comparisons, which are spread over tiles and never become rows.
+n * n / 2 comparisons, which are spread over tiles and never become rows. Components and deduplication need no
+counts: they connect a large group through a few of its blocks, and then compare it only with the sets outside.
 """
 
 from collections.abc import Iterator
@@ -22,17 +23,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from churnspark.llm import tiles
 from churnspark.llm.batches import in_steps
 from churnspark.llm.columns import Carried, utf8
 from churnspark.llm.components import connected_components
 from churnspark.llm.segments import Segmenter
 from churnspark.llm.shingles import bucket_count, shared_shingles, shingle_census, shingle_set, text_digest
-from churnspark.llm.tiles import BLOCK_ELEMENTS, Links, candidate_tiles, verify_tiles, with_nodes
+from churnspark.llm.tiles import BLOCK_ELEMENTS, NO_CROWD, Links
 from churnspark.operators.lookups import attach, salted_join
 from churnspark.session import task_count
 from churnspark.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Up to this many blocks of like sets, all their tiles cost less than connecting them in a pass of its own.
+_FEW_BLOCKS = 8
 _SET_FACTS = {"digest": pa.binary(), "first_id": pa.int64(), "n_copies": pa.int64(), "size": pa.int64()}
 _SETS = pa.schema(
     _SET_FACTS | {"n_elements": pa.int64(), "anchor": pa.int64(), "elements": pa.binary(), "n_sets": pa.binary()}
@@ -47,7 +51,7 @@ class Similarity(NamedTuple):
 
 
 class JaccardJoin:
-    """The join of ``docs`` with themselves. Making one finds the candidates; its methods verify and report them.
+    """The join of ``docs`` with themselves. Making one prepares the sets; its methods join and report them.
 
     Words are runs between ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle is one
     shingle. A null or blank text has none and links with nothing, not even its copies. Rows without an id take no
@@ -59,8 +63,8 @@ class JaccardJoin:
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), block_elements: int = BLOCK_ELEMENTS):
-        segmenter = Segmenter(similarity.percent)
-        self._docs, self._percent = docs, similarity.percent
+        self._segmenter = Segmenter(similarity.percent)
+        self._docs, self._percent, self._block_elements = docs, similarity.percent, block_elements
         digest = text_digest("text").alias("digest")
         texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), digest)
         with _prompt_shuffle_cleanup(docs.sparkSession):
@@ -71,8 +75,7 @@ class JaccardJoin:
             self._texts = materialize(_with_prospects(census, self._members, similarity.percent))
 
             self._sets = materialize(_shared_sets(texts, self._texts.where("may_link"), similarity, n_buckets))
-            self._nodes = materialize(with_nodes(materialize(_one_per_kind(self._sets)), block_elements))
-            self._tiles = candidate_tiles(self._nodes, segmenter)
+            self._nodes = materialize(tiles.with_nodes(materialize(_one_per_kind(self._sets)), block_elements))
 
     def documents(self) -> DataFrame:
         """One row per input row.
@@ -81,23 +84,16 @@ class JaccardJoin:
         ``n_links`` (the other rows it links with directly) and ``representative`` (the smallest id among
         its copies and twins, which all link with each other and with the same others).
         """
-        takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
+        return _per_document(self._counted)
 
-        def or_own(name: str) -> Column:
-            return F.when(takes_part, F.col(name)).otherwise(F.col("doc_id"))
-
-        return self._results.select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            or_own("component_id").alias("component_id"),
-            F.when(takes_part, F.col("n_links")).otherwise(0).alias("n_links"),
-            or_own("first_id").alias("representative"),
-        )
+    def components(self) -> DataFrame:
+        """The rows of ``documents`` without ``n_links``, which spares a large group most of its comparisons."""
+        return _per_document(self._connected).drop("n_links")
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives, as ``doc_id <= other_id`` and their ``similarity``."""
         schema = "doc_id long, other_id long, similarity double"
-        return verify_tiles(self._nodes, self._tiles, self._percent, _as_pairs, schema)
+        return tiles.verify_tiles(self._nodes, self._tiles, self._percent, _as_pairs, schema)
 
     def deduplicated(self) -> DataFrame:
         """One input row of each component, that of its smallest id, with all its columns unchanged.
@@ -109,37 +105,62 @@ class JaccardJoin:
             return F.concat(digest, F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")).alias("identity")
 
         stays = F.expr("doc_id IS NULL OR size = 0 OR (doc_id = component_id AND leads)")
-        kept = self._results.where(stays).select(identity(F.col("doc_id"), F.col("digest")))
+        kept = self._connected.where(stays).select(identity(F.col("doc_id"), F.col("digest")))
         carried = Carried(self._docs)
         rows = carried.rows.select("*", identity(carried["doc_id"], text_digest(carried["text"])))
         return carried.restore(rows.dropDuplicates(["identity"]).join(kept.distinct(), "identity", "left_semi"), [])
 
     @cached_property
-    def _results(self) -> DataFrame:
-        """Each member with its text's size, links and component, and whether that text ``leads`` the component."""
+    def _tiles(self) -> DataFrame:
+        with _prompt_shuffle_cleanup(self._docs.sparkSession):
+            return tiles.candidate_tiles(self._nodes, self._segmenter)
+
+    @cached_property
+    def _counted(self) -> DataFrame:
+        """The results from all links."""
+        with _prompt_shuffle_cleanup(self._docs.sparkSession):
+            return self._results(self._nodes, self._forests(self._nodes, self._tiles))
+
+    @cached_property
+    def _connected(self) -> DataFrame:
+        """The results without the links inside crowds. The components are the same, but ``n_links`` falls short."""
+        numerous = self._nodes.where(F.col("n_own") > _FEW_BLOCKS)
+        if numerous.isEmpty():
+            return self._counted
         with _prompt_shuffle_cleanup(self._docs.sparkSession):
-            schema = "node long, other long, n_links long"
-            forests = materialize(verify_tiles(self._nodes, self._tiles, self._percent, _as_forest, schema))
-            kinds = materialize(
-                self._nodes.select("node", "kind", "digest", "first_id", "n_copies")
-                .join(forests.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-                .join(connected_components(forests), "node", "left")
-                .withColumn("root", F.coalesce("root", "node"))
-            )
-            leaders = kinds.groupBy("root").agg(F.min(F.struct("first_id", "digest")).alias("leader"))
-            led = salted_join(kinds, leaders, ["root"], spread_by="node").selectExpr(
-                "kind", "struct(first_id, n_copies, n_links, leader) AS of_kind"
-            )
-            joined = salted_join(self._sets.select("digest", "kind"), led, ["kind"], spread_by="digest")
-            results = self._texts.join(joined, "digest", "left").selectExpr(
-                "digest",
-                "size",
-                "coalesce(of_kind.first_id, first_id) AS first_id",
-                "coalesce(of_kind.leader.first_id, first_id) AS component_id",
-                "coalesce(of_kind.n_links, 0) + coalesce(of_kind.n_copies, n_copies) - 1 AS n_links",
-                "coalesce(of_kind.leader.digest = digest, true) AS leads",
-            )
-            return salted_join(self._members, results, ["digest"], spread_by="doc_id")
+            roots = connected_components(self._forests(numerous, tiles.spanning_tiles(numerous, self._segmenter)))
+            nodes = materialize(tiles.with_crowds(self._nodes, roots, self._block_elements))
+            outside = self._forests(nodes, tiles.open_tiles(nodes, self._segmenter))
+            # Each crowd is a star around a negative number, which no set has.
+            inside = nodes.where(F.col("crowd") != NO_CROWD).selectExpr("node", "-crowd AS other", "0L AS n_links")
+            return self._results(nodes, outside.unionByName(inside))
+
+    def _forests(self, nodes: DataFrame, candidates: DataFrame) -> DataFrame:
+        schema = "node long, other long, n_links long"
+        return materialize(tiles.verify_tiles(nodes, candidates, self._percent, _as_forest, schema))
+
+    def _results(self, nodes: DataFrame, forests: DataFrame) -> DataFrame:
+        """Each member with its text's size, links and component, and whether that text ``leads`` the component."""
+        kinds = materialize(
+            nodes.select("node", "kind", "digest", "first_id", "n_copies")
+            .join(forests.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+            .join(connected_components(forests), "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
+        )
+        leaders = kinds.groupBy("root").agg(F.min(F.struct("first_id", "digest")).alias("leader"))
+        led = salted_join(kinds, leaders, ["root"], spread_by="node").selectExpr(
+            "kind", "struct(first_id, n_copies, n_links, leader) AS of_kind"
+        )
+        joined = salted_join(self._sets.select("digest", "kind"), led, ["kind"], spread_by="digest")
+        results = self._texts.join(joined, "digest", "left").selectExpr(
+            "digest",
+            "size",
+            "coalesce(of_kind.first_id, first_id) AS first_id",
+            "coalesce(of_kind.leader.first_id, first_id) AS component_id",
+            "coalesce(of_kind.n_links, 0) + coalesce(of_kind.n_copies, n_copies) - 1 AS n_links",
+            "coalesce(of_kind.leader.digest = digest, true) AS leads",
+        )
+        return salted_join(self._members, results, ["digest"], spread_by="doc_id")
 
 
 @contextmanager
@@ -153,6 +174,22 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _per_document(results: DataFrame) -> DataFrame:
+    """The public columns, with each row that has no id or no words left by itself."""
+    takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
+
+    def or_own(name: str) -> Column:
+        return F.when(takes_part, F.col(name)).otherwise(F.col("doc_id"))
+
+    return results.select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        or_own("component_id").alias("component_id"),
+        F.when(takes_part, F.col("n_links")).otherwise(0).alias("n_links"),
+        or_own("first_id").alias("representative"),
+    )
+
+
 def _with_prospects(census: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Add each text's ``first_id`` and ``n_copies``, and whether it shares so much that it ``may_link``."""
     copies = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("n_copies"))

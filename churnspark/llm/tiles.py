@@ -4,14 +4,17 @@ Sets that probably resemble each other are put into the same block. The index ha
 with the sets that have it, and so have the probes. Two blocks that meet form a tile. One task gets the tile's
 meetings and each set in them once, and verifies every candidate pair. A large group of near copies thus becomes
 many tiles of bounded size. How the blocks are formed affects only the cost.
+
+The tiles of such a group grow with the square of its blocks. Where only components are wanted, ``spanning_tiles``
+first connect most of it into a crowd, and ``open_tiles`` then leave out all pairs inside a crowd.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnspark.llm.segments import Segmenter
@@ -24,6 +27,8 @@ BLOCK_ELEMENTS = 1 << 18
 _SETS_PER_BLOCK = 512
 _PLACE_BITS = 20
 _OWN_BLOCK_IDS = 1 << 42
+# A crowd is named after a node, and nodes are positive.
+NO_CROWD = 0
 
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -32,7 +37,7 @@ def with_nodes(sets: DataFrame, block_elements: int) -> DataFrame:
     """Add ``node``, a number made of the set's block and its place there. ``sets`` should be stored.
 
     Sets with the same ``anchor``, their least element, stay together. Light anchors share blocks, and one that
-    outweighs half a block is dealt into blocks of its own.
+    outweighs half a block is dealt into blocks of its own; ``n_own`` is how many it fills, and null for the others.
     """
     weight = F.greatest("n_elements", F.lit(math.ceil(block_elements / _SETS_PER_BLOCK)))
     n_blocks = math.ceil((sets.agg(F.sum(weight)).first()[0] or 1) / block_elements)
@@ -43,34 +48,47 @@ def with_nodes(sets: DataFrame, block_elements: int) -> DataFrame:
     return (
         attach(sets, heavy, ["anchor"], spread_by="digest", lookup_rows=2 * n_blocks)
         .withColumn("block", block)
-        .select(*sets.columns, (F.shiftleft("block", _PLACE_BITS) + place).alias("node"))
+        .select(*sets.columns, "n_own", (F.shiftleft("block", _PLACE_BITS) + place).alias("node"))
     )
 
 
+def with_crowds(nodes: DataFrame, roots: DataFrame, block_elements: int) -> DataFrame:
+    """The same sets as new nodes, where each large component of ``roots`` is a ``crowd`` in blocks of its own."""
+    rooted = nodes.join(roots, "node", "left").withColumn("anchor", F.coalesce("root", "anchor"))
+    crowd = F.coalesce(F.when(F.col("n_own").isNotNull(), F.col("root")), F.lit(NO_CROWD))
+    return with_nodes(materialize(rooted.drop("node", "n_own")), block_elements).withColumn("crowd", crowd).drop("root")
+
+
 def candidate_tiles(nodes: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Each two blocks' ``meetings``: sets that probe with a signature, and sets that are indexed under it."""
+    return _as_tiles(_probes(nodes, segmenter).join(_index(nodes, segmenter).hint("merge"), "signature"))
 
-    def indexed(block: pa.Table) -> pa.Table:
-        return _postings(block, list(map(segmenter.index_signatures, _elements(block), block["size"].to_pylist())))
 
-    def probing(block: pa.Table) -> pa.Table:
-        n_sets = [np.frombuffer(own, np.float32) for own in block["n_sets"].to_pylist()]
-        signatures = map(segmenter.probe_signatures, _elements(block), n_sets, block["size"].to_pylist())
-        return _postings(block, list(signatures))
+def spanning_tiles(nodes: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """Only the meetings with the first block on either side of a signature, so one for each block that has it."""
 
-    def by_block(*columns: str) -> GroupedData:
-        return nodes.select(F.shiftright("node", _PLACE_BITS).alias("block"), "node", *columns).groupBy("block")
+    def with_first(side: DataFrame, other_side: DataFrame, others: str) -> DataFrame:
+        return side.join(other_side.groupBy("signature").agg(F.min(others).alias(others)).hint("merge"), "signature")
 
-    postings = "signature long, nodes array<long>"
-    index = by_block("size", "elements").applyInArrow(indexed, postings).toDF("signature", "holders")
-    probes = by_block("size", "elements", "n_sets").applyInArrow(probing, postings).toDF("signature", "probers")
-    blocks = [F.shiftright(F.col(side)[0], _PLACE_BITS) for side in ("probers", "holders")]
-    return materialize(
-        probes.join(index.hint("merge"), "signature")
-        .where("size(probers) > 1 OR probers != holders")
-        .groupBy(F.least(*blocks).alias("low"), F.greatest(*blocks).alias("high"))
-        .agg(F.collect_set(F.struct("probers", "holders")).alias("meetings"))
+    probes, index = (side(nodes, segmenter).repartition("signature") for side in (_probes, _index))
+    return _as_tiles(with_first(probes, index, "holders").unionByName(with_first(index, probes, "probers")))
+
+
+def open_tiles(nodes: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """All meetings but those within a ``crowd``. Probes are addressed to the other crowds, so these never arise."""
+    addresses = (
+        _index(nodes.where(F.col("crowd") != NO_CROWD), segmenter, "crowd")
+        .select("signature", F.explode(F.array("crowd", F.lit(NO_CROWD))).alias("address"))
+        .distinct()
     )
+    probes = (
+        _probes(nodes, segmenter, "crowd")
+        .join(addresses.hint("merge"), "signature", "left")
+        .fillna(NO_CROWD, "address")
+        .where(f"address = {NO_CROWD} OR address != crowd")
+        .selectExpr("signature", "probers", "address AS crowd")
+    )
+    return _as_tiles(probes.join(_index(nodes, segmenter, "crowd").hint("merge"), ["signature", "crowd"]))
 
 
 def verify_tiles(
@@ -89,6 +107,49 @@ def verify_tiles(
     return by_tile.cogroup(tiles.groupBy("low", "high")).applyInArrow(verify, schema)
 
 
+def _index(nodes: DataFrame, segmenter: Segmenter, *labels: str) -> DataFrame:
+    """The ``holders`` of each ``signature`` in each block."""
+
+    def signatures(block: pa.Table) -> list[np.ndarray]:
+        return list(map(segmenter.index_signatures, _elements(block), block["size"].to_pylist()))
+
+    return _block_postings(nodes.select("node", "size", "elements", *labels), signatures, "holders", labels)
+
+
+def _probes(nodes: DataFrame, segmenter: Segmenter, *labels: str) -> DataFrame:
+    """The ``probers`` with each ``signature`` in each block."""
+
+    def signatures(block: pa.Table) -> list[np.ndarray]:
+        n_sets = [np.frombuffer(own, np.float32) for own in block["n_sets"].to_pylist()]
+        return list(map(segmenter.probe_signatures, _elements(block), n_sets, block["size"].to_pylist()))
+
+    return _block_postings(nodes.select("node", "size", "elements", "n_sets", *labels), signatures, "probers", labels)
+
+
+def _block_postings(
+    nodes: DataFrame, signatures: Callable[[pa.Table], list[np.ndarray]], name: str, labels: Sequence[str]
+) -> DataFrame:
+    """The nodes of each ``signature`` as a list called ``name``, per block and value of the columns ``labels``."""
+
+    def labelled(block: pa.Table) -> pa.Table:
+        postings = _postings(block, signatures(block))
+        repeated = [pa.repeat(block[label][0], postings.num_rows) for label in labels]
+        return pa.table([*postings.columns, *repeated], ["signature", name, *labels])
+
+    schema = ", ".join(["signature long", f"{name} array<long>", *[f"{label} long" for label in labels]])
+    by_block = nodes.withColumn("block", F.shiftright("node", _PLACE_BITS)).groupBy("block", *labels)
+    return by_block.applyInArrow(labelled, schema)
+
+
+def _as_tiles(meetings: DataFrame) -> DataFrame:
+    blocks = [F.shiftright(F.col(side)[0], _PLACE_BITS) for side in ("probers", "holders")]
+    return materialize(
+        meetings.where("size(probers) > 1 OR probers != holders")
+        .groupBy(F.least(*blocks).alias("low"), F.greatest(*blocks).alias("high"))
+        .agg(F.collect_set(F.struct("probers", "holders")).alias("meetings"))
+    )
+
+
 def _elements(sets: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(own, np.uint64) for own in sets["elements"].to_pylist()]
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from churnspark.llm import jobs
+from churnspark.llm import jobs, tiles
 from churnspark.llm.components import connected_components
 from churnspark.llm.jaccard_join import JaccardJoin, Similarity
 from churnspark.llm.segments import Segmenter, allocate_points
@@ -98,6 +98,27 @@ def test_one_row_of_each_component_stays_unchanged(hard_join):
     assert {row[:2] for row in kept} <= set(hard_rows()) and {value for row in kept for value in row[2:]} == {"mine"}
 
 
+def test_a_large_group_is_connected_without_most_of_its_comparisons(spark, monkeypatch):
+    draw, original = random.Random(2), words(150, 8)
+    # Each copy lacks two words, so none is another's twin. Those that lack more hang on by few links or none.
+    gaps = [draw.sample(range(150), n_gaps) for n_gaps in [2] * 500 + [5, 6, 7] * 10]
+    texts = [[word for place, word in enumerate(original) if place not in own] for own in gaps]
+    texts += [(original + words(150, 9))[start : start + 150] for start in range(12, 150, 12)]
+    rows = list(enumerate(map(" ".join, texts)))
+    expected, links = brute_force(rows)
+
+    verified, verify_tiles = [], tiles.verify_tiles
+
+    def recording(*arguments):
+        verified.append(verify_tiles(*arguments))
+        return verified[-1]
+
+    monkeypatch.setattr(tiles, "verify_tiles", recording)
+    found = JaccardJoin(documents(spark, rows), block_elements=1500).components().drop("representative").collect()
+    assert sorted(map(tuple, found)) == sorted(row[:3] for row in expected)
+    assert sum(row.n_links for forests in verified for row in forests.collect()) / 2 < len(links) / 3
+
+
 def test_the_documents_table(spark, medium_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(medium_dir, "documents")]
     assert Counter(map(tuple, jobs.near_duplicates(spark, medium_dir).collect())) == brute_force(rows)[0]
@@ -105,7 +126,7 @@ def test_the_documents_table(spark, medium_dir):
 
 def test_an_empty_table_under_other_settings(spark):
     join = JaccardJoin(documents(spark, []), Similarity(n_words=2, percent=50))
-    assert join.documents().isEmpty() and join.pairs().isEmpty()
+    assert join.documents().isEmpty() and join.components().isEmpty() and join.pairs().isEmpty()
 
 
 @settings(max_examples=400, deadline=None)
