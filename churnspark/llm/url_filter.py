@@ -9,7 +9,7 @@ meet the lists in an equi-join, and never one pattern after another.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnspark.llm.columns import let
+from churnspark.llm.columns import Carried, let
 from churnspark.operators.lookups import attach
 from churnspark.workspace import materialize
 
@@ -124,6 +124,19 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
+def drop_blocked(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The rows that ``judge_captures`` does not block, repeated ones included, with all their columns unchanged."""
+
+    def identity(page_id: Column, url: Column, fetched_at: Column) -> Column:
+        parts = page_id, url, fetched_at.cast("timestamp")
+        return F.struct(*[part.alias(name) for part, name in zip(parts, _CAPTURE)]).alias("capture")
+
+    blocked = judge_captures(captures, intervals).where("blocked").select(identity(*map(F.col, _CAPTURE)))
+    carried = Carried(captures)
+    rows = carried.rows.select("*", identity(*[carried[name] for name in _CAPTURE]))
+    return carried.restore(rows.join(blocked, "capture", "left_anti"), [])
+
+
 def _day(moment: Column) -> Column:
     return F.call_function("div", F.unix_micros(moment), F.lit(_MICROS_PER_DAY))
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from churnspark.llm.url_filter import judge_captures, validity_intervals
+from churnspark.llm.url_filter import drop_blocked, judge_captures, validity_intervals
 from churnspark.operators.lookups import BROADCAST_ROWS_SETTING
 from tests.llm.corpus import documents, with_clashing_columns
 
@@ -92,6 +92,16 @@ def test_against_replaying_the_lists_for_each_capture(spark, set_conf, broadcast
     assert verdicts == {page_id: replay(url, moment) for page_id, url, moment in captures}
 
 
+def test_captures_that_pass_keep_their_columns_and_their_repeats(spark):
+    intervals = validity_intervals(documents(spark, [("spam", "bad.example", "block", hour(10))], ENTRIES))
+    blocked = [(page_id, "http://bad.example/a", hour(11)) for page_id in (1, 1, None)]
+    passed = [(1, "http://bad.example/a", hour(9))] * 2 + [(None, None, None), (2, "http://bad.example/a", None)]
+    captures = with_clashing_columns(documents(spark, blocked + passed, CAPTURES).selectExpr("*", "'mine' AS capture"))
+    kept = drop_blocked(captures, intervals).collect()
+    assert Counter(row[:2] for row in kept) == Counter(row[:2] for row in passed)
+    assert list(kept[0].asDict()) == captures.columns and {value for row in kept for value in row[3:]} == {"mine"}
+
+
 def test_empty_lists_block_nothing_and_no_captures_give_no_rows(spark):
     assert [row[3:5] for row in judged(spark, [], [(1, "http://example.com/a", 0)])] == [(0, False)]
     assert not judged(spark, [("spam", "example.com", "block", 0)], [])
