@@ -7,9 +7,9 @@
 3. ``tiles`` joins the signatures and verifies each candidate pair on the 64-bit hashes of its shingles.
 4. Each tile passes on a spanning forest and its counts of links, and ``components`` connects the forests.
 
-Copies and twins cost nothing beyond their rows. Among n other near copies of one text, counting the links takes
-n * n / 2 comparisons, which are spread over tiles and never become rows. Components and deduplication need no
-counts: they connect a large group through a few of its blocks, and then compare it only with the sets outside.
+Copies and twins cost nothing beyond their rows. A large group of other near copies is first connected through a few
+of its sets. For components and deduplication, it is then compared only with the sets outside it. To count links,
+``cliques`` proves which of its members all link with each other, and only the rest are compared with everyone.
 """
 
 from collections.abc import Iterator
@@ -25,18 +25,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from churnspark.llm import tiles
 from churnspark.llm.batches import in_steps
+from churnspark.llm.cliques import clique_members
 from churnspark.llm.columns import Carried, utf8
 from churnspark.llm.components import connected_components
 from churnspark.llm.segments import Segmenter
 from churnspark.llm.shingles import bucket_count, shared_shingles, shingle_census, shingle_set, text_digest
 from churnspark.llm.tiles import BLOCK_ELEMENTS, NO_CROWD, Links
 from churnspark.operators.lookups import attach, salted_join
+from churnspark.operators.slices import first_rows
 from churnspark.session import task_count
 from churnspark.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Up to this many blocks of like sets, all their tiles cost less than connecting them in a pass of its own.
-_FEW_BLOCKS = 8
+_FEW_BLOCKS = 32
+_HUBS_PER_GROUP = 16
 _SET_FACTS = {"digest": pa.binary(), "first_id": pa.int64(), "n_copies": pa.int64(), "size": pa.int64()}
 _SETS = pa.schema(
     _SET_FACTS | {"n_elements": pa.int64(), "anchor": pa.int64(), "elements": pa.binary(), "n_sets": pa.binary()}
@@ -87,7 +90,7 @@ class JaccardJoin:
         return _per_document(self._counted)
 
     def components(self) -> DataFrame:
-        """The rows of ``documents`` without ``n_links``, which spares a large group most of its comparisons."""
+        """The rows of ``documents`` without ``n_links``, which spares a loose group most of its comparisons."""
         return _per_document(self._connected).drop("n_links")
 
     def pairs(self) -> DataFrame:
@@ -113,27 +116,43 @@ class JaccardJoin:
     @cached_property
     def _tiles(self) -> DataFrame:
         with _prompt_shuffle_cleanup(self._docs.sparkSession):
-            return tiles.candidate_tiles(self._nodes, self._segmenter)
+            return tiles.candidate_tiles(self._nodes, self._nodes, self._segmenter)
+
+    @cached_property
+    def _large_groups(self) -> DataFrame | None:
+        """A ``root`` for each ``node`` that a few verified links tie to a large group; None without such groups."""
+        numerous = self._nodes.where(F.col("n_own") > _FEW_BLOCKS)
+        if numerous.isEmpty():
+            return None
+        hubs = first_rows(numerous, _HUBS_PER_GROUP, by=["anchor"], order=["node"])
+        # Members that have lost their group's anchor lie under lighter ones, so those probe too.
+        heavy = self._nodes.where("n_own IS NOT NULL")
+        return connected_components(self._forests(heavy, tiles.candidate_tiles(heavy, hubs, self._segmenter)))
 
     @cached_property
     def _counted(self) -> DataFrame:
-        """The results from all links."""
+        """The results with every link counted."""
         with _prompt_shuffle_cleanup(self._docs.sparkSession):
-            return self._results(self._nodes, self._forests(self._nodes, self._tiles))
+            if self._large_groups is None:
+                return self._results(self._nodes, self._forests(self._nodes, self._tiles))
+            return self._results_around(clique_members(self._nodes, self._large_groups, self._percent))
 
     @cached_property
     def _connected(self) -> DataFrame:
-        """The results without the links inside crowds. The components are the same, but ``n_links`` falls short."""
-        numerous = self._nodes.where(F.col("n_own") > _FEW_BLOCKS)
-        if numerous.isEmpty():
-            return self._counted
+        """The results with the same components, where ``n_links`` is too high inside large groups."""
         with _prompt_shuffle_cleanup(self._docs.sparkSession):
-            roots = connected_components(self._forests(numerous, tiles.spanning_tiles(numerous, self._segmenter)))
-            nodes = materialize(tiles.with_crowds(self._nodes, roots, self._block_elements))
-            outside = self._forests(nodes, tiles.open_tiles(nodes, self._segmenter))
-            # Each crowd is a star around a negative number, which no set has.
-            inside = nodes.where(F.col("crowd") != NO_CROWD).selectExpr("node", "-crowd AS other", "0L AS n_links")
-            return self._results(nodes, outside.unionByName(inside))
+            return self._counted if self._large_groups is None else self._results_around(self._large_groups)
+
+    def _results_around(self, crowds: DataFrame) -> DataFrame:
+        """The results if the nodes of each large root in ``crowds`` all link. Every other candidate is verified."""
+        nodes = materialize(tiles.with_crowds(self._nodes, crowds, self._block_elements))
+        outside = self._forests(nodes, tiles.open_tiles(nodes, self._segmenter))
+        members = nodes.where(F.col("crowd") != NO_CROWD).select("node", "crowd", "n_copies")
+        totals = members.groupBy("crowd").agg(F.sum("n_copies").alias("n_in_crowd"))
+        # Each crowd is a star around a negative number, which no set has.
+        star = ("node", "-crowd AS other", "n_in_crowd - n_copies AS n_links")
+        inside = attach(members, totals, ["crowd"], spread_by="node").selectExpr(*star)
+        return self._results(nodes, outside.unionByName(inside))
 
     def _forests(self, nodes: DataFrame, candidates: DataFrame) -> DataFrame:
         schema = "node long, other long, n_links long"
@@ -205,7 +224,7 @@ def _shared_sets(texts: DataFrame, hopeful: DataFrame, similarity: Similarity, n
 
     def as_set(text: bytes, shared: bytes, **facts: object) -> dict:
         elements, n_sets = shared_shingles(shingle_set(text, similarity.n_words), shared, n_buckets)
-        summary = {"n_elements": len(elements), "anchor": int(elements[0]) // 2 if len(elements) else None}
+        summary = {"n_elements": len(elements), "anchor": _anchor(elements, n_sets) if len(elements) else None}
         return facts | summary | {"elements": elements.tobytes(), "n_sets": n_sets.tobytes()}
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,6 +245,12 @@ def _shared_sets(texts: DataFrame, hopeful: DataFrame, similarity: Similarity, n
     )
 
 
+def _anchor(elements: np.ndarray, n_sets: np.ndarray) -> int:
+    """The least element that is not far rarer than most, so that a copy's edits do not part it from its group."""
+    typical = np.partition(n_sets, len(n_sets) // 2)[len(n_sets) // 2]
+    return int(elements[np.argmax(n_sets >= typical / 8)]) // 2
+
+
 def _one_per_kind(sets: DataFrame) -> DataFrame:
     """The set with the smallest id among each group of twins, standing for the copies of them all."""
     first = F.min(F.struct("first_id", *[name for name in _SETS.names if name not in ("first_id", "n_copies")]))

@@ -5,8 +5,8 @@ with the sets that have it, and so have the probes. Two blocks that meet form a
 meetings and each set in them once, and verifies every candidate pair. A large group of near copies thus becomes
 many tiles of bounded size. How the blocks are formed affects only the cost.
 
-The tiles of such a group grow with the square of its blocks. Where only components are wanted, ``spanning_tiles``
-first connect most of it into a crowd, and ``open_tiles`` then leave out all pairs inside a crowd.
+The tiles of such a group grow with the square of its blocks. So once the pairs inside a crowd of its members are
+settled, ``open_tiles`` leaves them out.
 """
 
 import math
@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnspark.llm.segments import Segmenter
@@ -33,10 +33,20 @@ NO_CROWD = 0
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def as_sets(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The elements of each set in a binary column."""
+    return [np.frombuffer(own, np.uint64) for own in packed.to_pylist()]
+
+
+def block_of(node: Column | str) -> Column:
+    """The block that a node lies in."""
+    return F.shiftright(node, _PLACE_BITS)
+
+
 def with_nodes(sets: DataFrame, block_elements: int) -> DataFrame:
     """Add ``node``, a number made of the set's block and its place there. ``sets`` should be stored.
 
-    Sets with the same ``anchor``, their least element, stay together. Light anchors share blocks, and one that
+    Sets with the same ``anchor``, one of their elements, stay together. Light anchors share blocks, and one that
     outweighs half a block is dealt into blocks of its own; ``n_own`` is how many it fills, and null for the others.
     """
     weight = F.greatest("n_elements", F.lit(math.ceil(block_elements / _SETS_PER_BLOCK)))
@@ -59,19 +69,9 @@ def with_crowds(nodes: DataFrame, roots: DataFrame, block_elements: int) -> Data
     return with_nodes(materialize(rooted.drop("node", "n_own")), block_elements).withColumn("crowd", crowd).drop("root")
 
 
-def candidate_tiles(nodes: DataFrame, segmenter: Segmenter) -> DataFrame:
+def candidate_tiles(probing: DataFrame, indexed: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Each two blocks' ``meetings``: sets that probe with a signature, and sets that are indexed under it."""
-    return _as_tiles(_probes(nodes, segmenter).join(_index(nodes, segmenter).hint("merge"), "signature"))
-
-
-def spanning_tiles(nodes: DataFrame, segmenter: Segmenter) -> DataFrame:
-    """Only the meetings with the first block on either side of a signature, so one for each block that has it."""
-
-    def with_first(side: DataFrame, other_side: DataFrame, others: str) -> DataFrame:
-        return side.join(other_side.groupBy("signature").agg(F.min(others).alias(others)).hint("merge"), "signature")
-
-    probes, index = (side(nodes, segmenter).repartition("signature") for side in (_probes, _index))
-    return _as_tiles(with_first(probes, index, "holders").unionByName(with_first(index, probes, "probers")))
+    return _as_tiles(_probes(probing, segmenter).join(_index(indexed, segmenter).hint("merge"), "signature"))
 
 
 def open_tiles(nodes: DataFrame, segmenter: Segmenter) -> DataFrame:
@@ -111,7 +111,7 @@ def _index(nodes: DataFrame, segmenter: Segmenter, *labels: str) -> DataFrame:
     """The ``holders`` of each ``signature`` in each block."""
 
     def signatures(block: pa.Table) -> list[np.ndarray]:
-        return list(map(segmenter.index_signatures, _elements(block), block["size"].to_pylist()))
+        return list(map(segmenter.index_signatures, as_sets(block["elements"]), block["size"].to_pylist()))
 
     return _block_postings(nodes.select("node", "size", "elements", *labels), signatures, "holders", labels)
 
@@ -121,7 +121,7 @@ def _probes(nodes: DataFrame, segmenter: Segmenter, *labels: str) -> DataFrame:
 
     def signatures(block: pa.Table) -> list[np.ndarray]:
         n_sets = [np.frombuffer(own, np.float32) for own in block["n_sets"].to_pylist()]
-        return list(map(segmenter.probe_signatures, _elements(block), n_sets, block["size"].to_pylist()))
+        return list(map(segmenter.probe_signatures, as_sets(block["elements"]), n_sets, block["size"].to_pylist()))
 
     return _block_postings(nodes.select("node", "size", "elements", "n_sets", *labels), signatures, "probers", labels)
 
@@ -137,12 +137,11 @@ def _block_postings(
         return pa.table([*postings.columns, *repeated], ["signature", name, *labels])
 
     schema = ", ".join(["signature long", f"{name} array<long>", *[f"{label} long" for label in labels]])
-    by_block = nodes.withColumn("block", F.shiftright("node", _PLACE_BITS)).groupBy("block", *labels)
-    return by_block.applyInArrow(labelled, schema)
+    return nodes.withColumn("block", block_of("node")).groupBy("block", *labels).applyInArrow(labelled, schema)
 
 
 def _as_tiles(meetings: DataFrame) -> DataFrame:
-    blocks = [F.shiftright(F.col(side)[0], _PLACE_BITS) for side in ("probers", "holders")]
+    blocks = [block_of(F.col(side)[0]) for side in ("probers", "holders")]
     return materialize(
         meetings.where("size(probers) > 1 OR probers != holders")
         .groupBy(F.least(*blocks).alias("low"), F.greatest(*blocks).alias("high"))
@@ -150,10 +149,6 @@ def _as_tiles(meetings: DataFrame) -> DataFrame:
     )
 
 
-def _elements(sets: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(own, np.uint64) for own in sets["elements"].to_pylist()]
-
-
 def _postings(block: pa.Table, signatures_of_sets: list[np.ndarray]) -> pa.Table:
     """Each distinct signature of the block with the nodes that have it, ascending."""
     nodes = np.repeat(block["node"].to_numpy(), [len(own) for own in signatures_of_sets])
@@ -175,11 +170,11 @@ def _links(sets: pa.Table, meetings: pa.StructArray, percent: int) -> Links:
     met = np.zeros((len(nodes), len(nodes)), bool)
     for probers, holders in zip(*map(rows_of, meetings.flatten())):
         met[probers[:, None], holders] = True
-    # A pair is the business of its larger set, which is sure to find the other.
+    # A pair is verified once, from its larger set, whichever found the other.
     rank = np.argsort(np.argsort(sizes, kind="stable"))
-    met &= (rank[:, None] > rank) & (100 * sizes >= percent * sizes[:, None])
+    met = (met | met.T) & (rank[:, None] > rank) & (100 * sizes >= percent * sizes[:, None])
 
-    elements = _elements(sets)
+    elements = as_sets(sets["elements"])
     lengths = np.array([len(own) for own in elements])
     distinct, codes = np.unique(np.concatenate(elements), return_inverse=True)
     codes = np.split(codes, np.cumsum(lengths)[:-1])

@@ -114,8 +114,9 @@ def test_a_large_group_is_connected_without_most_of_its_comparisons(spark, monke
         return verified[-1]
 
     monkeypatch.setattr(tiles, "verify_tiles", recording)
-    found = JaccardJoin(documents(spark, rows), block_elements=1500).components().drop("representative").collect()
-    assert sorted(map(tuple, found)) == sorted(row[:3] for row in expected)
+    join = JaccardJoin(documents(spark, rows), block_elements=1500)
+    assert Counter(row[:4] for row in join.documents().collect()) == expected
+    assert sorted(row[:3] for row in join.components().collect()) == sorted(row[:3] for row in expected)
     assert sum(row.n_links for forests in verified for row in forests.collect()) / 2 < len(links) / 3
 
 
