@@ -5,13 +5,18 @@ out-of-fold predictions, so a later link learns how far to trust an earlier one
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+from churnspark.llm.presence import Presence
+
 _L1, _L2 = 0.02, 0.05
-_NEWTON_STEPS = 25
-_NEGLIGIBLE_WEIGHT = 0.02
+# A fit ends when the loss, which is a sum over all texts, has no steeper slope than this along any weight.
+_LEAST_SLOPE = _L1 / 4
+_NEGLIGIBLE_CURVATURE = 1e-4
 
 
 class Link(NamedTuple):
@@ -21,8 +26,9 @@ class Link(NamedTuple):
     intercept: float
     weights: np.ndarray
 
-    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.intercept + inputs @ self.weights)
+    def probabilities(self, present: Presence, earlier: np.ndarray) -> np.ndarray:
+        of_terms, of_earlier = np.split(self.weights, [present.n_terms])
+        return _sigmoid(self.intercept + present.sum_per_text(of_terms) + earlier @ of_earlier)
 
 
 class Chain(NamedTuple):
@@ -35,79 +41,123 @@ class Chain(NamedTuple):
     def categories(self) -> list[str]:
         return [link.category for link in self.links]
 
-    def predict(self, present: np.ndarray) -> np.ndarray:
+    def predict(self, present: Presence | np.ndarray) -> np.ndarray:
         """One column of probabilities per category, from a matrix that says which text has which term."""
-        inputs = present
-        for link in self.links:
-            inputs = np.column_stack([inputs, link.probabilities(inputs)])
-        return inputs[:, len(self.terms) :]
+        present = Presence.of(present)
+        chances = np.zeros((len(present.lengths), len(self.links)))
+        for place, link in enumerate(self.links):
+            chances[:, place] = link.probabilities(present, chances[:, :place])
+        return chances
+
+
+class _Design(NamedTuple):
+    """A fit's inputs: the terms, then a few ``dense`` columns, of which the last is the intercept's."""
 
+    present: Presence
+    dense: np.ndarray
 
-def presence(term_places: Sequence[Sequence[int]], n_terms: int) -> np.ndarray:
-    """The matrix that says which text has which term."""
-    present = np.zeros((len(term_places), n_terms), bool)
-    for row, places in zip(present, term_places):
-        row[places] = True
-    return present
+    def per_text(self, coefficients: np.ndarray) -> np.ndarray:
+        of_terms, of_dense = np.split(coefficients, [self.present.n_terms])
+        return self.present.sum_per_text(of_terms) + (self.dense * of_dense).sum(axis=1)
+
+    def per_input(self, of_texts: np.ndarray) -> np.ndarray:
+        return np.append(self.present.sum_per_term(of_texts), np.einsum("i,ij", of_texts, self.dense))
 
 
 def fit_links(
-    present: np.ndarray, labels: np.ndarray, folds: np.ndarray, categories: Sequence[str], chosen: np.ndarray
+    present: Presence | np.ndarray, labels: np.ndarray, folds: np.ndarray, categories: Sequence[str], chosen: np.ndarray
 ) -> tuple[tuple[Link, ...], np.ndarray]:
     """The links, and every example's out-of-fold probabilities. ``labels`` is NaN where one is unknown.
 
     ``chosen[category, fold]`` marks the terms that were selected without that fold's labels; its last entry marks
     those selected with all labels.
     """
-    n_folds = chosen.shape[1] - 1
+    present = Presence.of(present)
     links, held_out = [], np.zeros(labels.shape)
-    for place, category in enumerate(categories):
-        known = ~np.isnan(labels[:, place])
-        for fold in range(n_folds + 1):
-            inputs = np.column_stack([present[:, chosen[place, fold]], held_out[:, :place].astype(np.float32)])
-            training = known & (folds != fold)
-            intercept, weights = fit_logistic(inputs[training], labels[training, place])
-            held_out[folds == fold, place] = _sigmoid(intercept + inputs[folds == fold] @ weights)
-        all_weights = np.zeros(present.shape[1] + place)
-        all_weights[np.concatenate([chosen[place, n_folds], np.ones(place, bool)])] = weights
-        links.append(Link(category, intercept, all_weights))
+
+    def fit(place: int, fold: int) -> Link:
+        taught = ~np.isnan(labels[:, place]) & (folds != fold)
+        own = present.only(taught, chosen[place, fold])
+        return Link(categories[place], *fit_logistic(own, held_out[taught, :place], labels[taught, place]))
+
+    for place in range(len(categories)):
+        with ThreadPoolExecutor() as threads:
+            fitted = list(threads.map(partial(fit, place), range(chosen.shape[1])))
+        for fold, link in enumerate(fitted[:-1]):
+            held_out[folds == fold, place] = link.probabilities(present, held_out[:, :place])[folds == fold]
+        links.append(fitted[-1])
     return tuple(links), held_out
 
 
-def fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """An elastic-net logistic fit by reweighted Newton steps. Without two classes, it is the smoothed base rate.
+def fit_logistic(present: Presence, earlier: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """An elastic-net logistic fit by damped Newton steps. Without two classes, it is the smoothed base rate.
 
     The L1 part drives the weights of terms that merely happen to occur in a few positive texts to zero. Otherwise
-    they would add up in long texts, which have many terms, and condemn them for their length.
+    they would add up in long texts, which have many terms, and condemn them for their length. A weight stops at
+    zero instead of changing its sign, and may leave it again in any later step.
     """
-    positives, weights = labels.sum(), np.zeros(inputs.shape[1])
+    positives, weights = labels.sum(), np.zeros(present.n_terms + earlier.shape[1])
     intercept = float(np.log((positives + 0.5) / (len(labels) - positives + 1)))
     if not 0 < positives < len(labels):
         return intercept, weights
 
-    def loss(design: np.ndarray, coefficients: np.ndarray) -> float:
-        margins, own = design @ coefficients.astype(np.float32), coefficients[1:]
-        return np.sum(np.logaddexp(0, margins) - labels * margins) + _L1 * np.abs(own).sum() + _L2 * own @ own / 2
-
-    active = np.arange(inputs.shape[1])
-    design = np.column_stack([np.ones(len(labels), np.float32), inputs]).astype(np.float32)
-    coefficients, magnitudes = np.append(intercept, weights), np.ones(len(active))
-    for done in range(_NEWTON_STEPS):
-        chances = _sigmoid(design @ coefficients.astype(np.float32))
-        ridge = np.append(1e-6, _L2 + _L1 / magnitudes)
-        curved = design * np.sqrt(chances * (1 - chances))[:, None]
-        gradient = design.T @ (chances - labels).astype(np.float32) + ridge * coefficients
-        step = np.linalg.solve(curved.T @ curved + np.diag(ridge), gradient)
-        before = loss(design, coefficients)
-        while loss(design, coefficients - step) > before and np.abs(step).max() > 1e-3:
-            step /= 2
-        coefficients = coefficients - step
-        if done >= 3:
-            alive = np.append(True, np.abs(coefficients[1:]) > _NEGLIGIBLE_WEIGHT)
-            design, coefficients, active = design[:, alive], coefficients[alive], active[alive[1:]]
-        magnitudes = np.maximum(np.abs(coefficients[1:]), 0.5**done)
-    weights[active] = coefficients[1:]
-    return float(coefficients[0]), weights
+    design = _Design(present, np.column_stack([earlier, np.ones(len(labels))]))
+    lasso, ridge = np.append(weights + _L1, 0), np.append(weights + _L2, 0)
+
+    def loss(margins: np.ndarray, own: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, margins) - labels * margins) + np.sum(lasso * np.abs(own) + ridge * own**2 / 2)
+
+    coefficients, margins, damping = np.append(weights, intercept), np.full(len(labels), intercept), 1.0
+    while True:
+        chances = _sigmoid(margins)
+        gradient = design.per_input(chances - labels) + ridge * coefficients
+        signs = np.sign(np.where(coefficients != 0, coefficients, -gradient))
+        free = (coefficients != 0) | (np.abs(gradient) >= lasso)
+        slope = (gradient + lasso * signs) * free
+        if not np.abs(slope).max() > _LEAST_SLOPE:
+            return float(coefficients[-1]), coefficients[:-1]
+        step = _newton_step(design, chances * (1 - chances), ridge + damping, slope, free)
+        before, damping = loss(margins, coefficients), max(damping / 3, 1e-6)
+        while True:
+            moved = coefficients - step
+            moved[lasso * moved * signs < 0] = 0
+            margins = design.per_text(moved)
+            if not loss(margins, moved) > before:
+                break
+            step, damping = step / 2, damping * 3
+        coefficients = moved
+
+
+def _newton_step(
+    design: _Design, curvature: np.ndarray, ridge: np.ndarray, slope: np.ndarray, free: np.ndarray
+) -> np.ndarray:
+    """A step in the ``free`` weights by conjugate gradients, which need no matrix of all pairs of terms.
+
+    Texts that are already judged with certainty hardly bend the loss, so here they count only through ``slope``.
+    """
+    unsure = curvature >= _NEGLIGIBLE_CURVATURE * curvature.max()
+    design = _Design(design.present.only(unsure, free[: design.present.n_terms]), design.dense[unsure])
+    curvature = curvature[unsure]
+    total = curvature.sum() + ridge[-1]
+    means = np.append(design.per_input(curvature)[:-1] / total, 0)
+    spread = design._replace(dense=design.dense**2).per_input(curvature) - total * means**2 + ridge
+
+    def conditioned(residual: np.ndarray) -> np.ndarray:
+        # Centring the inputs keeps the common terms from all acting like the intercept.
+        scaled = (residual - means * residual[-1]) / spread * free
+        scaled[-1] -= np.sum(means * scaled)
+        return scaled
+
+    step, residual, direction = np.zeros(len(slope)), slope, conditioned(slope)
+    error = first_error = np.sum(residual * direction)
+    while error > first_error / 100:
+        bent = (design.per_input(curvature * design.per_text(direction)) + ridge * direction) * free
+        length = error / np.sum(direction * bent)
+        step, residual = step + length * direction, residual - length * bent
+        scaled, last_error = conditioned(residual), error
+        error = np.sum(residual * scaled)
+        direction = scaled + error / last_error * direction
+    return step
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

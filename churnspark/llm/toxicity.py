@@ -1,7 +1,7 @@
 """Toxicity categories from a classifier chain, trained on the corpus's own labels.
 
-Spark draws a bounded sample of labelled texts, counts their terms per label and fold, and keeps the most telling
-ones. The chain is fitted on the resulting small table of bits, and then scores every text where it lies.
+Spark draws a bounded sample of distinct labelled texts, counts their terms per label and fold, and keeps every term
+that is tied to a label. The chain is fitted on the resulting sparse table, and then scores every text where it lies.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnspark.functions.draws import random_fraction
-from churnspark.llm.classifier_chain import Chain, fit_links, presence
+from churnspark.llm.classifier_chain import Chain, fit_links
 from churnspark.llm.columns import Carried, utf8
+from churnspark.llm.presence import Presence
 from churnspark.operators.slices import first_rows
 from churnspark.workspace import collect_bounded, materialize, short_lived_scratch
 
@@ -29,10 +30,9 @@ _TEXTS_PER_STEP = 1024
 
 
 class Training(NamedTuple):
-    """The bounds of a fit. It holds ``max_examples`` rows of up to ``max_terms`` bits per category and fold."""
+    """The bounds of a fit. It holds up to ``max_examples`` distinct texts, each as the list of its telling terms."""
 
     max_examples: int = 20_000
-    max_terms: int = 256
     n_folds: int = 3
     seed: int = 0
 
@@ -58,21 +58,20 @@ def train_chain(
 ) -> Trained:
     """Fit one link for each of ``categories``, which are 0/1 columns of ``labels`` beside its ``doc_id``.
 
-    Of more than ``settings.max_examples`` labelled documents, that many are drawn by a hash of their id. A null
-    label leaves the document out of that link only. Repeated labels of a document count once, and 1 wins. A
-    category that lacks positives or negatives gets a constant link, which without positives rejects nothing.
+    Repeated labels of a document count once, and 1 wins. Copies of a text count once too, with the label that most
+    of them have, or 1 in a tie. Of more than ``settings.max_examples`` distinct texts, that many are drawn by a hash
+    of their first id. A null label leaves the document out of that link only. A category that lacks positives or
+    negatives gets a constant link, which without positives rejects nothing.
     """
     with short_lived_scratch(docs.sparkSession):
         examples = materialize(_examples(docs, labels, categories, settings))
-        telling = _telling_terms(examples, len(categories), settings)
-        terms = sorted({term for _, _, term in telling})
-        rows = sorted(collect_bounded(_as_bits(examples, terms), settings.max_examples, "training examples"))
-
-    chosen = np.zeros((len(categories), settings.n_folds + 1, len(terms)), bool)
-    for category, fold, term in telling:
-        chosen[category, fold, terms.index(term)] = True
-    bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8).reshape(len(rows), (len(terms) + 7) // 8)
-    present = np.unpackbits(bits, axis=1)[:, : len(terms)].astype(bool)
+        telling = sorted(_telling_terms(examples, len(categories), settings).collect())
+        terms = [row.term for row in telling]
+        rows = sorted(collect_bounded(_as_places(examples, terms), settings.max_examples, "training examples"))
+
+    passed = np.array([row.passed for row in telling], bool)
+    chosen = passed.T.reshape(len(categories), settings.n_folds + 1, len(terms))
+    present = Presence.from_places([np.frombuffer(row.places, _place_type(terms)) for row in rows], len(terms))
     known = np.array([row.labels for row in rows], float).reshape(len(rows), len(categories))
 
     links, held_out = fit_links(present, known, np.array([row.fold for row in rows]), categories, chosen)
@@ -91,9 +90,9 @@ def category_probabilities(text: Column | str, chain: Chain) -> Column:
         for texts in batches:
             for first in range(0, len(texts), _TEXTS_PER_STEP):
                 found = (terms_of(own.as_py()) & wanted for own in texts.slice(first, _TEXTS_PER_STEP))
-                places = [[place_of[term] for term in own] for own in found]
+                places = [sorted(map(place_of.get, own)) for own in found]
                 # Rounded, because the last bits of a matrix product depend on a row's place in its batch.
-                chances = chain.predict(presence(places, len(wanted))).round(9)
+                chances = chain.predict(Presence.from_places(places, len(wanted))).round(9)
                 yield pa.StructArray.from_arrays(list(chances.T), chain.categories)
 
     return predict(utf8(text))
@@ -123,7 +122,7 @@ def _exceeds(chances: Column, thresholds: Mapping[str, float]) -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: Training) -> DataFrame:
-    """The sample as ``doc_id``, ``fold``, ``labels`` and ``terms``. Copies of a text share their fold."""
+    """The sample as ``text_hash``, ``fold``, ``labels`` and ``terms``, with one row for each distinct text."""
 
     @F.arrow_udf("array<string>")
     def all_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -133,36 +132,47 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], set
                 yield pa.array([list(terms_of(own.as_py())) for own in step], pa.list_(pa.string()))
 
     flags = F.array(*[F.max((F.col(name).cast("double") > 0).cast("int")) for name in categories])
+    majority = F.array(*[(F.avg(F.col("labels")[place]) >= 0.5).cast("int") for place in range(len(categories))])
+    texts = docs.select("doc_id", utf8("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     known = materialize(
-        labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-        .groupBy("doc_id")
+        texts.select("doc_id", "text_hash")
+        .join(labels.select("doc_id", *categories), "doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(flags.alias("labels"))
+        .groupBy("text_hash")
+        .agg(F.min("doc_id").alias("doc_id"), majority.alias("labels"))
         .where(F.exists("labels", lambda flag: flag.isNotNull()))
     )
     # The lowest draws are all but sure to lie below this bound, which spares the final sort the other rows.
     draw, bound = random_fraction("doc_id", settings.seed, "examples"), 2 * settings.max_examples + 100
-    sample = known.where(draw * known.count() < bound).orderBy(draw, "doc_id").limit(settings.max_examples)
-    labelled = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
-    one_per_id = first_rows(labelled, 1, by=["doc_id"], order=[F.xxhash64("text")])
+    sample = known.where(draw * known.count() < bound).orderBy(draw, "text_hash").limit(settings.max_examples)
+    labelled = texts.join(F.broadcast(sample), ["doc_id", "text_hash"])
+    one_per_text = first_rows(labelled, 1, by=["text_hash"], order=["doc_id"])
     fold = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), F.lit(settings.n_folds)).alias("fold")
-    return one_per_id.select("doc_id", fold, "labels", all_terms("text").alias("terms"))
+    return one_per_text.select("text_hash", fold, "labels", all_terms("text").alias("terms"))
+
+
+def _place_type(terms: Sequence[str]) -> np.dtype:
+    return np.min_scalar_type(len(terms))
 
 
-def _as_bits(examples: DataFrame, terms: list[str]) -> DataFrame:
-    """The examples with one bit for each of ``terms`` in place of their own terms."""
-    place_of = {term: place for place, term in enumerate(terms)}
+def _as_places(examples: DataFrame, terms: list[str]) -> DataFrame:
+    """The examples with the ascending places that their terms have in ``terms``, instead of the terms themselves."""
+    place_of, kind = {term: place for place, term in enumerate(terms)}, _place_type(terms)
 
     @F.arrow_udf("binary")
     def packed(own_terms: pa.Array) -> pa.Array:
-        places = [[place_of[term] for term in own.as_py()] for own in own_terms]
-        return pa.array(map(bytes, np.packbits(presence(places, len(terms)), axis=1)), pa.binary())
+        places = (sorted(place_of[term] for term in own.as_py() if term in place_of) for own in own_terms)
+        return pa.array([np.array(own, kind).tobytes() for own in places], pa.binary())
 
-    wanted = F.split(F.lit(" ".join(terms)), " ")
-    return examples.select("doc_id", packed(F.array_intersect("terms", wanted)).alias("bits"), "fold", "labels")
+    return examples.select("text_hash", packed("terms").alias("places"), "fold", "labels")
 
 
-def _telling_terms(examples: DataFrame, n_categories: int, settings: Training) -> list[tuple[int, int, str]]:
-    """The best terms as ``(category, fold left out, term)``; the fold after the last leaves nothing out."""
+def _telling_terms(examples: DataFrame, n_categories: int, settings: Training) -> DataFrame:
+    """Every ``term`` with enough evidence, and whether it ``passed`` for each category and fold left out.
+
+    The fold after the last leaves nothing out.
+    """
     cases = [(category, fold) for category in range(n_categories) for fold in range(settings.n_folds + 1)]
     counts = [
         F.expr(f"count_if(labels[{category}] = {label} AND fold != {fold}) AS n_{category}_{fold}_{label}")
@@ -171,23 +181,21 @@ def _telling_terms(examples: DataFrame, n_categories: int, settings: Training) -
     ]
     totals = examples.agg(*counts).first()
 
-    def evidence(category: int, fold: int) -> str:
+    def has_evidence(category: int, fold: int) -> str:
         negatives, positives = (f"n_{category}_{fold}_{label}" for label in (0, 1))
         with_term = _log_likelihood(negatives, positives)
         without = _log_likelihood(f"({totals[negatives]} - {negatives})", f"({totals[positives]} - {positives})")
         gain = f"2 * ({with_term} + {without} - {_log_likelihood(totals[negatives], totals[positives])})"
-        return f"named_struct('category', {category}, 'fold', {fold}, 'evidence', {gain})"
+        return f"{gain} >= {_LEAST_EVIDENCE}"
 
-    scored = (
+    return (
         examples.select("fold", "labels", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n_texts"), *counts)
         .where("n_texts > 1")
-        .selectExpr("term", f"inline(array({', '.join(evidence(*case) for case in cases)}))")
-        .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .selectExpr("term", f"array({', '.join(has_evidence(*case) for case in cases)}) AS passed")
+        .where(F.array_contains("passed", True))
     )
-    best = first_rows(scored, settings.max_terms, by=["category", "fold"], order=[F.desc("evidence"), "term"])
-    return collect_bounded(best.select("category", "fold", "term"), len(cases) * settings.max_terms, "terms")
 
 
 def _log_likelihood(negatives: str | int, positives: str | int) -> str:

@@ -59,6 +59,41 @@ def test_held_out_accuracy_on_the_documents_table(spark, large_dir):
     assert outcomes[0, True] <= 0.005 * outcomes[0, False]
 
 
+def test_every_term_with_evidence_is_learned(spark):
+    # Each 'z' with a number is a made-up stand-in for an insult.
+    insults = [f"z{number:03d}" for number in range(400)]
+    texts = [f"{prose(5, seed)} {insult}" for seed, insult in enumerate(insults * 8 + [""] * 8000)]
+    labels = documents(spark, [(doc_id, int(doc_id < 3200), 0) for doc_id in range(len(texts))], LABELS)
+    chain, _ = train_chain(documents(spark, enumerate(texts)), labels, ["insult"])
+    unseen = [f"{prose(5, 20_000 + seed)} {insult}" for seed, insult in enumerate(insults + [""] * 100)]
+    kept = drop_toxic(documents(spark, enumerate(unseen)), chain, {"insult": 0.5})
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(400, 500))
+
+
+def test_copies_take_one_place_in_the_sample_with_the_label_of_most(spark):
+    # 'Blargh' is a made-up stand-in for an insult.
+    rows = [(doc_id, prose(60, doc_id) + " blargh" * (doc_id < 30), int(doc_id < 30)) for doc_id in range(100)]
+    copies = [(doc_id, rows[-1][1], int(doc_id == 100)) for doc_id in range(100, 3000)]
+    tables = (documents(spark, own, "doc_id long, text string, insult int") for own in (rows, rows + copies))
+    plain, crowded = (train_chain(own, own, ["insult"], Training(max_examples=100)).chain for own in tables)
+    assert "blargh" in crowded.terms and crowded.terms == plain.terms
+    assert crowded.links[0].weights == pytest.approx(plain.links[0].weights)
+
+
+@pytest.mark.parametrize("ending", ["", " page {}"], ids=["exact", "near"])
+def test_recall_holds_when_copies_of_a_clean_text_are_a_third_of_the_labels(spark, large_dir, ending):
+    labels, docs = read_rows(large_dir, "labels"), load_documents(spark, large_dir).select("doc_id", "text")
+    taught = [(row["doc_id"], 1 - row["quality"], row["toxic"]) for row in labels[1000:]]
+    clean = docs.where("doc_id = 1070").first().text
+    copies = [(10**9 + number, clean + ending.format(number)) for number in range(len(taught) // 2)]
+    marks = documents(spark, taught + [(doc_id, 0, 0) for doc_id, _ in copies], "doc_id long, spam int, toxic int")
+    chain, _ = train_chain(docs.union(documents(spark, copies)), marks, jobs.CHAIN_CATEGORIES)
+    rejected = dict(with_toxicity(docs, chain, jobs.TOXICITY_THRESHOLDS).select("doc_id", "rejected").collect())
+    outcomes = Counter((row["toxic"], rejected[row["doc_id"]]) for row in labels[:1000])
+    assert outcomes[1, True] / (outcomes[1, True] + outcomes[1, False]) > 0.87
+    assert outcomes[0, True] <= 0.005 * outcomes[0, False]
+
+
 def test_a_later_link_learns_from_out_of_fold_predictions_of_the_earlier():
     draw = np.random.default_rng(0)
     first = draw.random(600) < 0.4
