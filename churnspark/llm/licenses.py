@@ -3,7 +3,8 @@
 Every run of k words in a document is hashed and joined to the places where templates have that run. A hit at
 word ``p`` of the document and word ``t`` of a template votes for the diagonal ``p - t``: a verbatim copy puts
 all its votes on one diagonal, and each inserted or dropped word moves the rest to a neighbouring one. So near
-diagonals are merged into a span, which is then verified against its template.
+diagonals are merged into a band. Every run of a band's diagonals is verified against the template, so that stray
+votes nearby cannot hide a match, and the best runs become spans.
 """
 
 import re
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnspark.llm.columns import ascii_lower, literal_table, or_empty, words_of
+from churnspark.llm.columns import ascii_lower, let, literal_table, or_empty, words_of
 from churnspark.llm.license_templates import TEMPLATES, Template
 
 # Digits, small letters and everything beyond ASCII.
@@ -21,7 +22,6 @@ MAX_TEMPLATE_WORDS = 1_000_000
 
 # Names of two or three words vote with pairs. Longer templates use runs that ordinary prose seldom has.
 _SHORT_GRAM, _LONG_GRAM = 2, 4
-_MAX_DIAGONAL_STEP = 8
 _DOCUMENT = ("doc_id", "text_hash", "n_words")
 
 
@@ -38,7 +38,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     spans = _verified_spans(_merge_diagonals(_votes(docs, _template_grams(docs.sparkSession, templates))))
     return (
         spans.groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"), F.sum("n_copies").cast("int").alias("n_copies"))
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
+            F.sum("n_copies").cast("int").alias("n_copies"),
+        )
         .select("doc_id", "n_words", F.explode(F.array_repeat("spans", "n_copies")).alias("spans"))
     )
 
@@ -55,14 +58,14 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
             "label": template.label,
             "length": len(words),
             "k": _LONG_GRAM if len(words) >= _LONG_GRAM else _SHORT_GRAM,
-            "step": min(int(len(words) * (1 - template.min_score)), _MAX_DIAGONAL_STEP),
+            "step": _widest_step(len(words), template.min_score),
             "min_score": template.min_score,
         }
         records.append({"template": about, "words": words})
     if sum(len(record["words"]) for record in records) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Expected at most {MAX_TEMPLATE_WORDS} words of templates")
 
-    about_type = "struct<name string, label string, length int, k int, step int, min_score double>"
+    about_type = "struct<name string, label string, length int, k int, step long, min_score double>"
     return (
         literal_table(spark, records, f"template {about_type}, words array<string>")
         .selectExpr("*", "explode(sequence(0, template.length - template.k)) AS template_place")
@@ -72,6 +75,12 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
     )
 
 
+def _widest_step(length: int, min_score: float) -> int:
+    """The most words that can be inserted into a template that still matches. Fewer than that can be dropped."""
+    longest = round(length / min_score)
+    return longest - length - (length / longest < min_score)
+
+
 def _votes(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
     """The template places that vote for each diagonal. A row without a template counts a document's copies."""
     text = or_empty("text")
@@ -109,24 +118,51 @@ def _merge_diagonals(votes: DataFrame) -> DataFrame:
     """Join the diagonals of a template that lie within its step of each other."""
     ascending = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(ascending) > F.col("template.step")
+    diagonal = F.struct(
+        "diagonal",
+        F.expr("bigint(diagonal + array_min(voters)) AS first_word"),
+        F.expr("bigint(diagonal + array_max(voters) + template.k - 1) AS last_word"),
+        F.expr("array_distinct(flatten(transform(voters, at -> sequence(at, at + template.k - 1)))) AS covered"),
+    )
     return (
         votes.repartition(*_DOCUMENT)
         .withColumn("apart", apart)
         .withColumn("band", F.count_if("apart").over(ascending))
         .groupBy(*_DOCUMENT, "template", "band")
-        .agg(
-            F.min(F.col("diagonal") + F.array_min("voters")).cast("long").alias("first_word"),
-            F.max(F.col("diagonal") + F.array_max("voters") + F.col("template.k") - 1).cast("long").alias("last_word"),
-            F.flatten(F.collect_list("voters")).alias("voters"),
-            F.sum("n_copies").alias("n_copies"),
-        )
+        .agg(F.sort_array(F.collect_list(diagonal)).alias("diagonals"), F.sum("n_copies").alias("n_copies"))
     )
 
 
 def _verified_spans(bands: DataFrame) -> DataFrame:
-    """A ``span`` for each band whose words, compared as text, cover enough of its template; else null."""
-    covered = F.expr("size(array_distinct(flatten(transform(voters, at -> sequence(at, at + template.k - 1)))))")
-    scored = bands.withColumn("score", covered / F.expr("greatest(template.length, last_word - first_word + 1)"))
-    span = F.struct("first_word", "last_word", F.col("template.name").alias("template"), "template.label", "score")
-    verified = F.when(F.col("score") >= F.col("template.min_score"), span)
-    return scored.select(*_DOCUMENT, "n_copies", verified.alias("span"))
+    """Each band's ``spans``: the runs of its diagonals whose words, compared as text, cover enough of its template.
+
+    Of runs that share a diagonal, the one with the best score counts, and then the narrowest.
+    """
+    length = F.col("template.length")
+    # Diagonals that lie further apart than this make a span too long to match.
+    reach = 2 * length + F.col("template.step")
+
+    def scored(run: Column) -> Column:
+        low, high = F.array_min(run["diagonal"]), F.array_max(run["diagonal"])
+        first, last = F.array_min(run["first_word"]), F.array_max(run["last_word"])
+        score = F.size(F.array_distinct(F.flatten(run["covered"]))) / F.greatest(length, last - first + 1)
+        fields = {"score": score, "narrowness": low - high, "low": low, "high": high, "first": first, "last": last}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def matches_from(start: Column, place: Column) -> Column:
+        following = F.slice("diagonals", place + 1, F.least(reach + 1, F.size("diagonals")).cast("int"))
+        ends = F.filter(following, lambda end: end["diagonal"] - start["diagonal"] <= reach)
+        runs = F.transform(ends, lambda _, more: let(F.slice("diagonals", place + 1, more + 1), scored))
+        return F.filter(runs, lambda run: run["score"] >= F.col("template.min_score"))
+
+    def add_if_apart(kept: Column, run: Column) -> Column:
+        overlaps = F.exists(kept, lambda other: (other["low"] <= run["high"]) & (run["low"] <= other["high"]))
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, run))
+
+    def as_span(run: Column) -> Column:
+        words = run["first"].alias("first_word"), run["last"].alias("last_word")
+        return F.struct(*words, F.col("template.name").alias("template"), "template.label", run["score"].alias("score"))
+
+    matches = F.sort_array(F.flatten(F.transform("diagonals", matches_from)), asc=False)
+    best = let(matches, lambda ranked: F.aggregate(ranked, F.slice(ranked, 1, 0), add_if_apart))
+    return bands.select(*_DOCUMENT, "n_copies", F.transform(best, as_span).alias("spans"))

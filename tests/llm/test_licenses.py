@@ -52,6 +52,24 @@ def test_an_edited_notice_is_one_span_and_scraps_of_it_are_none(spark):
     assert [row.spans for row in scanned[2:]] == [[], [], []]
 
 
+def test_a_notice_is_found_across_any_gap_that_its_score_allows(spark):
+    notice = re.findall("[a-z]+", NOTICES[0].text.lower())
+    assert len(notice) == 49
+    texts = [notice[:24] + ["filler"] * gap + notice[24:] for gap in range(34)] + [notice[:15] + notice[34:]]
+    scanned = scan_licenses(documents(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id").collect()
+    found = [[(span.first_word, span.last_word, span.score) for span in row.spans] for row in scanned]
+    assert found == [*[[(0, 48 + gap, 49 / (49 + gap))] for gap in range(33)], [], [(0, 29, 30 / 49)]]
+
+
+def test_scraps_nearby_neither_hide_a_notice_nor_join_two(spark):
+    notice = re.findall("[a-z]+", NOTICES[0].text.lower())
+    edited, scraps = notice[:24] + ["filler"] * 20 + notice[24:], notice[-4:] * 15
+    texts = [notice + scraps, edited + scraps, notice + scraps + notice[:4] * 15 + notice]
+    scanned = scan_licenses(documents(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id").collect()
+    found = [[(span.first_word, span.last_word, span.score) for span in row.spans] for row in scanned]
+    assert found == [[(0, 48, 1)], [(0, 68, 49 / 69)], [(0, 48, 1), (169, 217, 1)]]
+
+
 def test_each_notice_is_recognized_as_its_own_license(spark):
     scanned = scan_licenses(documents(spark, enumerate(notice.text for notice in NOTICES))).orderBy("doc_id")
     assert [{span.label for span in row.spans} for row in scanned.collect()] == [{notice.label} for notice in NOTICES]
