@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getFileStatus(location).getModificationTime()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under ``path``."""
     filesystem, location = locate(spark, path)

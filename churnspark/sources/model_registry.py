@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from churnspark.model import ChurnModel
 from churnspark.operators.trees import TreeModel
 from churnspark.sources import files
-from churnspark.sources.model_store import FEATURES_FILE, MODEL_FILE, load_model, save_model
+from churnspark.sources.model_store import FEATURES_FILE, MODEL_FILE, find_part, load_model, save_model
 from churnspark.sources.progress import Progress
 from churnspark.sources.tree_store import ENSEMBLE_FILE, load_trees
 
@@ -58,7 +58,9 @@ def load_any_model(spark: SparkSession, folder: str) -> AnyModel:
 
     It fails if the folder is incomplete, or holds none or several of these.
     """
-    kinds = set(files.list_names(spark, folder)) & {MODEL_FILE, ENSEMBLE_FILE, DECISIONS_FOLDER}
+    kinds = set(files.list_names(spark, folder)) & {ENSEMBLE_FILE, DECISIONS_FOLDER}
+    if find_part(spark, folder, MODEL_FILE):
+        kinds.add(MODEL_FILE)
     if kinds == {MODEL_FILE}:
         return load_model(spark, folder)
     if kinds == {ENSEMBLE_FILE}:

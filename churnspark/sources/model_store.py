@@ -3,22 +3,26 @@
 A logistic model's folder holds three readable JSON files: ``features.json`` with the ordered feature list,
 ``scaler.json`` with medians, means and scales, and ``model.json`` with the weights. The last one is written
 last and carries a fingerprint of all three, so a half-finished save or a mix of two saves does not load.
+
+Spark's writer cannot name files, so an export of many models puts each document in ``export=<time>/file=<name>``
+inside its model's folder. An export deletes nothing; the save or export that was written last counts.
 """
 
 import hashlib
 import json
+import time
 from dataclasses import asdict
 from itertools import groupby
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnspark.functions.scores import QUALITY_MEASURES
 from churnspark.model import ChurnModel, FeatureOptions, Term
 from churnspark.operators.scaling import Scaler
-from churnspark.schema import MODEL_IN_USE
+from churnspark.schema import MODEL_IN_USE, ddl
 from churnspark.sources import files
 from churnspark.sources.tables import load_table
 from churnspark.workspace import collect_bounded, local_table
@@ -30,6 +34,7 @@ METRICS_FILE = "metrics.json"
 MAX_MODEL_ROWS = 100_000
 
 _SCALER_KEYS = ("features", "feature_means", "feature_scales")
+_EXPORT_KEYS = ("model", "export", "file")
 
 
 def save_model(spark: SparkSession, model: ChurnModel, folder: str) -> None:
@@ -65,8 +70,30 @@ def load_model(spark: SparkSession, folder: str) -> ChurnModel:
     return ChurnModel(tuple(Term(*term) for term in terms), weights["intercept"], options)
 
 
-def read_model_folders(spark: SparkSession, pattern: str) -> DataFrame:
-    """The logistic models in the folders that match ``pattern``, as a ``folder`` name and the lists of each.
+def export_models(models: DataFrame, root: str) -> str:
+    """Have Spark write each row of ``model_lists`` into ``root/model=<name>``, and return the export's name."""
+
+    @F.pandas_udf("string")
+    def fingerprint(features: pd.Series, scaler: pd.Series, weights: pd.Series) -> pd.Series:
+        return pd.Series([_fingerprint(*map(json.loads, texts)) for texts in zip(features, scaler, weights)])
+
+    def lists(*fields: str) -> list[Column]:
+        return [F.col(f"terms.{field}").alias(f"{field}s") for field in fields]
+
+    options = F.struct(*[F.lit(value).alias(name) for name, value in asdict(FeatureOptions()).items()])
+    weights = F.struct(*lists("coefficient", "background_mean"), "intercept", options.alias("feature_options"))
+    features = F.to_json("terms.feature")
+    scaler = F.to_json(F.struct(*lists("feature", "train_median", "feature_mean", "feature_scale")))
+    signed = F.to_json(weights.withField("fingerprint", fingerprint(features, scaler, F.to_json(weights))))
+    documents = F.create_map(F.lit(FEATURES_FILE), features, F.lit(SCALER_FILE), scaler, F.lit(MODEL_FILE), signed)
+    export = str(time.time_ns())
+    rows = models.select(F.url_encode("model_name"), F.lit(export), F.explode(documents)).toDF(*_EXPORT_KEYS, "value")
+    rows.write.mode("append").partitionBy(*_EXPORT_KEYS).text(root, compression="none")
+    return export
+
+
+def read_exported_models(spark: SparkSession, root: str, export: str) -> DataFrame:
+    """The models of one export, as a ``model_name`` and the lists of each.
 
     Reading fails if a folder lacks a file or its files do not match.
     """
@@ -81,21 +108,22 @@ def read_model_folders(spark: SparkSession, pattern: str) -> DataFrame:
 
     parts = {"features": FEATURES_FILE, "scaler": SCALER_FILE, "weights": MODEL_FILE}
     texts = (
-        spark.read.text(f"{pattern}/{{{','.join(parts.values())}}}", wholetext=True)
-        .selectExpr("url_decode(split_part(_metadata.file_path, '/', -2)) AS folder", "_metadata.file_name", "value")
-        .groupBy("folder")
-        .agg(*[F.max(F.when(F.col("file_name") == name, F.col("value"))).alias(part) for part, name in parts.items()])
+        spark.read.schema(ddl(dict.fromkeys(["value", *_EXPORT_KEYS], "string")))
+        .option("basePath", root)
+        .text(f"{root}/model=*/export={export}")
+        .groupBy(F.url_decode(F.coalesce("model", F.lit(""))).alias("model_name"))
+        .agg(*[F.max(F.when(F.col("file") == name, F.col("value"))).alias(part) for part, name in parts.items()])
     )
-    mismatch = F.format_string("The model, scaler and feature list in %s do not match", "folder")
+    mismatch = F.format_string("The model, scaler and feature list of %s do not match", "model_name")
     return (
         texts.where(F.when(belong_together(*parts), True).otherwise(F.raise_error(mismatch)))
         .select(
-            "folder",
+            "model_name",
             F.from_json("features", "array<string>").alias("features"),
             F.from_json("scaler", lists("train_medians", "feature_means", "feature_scales")).alias("s"),
             F.from_json("weights", lists("coefficients", "background_means") + ", intercept double").alias("w"),
         )
-        .select("folder", "features", "s.*", "w.*")
+        .select("model_name", "features", "s.*", "w.*")
     )
 
 
@@ -110,11 +138,22 @@ def load_scaler(spark: SparkSession, folder: str) -> Scaler:
     return Scaler(*(tuple(saved[key]) for key in _SCALER_KEYS))
 
 
+def find_part(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of the JSON file ``name`` that was last saved or exported to a model folder, if there is one."""
+    exports = [entry for entry in files.list_names(spark, folder) if entry.startswith("export=")]
+    homes = [f"{folder}/{export}/file={name}" for export in exports[-1:]]
+    paths = [f"{home}/{part}" for home in homes for part in files.list_names(spark, home)]
+    if files.exists(spark, f"{folder}/{name}"):
+        paths.append(f"{folder}/{name}")
+    return max(paths, key=lambda path: files.modified_at(spark, path), default=None)
+
+
 def read_part(spark: SparkSession, folder: str, name: str) -> Any:
     """One JSON file of a model folder."""
-    if not files.exists(spark, f"{folder}/{name}"):
+    path = find_part(spark, folder, name)
+    if path is None:
         raise FileNotFoundError(f"The model folder {folder} lacks {name}")
-    return files.read_json(spark, f"{folder}/{name}")
+    return files.read_json(spark, path)
 
 
 def save_metrics(report: DataFrame, folder: str) -> DataFrame:

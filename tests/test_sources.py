@@ -1,6 +1,7 @@
 """Files come back as they were written, and bad ones are refused or quarantined."""
 
 import random
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -8,9 +9,10 @@ import pandas as pd
 import pytest
 
 from churnspark import workspace
-from churnspark.plans import intake, preparation
+from churnspark.plans import intake, preparation, training
 from churnspark.sources import files
 from churnspark.sources.csv_tables import read_csv, read_price_index_csv, write_csv
+from churnspark.sources.model_registry import load_any_model
 from churnspark.sources.model_store import load_model, load_scaler, save_model, saved_model
 from churnspark.sources.panel_csv import ingest_lines, parse_lines, read_lines
 from churnspark.sources.tables import load_table, write_table
@@ -140,6 +142,20 @@ def test_a_model_folder_must_be_complete_and_of_one_save(spark, odd_dir, tmp_pat
         load_model(spark, str(tmp_path))
 
 
+def test_spark_writes_exported_models_and_the_last_save_counts(spark, small_dir, tmp_path, monkeypatch):
+    model, root, names = saved_model(spark, small_dir), f"{tmp_path}/out", ["", "007", "a/b=é +%*", "current"]
+    rows = load_table(spark, small_dir, "saved_models").where("model_name = 'current'").toPandas()
+    pd.concat(rows.assign(model_name=name) for name in names).to_parquet(tmp_path / "saved_models.parquet", index=False)
+    monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", None)
+    other, folder = replace(model, intercept=9.0), f"{root}/model=current"
+    for _ in range(2):
+        save_model(spark, other, folder)
+        assert load_model(spark, folder) == other
+        exported = training.export_saved_models(spark, str(tmp_path), root)
+        assert sorted(row.model_name for row in exported.collect()) == names
+        assert load_model(spark, folder) == load_any_model(spark, f"{root}/model=007") == model
+
+
 def test_a_saved_scaler_comes_back_exactly(spark, odd_dir, tmp_path):
     stats = preparation.scaler_stats(spark, odd_dir, str(tmp_path)).orderBy("feature_position").drop("feature_position")
     assert list(zip(*load_scaler(spark, str(tmp_path)))) == list(map(tuple, stats.collect()))
