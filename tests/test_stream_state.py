@@ -30,3 +30,7 @@ def check_shared_keys(spark, tmp_path, monkeypatch):
 
 def test_alerts_need_no_state_key_per_customer(check_shared_keys):
     check_shared_keys(feed.stream_first_churn, "alerts", feed_sql.CHURN_ALERTS)
+
+
+def test_scores_need_no_state_key_per_customer(check_shared_keys):
+    check_shared_keys(customers.stream_churn_scores, "scores", customers_sql.LATEST_SCORES)
