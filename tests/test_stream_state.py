@@ -34,3 +34,7 @@ def test_alerts_need_no_state_key_per_customer(check_shared_keys):
 
 def test_scores_need_no_state_key_per_customer(check_shared_keys):
     check_shared_keys(customers.stream_churn_scores, "scores", customers_sql.LATEST_SCORES)
+
+
+def test_trends_need_no_state_key_per_customer(check_shared_keys):
+    check_shared_keys(customers.stream_trend_state, "trends", customers_sql.CUSTOMER_TRENDS)
