@@ -29,3 +29,10 @@ def test_a_large_table_takes_half_the_space_and_reads_back_the_same(spark, odd_d
     assert packed < plain / 2
     assert_same_rows(read_csv(spark, f"{tmp_path}/large", panel.schema).toArrow(), panel.toArrow())
     pd.testing.assert_frame_equal(read_compressed(tmp_path / "large"), read_csv_folder(tmp_path / "small"))
+
+
+def test_inference_describes_its_compressed_outputs(spark, odd_dir, tmp_path, all_tables_large):
+    summary = inference.run_inference(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(summary, inference_sql.PUBLISHED_OUTPUT_SUMMARY, odd_dir)
+    features, scored, future = (read_compressed(tmp_path / name) for name in ("features", "scored", "future"))
+    assert set(future.row_id) < set(scored.row_id) == set(features.row_id)
