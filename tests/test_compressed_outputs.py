@@ -36,3 +36,10 @@ def test_inference_describes_its_compressed_outputs(spark, odd_dir, tmp_path, al
     assert_matches_sql(summary, inference_sql.PUBLISHED_OUTPUT_SUMMARY, odd_dir)
     features, scored, future = (read_compressed(tmp_path / name) for name in ("features", "scored", "future"))
     assert set(future.row_id) < set(scored.row_id) == set(features.row_id)
+
+
+def test_compressed_files_replace_the_plain_ones_of_an_earlier_run(spark, odd_dir, tmp_path, set_conf):
+    panel = write_csv(load_panel(spark, odd_dir), str(tmp_path))
+    set_conf(PLAIN_ROWS_SETTING, "0")
+    write_csv(panel, str(tmp_path))
+    assert len(read_compressed(tmp_path)) == panel.count()
