@@ -43,3 +43,10 @@ def test_compressed_files_replace_the_plain_ones_of_an_earlier_run(spark, odd_di
     set_conf(PLAIN_ROWS_SETTING, "0")
     write_csv(panel, str(tmp_path))
     assert len(read_compressed(tmp_path)) == panel.count()
+
+
+def test_training_and_its_forecast_compress_their_tables(spark, odd_dir, tmp_path, all_tables_large):
+    future = inference.train_then_forecast(spark, odd_dir, str(tmp_path))
+    assert len(read_compressed(tmp_path / "future")) == future.count()
+    explanations, features = (read_compressed(tmp_path / "model" / name) for name in ("explanations", "features"))
+    assert set(explanations.row_id) < set(features.row_id)
