@@ -16,6 +16,7 @@ from churnspark.operators.imputation import exact_medians
 from churnspark.operators.scoring import score
 from churnspark.operators.versions import MERGED_PANEL
 from churnspark.schema import FEATURES, PANEL_KEY, TABLES
+from churnspark.session import task_count
 from churnspark.sources import files
 from churnspark.sources.keyed_table import MAX_PARTS, KeyedTable
 from churnspark.sources.model_store import saved_model
@@ -28,6 +29,7 @@ MAX_MONTHS = 12 * 500
 # A new table gets one bucket of customers for this much of the export, and never fewer than the minimum.
 EXPORT_BYTES_PER_BUCKET = 256 << 20
 MIN_BUCKETS = 8
+ROWS_PER_TASK = 500_000
 
 FEATURE_TABLE = MERGED_PANEL | {name: TABLES["feature_matrix"][name] for name in FEATURES}
 PREDICTION_TABLE = MERGED_PANEL | dict.fromkeys(["export_prediction", "previous_prediction", "predicted_churn"], "int")
@@ -49,7 +51,7 @@ def upsert_panel(
     def revise(updates: DataFrame) -> DataFrame:
         return versions.merge_versions(table.read_matching(updates, PANEL_KEY), updates)
 
-    _apply_deliveries(spark, data_dir, table, lambda panel: panel, revise, deliveries_per_merge)
+    _apply_deliveries(spark, data_dir, table, versions.resolve_export, revise, deliveries_per_merge)
     return table.read().drop("written_at")
 
 
@@ -58,19 +60,20 @@ def refresh_features(
 ) -> DataFrame:
     """The stored ``features`` of the merged panel.
 
-    Only the customers that a delivery touches are read and recomputed, and only the rows it can change are rewritten.
+    Only the customers that a delivery touches are recomputed, and only the rows it can change are rewritten.
     """
-    table = _by_customer(spark, data_dir, f"{output_folder(spark, output_dir)}/features", FEATURE_TABLE)
+    table, n_tasks = _by_customer(spark, data_dir, f"{output_folder(spark, output_dir)}/features", FEATURE_TABLE)
     price_index = load_table(spark, data_dir, "price_index")
 
-    def with_features(panel: DataFrame) -> DataFrame:
-        return merged_panel_features(panel, price_index)
+    def first_features(export: DataFrame) -> DataFrame:
+        return merged_panel_features(versions.export_histories(export, n_tasks), price_index)
 
     def revise(updates: DataFrame) -> DataFrame:
-        histories = table.read_matching(updates, ["customer_id"]).select(*MERGED_PANEL)
-        return versions.affected_rows(with_features(versions.merge_versions(histories, updates)))
+        histories = table.read_matching(updates, ["customer_id"], or_more=True).select(*MERGED_PANEL)
+        merged = versions.updated_histories(versions.merge_versions(histories, updates, n_tasks))
+        return versions.affected_rows(merged_panel_features(merged, price_index))
 
-    _apply_deliveries(spark, data_dir, table, with_features, revise, deliveries_per_merge)
+    _apply_deliveries(spark, data_dir, table, first_features, revise, deliveries_per_merge, gathered=bool(n_tasks))
     return table.read().drop(*versions.VERSION)
 
 
@@ -82,22 +85,23 @@ def rescore_changed_rows(
     Predictions are compared with those of the export alone, however many runs the deliveries came in. With
     ``since_last_run`` they are compared with those before the latest run that found something new.
     """
-    table = _by_customer(spark, data_dir, f"{output_folder(spark, output_dir)}/predictions", PREDICTION_TABLE)
+    table, n_tasks = _by_customer(spark, data_dir, f"{output_folder(spark, output_dir)}/predictions", PREDICTION_TABLE)
     price_index, model = load_table(spark, data_dir, "price_index"), saved_model(spark, data_dir)
 
     def predict(panel: DataFrame) -> DataFrame:
         return score(merged_panel_features(panel, price_index), model)
 
-    def first_predictions(panel: DataFrame) -> DataFrame:
+    def first_predictions(export: DataFrame) -> DataFrame:
         earlier = dict.fromkeys(["export_prediction", "previous_prediction"], F.col("predicted_churn"))
-        return predict(panel).withColumns(earlier)
+        return predict(versions.export_histories(export, n_tasks)).withColumns(earlier)
 
     def revise(updates: DataFrame) -> DataFrame:
-        stored = table.read_matching(updates, ["customer_id"])
+        stored = table.read_matching(updates, ["customer_id"], or_more=True)
         histories = stored.selectExpr(*MERGED_PANEL, "export_prediction", "predicted_churn AS previous_prediction")
-        return versions.affected_rows(predict(versions.merge_versions(histories, updates)))
+        merged = versions.updated_histories(versions.merge_versions(histories, updates, n_tasks))
+        return versions.affected_rows(predict(merged))
 
-    _apply_deliveries(spark, data_dir, table, first_predictions, revise, None)
+    _apply_deliveries(spark, data_dir, table, first_predictions, revise, None, gathered=bool(n_tasks))
     rows = table.last_merge() if since_last_run else table.read()
     before = "previous_prediction" if since_last_run else "export_prediction"
     compared = rows.selectExpr(*PANEL_KEY, f"{before} AS old_prediction", "predicted_churn AS new_prediction")
@@ -143,11 +147,21 @@ def backfill_monthly_scores(
     return spark.read.schema(MONTHLY_SCORES).parquet(f"{folder}/scores").select(*no_scores.columns)
 
 
-def _by_customer(spark: SparkSession, data_dir: str, folder: str, columns: Mapping[str, str]) -> KeyedTable:
-    """A table of customer-months that keeps each customer's history in one bucket."""
+def _by_customer(
+    spark: SparkSession, data_dir: str, folder: str, columns: Mapping[str, str]
+) -> tuple[KeyedTable, int | None]:
+    """A table of customer-months that keeps each customer's history in one bucket, and the tasks that write it.
+
+    Buckets use the same hash as Spark's shuffle. With a multiple of their number as tasks, rows that are partitioned
+    by customer are thus gathered by bucket too. A table that was created with other buckets gets no such number.
+    """
     export_bytes = files.size_in_bytes(spark, table_path(data_dir, "customer_months"))
     n_buckets = min(max(math.ceil(export_bytes / EXPORT_BYTES_PER_BUCKET), MIN_BUCKETS), MAX_PARTS)
-    return KeyedTable(spark, folder, columns, PANEL_KEY, part=f"pmod(xxhash64(customer_id), {n_buckets})")
+    part = f"pmod(hash(customer_id), {n_buckets})"
+    table = KeyedTable(spark, folder, columns, PANEL_KEY, part=part)
+    n_rows = files.source_row_count(load_table(spark, data_dir, "customer_months"))
+    n_tasks = n_buckets * math.ceil(max(task_count(spark), n_rows / ROWS_PER_TASK) / n_buckets)
+    return table, n_tasks if table.is_new or table.progress.get("part") == part else None
 
 
 def _apply_deliveries(
@@ -157,17 +171,21 @@ def _apply_deliveries(
     from_export: Callable[[DataFrame], DataFrame],
     revise: Callable[[DataFrame], DataFrame],
     deliveries_per_merge: int | None,
+    gathered: bool = False,
 ) -> None:
     """Fill a new table from the export, then merge the deliveries that it has not seen, in order.
 
-    ``revise`` gets the winning updates, and returns the rows to write. By default all pending deliveries go into
-    one merge. A delivery whose rows have changed since it was applied is merged again, which is harmless for the
-    rows it had before. Rows without a key are kept in the table's ``set_aside`` folder.
+    ``from_export`` gets the raw export and ``revise`` the winning updates. Both return the rows to write, which may be
+    ``gathered`` by part already.
+
+    By default all pending deliveries go into one merge. A delivery whose rows have changed since it was applied is
+    merged again, which is harmless for the rows it had before. Rows without a key are kept in the table's
+    ``set_aside`` folder.
     """
     if table.is_new:
         export = load_table(spark, data_dir, "customer_months")
         write_table(export.where(~has_key()), f"{table.folder}/set_aside/export")
-        table.merge(from_export(versions.resolve_export(export)), applied_batches=[], batch_contents={})
+        table.merge(from_export(export), gathered=gathered, applied_batches=[], batch_contents={})
 
     feed = load_table(spark, data_dir, "panel_updates")
     summaries = feed.groupBy("batch_no").agg(F.count("*"), F.bit_xor(F.xxhash64("update_id")))
@@ -180,4 +198,4 @@ def _apply_deliveries(
         with short_lived_scratch(spark):
             changes = revise(materialize(versions.resolve_updates(deliveries)))
             applied, known = applied | set(numbers), known | {name: contents[name] for name in map(str, numbers)}
-            table.merge(changes, applied_batches=sorted(applied), batch_contents=known)
+            table.merge(changes, gathered=gathered, applied_batches=sorted(applied), batch_contents=known)

@@ -50,30 +50,34 @@ class KeyedTable:
         """The current rows. The DataFrame keeps showing this state for at least ``MAX_LAYERS`` more merges."""
         return self._current(list(map(self._layer, self._layers)))
 
-    def read_matching(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    def read_matching(self, keys: DataFrame, on: Sequence[str], *, or_more: bool = False) -> DataFrame:
         """The current rows that agree with some row of ``keys`` in the key columns ``on``, which decide the part.
 
         Each layer is narrowed to those rows before any versions are compared. ``keys`` should be stored.
+        With ``or_more``, where narrowing would take a shuffle of its own, the touched parts come whole.
         """
         touched = dict(collect_bounded(keys.groupBy(F.expr(self._part)).count(), MAX_PARTS, "parts of a table"))
         wanted = keys.select(*on)
-        if fits_broadcast(wanted, sum(touched.values())):
-            wanted = F.broadcast(wanted)
         in_touched_part = F.col("_part").isin(list(touched)) if self._is_partitioned else F.lit(True)
         layers = (self._layer(name).where(in_touched_part) for name in self._layers)
+        if fits_broadcast(wanted, sum(touched.values())):
+            wanted = F.broadcast(wanted)
+        elif or_more and len(self._layers) == 1:
+            return self._current(list(layers))
         return self._current([layer.join(wanted, list(on), "left_semi") for layer in layers])
 
     def last_merge(self) -> DataFrame:
         """The rows that the latest merge wrote."""
         return self._current([self._layer(self.progress.get("last_merge"))])
 
-    def merge(self, rows: DataFrame, *, remove: Column | None = None, **facts: Any) -> None:
+    def merge(self, rows: DataFrame, *, remove: Column | None = None, gathered: bool = False, **facts: Any) -> None:
         """Insert or replace ``rows``, which hold each key once, and record ``facts`` in the same step.
 
         Rows for which ``remove`` holds take their key out of the table instead. A fold also deletes the layers
         that this object wrote and the fold before replaced, so a long-running job leaves no pile.
+        Rows that are ``gathered`` already, each partition within one part, are written without a shuffle.
         """
-        layer = self._write(rows.withColumn("_removed", F.lit(False) if remove is None else remove))
+        layer = self._write(rows.withColumn("_removed", F.lit(False) if remove is None else remove), gathered)
         layers = [*self._layers, layer]
         if len(layers) > 1 + MAX_LAYERS:
             for outdated in self._written - {*layers, self.progress.get("last_merge")}:
@@ -107,13 +111,15 @@ class KeyedTable:
     def _path(self, layer: str) -> str:
         return f"{self.folder}/layers/{layer}"
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, gathered: bool = False) -> str:
         name = uuid.uuid4().hex
         typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self._columns.items())
         layer = rows.selectExpr(*typed, "_removed", f"CAST({self._part} AS INT) AS _part")
-        # Rebalancing gathers each part into few files, and still divides a part that is very large.
-        writer = layer.hint("rebalance", "_part").write.partitionBy("_part") if self._is_partitioned else layer.write
-        writer.parquet(self._path(name))
+        if self._is_partitioned and not gathered:
+            # Rebalancing gathers each part into few files, and still divides a part that is very large.
+            layer = layer.hint("rebalance", "_part")
+        writer = layer.write.partitionBy("_part") if self._is_partitioned else layer.write
+        writer.parquet(self._path(name), compression="zstd")
         self._written.add(name)
         return name
 
