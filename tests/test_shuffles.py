@@ -36,3 +36,26 @@ def test_each_write_of_the_feature_table_takes_one_shuffle(spark, odd_dir, tmp_p
     for layer in tmp_path.glob("features/layers/*"):
         tasks = [path.name.split("-")[1] for path in layer.glob("_part=*/part-*")]
         assert len(tasks) == len(set(tasks))
+
+
+def test_training_numbers_only_the_minority_and_fits_the_same_model(spark, small_dir, monkeypatch):
+    def recording_position(rows, *arguments):
+        labels.update(churn for (churn,) in rows.select("churn").distinct().collect())
+        return with_position(rows, *arguments)
+
+    def coefficients(rows):
+        options = training.TrainingOptions()
+        return training.fit_on_training_side(training.split_rows(rows, options), options)[0].coefficients
+
+    table = materialize(corrected_features(spark, small_dir))
+    expected = coefficients(features.with_row_ids(table))
+    with_position, labels = features.with_position, set()
+    monkeypatch.setattr(features, "with_position", recording_position)
+    assert coefficients(table) == pytest.approx(expected, abs=1e-8)
+    assert labels == {1}
+
+
+def test_the_corrected_features_take_one_shuffle(spark, odd_dir):
+    corrected = corrected_features(spark, odd_dir)
+    assert shuffle_count(corrected) == 1
+    assert_matches_sql(corrected, REFRESHED_FEATURES, odd_dir)
