@@ -59,3 +59,17 @@ def test_the_corrected_features_take_one_shuffle(spark, odd_dir):
     corrected = corrected_features(spark, odd_dir)
     assert shuffle_count(corrected) == 1
     assert_matches_sql(corrected, REFRESHED_FEATURES, odd_dir)
+
+
+def test_the_outlook_takes_one_shuffle_and_ends_at_the_first_churn(spark):
+    # Each customer's month, day and label. A churns in the middle of March, and returns.
+    histories = {
+        "A": [(1, 31, 0), (2, 10, 0), (2, 28, 0), (3, 10, 1), (3, 31, 0), (4, 30, 0), (5, 31, 1)],
+        "B": [(1, 31, 0), (2, 28, 9), (3, 31, 0)],
+    }
+    rows = [(name, date(2025, month, day), churn) for name, own in histories.items() for month, day, churn in own]
+    numbered = [(row_id, *row) for row_id, row in enumerate(rows)]
+    panel = local_table(spark, numbered, "row_id bigint, customer_id string, obs_date date, churn int")
+    outlook = splits.with_outlook(panel, 2)
+    assert shuffle_count(outlook) == 1
+    assert dict(outlook.select("row_id", "churns_soon").collect()) == {0: 1, 2: 1, 7: 0, 9: None}
