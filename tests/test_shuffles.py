@@ -73,3 +73,10 @@ def test_the_outlook_takes_one_shuffle_and_ends_at_the_first_churn(spark):
     outlook = splits.with_outlook(panel, 2)
     assert shuffle_count(outlook) == 1
     assert dict(outlook.select("row_id", "churns_soon").collect()) == {0: 1, 2: 1, 7: 0, 9: None}
+
+
+def test_retraining_splits_its_rows_without_numbering_them(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(features, "with_position")
+    monkeypatch.setattr(decisions, "fit_on_training_side", stop)
+    with pytest.raises(Stopped):
+        decisions.retrain_and_promote(spark, small_dir, str(tmp_path))
