@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from churnspark.streaming import customers, customers_sql, feed, feed_sql, state
@@ -38,3 +39,15 @@ def test_scores_need_no_state_key_per_customer(check_shared_keys):
 
 def test_trends_need_no_state_key_per_customer(check_shared_keys):
     check_shared_keys(customers.stream_trend_state, "trends", customers_sql.CUSTOMER_TRENDS)
+
+
+def stored_rows(spark, checkpoint):
+    buckets = spark.read.format("statestore").load(checkpoint).select("value.groupState.*").collect()
+    return pa.concat_tables(pa.ipc.open_stream(rows).read_all() for (rows,) in buckets).to_pandas()
+
+
+def test_scores_remember_four_dates_per_customer_as_columns(spark, tmp_path, check_shared_keys):
+    check_shared_keys(customers.stream_churn_scores, "scores", customers_sql.LATEST_SCORES)
+    stored = stored_rows(spark, f"{tmp_path}/out/scores/checkpoint")
+    assert stored.customer_id.value_counts().max() == 4
+    assert not stored.duplicated(["customer_id", "obs_date"]).any()
