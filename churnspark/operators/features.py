@@ -1,6 +1,7 @@
 """From panel rows to the 13 churn features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,13 @@ def panel_features(
     small_groups: bool = False,
 ) -> DataFrame:
     """The panel rows that have a customer and a date, with the 13 features after their own columns."""
-    current = with_current_features(panel.where(has_key()), price_index, options)
-    return with_trends(current, options, order=order, small_groups=small_groups)
+    keyed = panel.where(has_key())
+    add_current = partial(with_current_features, price_index=price_index, options=options)
+    if small_groups:
+        # Such rows often lie together already, and then take no shuffle here.
+        return with_trends(add_current(keyed), options, order=order, small_groups=True)
+    cleaned = keyed.withColumn("transaction_amount", F.expr(present("transaction_amount")))
+    return with_trends(cleaned, options, order=order, derive=add_current)
 
 
 def merged_panel_features(panel: DataFrame, price_index: DataFrame) -> DataFrame:
@@ -94,13 +100,14 @@ def with_trends(
     *,
     order: Sequence[str] = HISTORY_ORDER,
     small_groups: bool = False,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add the lag, mean and slope of amount, plan code and price level over the customer's previous three rows.
 
-    The row's own values never enter, and gaps in the calendar are ignored.
+    The row's own values never enter, and gaps in the calendar are ignored. ``derive`` adds columns after the shuffle.
     """
     history = with_previous_values(
-        rows, TREND_SOURCES, TREND_ROWS, by="customer_id", order=order, small_groups=small_groups
+        rows, TREND_SOURCES, TREND_ROWS, by="customer_id", order=order, small_groups=small_groups, derive=derive
     )
     trends, helpers = {}, []
     for source in TREND_SOURCES:
