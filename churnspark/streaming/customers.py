@@ -18,7 +18,7 @@ from churnspark.sources.keyed_table import KeyedTable
 from churnspark.sources.model_store import saved_model
 from churnspark.sources.tables import load_table
 from churnspark.streaming.runner import Change, run_to_end, start_merging, table_stream
-from churnspark.streaming.state import latest_rows
+from churnspark.streaming.state import BATCHES_BY_ROWS, latest_rows
 from churnspark.workspace import output_folder
 
 _TRENDED = ("transaction_amount", "plan_type_encoded")
@@ -43,7 +43,7 @@ def start_trend_state(panel: DataFrame, table: KeyedTable, interval: str | None
     coded = panel.where(has_key()).withColumn("plan_type_encoded", plan_code())
     place = [F.unix_date("obs_date"), F.col("row_id")]
     tails = latest_rows(coded, ["obs_date", *_TRENDED], place=place, keep=TREND_ROWS)
-    return start_merging(tails, table, change_for, interval=interval)
+    return start_merging(tails, table, change_for, interval=interval, settings=BATCHES_BY_ROWS)
 
 
 def stream_trend_state(
@@ -87,7 +87,7 @@ def start_churn_scores(
         version=[F.unix_micros("written_at"), F.coalesce("update_id", "row_id")],
         keep=1 + TREND_ROWS,
     )
-    return start_merging(tails, table, change_for, interval=interval)
+    return start_merging(tails, table, change_for, interval=interval, settings=BATCHES_BY_ROWS)
 
 
 def stream_churn_scores(

@@ -17,7 +17,7 @@ from churnspark.operators.versions import MERGED_PANEL, newest_version
 from churnspark.schema import PANEL_KEY, PANEL_VALUES
 from churnspark.sources.keyed_table import KeyedTable
 from churnspark.streaming.runner import Change, run_to_end, running, start_merging, table_stream, trigger
-from churnspark.streaming.state import latest_rows
+from churnspark.streaming.state import BATCHES_BY_ROWS, latest_rows
 from churnspark.workspace import output_folder
 
 FEED_COUNTS = ("n_received", "n_updates", "n_missing_key", "n_missing_amount", "n_unknown_plan", "n_churned")
@@ -74,7 +74,7 @@ def start_churn_alerts(updates: DataFrame, table: KeyedTable, interval: str | No
 
     columns, version = ["obs_date", "update_id", "churn"], [F.unix_micros("written_at"), F.col("update_id")]
     histories = latest_rows(updates.where(has_key()), columns, place=[F.unix_date("obs_date")], version=version)
-    return start_merging(histories, table, change_for, interval=interval)
+    return start_merging(histories, table, change_for, interval=interval, settings=BATCHES_BY_ROWS)
 
 
 def stream_first_churn(
